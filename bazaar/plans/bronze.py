@@ -146,3 +146,66 @@ def new_snapshots(snapshot_rows: DataFrame, bronze: DataFrame) -> DataFrame:
     """Rows of snapshots not yet in bronze (by load time), so re-ingestion adds nothing."""
     loaded = bronze.select("load_datetime").distinct()
     return snapshot_rows.join(loaded, "load_datetime", "left_anti")
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------
+# Fragments read the views ``decoded_orders`` / ``decoded_clicks`` (the decoding
+# SQL next to the message readers); :mod:`bazaar.sql` assembles full queries.
+
+BRONZE_ORDER_LINES_SQL = """
+SELECT partition_id, sequence_number, line_no, order_id, product_id, customer_id, quantity, unit_price, status,
+       order_ts, load_datetime
+FROM (
+  SELECT d.partition_id, d.sequence_number, CAST(i - 1 AS INTEGER) AS line_no, d.order_id,
+         d.items[i].product_id AS product_id, d.customer_id, d.items[i].quantity AS quantity,
+         d.items[i].unit_price AS unit_price, d.status, d.event_ts AS order_ts, d.enqueued_at AS load_datetime
+  FROM (SELECT DISTINCT ON (partition_id, sequence_number) * FROM decoded_orders
+        WHERE parse_ok AND len(items) > 0) d,
+       LATERAL (SELECT unnest(range(1, len(d.items) + 1)) AS i)
+)
+WHERE coalesce(length(order_id) <= 50, true) AND coalesce(length(product_id) <= 50, true)
+  AND coalesce(length(customer_id) <= 50, true) AND coalesce(length(quantity) <= 100, true)
+  AND coalesce(length(unit_price) <= 100, true) AND coalesce(length(status) <= 50, true)
+"""
+
+ORDER_CUSTOMERS_SQL = """
+SELECT partition_id, sequence_number, customer_id, customer_name AS name, customer_email AS email,
+       customer_address AS address, customer_city AS city, customer_country AS country, enqueued_at AS load_datetime
+FROM (SELECT DISTINCT ON (partition_id, sequence_number) * FROM decoded_orders WHERE has_customer)
+"""
+
+BRONZE_CUSTOMERS_SQL = """
+SELECT customer_id, name, email, address, city, country, load_datetime
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY lower(rtrim(customer_id))
+                               ORDER BY load_datetime, partition_id, sequence_number) AS rn
+  FROM order_customers
+  WHERE customer_id IS NOT NULL AND length(customer_id) <= 50 AND coalesce(length(name) <= 255, true)
+    AND coalesce(length(email) <= 255, true) AND coalesce(length(address) <= 500, true)
+    AND coalesce(length(city) <= 100, true) AND coalesce(length(country) <= 100, true)
+)
+WHERE rn = 1
+"""
+
+BRONZE_CLICKS_SQL = """
+SELECT partition_id, sequence_number, event_id, session_id, user_id, url, event_type, event_ts,
+       enqueued_at AS load_datetime
+FROM (SELECT DISTINCT ON (partition_id, sequence_number) * FROM decoded_clicks WHERE parse_ok)
+WHERE coalesce(length(event_id) <= 50, true) AND coalesce(length(session_id) <= 50, true)
+  AND coalesce(length(user_id) <= 50, true) AND coalesce(length(event_type) <= 100, true)
+"""
+
+BRONZE_PRODUCTS_SQL = """
+SELECT product_id, seller_id, name, category, unit_price, stock, fetched_at AS load_datetime
+FROM product_feed
+WHERE coalesce(length(product_id) <= 100, true) AND coalesce(length(seller_id) <= 100, true)
+  AND coalesce(length(name) <= 255, true) AND coalesce(length(category) <= 100, true)
+  AND coalesce(length(unit_price) <= 255, true)
+"""
+
+BRONZE_SELLERS_SQL = """
+SELECT seller_id, name, category, status, fetched_at AS load_datetime
+FROM seller_feed
+WHERE coalesce(length(seller_id) <= 100, true) AND coalesce(length(category) <= 100, true)
+  AND coalesce(length(status) <= 100, true) AND coalesce(length(name) <= 255, true)
+"""

@@ -211,3 +211,123 @@ def clean_clicks(bronze_clicks: DataFrame) -> DataFrame:
     return bronze_clicks.filter(passes_all(click_rules())).select(
         "partition_id", "sequence_number", "event_id", "session_id", "user_id",
         F.substring("url", 1, URL_MAX).alias("url"), "event_type", "event_ts", "load_datetime")
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------
+# Read the views ``bronze_products``, ``bronze_sellers``, ``bronze_order_lines`` and
+# ``bronze_clicks`` (see the bronze reference SQL).
+
+def _sql_present(c: str) -> str:
+    return f"({c} IS NOT NULL AND trim({c}) <> '')"
+
+
+def _sql_decimal(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+(\\.[0-9]+)?') "
+            f"THEN TRY_CAST(trim({c}) AS DECIMAL(18,2)) END")
+
+
+def _sql_int(c: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS INTEGER) END"
+
+
+_SQL_CATS = "('electronics', 'home', 'clothing', 'books', 'beauty')"
+
+VALID_PRODUCTS_SQL = f"""
+SELECT trim(product_id) AS product_id, trim(seller_id) AS seller_id, trim(name) AS name, category,
+       {_sql_decimal('unit_price')} AS unit_price, stock, load_datetime
+FROM bronze_products
+WHERE {_sql_present('product_id')} AND {_sql_present('seller_id')} AND {_sql_present('name')}
+  AND lower(rtrim(category)) IN {_SQL_CATS}
+  AND {_sql_decimal('unit_price')} BETWEEN 0.01 AND 10000 AND stock BETWEEN 0 AND 9999
+"""
+
+CLEAN_PRODUCTS_SQL = """
+SELECT min(product_id) AS product_id, min(seller_id) AS seller_id, min(name) AS name, min(category) AS category,
+       unit_price, stock, max(load_datetime) AS load_datetime
+FROM valid_products
+GROUP BY lower(product_id), lower(seller_id), lower(name), lower(rtrim(category)), unit_price, stock
+"""
+
+VALID_SELLERS_SQL = f"""
+SELECT trim(seller_id) AS seller_id, trim(name) AS name, category, lower(rtrim(status)) AS status, load_datetime
+FROM bronze_sellers
+WHERE {_sql_present('seller_id')} AND {_sql_present('name')} AND lower(rtrim(category)) IN {_SQL_CATS}
+  AND lower(rtrim(status)) IN ('active', 'pending', 'suspended')
+"""
+
+CLEAN_SELLERS_SQL = """
+SELECT min(seller_id) AS seller_id, min(name) AS name, min(category) AS category, min(status) AS status,
+       max(load_datetime) AS load_datetime
+FROM valid_sellers
+GROUP BY lower(seller_id), lower(name), lower(rtrim(category)), status
+"""
+
+PRODUCT_REASONS_SQL = f"""
+SELECT *, list_filter([
+    CASE WHEN NOT {_sql_present('product_id')} THEN 'missing_product_id' END,
+    CASE WHEN NOT {_sql_present('seller_id')} THEN 'missing_seller_id' END,
+    CASE WHEN NOT {_sql_present('name')} THEN 'missing_name' END,
+    CASE WHEN NOT coalesce(lower(rtrim(category)) IN {_SQL_CATS}, false) THEN 'bad_category' END,
+    CASE WHEN NOT coalesce({_sql_decimal('unit_price')} BETWEEN 0.01 AND 10000, false) THEN 'bad_price' END,
+    CASE WHEN NOT coalesce(stock BETWEEN 0 AND 9999, false) THEN 'bad_stock' END], lambda x: x IS NOT NULL) AS reasons
+FROM bronze_products
+"""
+
+QUARANTINE_BAD_PRODUCTS_SQL = "SELECT * FROM product_reasons WHERE len(reasons) > 0"
+
+FEED_QUALITY_BY_SELLER_SQL = f"""
+SELECT fetched_at, min(sid) AS seller_id, count(*) AS product_rows, count(*) FILTER (len(reasons) > 0) AS invalid_rows,
+       count(*) FILTER (list_contains(reasons, 'missing_product_id')) AS missing_product_id,
+       count(*) FILTER (list_contains(reasons, 'missing_name')) AS missing_name,
+       count(*) FILTER (list_contains(reasons, 'bad_category')) AS bad_category,
+       count(*) FILTER (list_contains(reasons, 'bad_price')) AS bad_price,
+       count(*) FILTER (list_contains(reasons, 'bad_stock')) AS bad_stock,
+       count(*) FILTER (list_contains(reasons, 'missing_seller_id')) AS missing_seller_id
+FROM (SELECT *, CASE WHEN {_sql_present('seller_id')} THEN trim(seller_id) END AS sid
+      FROM (SELECT *, fetched_at AS load_datetime FROM product_feed) pf,
+           LATERAL (SELECT list_filter([
+             CASE WHEN NOT {_sql_present('pf.product_id')} THEN 'missing_product_id' END,
+             CASE WHEN NOT {_sql_present('pf.seller_id')} THEN 'missing_seller_id' END,
+             CASE WHEN NOT {_sql_present('pf.name')} THEN 'missing_name' END,
+             CASE WHEN NOT coalesce(lower(rtrim(pf.category)) IN {_SQL_CATS}, false) THEN 'bad_category' END,
+             CASE WHEN NOT coalesce({_sql_decimal('pf.unit_price')} BETWEEN 0.01 AND 10000, false) THEN 'bad_price' END,
+             CASE WHEN NOT coalesce(pf.stock BETWEEN 0 AND 9999, false) THEN 'bad_stock' END],
+             lambda x: x IS NOT NULL) AS reasons))
+GROUP BY fetched_at, lower(sid)
+"""
+
+CLEAN_CUSTOMERS_SQL = f"""
+SELECT customer_id, name, email, address, city, country, load_datetime FROM bronze_customers
+WHERE {' AND '.join(_sql_present(c) for c in ['customer_id', 'name', 'email', 'address', 'city', 'country'])}
+"""
+
+CLEAN_ORDER_LINES_SQL = f"""
+SELECT partition_id, sequence_number, line_no, order_id, product_id, customer_id, {_sql_int('quantity')} AS quantity,
+       {_sql_decimal('unit_price')} AS unit_price, status, order_ts, load_datetime
+FROM bronze_order_lines
+WHERE {' AND '.join(_sql_present(c) for c in ['order_id', 'product_id', 'customer_id', 'quantity', 'unit_price', 'status'])}
+  AND order_ts IS NOT NULL AND {_sql_int('quantity')} BETWEEN 1 AND 999
+  AND {_sql_decimal('unit_price')} BETWEEN 0 AND 9999.99
+  AND lower(rtrim(status)) IN ('placed', 'shipped', 'cancelled', 'returned')
+"""
+
+QUARANTINE_BAD_ORDER_LINES_SQL = f"""
+SELECT partition_id, sequence_number, line_no, order_id, reasons FROM (
+  SELECT *, list_filter([
+    CASE WHEN NOT ({' AND '.join(_sql_present(c) for c in ['order_id', 'product_id', 'customer_id', 'quantity', 'unit_price', 'status'])}) THEN 'missing_field' END,
+    CASE WHEN {_sql_present('quantity')} AND NOT coalesce({_sql_int('quantity')} BETWEEN 1 AND 999, false) THEN 'bad_quantity' END,
+    CASE WHEN {_sql_present('unit_price')} AND NOT coalesce({_sql_decimal('unit_price')} BETWEEN 0 AND 9999.99, false) THEN 'bad_price' END,
+    CASE WHEN {_sql_present('status')} AND NOT coalesce(lower(rtrim(status)) IN ('placed', 'shipped', 'cancelled', 'returned'), false) THEN 'bad_status' END,
+    CASE WHEN order_ts IS NULL THEN 'bad_timestamp' END], lambda x: x IS NOT NULL) AS reasons
+  FROM bronze_order_lines)
+WHERE len(reasons) > 0
+"""
+
+CLEAN_CLICKS_SQL = f"""
+SELECT partition_id, sequence_number, event_id, session_id, user_id, substring(url, 1, 1000) AS url, event_type,
+       event_ts, load_datetime
+FROM bronze_clicks
+WHERE {_sql_present('event_id')} AND {_sql_present('session_id')} AND {_sql_present('url')}
+  AND length(rtrim(url)) <= 1000 AND event_ts IS NOT NULL
+  AND lower(rtrim(event_type)) IN ('view_page', 'add_to_cart', 'checkout_start')
+"""

@@ -150,3 +150,63 @@ def incoming_customers(order_customers: DataFrame, as_of, since=None) -> DataFra
 def refresh_customers(history: DataFrame, order_customers: DataFrame, as_of, since=None) -> DataFrame:
     inc = incoming_customers(order_customers, as_of, since)
     return scd2_merge(history, inc, "customer_id", CUSTOMER_TRACKED, as_of).select(*CUSTOMER_HISTORY_COLUMNS)
+
+
+# ---- reference SQL (DuckDB): history without surrogate keys -------------------------
+
+def _sql_backfill(cands: str, key: str, tracked: list[str], text: set[str], time_col: str) -> str:
+    def cmp(c: str) -> str:
+        return f"lower(rtrim({c}))" if c in text else c
+    differs = " OR ".join(f"coalesce({cmp(c)} <> lag({cmp(c)}) OVER w, false)" for c in tracked)
+    cols = ", ".join([key, *tracked])
+    return f"""
+SELECT {cols}, valid_from, lead(valid_from) OVER v AS valid_to, lead(valid_from) OVER v IS NULL AS is_current
+FROM (
+  SELECT {cols}, {time_col} AS valid_from,
+         row_number() OVER w = 1 OR {differs} AS opens
+  FROM {cands}
+  WINDOW w AS (PARTITION BY lower(rtrim({key})) ORDER BY {time_col}))
+WHERE opens
+WINDOW v AS (PARTITION BY lower(rtrim({key})) ORDER BY valid_from)
+"""
+
+
+def _sql_candidates(valid: str, values: list[str], text: list[str], key: str) -> str:
+    g = ", ".join(f"lower(rtrim({c})) AS g_{c}" if c in text else f"{c} AS g_{c}" for c in values)
+    gcols = ", ".join(f"g_{c}" for c in values)
+    mins = ", ".join(f"min({c}) AS {c}" for c in text)
+    spelled = ", ".join(f"min({c}) OVER s AS {c}" if c in text else f"g_{c} AS {c}" for c in values)
+    order = ", ".join(values)
+    return f"""
+SELECT {', '.join(values)}, load_datetime FROM (
+  SELECT *, row_number() OVER (PARTITION BY lower(rtrim({key})), load_datetime ORDER BY {order}) AS rn
+  FROM (
+    SELECT {spelled}, load_datetime
+    FROM (SELECT {gcols}, load_datetime, {mins} FROM (SELECT *, {g} FROM {valid}) GROUP BY {gcols}, load_datetime)
+    WINDOW s AS (PARTITION BY {gcols} ORDER BY load_datetime ROWS UNBOUNDED PRECEDING)))
+WHERE rn = 1
+"""
+
+
+PRODUCT_CANDIDATES_SQL = _sql_candidates("valid_products", ["product_id", "seller_id", "name", "category", "unit_price",
+                                                            "stock"], ["product_id", "seller_id", "name", "category"],
+                                         "product_id")
+SELLER_CANDIDATES_SQL = _sql_candidates("valid_sellers", ["seller_id", "name", "category", "status"],
+                                        ["seller_id", "name", "category", "status"], "seller_id")
+PRODUCT_HISTORY_SQL = _sql_backfill("product_candidates", "product_id", PRODUCT_TRACKED,
+                                    {"seller_id", "name", "category"}, "load_datetime")
+SELLER_HISTORY_SQL = _sql_backfill("seller_candidates", "seller_id", SELLER_TRACKED, {"name", "category", "status"},
+                                   "load_datetime")
+
+CUSTOMER_DAILY_SQL = """
+SELECT customer_id, name, email, address, city, country, night FROM (
+  SELECT *, timezone('UTC', CAST(CAST(timezone('UTC', load_datetime) AS DATE) + INTERVAL 1 DAY AS TIMESTAMP)) AS night,
+         row_number() OVER (PARTITION BY lower(rtrim(customer_id)), CAST(timezone('UTC', load_datetime) AS DATE)
+                            ORDER BY load_datetime DESC, partition_id DESC, sequence_number DESC) AS rn
+  FROM order_customers
+  WHERE customer_id IS NOT NULL AND trim(customer_id) <> '' AND name IS NOT NULL AND trim(name) <> ''
+    AND email IS NOT NULL AND trim(email) <> '' AND address IS NOT NULL AND trim(address) <> ''
+    AND city IS NOT NULL AND trim(city) <> '' AND country IS NOT NULL AND trim(country) <> '')
+WHERE rn = 1
+"""
+CUSTOMER_HISTORY_SQL = _sql_backfill("customer_daily", "customer_id", CUSTOMER_TRACKED, set(CUSTOMER_TRACKED), "night")

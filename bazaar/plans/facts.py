@@ -89,3 +89,30 @@ def load_new(silver: DataFrame, clean_rows: DataFrame, keys: dict[str, Column],
     picked = pick_per_key(staged, list(keys), order, columns=list(columns))
     return picked.withColumn("silver_load_datetime", F.lit(as_of).cast("timestamp")).select(
         *columns, "silver_load_datetime")
+
+
+# ---- reference SQL (DuckDB) over ``clean_order_lines`` / ``clean_clicks`` ----------
+
+_SQL_DAY = "CAST(timezone('UTC', load_datetime) AS DATE)"
+_SQL_NIGHT = f"timezone('UTC', CAST({_SQL_DAY} + INTERVAL 1 DAY AS TIMESTAMP))"
+
+
+def _sql_first_day_latest(source: str, key: str, tiebreak: str, columns: str) -> str:
+    return f"""
+SELECT {columns}, silver_load_datetime FROM (
+  SELECT *, {_SQL_NIGHT} AS silver_load_datetime,
+         row_number() OVER (PARTITION BY {key} ORDER BY {_SQL_DAY}, load_datetime DESC, {tiebreak}) AS rn
+  FROM {source})
+WHERE rn = 1
+"""
+
+
+SILVER_ORDERS_SQL = _sql_first_day_latest(
+    "clean_order_lines", "lower(rtrim(order_id))", "line_no, partition_id, sequence_number",
+    "order_id, line_no, product_id, customer_id, quantity, unit_price, status, order_ts")
+SILVER_ORDER_LINES_SQL = _sql_first_day_latest(
+    "clean_order_lines", "lower(rtrim(order_id)), line_no", "partition_id, sequence_number",
+    "order_id, line_no, product_id, customer_id, quantity, unit_price, status, order_ts")
+SILVER_CLICKS_SQL = _sql_first_day_latest(
+    "clean_clicks", "lower(rtrim(event_id))", "partition_id, sequence_number",
+    "event_id, session_id, user_id, url, event_type, event_ts")

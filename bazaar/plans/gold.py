@@ -66,3 +66,32 @@ def gold_clickstream(silver_clicks: DataFrame) -> DataFrame:
     return silver_clicks.select(
         "event_id", "session_id", "user_id", "url", "event_type", "event_ts",
         F.to_date("event_ts").alias("event_date"), F.date_format("event_ts", "HH:mm:ss.SSS").alias("event_time"))
+
+
+# ---- reference SQL (DuckDB) over the silver reference views --------------------------
+
+GOLD_PRODUCT_SQL = "SELECT product_id, seller_id, name, category, unit_price, stock FROM product_history WHERE is_current"
+GOLD_SELLER_SQL = "SELECT seller_id, name, category, status FROM seller_history WHERE is_current"
+GOLD_CUSTOMER_SQL = "SELECT customer_id, name, email, country, city FROM customer_history WHERE is_current"
+
+
+def _sql_gold_fact(source: str, line_no: bool) -> str:
+    ln = "o.line_no, " if line_no else ""
+    return f"""
+SELECT o.order_id, {ln}o.product_id, o.customer_id, o.quantity, o.unit_price, o.status, o.order_ts, p.seller_id,
+       CAST(o.quantity * o.unit_price AS DECIMAL(29,2)) AS total_price,
+       CAST(year(timezone('UTC', o.order_ts)) AS INTEGER) AS order_year,
+       CAST(month(timezone('UTC', o.order_ts)) AS INTEGER) AS order_month,
+       CAST(day(timezone('UTC', o.order_ts)) AS INTEGER) AS order_day
+FROM {source} o LEFT JOIN gold_product p ON lower(rtrim(o.product_id)) = lower(rtrim(p.product_id))
+"""
+
+
+GOLD_ORDERS_SQL = _sql_gold_fact("silver_orders", False)
+GOLD_ORDER_LINES_SQL = _sql_gold_fact("silver_order_lines", True)
+
+GOLD_CLICKSTREAM_SQL = """
+SELECT event_id, session_id, user_id, url, event_type, event_ts, CAST(timezone('UTC', event_ts) AS DATE) AS event_date,
+       strftime(timezone('UTC', event_ts), '%H:%M:%S.%g') AS event_time
+FROM silver_clicks
+"""

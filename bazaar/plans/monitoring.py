@@ -64,3 +64,50 @@ def metric_hourly_peaks(metrics: DataFrame) -> DataFrame:
     return samples.groupBy("resource", "metric_name", F.date_trunc("hour", "time_generated").alias("hour_start")).agg(
         F.max("average").alias("max_value"), F.avg("average").alias("mean_value"),
         F.count(F.lit(1)).alias("samples"))
+
+
+# ---- reference SQL (DuckDB, over the raw tables as views) -------------------------
+
+def _peak_alert_sql(metric: str, every_min: int, lookback_min: int, above: float, value_name: str, severity: int) -> str:
+    tick = (f"to_timestamp(ceil(epoch_us(time_generated) / {every_min * 60_000_000}.0) "
+            f"* {every_min * 60})")
+    return f"""
+SELECT resource, alert_time, max(average) AS {value_name}, {severity} AS severity
+FROM (SELECT resource, average, time_generated, {tick} AS alert_time
+      FROM metric_samples WHERE metric_name = '{metric}' AND average IS NOT NULL)
+WHERE epoch_us(alert_time) - epoch_us(time_generated) < {lookback_min * 60_000_000}
+GROUP BY resource, alert_time
+HAVING max(average) > {above}
+"""
+
+
+CPU_ALERT_SQL = _peak_alert_sql("cpu_percent", 10, 5, 90, "max_cpu", 2)
+STORAGE_ALERT_SQL = _peak_alert_sql("storage_percent", 15, 15, 95, "max_storage", 1)
+
+FAILED_LOGIN_ALERT_SQL = """
+SELECT resource, date_trunc('hour', time_generated) AS hour_start, count(*) AS failed_logins, 2 AS severity
+FROM audit_logs WHERE action_name = 'DATABASE AUTHENTICATION FAILED'
+GROUP BY ALL HAVING count(*) >= 10
+"""
+
+DROPPED_TABLE_ALERT_SQL = """
+SELECT resource, to_timestamp(ceil(epoch_us(time_generated) / 900000000.0) * 900) AS alert_time,
+       count(*) AS dropped_statements, 2 AS severity
+FROM audit_logs
+WHERE action_name = 'BATCH COMPLETED' AND starts_with(lower(statement), 'drop table')
+GROUP BY ALL
+"""
+
+FAILED_LOGINS_BY_PRINCIPAL_DAILY_SQL = """
+SELECT CAST(time_generated AS DATE) AS log_date, principal_name, client_ip, count(*) AS failed_logins,
+       min(time_generated) AS first_ts, max(time_generated) AS last_ts
+FROM audit_logs WHERE action_name = 'DATABASE AUTHENTICATION FAILED'
+GROUP BY ALL
+"""
+
+METRIC_HOURLY_PEAKS_SQL = """
+SELECT resource, metric_name, date_trunc('hour', time_generated) AS hour_start, max(average) AS max_value,
+       avg(average) AS mean_value, count(*) AS samples
+FROM (SELECT DISTINCT resource, metric_name, time_generated, average FROM metric_samples WHERE average IS NOT NULL)
+GROUP BY ALL
+"""

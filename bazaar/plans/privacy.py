@@ -125,3 +125,28 @@ def erasure_request_coverage(requests: DataFrame, bronze_customers: DataFrame, h
 def purge_audit_summary(purge_audit: DataFrame) -> DataFrame:
     return purge_audit.groupBy(F.date_format("action_date", "yyyy-MM").alias("action_month"), "action_type").agg(
         F.count(F.lit(1)).alias("audit_rows"), F.count_distinct(ci_key("customer_id")).alias("customers"))
+
+
+# ---- reference SQL (DuckDB, over the raw tables as views) -------------------------
+
+PURGE_AUDIT_SUMMARY_SQL = """
+SELECT strftime(action_date, '%Y-%m') AS action_month, action_type, count(*) AS audit_rows,
+       count(DISTINCT lower(rtrim(customer_id))) AS customers
+FROM purge_audit GROUP BY ALL
+"""
+
+REPLAY_IDS_SQL = """
+SELECT min(customer_id) AS customer_id, count(*) AS audit_rows, max(action_date) AS last_action_date
+FROM purge_audit
+WHERE action_date > TIMESTAMPTZ '2025-01-01 00:00:00+00'
+  AND action_type IN ('PURGE_INACTIVE_CUSTOMER', 'DROIT_OUBLI') AND customer_id IS NOT NULL
+GROUP BY lower(rtrim(customer_id))
+"""
+
+REQUESTED_IDS_SQL = """
+SELECT min(customer_id) AS customer_id, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS action_date,
+       'DROIT_OUBLI' AS action_type
+FROM erasure_requests
+WHERE requested_at < TIMESTAMPTZ '2026-01-01 00:00:00+00' AND customer_id IS NOT NULL
+GROUP BY lower(rtrim(customer_id))
+"""

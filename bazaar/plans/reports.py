@@ -171,3 +171,84 @@ def seller_snapshot_diff(seller_feed: DataFrame) -> DataFrame:
     d = snapshot_presence_diff(seller_feed, "seller_id", extra_set="status")
     return d.select("fetched_at", F.col("present").alias("sellers"), F.col("new").alias("new_sellers"),
                     F.col("missing").alias("missing_sellers"), F.col("changed").alias("status_changed"))
+
+
+# ---- reference SQL (DuckDB) over the gold reference views ------------------------------
+
+def _sql_sales(facts: str) -> str:
+    return f"""
+SELECT s.seller_id, s.name AS seller_name, CAST(sum(o.quantity * o.unit_price) AS DECIMAL(38,2)) AS total_sales,
+       count(DISTINCT o.order_id) AS total_orders, count(DISTINCT o.customer_id) AS unique_customers
+FROM gold_seller s
+LEFT JOIN gold_product p ON lower(rtrim(p.seller_id)) = lower(rtrim(s.seller_id))
+LEFT JOIN {facts} o ON lower(rtrim(o.product_id)) = lower(rtrim(p.product_id))
+GROUP BY s.seller_id, s.name
+"""
+
+
+SALES_BY_SELLER_SQL = _sql_sales("gold_orders")
+SALES_BY_SELLER_LINE_GRAIN_SQL = _sql_sales("gold_order_lines")
+
+SELLER_ORDER_LINES_SQL = """
+SELECT s.seller_id, s.name AS seller_name, p.product_id, o.order_id, o.customer_id, o.quantity, o.unit_price
+FROM gold_seller s
+LEFT JOIN gold_product p ON lower(rtrim(p.seller_id)) = lower(rtrim(s.seller_id))
+LEFT JOIN gold_orders o ON lower(rtrim(o.product_id)) = lower(rtrim(p.product_id))
+"""
+
+ORDERS_WITHOUT_SELLER_SQL = """
+SELECT order_year, order_month, count(*) AS orders, count(*) FILTER (seller_id IS NULL) AS orphan_orders,
+       CAST(coalesce(sum(total_price) FILTER (seller_id IS NULL), 0) AS DECIMAL(38,2)) AS orphan_revenue
+FROM gold_orders GROUP BY ALL
+"""
+
+STOCK_BY_SELLER_SQL = """
+SELECT s.seller_id, count(p.product_id) AS products, count(*) FILTER (p.stock = 0) AS out_of_stock,
+       sum(p.stock) AS total_stock, avg(CAST(p.unit_price AS DOUBLE)) AS mean_price
+FROM gold_seller s LEFT JOIN gold_product p ON lower(rtrim(p.seller_id)) = lower(rtrim(s.seller_id))
+GROUP BY s.seller_id, lower(rtrim(s.seller_id))
+"""
+
+DAILY_SALES_BY_SELLER_SQL = """
+SELECT min(p.seller_id) AS seller_id, CAST(timezone('UTC', o.order_ts) AS DATE) AS order_date,
+       CAST(sum(o.quantity * o.unit_price) AS DECIMAL(38,2)) AS revenue, count(DISTINCT o.order_id) AS orders,
+       sum(o.quantity) AS units
+FROM silver_order_lines o JOIN gold_product p ON lower(rtrim(o.product_id)) = lower(rtrim(p.product_id))
+GROUP BY lower(rtrim(p.seller_id)), CAST(timezone('UTC', o.order_ts) AS DATE)
+"""
+
+MONTHLY_SALES_BY_CATEGORY_SQL = """
+SELECT CAST(year(timezone('UTC', o.order_ts)) AS INTEGER) AS order_year,
+       CAST(month(timezone('UTC', o.order_ts)) AS INTEGER) AS order_month, p.category,
+       CAST(sum(o.quantity * o.unit_price) AS DECIMAL(38,2)) AS revenue, count(DISTINCT o.order_id) AS orders,
+       count(*) AS lines
+FROM silver_order_lines o LEFT JOIN gold_product p ON lower(rtrim(o.product_id)) = lower(rtrim(p.product_id))
+GROUP BY ALL
+"""
+
+SALES_BY_SELLER_AT_ORDER_TIME_SQL = """
+SELECT h.seller_id, CAST(sum(o.quantity * o.unit_price) AS DECIMAL(38,2)) AS revenue, count(*) AS lines,
+       count(DISTINCT o.order_id) AS orders
+FROM silver_order_lines o LEFT JOIN product_history h
+  ON lower(rtrim(o.product_id)) = lower(rtrim(h.product_id)) AND h.valid_from <= o.order_ts
+ AND (h.valid_to IS NULL OR o.order_ts < h.valid_to)
+GROUP BY h.seller_id
+"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = """
+SELECT c.customer_id, count(DISTINCT o.order_id) AS orders, CAST(sum(o.total_price) AS DECIMAL(38,2)) AS revenue,
+       min(o.order_ts) AS first_order_ts, max(o.order_ts) AS last_order_ts
+FROM gold_customer c LEFT JOIN gold_order_lines o ON lower(rtrim(o.customer_id)) = lower(rtrim(c.customer_id))
+GROUP BY c.customer_id, lower(rtrim(c.customer_id))
+"""
+
+CATALOG_AS_OF_SQL = """
+SELECT p.product_id, p.seller_id, p.name, p.category, p.unit_price, p.stock, s.name AS seller_name,
+       s.status AS seller_status
+FROM product_history p LEFT JOIN seller_history s
+  ON lower(rtrim(s.seller_id)) = lower(rtrim(p.seller_id))
+ AND s.valid_from <= TIMESTAMPTZ '2024-06-15 12:00:00+00'
+ AND (s.valid_to IS NULL OR s.valid_to > TIMESTAMPTZ '2024-06-15 12:00:00+00')
+WHERE p.valid_from <= TIMESTAMPTZ '2024-06-15 12:00:00+00'
+  AND (p.valid_to IS NULL OR p.valid_to > TIMESTAMPTZ '2024-06-15 12:00:00+00')
+"""

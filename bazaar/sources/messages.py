@@ -96,3 +96,42 @@ def read_messages_stream(spark: SparkSession, path: str, max_files_per_trigger:
         # watching its folder for that file name only.
         return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
     return reader.parquet(path)
+
+
+# ---- reference SQL (DuckDB): the same decoding over the raw message tables -------
+
+def _sql_text(path: str) -> str:
+    t = f"json_type(j, '{path}')"
+    return (f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string(j, '{path}') "
+            f"WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '{path}') AS VARCHAR) END")
+
+
+_SQL_EVENT_TS = ("CASE WHEN json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN "
+                 "to_timestamp(floor(CAST(json_extract(j, '$.timestamp') AS DOUBLE))) END")
+_SQL_PARSED = ("(SELECT *, CASE WHEN json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT' "
+               "THEN CAST(body AS JSON) END AS j FROM {table})")
+_SQL_ITEMS = ("CASE WHEN json_type(j, '$.items') = 'ARRAY' THEN from_json(json_extract(j, '$.items'), "
+              "'[{\"product_id\":\"VARCHAR\",\"seller_id\":\"VARCHAR\",\"name\":\"VARCHAR\",\"category\":\"VARCHAR\","
+              "\"unit_price\":\"VARCHAR\",\"stock\":\"VARCHAR\",\"quantity\":\"VARCHAR\"}]') END")
+
+DECODE_ORDER_MESSAGES_SQL = f"""
+SELECT partition_id, sequence_number, enqueued_at, j IS NOT NULL AS parse_ok,
+  {_sql_text('$.event_id')} AS event_id, {_sql_text('$.order_id')} AS order_id,
+  {_sql_text('$.customer.id')} AS customer_id, {_sql_text('$.customer.name')} AS customer_name,
+  {_sql_text('$.customer.email')} AS customer_email, {_sql_text('$.customer.address')} AS customer_address,
+  {_sql_text('$.customer.city')} AS customer_city, {_sql_text('$.customer.country')} AS customer_country,
+  {_SQL_ITEMS} AS items,
+  CASE WHEN json_type(j, '$.total_amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN CAST(json_extract(j, '$.total_amount') AS DOUBLE) END AS total_amount,
+  {_sql_text('$.currency')} AS currency, {_sql_text('$.status')} AS status, {_SQL_EVENT_TS} AS event_ts,
+  coalesce(json_type(j, '$.customer') = 'OBJECT', false) AS has_customer
+FROM {_SQL_PARSED.format(table='order_messages')}
+"""
+
+DECODE_CLICK_MESSAGES_SQL = f"""
+SELECT partition_id, sequence_number, enqueued_at, j IS NOT NULL AS parse_ok,
+  {_sql_text('$.event_id')} AS event_id, {_sql_text('$.session_id')} AS session_id,
+  {_sql_text('$.user_id')} AS user_id, {_sql_text('$.url')} AS url, {_sql_text('$.event_type')} AS event_type,
+  {_sql_text('$.user_agent')} AS user_agent, {_sql_text('$.ip_address')} AS ip_address, {_SQL_EVENT_TS} AS event_ts
+FROM {_SQL_PARSED.format(table='click_messages')}
+"""

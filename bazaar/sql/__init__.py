@@ -1,7 +1,128 @@
 """Reference SQL for the jobs whose result plain SQL can state.
 
-Each constant is standard SQL over the raw tables registered as views under
-their names; tests compare the Spark job with it.
+The SQL lives next to the Spark code it describes (``*_SQL`` constants in the
+plan modules). Each constant is one SELECT over the raw tables, registered as
+views under their names, or over other named fragments; :func:`assemble`
+inlines the fragments a query needs as common table expressions, giving one
+self-contained statement per job. The statements are written for DuckDB and
+compute the same rows as the Spark jobs by a different route (row_number
+windows, correlated joins), so tests can compare the two.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+from bazaar.plans import bronze, cleaning, dimensions, facts, gold, monitoring, privacy, reports
+from bazaar.sources import messages
+
+_STREAM_START = "TIMESTAMPTZ '2025-07-01 00:00:00+00'"
+
+# name -> (SELECT statement, fragments it reads)
+FRAGMENTS: dict[str, tuple[str, list[str]]] = {
+    "decoded_orders": (messages.DECODE_ORDER_MESSAGES_SQL, []),
+    "decoded_clicks": (messages.DECODE_CLICK_MESSAGES_SQL, []),
+    "bronze_order_lines": (bronze.BRONZE_ORDER_LINES_SQL, ["decoded_orders"]),
+    "order_customers": (bronze.ORDER_CUSTOMERS_SQL, ["decoded_orders"]),
+    "bronze_customers": (bronze.BRONZE_CUSTOMERS_SQL, ["order_customers"]),
+    "bronze_clicks": (bronze.BRONZE_CLICKS_SQL, ["decoded_clicks"]),
+    "bronze_products": (bronze.BRONZE_PRODUCTS_SQL, []),
+    "bronze_sellers": (bronze.BRONZE_SELLERS_SQL, []),
+    "valid_products": (cleaning.VALID_PRODUCTS_SQL, ["bronze_products"]),
+    "valid_sellers": (cleaning.VALID_SELLERS_SQL, ["bronze_sellers"]),
+    "product_reasons": (cleaning.PRODUCT_REASONS_SQL, ["bronze_products"]),
+    "clean_order_lines": (cleaning.CLEAN_ORDER_LINES_SQL, ["bronze_order_lines"]),
+    "clean_clicks": (cleaning.CLEAN_CLICKS_SQL, ["bronze_clicks"]),
+    "silver_orders": (facts.SILVER_ORDERS_SQL, ["clean_order_lines"]),
+    "silver_order_lines": (facts.SILVER_ORDER_LINES_SQL, ["clean_order_lines"]),
+    "silver_clicks": (facts.SILVER_CLICKS_SQL, ["clean_clicks"]),
+    "product_candidates": (dimensions.PRODUCT_CANDIDATES_SQL, ["valid_products"]),
+    "seller_candidates": (dimensions.SELLER_CANDIDATES_SQL, ["valid_sellers"]),
+    "product_history": (dimensions.PRODUCT_HISTORY_SQL, ["product_candidates"]),
+    "seller_history": (dimensions.SELLER_HISTORY_SQL, ["seller_candidates"]),
+    "customer_daily": (dimensions.CUSTOMER_DAILY_SQL, ["order_customers"]),
+    "customer_history": (dimensions.CUSTOMER_HISTORY_SQL, ["customer_daily"]),
+    "gold_product": (gold.GOLD_PRODUCT_SQL, ["product_history"]),
+    "gold_seller": (gold.GOLD_SELLER_SQL, ["seller_history"]),
+    "gold_customer": (gold.GOLD_CUSTOMER_SQL, ["customer_history"]),
+    "gold_orders": (gold.GOLD_ORDERS_SQL, ["silver_orders", "gold_product"]),
+    "gold_order_lines": (gold.GOLD_ORDER_LINES_SQL, ["silver_order_lines", "gold_product"]),
+    "gold_clickstream": (gold.GOLD_CLICKSTREAM_SQL, ["silver_clicks"]),
+}
+
+# job name -> (final SELECT, fragments it reads)
+JOBS: dict[str, tuple[str, list[str]]] = {
+    "decode_order_messages": ("SELECT * EXCLUDE (has_customer) FROM decoded_orders", ["decoded_orders"]),
+    "decode_click_messages": ("SELECT * FROM decoded_clicks", ["decoded_clicks"]),
+    "extract_order_customers": ("SELECT * FROM order_customers", ["order_customers"]),
+    "stream_order_lines_to_bronze": ("SELECT * FROM bronze_order_lines", ["bronze_order_lines"]),
+    "stream_customers_to_bronze": ("SELECT * FROM bronze_customers", ["bronze_customers"]),
+    "stream_clicks_to_bronze": ("SELECT * FROM bronze_clicks", ["bronze_clicks"]),
+    "stream_start_from_time": (f"SELECT * FROM bronze_clicks WHERE load_datetime >= {_STREAM_START}",
+                               ["bronze_clicks"]),
+    "ingest_product_feed": ("SELECT * FROM bronze_products", ["bronze_products"]),
+    "ingest_seller_feed": ("SELECT * FROM bronze_sellers", ["bronze_sellers"]),
+    "clean_products": (cleaning.CLEAN_PRODUCTS_SQL, ["valid_products"]),
+    "clean_sellers": (cleaning.CLEAN_SELLERS_SQL, ["valid_sellers"]),
+    "clean_customers": (cleaning.CLEAN_CUSTOMERS_SQL, ["bronze_customers"]),
+    "clean_order_lines": ("SELECT * FROM clean_order_lines", ["clean_order_lines"]),
+    "clean_clicks": ("SELECT * FROM clean_clicks", ["clean_clicks"]),
+    "quarantine_bad_products": (cleaning.QUARANTINE_BAD_PRODUCTS_SQL, ["product_reasons"]),
+    "quarantine_bad_order_lines": (cleaning.QUARANTINE_BAD_ORDER_LINES_SQL, ["bronze_order_lines"]),
+    "feed_quality_by_seller": (cleaning.FEED_QUALITY_BY_SELLER_SQL, []),
+    "silver_orders": ("SELECT * FROM silver_orders", ["silver_orders"]),
+    "silver_order_lines": ("SELECT * FROM silver_order_lines", ["silver_order_lines"]),
+    "silver_clicks": ("SELECT * FROM silver_clicks", ["silver_clicks"]),
+    "customer_history": ("SELECT * FROM customer_history", ["customer_history"]),
+    "gold_product": ("SELECT * FROM gold_product", ["gold_product"]),
+    "gold_seller": ("SELECT * FROM gold_seller", ["gold_seller"]),
+    "gold_customer": ("SELECT * FROM gold_customer", ["gold_customer"]),
+    "gold_orders": ("SELECT * FROM gold_orders", ["gold_orders"]),
+    "gold_order_lines": ("SELECT * FROM gold_order_lines", ["gold_order_lines"]),
+    "gold_clickstream": ("SELECT * FROM gold_clickstream", ["gold_clickstream"]),
+    "sales_by_seller": (reports.SALES_BY_SELLER_SQL, ["gold_seller", "gold_product", "gold_orders"]),
+    "sales_by_seller_line_grain": (reports.SALES_BY_SELLER_LINE_GRAIN_SQL,
+                                   ["gold_seller", "gold_product", "gold_order_lines"]),
+    "seller_order_lines": (reports.SELLER_ORDER_LINES_SQL, ["gold_seller", "gold_product", "gold_orders"]),
+    "orders_without_seller": (reports.ORDERS_WITHOUT_SELLER_SQL, ["gold_orders"]),
+    "stock_by_seller": (reports.STOCK_BY_SELLER_SQL, ["gold_seller", "gold_product"]),
+    "daily_sales_by_seller": (reports.DAILY_SALES_BY_SELLER_SQL, ["silver_order_lines", "gold_product"]),
+    "monthly_sales_by_category": (reports.MONTHLY_SALES_BY_CATEGORY_SQL, ["silver_order_lines", "gold_product"]),
+    "sales_by_seller_at_order_time": (reports.SALES_BY_SELLER_AT_ORDER_TIME_SQL,
+                                      ["silver_order_lines", "product_history"]),
+    "customer_order_summary": (reports.CUSTOMER_ORDER_SUMMARY_SQL, ["gold_customer", "gold_order_lines"]),
+    "catalog_as_of": (reports.CATALOG_AS_OF_SQL, ["product_history", "seller_history"]),
+    "cpu_alert": (monitoring.CPU_ALERT_SQL, []),
+    "storage_alert": (monitoring.STORAGE_ALERT_SQL, []),
+    "failed_login_alert": (monitoring.FAILED_LOGIN_ALERT_SQL, []),
+    "dropped_table_alert": (monitoring.DROPPED_TABLE_ALERT_SQL, []),
+    "failed_logins_by_principal_daily": (monitoring.FAILED_LOGINS_BY_PRINCIPAL_DAILY_SQL, []),
+    "metric_hourly_peaks": (monitoring.METRIC_HOURLY_PEAKS_SQL, []),
+    "purge_audit_summary": (privacy.PURGE_AUDIT_SUMMARY_SQL, []),
+    "replay_purges_after_restore": (privacy.REPLAY_IDS_SQL, []),
+    "purge_customers_on_request": (privacy.REQUESTED_IDS_SQL, []),
+}
+
+
+def _order(names: list[str]) -> list[str]:
+    seen: list[str] = []
+
+    def visit(n: str) -> None:
+        if n in seen:
+            return
+        for dep in FRAGMENTS[n][1]:
+            visit(dep)
+        seen.append(n)
+    for n in names:
+        visit(n)
+    return seen
+
+
+def assemble(select: str, fragments: list[str]) -> str:
+    """One statement: the needed fragments as CTEs, then ``select``."""
+    names = _order(fragments)
+    if not names:
+        return select.strip()
+    ctes = ",\n".join(f"{n} AS ({FRAGMENTS[n][0].strip()})" for n in names)
+    return f"WITH {ctes}\n{select.strip()}"
+
+
+ORACLE_SQL: dict[str, str] = {name: assemble(sel, deps) for name, (sel, deps) in JOBS.items()}
