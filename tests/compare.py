@@ -33,7 +33,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, decimal.Decimal):
         return f"{v:.2f}"
     if isinstance(v, dt.datetime):
@@ -69,7 +69,28 @@ def _key(r):
     return tuple((x is None, repr(x)) for x in r)
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+    return x == y
+
+
+def _without_floats(r):
+    return tuple((x is None, "" if isinstance(x, float) else repr(x)) for x in r)
+
+
+def _pairs_close(a: list[tuple], b: list[tuple]) -> bool:
+    if len(a) != len(b):
+        return False
+    sa = sorted(a, key=lambda r: (_without_floats(r), _key(r)))
+    sb = sorted(b, key=lambda r: (_without_floats(r), _key(r)))
+    return all(_close(x, y) for x, y in zip(sa, sb))
+
+
 def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
+    """Empty when both are the same multiset of rows (floats compared with tolerance)."""
     from collections import Counter
 
     ca, cb = Counter(a), Counter(b)
@@ -77,6 +98,8 @@ def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     only_b = list((cb - ca).elements())
     if not only_a and not only_b:
         return ""
+    if _pairs_close(only_a, only_b):
+        return ""
     only_a.sort(key=_key)
     only_b.sort(key=_key)
     return (f"rows {len(a)} vs {len(b)}; only in spark ({len(only_a)}): {only_a[:limit]}\n"
