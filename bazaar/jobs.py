@@ -70,8 +70,8 @@ def adjust_out_of_order_events(spark, data_dir) -> DataFrame:
     from bazaar.streaming.tolerance import adjust_out_of_order
 
     m = _m(spark, data_dir)
-    msgs = bronze.distinct_messages(m.decoded_clicks).filter(F.col("parse_ok") & F.col("event_ts").isNotNull())
-    return adjust_out_of_order(msgs.select("partition_id", "sequence_number", "event_ts"))
+    valid = m.decoded_clicks.filter(F.col("parse_ok") & F.col("event_ts").isNotNull())
+    return adjust_out_of_order(bronze.distinct_messages(valid, ["event_ts"]))
 
 
 # ---- cleaning and quality ------------------------------------------------------
@@ -142,7 +142,7 @@ def _current_and_incoming(m: Marketplace):
     """Product versions current before the last snapshot, and the latest clean row per product."""
     last = m.bronze_products.agg(F.max("load_datetime").alias("t"))
     earlier = m.bronze_products.join(last, F.col("load_datetime") < F.col("t"), "left_semi")
-    current = dimensions.product_history(earlier).filter(F.col("is_current"))
+    current = dimensions.product_history(earlier, with_tech_id=False).filter(F.col("is_current"))
     incoming = dimensions.incoming_products(m.bronze_products)
     return current, incoming
 
@@ -202,16 +202,16 @@ def unseen_order_ids(spark, data_dir) -> DataFrame:
 
 def catalog_as_of(spark, data_dir) -> DataFrame:
     m = _m(spark, data_dir)
-    return reports.catalog_as_of(m.product_history, m.seller_history, CATALOG_AT)
+    return reports.catalog_as_of(m.product_versions, m.seller_versions, CATALOG_AT)
 
 
 def seller_status_changes(spark, data_dir) -> DataFrame:
-    ch = consecutive_changes(_m(spark, data_dir).seller_history, "seller_id", "status", ci=True)
+    ch = consecutive_changes(_m(spark, data_dir).seller_versions, "seller_id", "status", ci=True)
     return ch.select("seller_id", "changed_at", "old_status", "new_status")
 
 
 def product_price_changes(spark, data_dir) -> DataFrame:
-    ch = consecutive_changes(_m(spark, data_dir).product_history, "product_id", "unit_price", ci=False)
+    ch = consecutive_changes(_m(spark, data_dir).product_versions, "product_id", "unit_price", ci=False)
     pct = ((F.col("new_unit_price") - F.col("old_unit_price")) / F.col("old_unit_price")).cast("double") * F.lit(100.0)
     return ch.select("product_id", "changed_at", F.col("old_unit_price").alias("old_price"),
                      F.col("new_unit_price").alias("new_price"), pct.alias("pct_change"))
@@ -291,7 +291,7 @@ def monthly_sales_by_category(spark, data_dir) -> DataFrame:
 
 def sales_by_seller_at_order_time(spark, data_dir) -> DataFrame:
     m = _m(spark, data_dir)
-    return reports.sales_by_seller_at_order_time(m.silver_order_lines, m.product_history)
+    return reports.sales_by_seller_at_order_time(m.silver_order_lines, m.product_versions)
 
 
 def customer_order_summary(spark, data_dir) -> DataFrame:
@@ -411,12 +411,12 @@ def purge_audit_summary(spark, data_dir) -> DataFrame:
 
 
 def _customer_layers(spark, m: Marketplace) -> str:
-    """Write the customer tables of all three layers to a new warehouse folder."""
+    """Write the customer tables of all three layers and an empty audit to a new warehouse folder."""
     root = run_folder(spark, "warehouse")
-    tables.create_layers(spark, root)
-    tables.replace_table(m.bronze_customers, root, "bronze", "customer")
-    tables.replace_table(m.customer_history, root, "silver", "customer")
-    tables.replace_table(m.gold_customer, root, "gold", "customer")
+    tables.write_new_table(m.bronze_customers, root, "bronze", "customer")
+    tables.write_new_table(m.customer_history, root, "silver", "customer")
+    tables.write_new_table(m.gold_customer, root, "gold", "customer")
+    tables.write_new_table(tables.empty_table(spark, tables.schema_of(*tables.AUDIT)), root, *tables.AUDIT)
     return root
 
 

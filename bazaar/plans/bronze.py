@@ -32,14 +32,26 @@ def width_rule(widths: dict[str, int]) -> tuple[str, object]:
     return ("too_long", cond)
 
 
-def distinct_messages(decoded: DataFrame) -> DataFrame:
-    """One row per broker message: replays share (partition_id, sequence_number)."""
-    return decoded.dropDuplicates(MESSAGE_KEY)
+def distinct_messages(decoded: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per broker message, projected to ``columns`` (default: all).
+
+    Replays are exact copies sharing (partition_id, sequence_number), so a
+    plain ``distinct`` over a projection that keeps that key is exact; unlike
+    ``dropDuplicates`` on a key with wide payload columns it runs as a hash
+    aggregate, combined map-side, over only the columns the job needs.
+    """
+    cols = columns or decoded.columns
+    missing = [k for k in MESSAGE_KEY if k not in cols]
+    return decoded.select(*missing, *cols).distinct()
 
 
 def order_lines_all(decoded_orders: DataFrame) -> DataFrame:
-    """Every item of every parsed message as a raw line, before width checks."""
-    exploded = decoded_orders.filter(F.col("parse_ok") & (F.size("items") > 0)).select(
+    """Every item of every parsed message as a raw line, before width checks.
+
+    ``items`` is null unless the message parsed, and exploding a null or
+    empty list yields no row, so no filter is needed before the explode.
+    """
+    exploded = decoded_orders.select(
         *MESSAGE_KEY, "order_id", "customer_id", "status", "event_ts", "enqueued_at",
         F.posexplode("items").alias("line_no", "item"))
     return exploded.select(
@@ -53,14 +65,15 @@ def order_lines(decoded_orders: DataFrame) -> DataFrame:
     """Bronze order lines: one row per item of each distinct parsed message.
 
     Messages without items give no line. Lines with text wider than the
-    bronze columns are dropped (see :func:`order_line_drops`).
+    bronze columns are dropped (see :func:`order_line_drops`). Replayed
+    messages give identical lines, removed by one hash aggregate.
     """
-    lines = order_lines_all(distinct_messages(decoded_orders))
+    lines = order_lines_all(decoded_orders).distinct()
     return lines.filter(passes_all([width_rule(ORDER_LINE_WIDTHS)]))
 
 
 def order_line_drops(decoded_orders: DataFrame) -> DataFrame:
-    lines = order_lines_all(distinct_messages(decoded_orders))
+    lines = order_lines_all(decoded_orders).distinct()
     return rule_counts(lines, [width_rule(ORDER_LINE_WIDTHS)], "rule", "dropped_rows", keep_zero=False)
 
 
@@ -69,11 +82,11 @@ def order_customers(decoded_orders: DataFrame) -> DataFrame:
 
     Needs ``decode_order_messages(..., with_customer_flag=True)``.
     """
-    msgs = distinct_messages(decoded_orders).filter(F.col("has_customer"))
+    msgs = decoded_orders.filter(F.col("has_customer"))
     return msgs.select(
         *MESSAGE_KEY, "customer_id", F.col("customer_name").alias("name"), F.col("customer_email").alias("email"),
         F.col("customer_address").alias("address"), F.col("customer_city").alias("city"),
-        F.col("customer_country").alias("country"), F.col("enqueued_at").alias("load_datetime"))
+        F.col("customer_country").alias("country"), F.col("enqueued_at").alias("load_datetime")).distinct()
 
 
 def writable_customer_candidates(decoded_orders: DataFrame) -> DataFrame:
@@ -107,7 +120,7 @@ def clicks_all(decoded_clicks: DataFrame) -> DataFrame:
 
 def clicks(decoded_clicks: DataFrame) -> DataFrame:
     """Bronze clickstream: one row per distinct parsed message, without browser and network fields."""
-    return clicks_all(distinct_messages(decoded_clicks)).filter(passes_all([width_rule(CLICK_WIDTHS)]))
+    return clicks_all(decoded_clicks).distinct().filter(passes_all([width_rule(CLICK_WIDTHS)]))
 
 
 def click_drop_rules():

@@ -17,7 +17,8 @@ def _lateness_micros():
 
 
 def late_arrivals(decoded: DataFrame, topic: str) -> DataFrame:
-    msgs = distinct_messages(decoded).filter(F.col("parse_ok") & F.col("event_ts").isNotNull())
+    msgs = distinct_messages(decoded.filter(F.col("parse_ok") & F.col("event_ts").isNotNull()),
+                             ["enqueued_at", "event_ts"])
     lat = _lateness_micros()
     return msgs.groupBy(F.lit(topic).alias("topic"), F.to_date("enqueued_at").alias("arrival_date")).agg(
         F.count(F.lit(1)).alias("messages"),
@@ -38,7 +39,7 @@ def duplicate_deliveries(decoded: DataFrame, topic: str) -> DataFrame:
     """
     day = F.to_date("enqueued_at")
     rows = decoded.groupBy(day.alias("arrival_date")).agg(F.count(F.lit(1)).alias("rows"))
-    msgs = distinct_messages(decoded.select(*MESSAGE_KEY, "enqueued_at", "event_id"))
+    msgs = distinct_messages(decoded, ["enqueued_at", "event_id"])
     first = pick_per_key(msgs.filter(F.col("event_id").isNotNull()), ["event_id"],
                          [F.col("enqueued_at"), F.col("partition_id"), F.col("sequence_number")],
                          columns=MESSAGE_KEY, largest=False).select(
@@ -59,7 +60,8 @@ def duplicate_delivery_report(decoded_orders: DataFrame, decoded_clicks: DataFra
 
 def order_total_mismatch(decoded_orders: DataFrame, tolerance: float = 0.015) -> DataFrame:
     """Messages whose stated total disagrees with their priced items, or cannot be priced."""
-    msgs = distinct_messages(decoded_orders).filter(F.col("parse_ok") & (F.size("items") > 0))
+    msgs = distinct_messages(decoded_orders.filter(F.col("parse_ok") & (F.size("items") > 0)),
+                             ["order_id", "total_amount", "items"])
     zero = F.lit(0).cast("decimal(38,2)")
     total = F.aggregate(
         "items", zero,

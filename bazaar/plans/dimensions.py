@@ -54,12 +54,17 @@ def refresh_candidates(valid: DataFrame, values: list[str], text: list[str], key
 
 # ---- product -----------------------------------------------------------------
 
-def product_history(bronze_product: DataFrame) -> DataFrame:
-    """Full product history after a refresh at every snapshot, in one pass."""
+def product_history(bronze_product: DataFrame, with_tech_id: bool = True) -> DataFrame:
+    """Full product history after a refresh at every snapshot, in one pass.
+
+    Without ``with_tech_id`` the surrogate key (and its extra stages) is
+    skipped, for consumers that only need the versions.
+    """
     cands = refresh_candidates(cleaning.valid_products(bronze_product), cleaning.PRODUCT_VALUES,
                                cleaning.PRODUCT_TEXT, "product_id")
-    hist = scd2_backfill(cands, "product_id", PRODUCT_TRACKED, "load_datetime", tech_id="tech_id")
-    return hist.select(*PRODUCT_HISTORY_COLUMNS)
+    hist = scd2_backfill(cands, "product_id", PRODUCT_TRACKED, "load_datetime",
+                         tech_id="tech_id" if with_tech_id else None)
+    return hist.select(*PRODUCT_HISTORY_COLUMNS) if with_tech_id else hist
 
 
 def incoming_products(bronze_product: DataFrame, as_of=None) -> DataFrame:
@@ -78,11 +83,12 @@ def refresh_products(history: DataFrame, bronze_product: DataFrame, as_of) -> Da
 
 # ---- seller ------------------------------------------------------------------
 
-def seller_history(bronze_seller: DataFrame) -> DataFrame:
+def seller_history(bronze_seller: DataFrame, with_tech_id: bool = True) -> DataFrame:
     cands = refresh_candidates(cleaning.valid_sellers(bronze_seller), cleaning.SELLER_VALUES, cleaning.SELLER_VALUES,
                                "seller_id")
-    hist = scd2_backfill(cands, "seller_id", SELLER_TRACKED, "load_datetime", tech_id="tech_id")
-    return hist.select(*SELLER_HISTORY_COLUMNS)
+    hist = scd2_backfill(cands, "seller_id", SELLER_TRACKED, "load_datetime",
+                         tech_id="tech_id" if with_tech_id else None)
+    return hist.select(*SELLER_HISTORY_COLUMNS) if with_tech_id else hist
 
 
 def incoming_sellers(bronze_seller: DataFrame, as_of=None) -> DataFrame:

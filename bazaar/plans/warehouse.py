@@ -30,14 +30,25 @@ class Marketplace:
     def raw(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.RAW_TABLES[name]).parquet(table_path(self.data_dir, name))
 
+    def messages(self, name: str) -> DataFrame:
+        """Raw broker messages, spread over all cores when the files give fewer splits.
+
+        Decoding JSON is the costliest per-row step. A large input already has
+        many more splits than cores and is left alone; a small one stored in a
+        few row groups would otherwise be parsed by a few tasks.
+        """
+        df = self.raw(name)
+        cores = self.spark.sparkContext.defaultParallelism
+        return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
     # ---- decoded messages ---------------------------------------------------
     @cached_property
     def decoded_orders(self) -> DataFrame:
-        return decode_order_messages(self.raw("order_messages"), with_customer_flag=True)
+        return decode_order_messages(self.messages("order_messages"), with_customer_flag=True)
 
     @cached_property
     def decoded_clicks(self) -> DataFrame:
-        return decode_click_messages(self.raw("click_messages"))
+        return decode_click_messages(self.messages("click_messages"))
 
     # ---- bronze ---------------------------------------------------------------
     @cached_property
@@ -81,6 +92,15 @@ class Marketplace:
     def seller_history(self) -> DataFrame:
         return dimensions.seller_history(self.bronze_sellers)
 
+    @cached_property
+    def product_versions(self) -> DataFrame:
+        """Product history without surrogate keys (for joins and gold)."""
+        return dimensions.product_history(self.bronze_products, with_tech_id=False)
+
+    @cached_property
+    def seller_versions(self) -> DataFrame:
+        return dimensions.seller_history(self.bronze_sellers, with_tech_id=False)
+
     @cached_property
     def customer_history(self) -> DataFrame:
         return dimensions.customer_history(self.order_customers)
@@ -100,11 +120,11 @@ class Marketplace:
     # ---- gold -----------------------------------------------------------------
     @cached_property
     def gold_product(self) -> DataFrame:
-        return gold.gold_product(self.product_history)
+        return gold.gold_product(self.product_versions)
 
     @cached_property
     def gold_seller(self) -> DataFrame:
-        return gold.gold_seller(self.seller_history)
+        return gold.gold_seller(self.seller_versions)
 
     @cached_property
     def gold_customer(self) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bazaar import schemas
 from bazaar.functions.times import epoch_seconds_floor
@@ -17,11 +18,34 @@ from bazaar.functions.times import epoch_seconds_floor
 ENVELOPE = ["partition_id", "sequence_number", "enqueued_at"]
 
 
+CORRUPT = "_corrupt_record"
+
+
 def parses_as_object(body: Column) -> Column:
     """True when the text is a valid JSON object (not an array, scalar or truncated)."""
     return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
 
 
+def _parsed(messages: DataFrame, schema: T.StructType) -> DataFrame:
+    """Envelope plus the body parsed once into ``_ev`` and its ``parse_ok`` flag.
+
+    The parsed struct is produced by a one-element generator. Catalyst pushes
+    filters through projections by inlining their expressions, so a later
+    ``filter(parse_ok)`` would otherwise re-run ``from_json`` inside the
+    filter once per reference; a generator's output cannot be inlined, so the
+    body is parsed exactly once whatever the job filters on afterwards.
+
+    Spark flags a record as corrupt both for malformed text and for a field of
+    an unexpected JSON type; only flagged rows are re-checked for being a JSON
+    object, which keeps a second scan of the text off the common path.
+    """
+    with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
+    ev = F.from_json(F.col("body"), with_corrupt, {"columnNameOfCorruptRecord": CORRUPT})
+    staged = messages.select(*ENVELOPE, "body", F.inline(F.array(F.struct(ev.alias("_ev")))))
+    ok = F.col("_ev").isNotNull() & (F.col(f"_ev.{CORRUPT}").isNull() | parses_as_object(F.col("body")))
+    return staged.select(*ENVELOPE, "_ev", ok.alias("parse_ok"))
+
+
 def decode_order_messages(messages: DataFrame, with_customer_flag: bool = False) -> DataFrame:
     """Typed order events, one row per message (replays included).
 
@@ -30,14 +54,15 @@ def decode_order_messages(messages: DataFrame, with_customer_flag: bool = False)
     ``with_customer_flag`` a ``has_customer`` column tells whether the body
     carried a customer object at all (even an empty one).
     """
-    ok = parses_as_object(F.col("body"))
-    ev = F.from_json(F.col("body"), schemas.ORDER_EVENT)
+    parsed = _parsed(messages, schemas.ORDER_EVENT)
+    ok = F.col("parse_ok")
+    ev = F.col("_ev")
     cust = ev["customer"]
 
     def field(c: Column) -> Column:
         return F.when(ok, c)
 
-    return messages.select(
+    return parsed.select(
         *ENVELOPE,
         ok.alias("parse_ok"),
         field(ev["event_id"]).alias("event_id"),
@@ -59,13 +84,14 @@ def decode_order_messages(messages: DataFrame, with_customer_flag: bool = False)
 
 def decode_click_messages(messages: DataFrame) -> DataFrame:
     """Typed click events, one row per message (replays included)."""
-    ok = parses_as_object(F.col("body"))
-    ev = F.from_json(F.col("body"), schemas.CLICK_EVENT)
+    parsed = _parsed(messages, schemas.CLICK_EVENT)
+    ok = F.col("parse_ok")
+    ev = F.col("_ev")
 
     def field(name: str) -> Column:
         return F.when(ok, ev[name]).alias(name)
 
-    return messages.select(
+    return parsed.select(
         *ENVELOPE,
         ok.alias("parse_ok"),
         *[field(n) for n in ("event_id", "session_id", "user_id", "url", "event_type", "user_agent", "ip_address")],

@@ -67,9 +67,17 @@ def create_layers(spark: SparkSession, root: str, reset: bool = False) -> DataFr
     return spark.createDataFrame(rows, "layer string, table string, path string, columns int")
 
 
+def schema_of(layer: str, table: str) -> T.StructType:
+    return schemas.AUDIT_PURGE if (layer, table) == AUDIT else schemas.LAYERS[layer][table]
+
+
 def read_table(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
-    schema = schemas.AUDIT_PURGE if (layer, table) == AUDIT else schemas.LAYERS[layer][table]
-    return spark.read.schema(schema).parquet(path_of(root, layer, table))
+    return spark.read.schema(schema_of(layer, table)).parquet(path_of(root, layer, table))
+
+
+def write_new_table(df: DataFrame, root: str, layer: str, table: str) -> None:
+    """Write a table that does not exist yet (or whose content ``df`` does not read)."""
+    df.write.mode("overwrite").parquet(path_of(root, layer, table))
 
 
 def append_table(df: DataFrame, root: str, layer: str, table: str) -> None:
