@@ -1,12 +1,14 @@
 """Streaming deduplication of click events by event id.
 
 The first delivery of each event id wins, by (enqueued_at, partition_id,
-sequence_number). Within a micro-batch that is a map-side combined
-aggregate; across batches the ids already emitted are the output table
-itself, so no unbounded in-memory state is kept and no watermark ever drops a
-late event. Batches write into their own partition with dynamic overwrite,
-which makes a replayed batch idempotent. Messages reach the stream in arrival
-order, so an id's first delivery is never in a later batch than a copy of it.
+sequence_number), whatever order the micro-batches bring them in. Within a
+micro-batch the first delivery per id is a map-side combined aggregate. The
+landed table itself is the state: a batch appends a delivery only if no
+delivery of that id already landed sorts before it, and readers resolve the
+(rare) superseded rows with :func:`deduplicated`. No unbounded in-memory
+state is kept and no watermark ever drops a late event. Batches write into
+their own partition with dynamic overwrite, which makes a replayed batch
+idempotent.
 """
 
 from __future__ import annotations
@@ -38,10 +40,27 @@ def first_deliveries(decoded_clicks: DataFrame) -> DataFrame:
                         columns=DEDUP_COLUMNS[1:], largest=False).select(*DEDUP_COLUMNS)
 
 
+def _order(prefix: str = "") -> list:
+    return [F.col(f"{prefix}enqueued_at"), F.col(f"{prefix}partition_id"), F.col(f"{prefix}sequence_number")]
+
+
 def process_dedup_batch(df: DataFrame, batch_id: int, path: str) -> None:
     tag = stream_batch_tag(batch_id)
-    seen = read_landed(df.sparkSession, path, DEDUP_SCHEMA, tag).select("event_id").distinct()
-    write_batch(first_deliveries(df).join(seen, "event_id", "left_anti"), path, tag)
+    landed = read_landed(df.sparkSession, path, DEDUP_SCHEMA, tag).select(
+        F.col("event_id").alias("_id"), *[c.alias(f"_l_{n}") for c, n in zip(_order(), ORDER_NAMES)])
+    best = landed.groupBy("_id").agg(F.min(F.struct(*[F.col(f"_l_{n}") for n in ORDER_NAMES])).alias("_first"))
+    cand = first_deliveries(df)
+    earlier = (F.col("event_id") == F.col("_id")) & (F.col("_first") <= F.struct(*_order()))
+    write_batch(cand.join(best, earlier, "left_anti"), path, tag)
+
+
+ORDER_NAMES = ["enqueued_at", "partition_id", "sequence_number"]
+
+
+def deduplicated(landed: DataFrame) -> DataFrame:
+    """The first delivery per event id among the landed rows."""
+    return pick_per_key(landed, ["event_id"], _order(), columns=DEDUP_COLUMNS[1:], largest=False).select(
+        *DEDUP_COLUMNS)
 
 
 def start_click_dedup(messages: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
