@@ -46,3 +46,17 @@ def busiest_seller(gold_seller: DataFrame, gold_orders: DataFrame) -> str | None
         "seller_id", F.coalesce("_n", F.lit(0)).alias("_n"))
     top = ranked.orderBy(F.col("_n").desc(), F.col("seller_id").asc()).limit(1).collect()
     return top[0]["seller_id"] if top else None
+
+
+# ---- reference SQL (DuckDB) over the gold reference views ---------------------------
+
+BUSIEST_SELLER_SQL = """
+SELECT s.seller_id FROM gold_seller s
+LEFT JOIN (SELECT lower(rtrim(seller_id)) AS k, count(*) AS n FROM gold_orders GROUP BY 1) o
+  ON o.k = lower(rtrim(s.seller_id))
+ORDER BY coalesce(o.n, 0) DESC, s.seller_id LIMIT 1
+"""
+
+SELLER_ROW_FILTER_SQL = f"""
+SELECT * FROM gold_orders WHERE lower(rtrim(seller_id)) = (SELECT lower(rtrim(seller_id)) FROM ({BUSIEST_SELLER_SQL}))
+"""

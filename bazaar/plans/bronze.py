@@ -222,3 +222,12 @@ FROM seller_feed
 WHERE coalesce(length(seller_id) <= 100, true) AND coalesce(length(category) <= 100, true)
   AND coalesce(length(status) <= 100, true) AND coalesce(length(name) <= 255, true)
 """
+
+DROP_UNWRITABLE_CLICKS_SQL = """
+SELECT rule, count(*) AS dropped_rows FROM (
+  SELECT CASE WHEN NOT parse_ok THEN 'unparseable'
+              WHEN length(event_id) > 50 OR length(session_id) > 50 OR length(user_id) > 50
+                   OR length(event_type) > 100 THEN 'too_long' END AS rule
+  FROM decoded_clicks)
+WHERE rule IS NOT NULL GROUP BY rule
+"""

@@ -331,3 +331,26 @@ WHERE {_sql_present('event_id')} AND {_sql_present('session_id')} AND {_sql_pres
   AND length(rtrim(url)) <= 1000 AND event_ts IS NOT NULL
   AND lower(rtrim(event_type)) IN ('view_page', 'add_to_cart', 'checkout_start')
 """
+
+ORDER_CONSTRAINT_VIOLATIONS_SQL = f"""
+UNPIVOT (
+  SELECT
+    count(*) FILTER (NOT {_sql_present('order_id')}) AS order_id_null,
+    count(*) FILTER (NOT {_sql_present('product_id')}) AS product_id_null,
+    count(*) FILTER (NOT {_sql_present('customer_id')}) AS customer_id_null,
+    count(*) FILTER (q IS NULL) AS quantity_null,
+    count(*) FILTER (p IS NULL) AS unit_price_null,
+    count(*) FILTER (NOT {_sql_present('status')}) AS status_null,
+    count(*) FILTER (order_ts IS NULL) AS order_ts_null,
+    count(*) FILTER (length(order_id) > 50) AS order_id_too_long,
+    count(*) FILTER (length(product_id) > 50) AS product_id_too_long,
+    count(*) FILTER (length(customer_id) > 50) AS customer_id_too_long,
+    count(*) FILTER (q < 1 OR q > 999) AS quantity_range,
+    count(*) FILTER (p < 0 OR p > 9999.99) AS unit_price_range,
+    count(*) FILTER (status IS NOT NULL AND lower(rtrim(status)) NOT IN ('placed', 'shipped', 'cancelled', 'returned'))
+      AS status_allowed,
+    count(*) FILTER (order_id IS NOT NULL AND n > 1) AS order_id_repeated
+  FROM (SELECT *, {_sql_int('quantity')} AS q, {_sql_decimal('unit_price')} AS p,
+               count(*) OVER (PARTITION BY lower(rtrim(order_id))) AS n FROM bronze_order_lines))
+ON COLUMNS(*) INTO NAME rule VALUE violations
+"""

@@ -52,3 +52,31 @@ def approx_daily_unique_visitors(silver_clicks: DataFrame, rsd: float = 0.01) ->
     signed_in = silver_clicks.filter(F.col("user_id").isNotNull())
     return signed_in.groupBy(F.to_date("event_ts").alias("event_date")).agg(
         F.approx_count_distinct("user_id", rsd).alias("visitors"), F.count(F.lit(1)).alias("events"))
+
+
+# ---- reference SQL (DuckDB) over the ``silver_clicks`` / ``gold_product`` views ----
+
+SESSION_SUMMARY_SQL = """
+SELECT session_id, min(event_ts) AS first_ts, max(event_ts) AS last_ts, count(*) AS events,
+       count(DISTINCT user_id) AS users, count(*) FILTER (starts_with(url, '/product/')) AS product_views,
+       coalesce(bool_or(lower(rtrim(event_type)) = 'add_to_cart'), false) AS reached_cart,
+       coalesce(bool_or(lower(rtrim(event_type)) = 'checkout_start'), false) AS reached_checkout
+FROM silver_clicks GROUP BY session_id
+"""
+
+CONVERSION_FUNNEL_DAILY_SQL = """
+SELECT CAST(timezone('UTC', first_ts) AS DATE) AS session_date, count(*) AS sessions,
+       count(*) FILTER (reached_cart) AS cart_sessions, count(*) FILTER (reached_checkout) AS checkout_sessions
+FROM session_summary GROUP BY ALL
+"""
+
+TOP_VIEWED_PRODUCTS_SQL = """
+SELECT category, rank, product_id, views FROM (
+  SELECT p.category, p.product_id, v.views,
+         CAST(row_number() OVER (PARTITION BY p.category ORDER BY v.views DESC, p.product_id) AS INTEGER) AS rank
+  FROM (SELECT lower(rtrim(split_part(substring(rtrim(url), 10), '?', 1))) AS k, count(*) AS views
+        FROM silver_clicks
+        WHERE lower(rtrim(event_type)) = 'view_page' AND starts_with(url, '/product/') GROUP BY 1) v
+  JOIN gold_product p ON lower(rtrim(p.product_id)) = v.k)
+WHERE rank <= 10
+"""

@@ -72,3 +72,53 @@ def order_total_mismatch(decoded_orders: DataFrame, tolerance: float = 0.015) ->
                    | (F.abs(F.col("total_amount") - F.col("computed_total").cast("double")) > F.lit(tolerance)),
                    F.lit("mismatch")))
     return priced.withColumn("issue", issue).filter(F.col("issue").isNotNull())
+
+
+# ---- reference SQL (DuckDB) over the decoded message views and raw tables ----------
+
+def _sql_late(topic: str, view: str) -> str:
+    return f"""
+SELECT '{topic}' AS topic, CAST(timezone('UTC', enqueued_at) AS DATE) AS arrival_date, count(*) AS messages,
+       count(*) FILTER (lat > 60000000) AS late, CAST(floor(max(lat) / 1000000) AS BIGINT) AS max_lateness_s
+FROM (SELECT enqueued_at, epoch_us(enqueued_at) - epoch_us(event_ts) AS lat
+      FROM (SELECT DISTINCT partition_id, sequence_number, enqueued_at, event_ts FROM {view}
+            WHERE parse_ok AND event_ts IS NOT NULL))
+GROUP BY ALL
+"""
+
+
+LATE_ARRIVAL_REPORT_SQL = _sql_late("orders", "decoded_orders") + " UNION ALL " + _sql_late("clicks", "decoded_clicks")
+
+
+def _sql_duplicates(topic: str, table: str, view: str) -> str:
+    return f"""
+SELECT '{topic}' AS topic, r.arrival_date, r.rows, r.rows - m.messages AS replayed_rows, m.messages, m.resent_messages
+FROM (SELECT CAST(timezone('UTC', enqueued_at) AS DATE) AS arrival_date, count(*) AS rows FROM {table} GROUP BY 1) r
+JOIN (SELECT CAST(timezone('UTC', enqueued_at) AS DATE) AS arrival_date, count(*) AS messages,
+             count(*) FILTER (event_id IS NOT NULL AND rn > 1) AS resent_messages
+      FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY enqueued_at, partition_id, sequence_number) AS rn
+            FROM (SELECT DISTINCT partition_id, sequence_number, enqueued_at, event_id FROM {view}))
+      GROUP BY 1) m USING (arrival_date)
+"""
+
+
+DUPLICATE_DELIVERY_REPORT_SQL = (_sql_duplicates("orders", "order_messages", "decoded_orders") + " UNION ALL "
+                                 + _sql_duplicates("clicks", "click_messages", "decoded_clicks"))
+
+ORDER_TOTAL_MISMATCH_SQL = r"""
+SELECT partition_id, sequence_number, order_id, total_amount, computed_total,
+       CASE WHEN computed_total IS NULL THEN 'unpriceable' ELSE 'mismatch' END AS issue
+FROM (
+  SELECT *, CASE WHEN len(list_filter(amounts, lambda a: a IS NULL)) = 0
+                 THEN CAST(list_sum(amounts) AS DECIMAL(38,2)) END AS computed_total
+  FROM (
+    SELECT partition_id, sequence_number, order_id, total_amount,
+           list_transform(items, lambda x:
+             (CASE WHEN regexp_full_match(trim(x.unit_price), '[+-]?[0-9]+(\.[0-9]+)?')
+                   THEN TRY_CAST(trim(x.unit_price) AS DECIMAL(18,2)) END)
+             * (CASE WHEN regexp_full_match(trim(x.quantity), '[+-]?[0-9]+')
+                     THEN TRY_CAST(trim(x.quantity) AS INTEGER) END)) AS amounts
+    FROM (SELECT DISTINCT partition_id, sequence_number, order_id, total_amount, items FROM decoded_orders
+          WHERE parse_ok AND len(items) > 0)))
+WHERE computed_total IS NULL OR total_amount IS NULL OR abs(total_amount - CAST(computed_total AS DOUBLE)) > 0.015
+"""

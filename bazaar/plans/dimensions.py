@@ -216,3 +216,54 @@ SELECT customer_id, name, email, address, city, country, night FROM (
 WHERE rn = 1
 """
 CUSTOMER_HISTORY_SQL = _sql_backfill("customer_daily", "customer_id", CUSTOMER_TRACKED, set(CUSTOMER_TRACKED), "night")
+
+SELLER_STATUS_CHANGES_SQL = """
+SELECT seller_id, valid_from AS changed_at, old_status, status AS new_status FROM (
+  SELECT *, lag(status) OVER (PARTITION BY lower(rtrim(seller_id)) ORDER BY valid_from) AS old_status
+  FROM seller_history)
+WHERE lower(rtrim(old_status)) <> lower(rtrim(status))
+"""
+
+PRODUCT_PRICE_CHANGES_SQL = """
+SELECT product_id, valid_from AS changed_at, old_price, unit_price AS new_price,
+       CAST((unit_price - old_price) / old_price AS DOUBLE) * 100.0 AS pct_change FROM (
+  SELECT *, lag(unit_price) OVER (PARTITION BY lower(rtrim(product_id)) ORDER BY valid_from) AS old_price
+  FROM product_history)
+WHERE old_price <> unit_price
+"""
+
+VALID_PRODUCTS_BEFORE_LAST_SQL = """
+SELECT * FROM valid_products WHERE load_datetime < (SELECT max(load_datetime) FROM bronze_products)
+"""
+PRODUCT_CANDIDATES_BEFORE_LAST_SQL = _sql_candidates(
+    "valid_products_before_last", ["product_id", "seller_id", "name", "category", "unit_price", "stock"],
+    ["product_id", "seller_id", "name", "category"], "product_id")
+PRODUCT_HISTORY_BEFORE_LAST_SQL = _sql_backfill("product_candidates_before_last", "product_id", PRODUCT_TRACKED,
+                                                {"seller_id", "name", "category"}, "load_datetime")
+INCOMING_PRODUCTS_SQL = """
+SELECT product_id, seller_id, name, category, unit_price, stock FROM (
+  SELECT *, row_number() OVER (PARTITION BY lower(rtrim(product_id))
+                               ORDER BY load_datetime DESC, product_id, seller_id, name, category, unit_price, stock) AS rn
+  FROM clean_products)
+WHERE rn = 1
+"""
+
+_SQL_DIFFERS = " OR ".join([
+    "lower(rtrim(c.seller_id)) <> lower(rtrim(i.seller_id))", "lower(rtrim(c.name)) <> lower(rtrim(i.name))",
+    "lower(rtrim(c.category)) <> lower(rtrim(i.category))", "c.unit_price <> i.unit_price", "c.stock <> i.stock"])
+
+PRODUCT_CHANGES_SQL = f"""
+SELECT i.product_id, c.name AS old_name, i.name AS new_name, c.category AS old_category, i.category AS new_category,
+       c.unit_price AS old_unit_price, i.unit_price AS new_unit_price, c.stock AS old_stock, i.stock AS new_stock,
+       c.seller_id AS old_seller_id, i.seller_id AS new_seller_id
+FROM incoming_products i JOIN (SELECT * FROM product_history_before_last WHERE is_current) c
+  ON lower(rtrim(c.product_id)) = lower(rtrim(i.product_id))
+WHERE {_SQL_DIFFERS}
+"""
+
+NEW_OR_CHANGED_PRODUCTS_SQL = f"""
+SELECT i.product_id, i.seller_id, i.name, i.category, i.unit_price, i.stock, c.product_id IS NULL AS is_new
+FROM incoming_products i LEFT JOIN (SELECT * FROM product_history_before_last WHERE is_current) c
+  ON lower(rtrim(c.product_id)) = lower(rtrim(i.product_id))
+WHERE c.product_id IS NULL OR {_SQL_DIFFERS}
+"""

@@ -116,3 +116,10 @@ SILVER_ORDER_LINES_SQL = _sql_first_day_latest(
 SILVER_CLICKS_SQL = _sql_first_day_latest(
     "clean_clicks", "lower(rtrim(event_id))", "partition_id, sequence_number",
     "event_id, session_id, user_id, url, event_type, event_ts")
+
+UNSEEN_ORDER_IDS_SQL = """
+SELECT min(order_id) AS order_id, count(*) AS valid_lines FROM clean_order_lines
+WHERE lower(rtrim(order_id)) NOT IN (SELECT lower(rtrim(order_id)) FROM silver_orders
+                                      WHERE silver_load_datetime <= TIMESTAMPTZ '2025-07-01 00:00:00+00')
+GROUP BY lower(rtrim(order_id))
+"""

@@ -150,3 +150,49 @@ FROM erasure_requests
 WHERE requested_at < TIMESTAMPTZ '2026-01-01 00:00:00+00' AND customer_id IS NOT NULL
 GROUP BY lower(rtrim(customer_id))
 """
+
+_SQL_CUTOFF = "TIMESTAMPTZ '2023-07-01 00:00:00+00'"
+
+CUSTOMER_LAST_ACTIVITY_SQL = """
+SELECT c.customer_id,
+  (SELECT max(order_ts) FROM bronze_order_lines o WHERE lower(rtrim(o.customer_id)) = lower(rtrim(c.customer_id))) AS last_order_ts,
+  (SELECT max(event_ts) FROM bronze_clicks k WHERE lower(rtrim(k.user_id)) = lower(rtrim(c.customer_id))) AS last_click_ts,
+  (SELECT count(*) FROM bronze_order_lines o WHERE lower(rtrim(o.customer_id)) = lower(rtrim(c.customer_id))) AS order_lines,
+  (SELECT count(*) FROM bronze_clicks k WHERE lower(rtrim(k.user_id)) = lower(rtrim(c.customer_id))) AS clicks
+FROM bronze_customers c
+"""
+
+INACTIVE_CUSTOMERS_SQL = f"""
+SELECT customer_id, greatest(last_order_ts, last_click_ts) AS last_activity FROM ({CUSTOMER_LAST_ACTIVITY_SQL}) a
+WHERE NOT EXISTS (SELECT 1 FROM bronze_order_lines o
+                  WHERE lower(rtrim(o.customer_id)) = lower(rtrim(a.customer_id)) AND o.order_ts >= {_SQL_CUTOFF})
+  AND NOT EXISTS (SELECT 1 FROM bronze_clicks k
+                  WHERE lower(rtrim(k.user_id)) = lower(rtrim(a.customer_id)) AND k.event_ts >= {_SQL_CUTOFF})
+"""
+
+PURGE_INACTIVE_AUDIT_SQL = f"""
+SELECT customer_id, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS action_date, 'PURGE_INACTIVE_CUSTOMER' AS action_type
+FROM ({INACTIVE_CUSTOMERS_SQL})
+"""
+
+_SQL_REQUESTED = "(SELECT lower(rtrim(customer_id)) FROM erasure_requests WHERE customer_id IS NOT NULL)"
+
+ERASURE_TARGET_ROWS_SQL = f"SELECT * FROM customer_history WHERE lower(rtrim(customer_id)) IN {_SQL_REQUESTED}"
+
+ANONYMIZE_CUSTOMER_VERSIONS_SQL = f"""
+SELECT customer_id, CASE WHEN hit THEN NULL ELSE name END AS name, CASE WHEN hit THEN NULL ELSE email END AS email,
+       CASE WHEN hit THEN NULL ELSE address END AS address, CASE WHEN hit THEN NULL ELSE city END AS city,
+       CASE WHEN hit THEN NULL ELSE country END AS country, valid_from, valid_to, is_current
+FROM (SELECT *, coalesce(lower(rtrim(customer_id)) IN {_SQL_REQUESTED}, false) AS hit FROM customer_history)
+"""
+
+ERASURE_REQUEST_COVERAGE_SQL = """
+SELECT r.request_id, r.customer_id,
+  coalesce(r.customer_id IS NOT NULL AND EXISTS (
+    SELECT 1 FROM bronze_customers b WHERE lower(rtrim(b.customer_id)) = lower(rtrim(r.customer_id))), false) AS matched,
+  (SELECT count(*) FROM customer_history h WHERE lower(rtrim(h.customer_id)) = lower(rtrim(r.customer_id))) AS history_versions,
+  coalesce(EXISTS (SELECT 1 FROM erasure_requests e WHERE lower(rtrim(e.customer_id)) = lower(rtrim(r.customer_id))
+    AND (e.requested_at < r.requested_at OR (e.requested_at = r.requested_at AND e.request_id < r.request_id))),
+    false) AS repeat_request
+FROM erasure_requests r
+"""

@@ -252,3 +252,49 @@ FROM product_history p LEFT JOIN seller_history s
 WHERE p.valid_from <= TIMESTAMPTZ '2024-06-15 12:00:00+00'
   AND (p.valid_to IS NULL OR p.valid_to > TIMESTAMPTZ '2024-06-15 12:00:00+00')
 """
+
+
+def _sql_presence(table: str, id_col: str, extra: str | None) -> str:
+    status = (f", coalesce(list_sort(list_distinct(list(lower(trim({extra}))) FILTER ({extra} IS NOT NULL))), []) AS st"
+              if extra else "")
+    changed = (""",
+  (SELECT count(*) FROM ps a JOIN ps b ON a.id = b.id AND b.ord = s.ord - 1
+   WHERE a.ord = s.ord AND a.st <> b.st) AS changed""" if extra else "")
+    return f"""
+WITH s AS (SELECT fetched_at, row_number() OVER (ORDER BY fetched_at) AS ord
+           FROM (SELECT DISTINCT fetched_at FROM {table})),
+ps AS (SELECT id, ord{', st' if extra else ''} FROM (
+         SELECT lower(trim({id_col})) AS id, fetched_at{status} FROM {table}
+         WHERE {id_col} IS NOT NULL AND trim({id_col}) <> '' GROUP BY 1, 2) JOIN s USING (fetched_at))
+SELECT s.fetched_at,
+  (SELECT count(*) FROM ps WHERE ps.ord = s.ord) AS present,
+  (SELECT count(*) FROM ps WHERE ps.ord = s.ord
+     AND NOT EXISTS (SELECT 1 FROM ps q WHERE q.id = ps.id AND q.ord < s.ord)) AS new,
+  (SELECT count(*) FROM ps WHERE ps.ord = s.ord - 1
+     AND NOT EXISTS (SELECT 1 FROM ps q WHERE q.id = ps.id AND q.ord = s.ord)) AS missing,
+  (SELECT count(*) FROM ps WHERE ps.ord = s.ord
+     AND NOT EXISTS (SELECT 1 FROM ps q WHERE q.id = ps.id AND q.ord = s.ord - 1)
+     AND EXISTS (SELECT 1 FROM ps q WHERE q.id = ps.id AND q.ord < s.ord - 1)) AS returned{changed}
+FROM s
+"""
+
+
+CATALOG_SNAPSHOT_DIFF_SQL = (
+    "SELECT fetched_at, present AS products, new AS new_products, missing AS missing_products, "
+    "returned AS returned_products FROM (" + _sql_presence("product_feed", "product_id", None) + ")")
+SELLER_SNAPSHOT_DIFF_SQL = (
+    "SELECT fetched_at, present AS sellers, new AS new_sellers, missing AS missing_sellers, "
+    "changed AS status_changed FROM (" + _sql_presence("seller_feed", "seller_id", "status") + ")")
+
+CUSTOMER_COHORTS_MONTHLY_SQL = """
+SELECT strftime(co.cohort, '%Y-%m') AS cohort, CAST(datediff('month', co.cohort, m.mo) AS INTEGER) AS months_since,
+       count(*) AS active_customers, any_value(sz.cohort_size) AS cohort_size
+FROM (SELECT DISTINCT lower(rtrim(customer_id)) AS c, date_trunc('month', timezone('UTC', order_ts)) AS mo
+      FROM silver_orders WHERE order_ts IS NOT NULL) m
+JOIN (SELECT lower(rtrim(customer_id)) AS c, min(date_trunc('month', timezone('UTC', order_ts))) AS cohort
+      FROM silver_orders WHERE order_ts IS NOT NULL GROUP BY 1) co USING (c)
+JOIN (SELECT cohort, count(*) AS cohort_size FROM (
+        SELECT lower(rtrim(customer_id)) AS c, min(date_trunc('month', timezone('UTC', order_ts))) AS cohort
+        FROM silver_orders WHERE order_ts IS NOT NULL GROUP BY 1) GROUP BY cohort) sz ON sz.cohort = co.cohort
+GROUP BY co.cohort, months_since
+"""

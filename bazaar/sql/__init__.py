@@ -11,8 +11,9 @@ windows, correlated joins), so tests can compare the two.
 
 from __future__ import annotations
 
-from bazaar.plans import bronze, cleaning, dimensions, facts, gold, monitoring, privacy, reports
+from bazaar.plans import access, bronze, clickstream, cleaning, delivery, dimensions, facts, gold, monitoring, privacy, reports
 from bazaar.sources import messages
+from bazaar.streaming import dedup, tolerance
 
 _STREAM_START = "TIMESTAMPTZ '2025-07-01 00:00:00+00'"
 
@@ -46,6 +47,13 @@ FRAGMENTS: dict[str, tuple[str, list[str]]] = {
     "gold_orders": (gold.GOLD_ORDERS_SQL, ["silver_orders", "gold_product"]),
     "gold_order_lines": (gold.GOLD_ORDER_LINES_SQL, ["silver_order_lines", "gold_product"]),
     "gold_clickstream": (gold.GOLD_CLICKSTREAM_SQL, ["silver_clicks"]),
+    "clean_products": (cleaning.CLEAN_PRODUCTS_SQL, ["valid_products"]),
+    "session_summary": (clickstream.SESSION_SUMMARY_SQL, ["silver_clicks"]),
+    "valid_products_before_last": (dimensions.VALID_PRODUCTS_BEFORE_LAST_SQL, ["valid_products", "bronze_products"]),
+    "product_candidates_before_last": (dimensions.PRODUCT_CANDIDATES_BEFORE_LAST_SQL, ["valid_products_before_last"]),
+    "product_history_before_last": (dimensions.PRODUCT_HISTORY_BEFORE_LAST_SQL, ["product_candidates_before_last"]),
+    "incoming_products": (dimensions.INCOMING_PRODUCTS_SQL, ["clean_products"]),
+    "sales_by_seller": (reports.SALES_BY_SELLER_SQL, ["gold_seller", "gold_product", "gold_orders"]),
 }
 
 # job name -> (final SELECT, fragments it reads)
@@ -60,7 +68,7 @@ JOBS: dict[str, tuple[str, list[str]]] = {
                                ["bronze_clicks"]),
     "ingest_product_feed": ("SELECT * FROM bronze_products", ["bronze_products"]),
     "ingest_seller_feed": ("SELECT * FROM bronze_sellers", ["bronze_sellers"]),
-    "clean_products": (cleaning.CLEAN_PRODUCTS_SQL, ["valid_products"]),
+    "clean_products": ("SELECT * FROM clean_products", ["clean_products"]),
     "clean_sellers": (cleaning.CLEAN_SELLERS_SQL, ["valid_sellers"]),
     "clean_customers": (cleaning.CLEAN_CUSTOMERS_SQL, ["bronze_customers"]),
     "clean_order_lines": ("SELECT * FROM clean_order_lines", ["clean_order_lines"]),
@@ -78,7 +86,7 @@ JOBS: dict[str, tuple[str, list[str]]] = {
     "gold_orders": ("SELECT * FROM gold_orders", ["gold_orders"]),
     "gold_order_lines": ("SELECT * FROM gold_order_lines", ["gold_order_lines"]),
     "gold_clickstream": ("SELECT * FROM gold_clickstream", ["gold_clickstream"]),
-    "sales_by_seller": (reports.SALES_BY_SELLER_SQL, ["gold_seller", "gold_product", "gold_orders"]),
+    "sales_by_seller": ("SELECT * FROM sales_by_seller", ["sales_by_seller"]),
     "sales_by_seller_line_grain": (reports.SALES_BY_SELLER_LINE_GRAIN_SQL,
                                    ["gold_seller", "gold_product", "gold_order_lines"]),
     "seller_order_lines": (reports.SELLER_ORDER_LINES_SQL, ["gold_seller", "gold_product", "gold_orders"]),
@@ -99,6 +107,38 @@ JOBS: dict[str, tuple[str, list[str]]] = {
     "purge_audit_summary": (privacy.PURGE_AUDIT_SUMMARY_SQL, []),
     "replay_purges_after_restore": (privacy.REPLAY_IDS_SQL, []),
     "purge_customers_on_request": (privacy.REQUESTED_IDS_SQL, []),
+    "session_summary": ("SELECT * FROM session_summary", ["session_summary"]),
+    "conversion_funnel_daily": (clickstream.CONVERSION_FUNNEL_DAILY_SQL, ["session_summary"]),
+    "top_viewed_products": (clickstream.TOP_VIEWED_PRODUCTS_SQL, ["silver_clicks", "gold_product"]),
+    "late_arrival_report": (delivery.LATE_ARRIVAL_REPORT_SQL, ["decoded_orders", "decoded_clicks"]),
+    "duplicate_delivery_report": (delivery.DUPLICATE_DELIVERY_REPORT_SQL, ["decoded_orders", "decoded_clicks"]),
+    "order_total_mismatch": (delivery.ORDER_TOTAL_MISMATCH_SQL, ["decoded_orders"]),
+    "catalog_snapshot_diff": (reports.CATALOG_SNAPSHOT_DIFF_SQL, []),
+    "seller_snapshot_diff": (reports.SELLER_SNAPSHOT_DIFF_SQL, []),
+    "customer_cohorts_monthly": (reports.CUSTOMER_COHORTS_MONTHLY_SQL, ["silver_orders"]),
+    "customer_last_activity": (privacy.CUSTOMER_LAST_ACTIVITY_SQL,
+                               ["bronze_customers", "bronze_order_lines", "bronze_clicks"]),
+    "inactive_customers": (privacy.INACTIVE_CUSTOMERS_SQL, ["bronze_customers", "bronze_order_lines", "bronze_clicks"]),
+    "purge_inactive_customers": (privacy.PURGE_INACTIVE_AUDIT_SQL,
+                                 ["bronze_customers", "bronze_order_lines", "bronze_clicks"]),
+    "erasure_target_rows": (privacy.ERASURE_TARGET_ROWS_SQL, ["customer_history"]),
+    "anonymize_customer_versions": (privacy.ANONYMIZE_CUSTOMER_VERSIONS_SQL, ["customer_history"]),
+    "erasure_request_coverage": (privacy.ERASURE_REQUEST_COVERAGE_SQL, ["bronze_customers", "customer_history"]),
+    "adjust_late_events": (tolerance.ADJUST_LATE_EVENTS_SQL, ["decoded_clicks"]),
+    "adjust_out_of_order_events": (tolerance.ADJUST_OUT_OF_ORDER_EVENTS_SQL, ["decoded_clicks"]),
+    "stream_dedup_clicks": (dedup.STREAM_DEDUP_CLICKS_SQL, ["decoded_clicks"]),
+    "drop_unwritable_clicks": (bronze.DROP_UNWRITABLE_CLICKS_SQL, ["decoded_clicks"]),
+    "order_constraint_violations": (cleaning.ORDER_CONSTRAINT_VIOLATIONS_SQL, ["bronze_order_lines"]),
+    "unseen_order_ids": (facts.UNSEEN_ORDER_IDS_SQL, ["clean_order_lines", "silver_orders"]),
+    "seller_status_changes": (dimensions.SELLER_STATUS_CHANGES_SQL, ["seller_history"]),
+    "product_price_changes": (dimensions.PRODUCT_PRICE_CHANGES_SQL, ["product_history"]),
+    "product_changes": (dimensions.PRODUCT_CHANGES_SQL, ["incoming_products", "product_history_before_last"]),
+    "new_or_changed_products": (dimensions.NEW_OR_CHANGED_PRODUCTS_SQL,
+                                ["incoming_products", "product_history_before_last"]),
+    "seller_row_filter": (access.SELLER_ROW_FILTER_SQL, ["gold_seller", "gold_orders"]),
+    "seller_scoped_sales_report": (
+        f"SELECT * FROM sales_by_seller WHERE seller_id = ({access.BUSIEST_SELLER_SQL})",
+        ["sales_by_seller", "gold_seller", "gold_orders"]),
 }
 
 

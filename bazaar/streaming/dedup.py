@@ -69,3 +69,13 @@ def start_click_dedup(messages: DataFrame, path: str, checkpoint: str, available
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+# ---- reference SQL (DuckDB) over the ``decoded_clicks`` view -----------------------
+
+STREAM_DEDUP_CLICKS_SQL = """
+SELECT event_id, partition_id, sequence_number, enqueued_at, session_id, user_id, url, event_type, event_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY enqueued_at, partition_id, sequence_number) AS rn
+      FROM decoded_clicks WHERE parse_ok AND event_id IS NOT NULL)
+WHERE rn = 1
+"""

@@ -102,3 +102,20 @@ def adjust_out_of_order_stream(stream: DataFrame, seconds: int = DISORDER_TOLERA
         _adjust_group(seconds), out_schema, STATE_SCHEMA, "append", "NoTimeout")
     return adjusted.select("partition_id", "sequence_number", F.timestamp_micros("event_micros").alias("event_ts"),
                            F.timestamp_micros("adjusted_micros").alias("adjusted_ts"))
+
+
+# ---- reference SQL (DuckDB) over the ``decoded_clicks`` view -----------------------
+
+ADJUST_LATE_EVENTS_SQL = """
+SELECT partition_id, sequence_number, event_id, event_ts, enqueued_at,
+       greatest(event_ts, enqueued_at - INTERVAL 60 SECOND) AS adjusted_ts,
+       greatest(event_ts, enqueued_at - INTERVAL 60 SECOND) <> event_ts AS is_late
+FROM decoded_clicks WHERE parse_ok AND event_ts IS NOT NULL
+"""
+
+ADJUST_OUT_OF_ORDER_EVENTS_SQL = """
+SELECT partition_id, sequence_number, event_ts,
+       greatest(event_ts, max(event_ts) OVER (PARTITION BY partition_id ORDER BY sequence_number
+                                              ROWS UNBOUNDED PRECEDING) - INTERVAL 50 SECOND) AS adjusted_ts
+FROM (SELECT DISTINCT partition_id, sequence_number, event_ts FROM decoded_clicks WHERE parse_ok AND event_ts IS NOT NULL)
+"""
