@@ -15,9 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.operators.history import consecutive_changes, scd2_merge
-from bazaar.plans import (access, bronze, cleaning, clickstream, delivery, dimensions, erasure, facts, gold,
-                          monitoring, privacy, reports)
+from bazaar.operators.history import consecutive_changes
+from bazaar.plans import (access, bronze, cleaning, clickstream, delivery, dimensions, erasure, facts, monitoring,
+                          privacy, reports)
 from bazaar.plans.warehouse import Marketplace
 from bazaar.session import run_folder
 from bazaar.sources import tables
@@ -148,56 +148,16 @@ def _current_and_incoming(m: Marketplace):
 
 
 def product_changes(spark, data_dir) -> DataFrame:
-    current, incoming = _current_and_incoming(_m(spark, data_dir))
-    return reports_product_changes(current, incoming)
-
-
-def reports_product_changes(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    from bazaar.functions.text import ci_key
-    from bazaar.operators.history import any_differs
-
-    tracked = dimensions.PRODUCT_TRACKED
-    cur = current.select(ci_key("product_id").alias("_k"), *[F.col(c).alias(f"old_{c}") for c in tracked])
-    inc = incoming.select("product_id", ci_key("product_id").alias("_k"), *[F.col(c).alias(f"new_{c}") for c in tracked])
-
-    def cmp(c, side):
-        col = F.col(f"{side}_{c}")
-        return ci_key(col) if c in ("seller_id", "name", "category") else col
-
-    differs = any_differs([(cmp(c, "old"), cmp(c, "new")) for c in tracked])
-    out = inc.join(cur, "_k").filter(differs)
-    return out.select("product_id", "old_name", "new_name", "old_category", "new_category", "old_unit_price",
-                      "new_unit_price", "old_stock", "new_stock", "old_seller_id", "new_seller_id")
+    return dimensions.product_changes(*_current_and_incoming(_m(spark, data_dir)))
 
 
 def new_or_changed_products(spark, data_dir) -> DataFrame:
-    from bazaar.functions.text import ci_key
-    from bazaar.operators.history import any_differs
-
-    current, incoming = _current_and_incoming(_m(spark, data_dir))
-    tracked = dimensions.PRODUCT_TRACKED
-    cur = current.select(ci_key("product_id").alias("_k"), F.lit(True).alias("_known"),
-                         *[F.col(c).alias(f"_c_{c}") for c in tracked])
-    joined = incoming.withColumn("_k", ci_key("product_id")).join(cur, "_k", "left")
-
-    def cmp(col, c):
-        return ci_key(col) if c in ("seller_id", "name", "category") else col
-
-    differs = any_differs([(cmp(F.col(c), c), cmp(F.col(f"_c_{c}"), c)) for c in tracked])
-    is_new = F.col("_known").isNull()
-    return joined.filter(is_new | differs).select(
-        "product_id", "seller_id", "name", "category", "unit_price", "stock", is_new.alias("is_new"))
+    return dimensions.new_or_changed_products(*_current_and_incoming(_m(spark, data_dir)))
 
 
 def unseen_order_ids(spark, data_dir) -> DataFrame:
-    from bazaar.functions.text import ci_key
-
     m = _m(spark, data_dir)
-    silver = m.silver_orders.filter(F.col("silver_load_datetime") <= F.lit(SILVER_LOADED_BY).cast("timestamp"))
-    seen = silver.select(ci_key("order_id").alias("_k")).distinct()
-    cands = m.clean_order_lines.withColumn("_k", ci_key("order_id")).join(seen, "_k", "left_anti")
-    return cands.groupBy("_k").agg(F.min("order_id").alias("order_id"), F.count(F.lit(1)).alias("valid_lines")).select(
-        "order_id", "valid_lines")
+    return facts.unseen_order_ids(m.silver_orders, m.clean_order_lines, SILVER_LOADED_BY)
 
 
 def catalog_as_of(spark, data_dir) -> DataFrame:
@@ -294,6 +254,11 @@ def sales_by_seller_at_order_time(spark, data_dir) -> DataFrame:
     return reports.sales_by_seller_at_order_time(m.silver_order_lines, m.product_versions)
 
 
+def order_outcomes_by_seller(spark, data_dir) -> DataFrame:
+    m = _m(spark, data_dir)
+    return reports.order_outcomes_by_seller(m.gold_orders, m.clean_order_lines)
+
+
 def customer_order_summary(spark, data_dir) -> DataFrame:
     m = _m(spark, data_dir)
     return reports.customer_order_summary(m.gold_customer, m.gold_order_lines)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.numbers import integer_numeral, plain_decimal
 from bazaar.functions.text import ci_key, is_present, longer_than
-from bazaar.operators.validation import Rule, failed_rules, passes_all, quarantine, rule_counts
+from bazaar.operators.validation import Rule, passes_all, quarantine, rule_counts
 
 # Accepted values, compared ignoring case and trailing spaces.
 CATEGORIES = ["Electronics", "Home", "Clothing", "Books", "Beauty"]

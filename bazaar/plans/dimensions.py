@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.text import ci_key
 from bazaar.functions.times import utc_midnight_after
-from bazaar.operators.history import scd2_backfill, scd2_merge
+from bazaar.operators.history import any_differs, scd2_backfill, scd2_merge
 from bazaar.operators.ranking import pick_per_key
 from bazaar.plans import cleaning
 
@@ -115,6 +115,37 @@ def latest_per_key(clean: DataFrame, key: str, values: list[str]) -> DataFrame:
     return best.select(*[F.col("_r")[c].alias(c) for c in values], "load_datetime")
 
 
+def _tracked_pairs(left: str, right: str) -> list:
+    def cmp(prefix: str, c: str) -> Column:
+        col = F.col(f"{prefix}{c}")
+        return ci_key(col) if c in ("seller_id", "name", "category") else col
+    return [(cmp(left, c), cmp(right, c)) for c in PRODUCT_TRACKED]
+
+
+def product_changes(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Products whose current version differs from the incoming row (nulls never count as a change).
+
+    One row per product present on both sides, with the old and new value of
+    every tracked column.
+    """
+    cur = current.select(ci_key("product_id").alias("_k"), *[F.col(c).alias(f"old_{c}") for c in PRODUCT_TRACKED])
+    inc = incoming.select("product_id", ci_key("product_id").alias("_k"),
+                          *[F.col(c).alias(f"new_{c}") for c in PRODUCT_TRACKED])
+    out = inc.join(cur, "_k").filter(any_differs(_tracked_pairs("old_", "new_")))
+    return out.select("product_id", "old_name", "new_name", "old_category", "new_category", "old_unit_price",
+                      "new_unit_price", "old_stock", "new_stock", "old_seller_id", "new_seller_id")
+
+
+def new_or_changed_products(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Incoming rows that would open a version: unknown products (is_new) and changed ones."""
+    cur = current.select(ci_key("product_id").alias("_k"), F.lit(True).alias("_known"),
+                         *[F.col(c).alias(f"_c_{c}") for c in PRODUCT_TRACKED])
+    joined = incoming.withColumn("_k", ci_key("product_id")).join(cur, "_k", "left")
+    is_new = F.col("_known").isNull()
+    return joined.filter(is_new | any_differs(_tracked_pairs("", "_c_"))).select(
+        "product_id", "seller_id", "name", "category", "unit_price", "stock", is_new.alias("is_new"))
+
+
 # ---- customer ----------------------------------------------------------------
 
 def customer_records(order_customers: DataFrame) -> DataFrame:

@@ -117,6 +117,15 @@ SILVER_CLICKS_SQL = _sql_first_day_latest(
     "clean_clicks", "lower(rtrim(event_id))", "partition_id, sequence_number",
     "event_id, session_id, user_id, url, event_type, event_ts")
 
+def unseen_order_ids(silver: DataFrame, clean_lines: DataFrame, loaded_by) -> DataFrame:
+    """Valid order ids (smallest spelling) not in silver as loaded by ``loaded_by``, with their valid line counts."""
+    loaded = silver.filter(F.col("silver_load_datetime") <= F.lit(loaded_by).cast("timestamp"))
+    seen = loaded.select(ci_key("order_id").alias("_k")).distinct()
+    cands = clean_lines.withColumn("_k", ci_key("order_id")).join(seen, "_k", "left_anti")
+    return cands.groupBy("_k").agg(F.min("order_id").alias("order_id"), F.count(F.lit(1)).alias("valid_lines")).select(
+        "order_id", "valid_lines")
+
+
 UNSEEN_ORDER_IDS_SQL = """
 SELECT min(order_id) AS order_id, count(*) AS valid_lines FROM clean_order_lines
 WHERE lower(rtrim(order_id)) NOT IN (SELECT lower(rtrim(order_id)) FROM silver_orders

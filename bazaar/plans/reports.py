@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bazaar.functions.text import ci_key, is_present
 from bazaar.operators.asof import asof_join
 from bazaar.operators.history import versions_at
+from bazaar.operators.ranking import negate, pick_per_key
 from bazaar.plans.gold import line_total
 
 REPORT_COLUMNS = ["seller_id", "seller_name", "total_sales", "total_orders", "unique_customers"]
@@ -75,6 +76,34 @@ def sales_by_seller_at_order_time(order_lines: DataFrame, product_history: DataF
         F.count_distinct("order_id").alias("orders"))
 
 
+def latest_order_status(clean_lines: DataFrame) -> DataFrame:
+    """Per order (ignoring case and trailing spaces) the status of its last valid delivery."""
+    keyed = clean_lines.withColumn("_oid", ci_key("order_id"))
+    order = [F.col("load_datetime"), F.col("partition_id"), F.col("sequence_number"), negate("line_no")]
+    return pick_per_key(keyed, ["_oid"], order, columns=["status"]).select(
+        "_oid", F.upper(F.rtrim("status")).alias("final_status"))
+
+
+def order_outcomes_by_seller(gold_orders: DataFrame, clean_lines: DataFrame) -> DataFrame:
+    """Per current seller: orders and how many ended cancelled or returned.
+
+    Silver keeps an order as first loaded, so later status messages never
+    reach the sales report; this report follows every order to the status of
+    its last valid message. Orders without a current seller form the null
+    group.
+    """
+    final = latest_order_status(clean_lines)
+    orders = gold_orders.select(ci_key("order_id").alias("_oid"), ci_key("seller_id").alias("_sk"), "seller_id")
+    joined = orders.join(final, "_oid", "left")
+    out = joined.groupBy("_sk").agg(
+        F.min("seller_id").alias("seller_id"), F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(F.col("final_status") == "CANCELLED", F.lit(1))).alias("cancelled"),
+        F.count(F.when(F.col("final_status") == "RETURNED", F.lit(1))).alias("returned"))
+    return out.select("seller_id", "orders", "cancelled", "returned",
+                      (F.col("cancelled") / F.col("orders")).alias("cancel_rate"),
+                      (F.col("returned") / F.col("orders")).alias("return_rate"))
+
+
 def orders_without_seller(gold_orders: DataFrame) -> DataFrame:
     orphan = F.col("seller_id").isNull()
     return gold_orders.groupBy("order_year", "order_month").agg(
@@ -298,3 +327,16 @@ JOIN (SELECT cohort, count(*) AS cohort_size FROM (
         FROM silver_orders WHERE order_ts IS NOT NULL GROUP BY 1) GROUP BY cohort) sz ON sz.cohort = co.cohort
 GROUP BY co.cohort, months_since
 """
+
+ORDER_OUTCOMES_BY_SELLER_SQL = """
+SELECT min(o.seller_id) AS seller_id, count(*) AS orders, count(*) FILTER (f.final_status = 'CANCELLED') AS cancelled,
+       count(*) FILTER (f.final_status = 'RETURNED') AS returned,
+       count(*) FILTER (f.final_status = 'CANCELLED') / count(*) AS cancel_rate,
+       count(*) FILTER (f.final_status = 'RETURNED') / count(*) AS return_rate
+FROM gold_orders o LEFT JOIN (
+  SELECT lower(rtrim(order_id)) AS k, upper(rtrim(status)) AS final_status FROM (
+    SELECT *, row_number() OVER (PARTITION BY lower(rtrim(order_id))
+                                 ORDER BY load_datetime DESC, partition_id DESC, sequence_number DESC, line_no) AS rn
+    FROM clean_order_lines) WHERE rn = 1) f ON f.k = lower(rtrim(o.order_id))
+GROUP BY lower(rtrim(o.seller_id))
+"""

@@ -1,6 +1,5 @@
 """Erasure, inactivity and the audit trail on hand-built rows."""
 
-from pyspark.sql import functions as F
 
 from bazaar import schemas
 from bazaar.plans import erasure, privacy
