@@ -7,7 +7,8 @@ Order of work, each step a Spark job over the stored tables:
 2. land order lines, first-seen customers and clicks received before
    ``as_of`` in bronze, when the stream has not already done so;
 3. merge the product, seller and customer dimensions (type 2) at ``as_of``;
-4. append unseen orders, order lines and clicks to silver;
+4. append unseen orders, order lines and clicks to silver, after checking
+   the silver constraints on the new rows;
 5. rebuild gold from silver, the product dimension before the facts that
    take their seller from it.
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from bazaar import schemas
 from bazaar.functions.text import ci_key
 from bazaar.plans import bronze, cleaning, dimensions, facts, gold
+from bazaar.plans.constraints import check_before_write
 from bazaar.sources import tables
 
 
@@ -83,9 +85,9 @@ def refresh_warehouse(spark: SparkSession, root: str, sources, as_of, land_bronz
     clean_clicks = cleaning.clean_clicks(read("bronze", "clickstream"))
     new_clicks = facts.load_new(read("silver", "clickstream"), clean_clicks, facts.click_keys(), as_of,
                                 facts.message_tiebreak(), facts.SILVER_CLICK_COLUMNS)
-    tables.append_table(new_orders, root, "silver", "orders")
-    tables.append_table(new_lines, root, "silver", "order_lines")
-    tables.append_table(new_clicks, root, "silver", "clickstream")
+    for rows, table in ((new_orders, "orders"), (new_lines, "order_lines"), (new_clicks, "clickstream")):
+        check_before_write(rows, table)
+        tables.append_table(rows, root, "silver", table)
 
     tables.replace_table(gold.gold_product(read("silver", "product")), root, "gold", "product")
     tables.replace_table(gold.gold_seller(read("silver", "seller")), root, "gold", "seller")

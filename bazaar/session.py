@@ -23,11 +23,21 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+# Streaming state (click deduplication, out-of-order tolerance) lives in a
+# RocksDB store on local disk, checkpointed with the query, rather than in
+# executor memory. Applied only where the cluster chose no provider.
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs depend on to an existing session."""
     for key, value in JOB_CONF.items():
         spark.conf.set(key, value)
+    key, rocksdb = STATE_STORE
+    chosen = spark.sparkContext.getConf().contains(key)
+    if not chosen and spark.conf.get(key).endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, rocksdb)
     return spark
 
 

@@ -1,14 +1,17 @@
 """Streaming deduplication of click events by event id.
 
 The first delivery of each event id wins, by (enqueued_at, partition_id,
-sequence_number), whatever order the micro-batches bring them in. Within a
-micro-batch the first delivery per id is a map-side combined aggregate. The
-landed table itself is the state: a batch appends a delivery only if no
-delivery of that id already landed sorts before it, and readers resolve the
-(rare) superseded rows with :func:`deduplicated`. No unbounded in-memory
-state is kept and no watermark ever drops a late event. Batches write into
-their own partition with dynamic overwrite, which makes a replayed batch
-idempotent.
+sequence_number), whatever order the micro-batches bring the copies in.
+
+The stream keeps, per event id, the least delivery seen so far as a
+streaming aggregate (``min`` over an ordered struct) in the state store, so a
+micro-batch only looks up the ids it carries; nothing rescans the output and
+no watermark ever drops a late event (the state grows with the number of
+distinct ids, which a RocksDB state store keeps on local disk and in the
+checkpoint). In update mode each micro-batch emits the current first delivery
+of every id it touched; batches write into their own partition with dynamic
+overwrite, which makes a replayed batch idempotent, and readers take the least
+row per id with :func:`deduplicated`.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bazaar.operators.ranking import pick_per_key
 from bazaar.sources.messages import decode_click_messages
-from bazaar.streaming.ingest import read_landed, stream_batch_tag, write_batch
+from bazaar.streaming.ingest import stream_batch_tag, write_batch
 
 DEDUP_COLUMNS = ["event_id", "partition_id", "sequence_number", "enqueued_at", "session_id", "user_id", "url",
                  "event_type", "event_ts"]
@@ -40,21 +43,19 @@ def first_deliveries(decoded_clicks: DataFrame) -> DataFrame:
                         columns=DEDUP_COLUMNS[1:], largest=False).select(*DEDUP_COLUMNS)
 
 
-def _order(prefix: str = "") -> list:
-    return [F.col(f"{prefix}enqueued_at"), F.col(f"{prefix}partition_id"), F.col(f"{prefix}sequence_number")]
+ORDER_NAMES = ["enqueued_at", "partition_id", "sequence_number"]
 
 
-def process_dedup_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    tag = stream_batch_tag(batch_id)
-    landed = read_landed(df.sparkSession, path, DEDUP_SCHEMA, tag).select(
-        F.col("event_id").alias("_id"), *[c.alias(f"_l_{n}") for c, n in zip(_order(), ORDER_NAMES)])
-    best = landed.groupBy("_id").agg(F.min(F.struct(*[F.col(f"_l_{n}") for n in ORDER_NAMES])).alias("_first"))
-    cand = first_deliveries(df)
-    earlier = (F.col("event_id") == F.col("_id")) & (F.col("_first") <= F.struct(*_order()))
-    write_batch(cand.join(best, earlier, "left_anti"), path, tag)
+def _order() -> list:
+    return [F.col(n) for n in ORDER_NAMES]
 
 
-ORDER_NAMES = ["enqueued_at", "partition_id", "sequence_number"]
+def first_delivery_stream(decoded_clicks: DataFrame) -> DataFrame:
+    """Streaming aggregate: per event id the least delivery so far, as flat columns."""
+    rows = decoded_clicks.filter(F.col("parse_ok") & F.col("event_id").isNotNull())
+    least = F.min(F.struct(*[F.col(c) for c in [*ORDER_NAMES, *DEDUP_COLUMNS[4:]]])).alias("_first")
+    return rows.groupBy("event_id").agg(least).select(
+        "event_id", *[F.col(f"_first.{c}").alias(c) for c in DEDUP_COLUMNS[1:]])
 
 
 def deduplicated(landed: DataFrame) -> DataFrame:
@@ -64,9 +65,11 @@ def deduplicated(landed: DataFrame) -> DataFrame:
 
 
 def start_click_dedup(messages: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    decoded = decode_click_messages(messages)
-    writer = decoded.writeStream.foreachBatch(lambda df, i: process_dedup_batch(df, i, path)).option(
-        "checkpointLocation", checkpoint)
+    firsts = first_delivery_stream(decode_click_messages(messages))
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, path, stream_batch_tag(batch_id))
+    writer = firsts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

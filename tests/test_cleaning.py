@@ -100,3 +100,21 @@ def test_constraint_violations_listed_with_zeros(spark):
     with pytest.raises(ConstraintViolation):
         assert_no_violations(counts)
     assert_no_violations(counts.filter(F.col("rule") == "status_allowed"))
+
+
+def test_silver_constraints_on_loaded_tables(spark, small_dir):
+    from bazaar.plans.constraints import constraint_violations, silver_constraints
+    from bazaar.plans.warehouse import Marketplace
+
+    m = Marketplace(spark, small_dir)
+    for table, df in (("orders", m.silver_orders), ("order_lines", m.silver_order_lines),
+                      ("clickstream", m.silver_clicks), ("product", m.product_history),
+                      ("seller", m.seller_history), ("customer", m.customer_history)):
+        broken = {r["rule"]: r["violations"] for r in constraint_violations(df, silver_constraints(table)).collect()
+                  if r["violations"]}
+        assert broken == {}, (table, broken)
+    bad = spark.createDataFrame([("o1", 0, "p", "c", 0, None, "LOST", None, None),
+                                 ("O1 ", 0, "p", "c", 1, None, "PLACED", None, None)], schemas.SILVER_ORDERS)
+    broken = {r["rule"]: r["violations"] for r in constraint_violations(bad, silver_constraints("orders")).collect()}
+    assert broken["key_repeated"] == 2 and broken["quantity_range"] == 1 and broken["status_allowed"] == 1
+    assert broken["unit_price_null"] == 2 and broken["order_ts_null"] == 2
