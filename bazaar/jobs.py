@@ -315,7 +315,8 @@ def late_arrival_report(spark, data_dir) -> DataFrame:
 
 def duplicate_delivery_report(spark, data_dir) -> DataFrame:
     m = _m(spark, data_dir)
-    return delivery.duplicate_delivery_report(m.decoded_orders, m.decoded_clicks)
+    return delivery.duplicate_delivery_report(m.decoded_orders, m.decoded_clicks, m.raw("order_messages"),
+                                              m.raw("click_messages"))
 
 
 # ---- monitoring ------------------------------------------------------------------------

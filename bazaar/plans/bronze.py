@@ -72,25 +72,37 @@ def order_lines(decoded_orders: DataFrame) -> DataFrame:
     return lines.filter(passes_all([width_rule(ORDER_LINE_WIDTHS)]))
 
 
+def order_line_copies(decoded_orders: DataFrame) -> DataFrame:
+    """As :func:`order_lines` but keeping replayed copies.
+
+    For consumers that pick one row per key (silver loads): replays are exact
+    copies, so picking from copies gives the same row and skips a shuffle.
+    """
+    return order_lines_all(decoded_orders).filter(passes_all([width_rule(ORDER_LINE_WIDTHS)]))
+
+
 def order_line_drops(decoded_orders: DataFrame) -> DataFrame:
     lines = order_lines_all(decoded_orders).distinct()
     return rule_counts(lines, [width_rule(ORDER_LINE_WIDTHS)], "rule", "dropped_rows", keep_zero=False)
 
 
-def order_customers(decoded_orders: DataFrame) -> DataFrame:
+def order_customers(decoded_orders: DataFrame, keep_copies: bool = False) -> DataFrame:
     """The customer object of each distinct parsed message, unflattened otherwise.
 
-    Needs ``decode_order_messages(..., with_customer_flag=True)``.
+    Needs ``decode_order_messages(..., with_customer_flag=True)``. With
+    ``keep_copies`` replayed messages are not removed (for consumers that pick
+    one record per key, where copies change nothing).
     """
     msgs = decoded_orders.filter(F.col("has_customer"))
-    return msgs.select(
+    out = msgs.select(
         *MESSAGE_KEY, "customer_id", F.col("customer_name").alias("name"), F.col("customer_email").alias("email"),
         F.col("customer_address").alias("address"), F.col("customer_city").alias("city"),
-        F.col("customer_country").alias("country"), F.col("enqueued_at").alias("load_datetime")).distinct()
+        F.col("customer_country").alias("country"), F.col("enqueued_at").alias("load_datetime"))
+    return out if keep_copies else out.distinct()
 
 
 def writable_customer_candidates(decoded_orders: DataFrame) -> DataFrame:
-    cands = order_customers(decoded_orders).filter(F.col("customer_id").isNotNull())
+    cands = order_customers(decoded_orders, keep_copies=True).filter(F.col("customer_id").isNotNull())
     return cands.filter(passes_all([width_rule(CUSTOMER_WIDTHS)]))
 
 
@@ -123,6 +135,11 @@ def clicks(decoded_clicks: DataFrame) -> DataFrame:
     return clicks_all(decoded_clicks).distinct().filter(passes_all([width_rule(CLICK_WIDTHS)]))
 
 
+def click_copies(decoded_clicks: DataFrame) -> DataFrame:
+    """As :func:`clicks` but keeping replayed copies (for per-key picks such as the silver load)."""
+    return clicks_all(decoded_clicks).filter(passes_all([width_rule(CLICK_WIDTHS)]))
+
+
 def click_drop_rules():
     return [("unparseable", ~F.col("parse_ok")), ("too_long", F.col("parse_ok") & width_rule(CLICK_WIDTHS)[1])]
 

@@ -30,15 +30,18 @@ def late_arrival_report(decoded_orders: DataFrame, decoded_clicks: DataFrame) ->
     return late_arrivals(decoded_orders, "orders").unionByName(late_arrivals(decoded_clicks, "clicks"))
 
 
-def duplicate_deliveries(decoded: DataFrame, topic: str) -> DataFrame:
+def duplicate_deliveries(decoded: DataFrame, topic: str, raw: DataFrame | None = None) -> DataFrame:
     """Replayed rows and re-sent copies per arrival day.
 
     A re-sent message repeats an event id already delivered earlier (by
     enqueued_at, partition, sequence). The first delivery per event id is one
-    map-side combined aggregate, joined back to the messages.
+    map-side combined aggregate, joined back to the messages. Row counts need
+    no decoding, so they are taken from ``raw`` (the undecoded messages) when
+    given.
     """
     day = F.to_date("enqueued_at")
-    rows = decoded.groupBy(day.alias("arrival_date")).agg(F.count(F.lit(1)).alias("rows"))
+    rows = (raw if raw is not None else decoded).groupBy(day.alias("arrival_date")).agg(
+        F.count(F.lit(1)).alias("rows"))
     msgs = distinct_messages(decoded, ["enqueued_at", "event_id"])
     first = pick_per_key(msgs.filter(F.col("event_id").isNotNull()), ["event_id"],
                          [F.col("enqueued_at"), F.col("partition_id"), F.col("sequence_number")],
@@ -54,8 +57,10 @@ def duplicate_deliveries(decoded: DataFrame, topic: str) -> DataFrame:
         "messages", "resent_messages")
 
 
-def duplicate_delivery_report(decoded_orders: DataFrame, decoded_clicks: DataFrame) -> DataFrame:
-    return duplicate_deliveries(decoded_orders, "orders").unionByName(duplicate_deliveries(decoded_clicks, "clicks"))
+def duplicate_delivery_report(decoded_orders: DataFrame, decoded_clicks: DataFrame, raw_orders: DataFrame | None = None,
+                              raw_clicks: DataFrame | None = None) -> DataFrame:
+    return duplicate_deliveries(decoded_orders, "orders", raw_orders).unionByName(
+        duplicate_deliveries(decoded_clicks, "clicks", raw_clicks))
 
 
 def order_total_mismatch(decoded_orders: DataFrame, tolerance: float = 0.015) -> DataFrame:

@@ -84,6 +84,15 @@ class Marketplace:
     def clean_clicks(self) -> DataFrame:
         return cleaning.clean_clicks(self.bronze_clicks)
 
+    @cached_property
+    def clean_order_line_copies(self) -> DataFrame:
+        """Valid lines with replayed copies kept: the silver loads pick one row per key anyway."""
+        return cleaning.clean_order_lines(bronze.order_line_copies(self.decoded_orders))
+
+    @cached_property
+    def clean_click_copies(self) -> DataFrame:
+        return cleaning.clean_clicks(bronze.click_copies(self.decoded_clicks))
+
     @cached_property
     def product_history(self) -> DataFrame:
         return dimensions.product_history(self.bronze_products)
@@ -103,19 +112,19 @@ class Marketplace:
 
     @cached_property
     def customer_history(self) -> DataFrame:
-        return dimensions.customer_history(self.order_customers)
+        return dimensions.customer_history(bronze.order_customers(self.decoded_orders, keep_copies=True))
 
     @cached_property
     def silver_orders(self) -> DataFrame:
-        return facts.silver_orders(self.clean_order_lines)
+        return facts.silver_orders(self.clean_order_line_copies)
 
     @cached_property
     def silver_order_lines(self) -> DataFrame:
-        return facts.silver_order_lines(self.clean_order_lines)
+        return facts.silver_order_lines(self.clean_order_line_copies)
 
     @cached_property
     def silver_clicks(self) -> DataFrame:
-        return facts.silver_clicks(self.clean_clicks)
+        return facts.silver_clicks(self.clean_click_copies)
 
     # ---- gold -----------------------------------------------------------------
     @cached_property
