@@ -35,3 +35,26 @@ def test_refresh_per_snapshot_then_rerun(spark, small_dir, tmp_path):
     silver_orders = tables.read_table(spark, root, "silver", "orders")
     assert gold_orders.count() == silver_orders.count()
     assert silver_orders.select(F.lower(F.rtrim("order_id"))).distinct().count() == silver_orders.count()
+
+
+def test_erasure_survives_later_refreshes(spark, small_dir, tmp_path):
+    from bazaar.plans import erasure
+
+    m = Marketplace(spark, small_dir)
+    root = str(tmp_path / "wh")
+    tables.create_layers(spark, root)
+    snaps = sorted(r[0] for r in m.raw("product_feed").select("fetched_at").distinct().collect())
+    refresh_warehouse(spark, root, m, snaps[1])
+    known = tables.read_table(spark, root, "bronze", "customer").filter(F.col("name").isNotNull()).limit(2).collect()
+    assert known
+    ids = [r["customer_id"] for r in known]
+    requests = spark.createDataFrame([(i, c, snaps[1], "web_form") for i, c in enumerate(ids)],
+                                     "request_id long, customer_id string, requested_at timestamp, channel string")
+    erasure.purge_on_request(spark, root, requests, snaps[2])
+    for t in snaps[2:5]:
+        refresh_warehouse(spark, root, m, t)
+    keys = [c.lower() for c in ids]
+    for layer in ("bronze", "silver", "gold"):
+        rows = tables.read_table(spark, root, layer, "customer").filter(F.lower(F.rtrim("customer_id")).isin(keys))
+        assert rows.count() >= len(ids)
+        assert rows.filter(F.col("name").isNotNull() | F.col("email").isNotNull()).count() == 0, layer
