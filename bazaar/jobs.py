@@ -259,6 +259,10 @@ def order_outcomes_by_seller(spark, data_dir) -> DataFrame:
     return reports.order_outcomes_by_seller(m.gold_orders, m.clean_order_lines)
 
 
+def seller_sales_trend(spark, data_dir) -> DataFrame:
+    return reports.seller_sales_trend(_m(spark, data_dir).gold_order_lines)
+
+
 def customer_order_summary(spark, data_dir) -> DataFrame:
     m = _m(spark, data_dir)
     return reports.customer_order_summary(m.gold_customer, m.gold_order_lines)

@@ -104,6 +104,27 @@ def order_outcomes_by_seller(gold_orders: DataFrame, clean_lines: DataFrame) ->
                       (F.col("returned") / F.col("orders")).alias("return_rate"))
 
 
+def seller_sales_trend(order_lines: DataFrame) -> DataFrame:
+    """Weekly revenue per current seller with the change from the previous calendar week.
+
+    Weeks start on Monday (UTC). The previous week is matched by an
+    equi-join on (seller, week - 7 days), so a week without sales gives a null
+    previous revenue rather than comparing with an older week.
+    """
+    lines = order_lines.filter(F.col("seller_id").isNotNull())
+    weekly = lines.groupBy(ci_key("seller_id").alias("_sk"), F.to_date(F.date_trunc("week", "order_ts")).alias(
+        "week_start")).agg(F.min("seller_id").alias("seller_id"), F.sum("total_price").cast("decimal(38,2)").alias(
+        "revenue"))
+    prev = weekly.select("_sk", F.date_add("week_start", 7).alias("week_start"),
+                         F.col("revenue").alias("prev_week_revenue"))
+    out = weekly.join(prev, ["_sk", "week_start"], "left")
+    # decimal(38,2) / decimal(38,2) keeps only 6 fractional digits; divide in double
+    prev_d = F.col("prev_week_revenue").cast("double")
+    change = (F.col("revenue").cast("double") - prev_d) / prev_d * 100.0
+    return out.select("seller_id", "week_start", "revenue", "prev_week_revenue",
+                      F.when(F.col("prev_week_revenue") != 0, change).alias("pct_change"))
+
+
 def orders_without_seller(gold_orders: DataFrame) -> DataFrame:
     orphan = F.col("seller_id").isNull()
     return gold_orders.groupBy("order_year", "order_month").agg(
@@ -340,3 +361,15 @@ FROM gold_orders o LEFT JOIN (
     FROM clean_order_lines) WHERE rn = 1) f ON f.k = lower(rtrim(o.order_id))
 GROUP BY lower(rtrim(o.seller_id))
 """
+
+SELLER_SALES_TREND_SQL = """
+SELECT w.seller_id, w.week_start, w.revenue, p.revenue AS prev_week_revenue,
+       CASE WHEN p.revenue <> 0 THEN CAST((w.revenue - p.revenue) / p.revenue AS DOUBLE) * 100.0 END AS pct_change
+FROM (SELECT lower(rtrim(seller_id)) AS k, CAST(date_trunc('week', timezone('UTC', order_ts)) AS DATE) AS week_start,
+             min(seller_id) AS seller_id, CAST(sum(total_price) AS DECIMAL(38,2)) AS revenue
+      FROM gold_order_lines WHERE seller_id IS NOT NULL GROUP BY 1, 2) w
+LEFT JOIN (SELECT lower(rtrim(seller_id)) AS k, CAST(date_trunc('week', timezone('UTC', order_ts)) AS DATE) AS week_start,
+                  CAST(sum(total_price) AS DECIMAL(38,2)) AS revenue
+           FROM gold_order_lines WHERE seller_id IS NOT NULL GROUP BY 1, 2) p
+  ON p.k = w.k AND p.week_start = w.week_start - 7
+"""

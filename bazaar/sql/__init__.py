@@ -135,6 +135,7 @@ JOBS: dict[str, tuple[str, list[str]]] = {
     "product_changes": (dimensions.PRODUCT_CHANGES_SQL, ["incoming_products", "product_history_before_last"]),
     "new_or_changed_products": (dimensions.NEW_OR_CHANGED_PRODUCTS_SQL,
                                 ["incoming_products", "product_history_before_last"]),
+    "seller_sales_trend": (reports.SELLER_SALES_TREND_SQL, ["gold_order_lines"]),
     "order_outcomes_by_seller": (reports.ORDER_OUTCOMES_BY_SELLER_SQL, ["gold_orders", "clean_order_lines"]),
     "seller_row_filter": (access.SELLER_ROW_FILTER_SQL, ["gold_seller", "gold_orders"]),
     "seller_scoped_sales_report": (
