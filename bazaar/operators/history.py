@@ -77,7 +77,7 @@ def scd2_merge(history: DataFrame, incoming: DataFrame, key: str, tracked: Seque
 
 
 def scd2_backfill(candidates: DataFrame, key: str, tracked: Sequence[str], time_col: str,
-                  tech_id: str | None = None) -> DataFrame:
+                  tech_id: str | None = None, key_col: str | None = None) -> DataFrame:
     """The full history from the incoming row of every refresh.
 
     ``candidates`` has one row per (key, refresh time ``time_col``) at which
@@ -85,8 +85,10 @@ def scd2_backfill(candidates: DataFrame, key: str, tracked: Sequence[str], time_
     delivery that differs from the previous one; that previous delivery equals
     the then-current version (it either opened it or matched it). Each key's
     window holds at most one row per refresh, so no key can overload a task.
+    ``key_col`` names a column already holding the normalised key (so a
+    partitioning on it is reused instead of shuffling again).
     """
-    keyed = candidates.withColumn("_k", ci_key(key))
+    keyed = candidates.withColumnRenamed(key_col, "_k") if key_col else candidates.withColumn("_k", ci_key(key))
     w = Window.partitionBy("_k").orderBy(time_col)
     pairs = [(_cmp(candidates, c), F.lag(_cmp(candidates, c)).over(w)) for c in tracked]
     first = F.lag(F.col(time_col)).over(w).isNull()

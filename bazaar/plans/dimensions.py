@@ -41,15 +41,21 @@ def refresh_candidates(valid: DataFrame, values: list[str], text: list[str], key
     row whose spelling is the smallest delivered so far (a running minimum over
     that row's snapshots); among a snapshot's rows of one key the smallest
     values win.
+
+    Every later step is keyed by the normalised key or a finer key, so the
+    rows are hash-partitioned on it once; the windows and the aggregate reuse
+    that partitioning (one shuffle in all, which ``scd2_backfill`` also reuses
+    through the ``_key`` column). A key holds one row per snapshot and
+    delivered variant, so no partition can be overloaded by one key.
     """
-    gkeys = [ci_key(c).alias(f"_g_{c}") if c in text else F.col(c).alias(f"_g_{c}") for c in values]
-    per_snap = valid.groupBy(*gkeys, "load_datetime").agg(*[F.min(c).alias(c) for c in text])
     gcols = [f"_g_{c}" for c in values]
-    w = Window.partitionBy(*gcols).orderBy("load_datetime").rowsBetween(Window.unboundedPreceding, 0)
-    spelled = per_snap.select(
-        *[F.min(c).over(w).alias(c) if c in text else F.col(f"_g_{c}").alias(c) for c in values], "load_datetime")
-    per_key = spelled.groupBy(ci_key(key).alias("_key"), "load_datetime").agg(_smallest_row(values).alias("_r"))
-    return per_key.select(*[F.col("_r")[c].alias(c) for c in values], "load_datetime")
+    g = [ci_key(c).alias(f"_g_{c}") if c in text else F.col(c).alias(f"_g_{c}") for c in values]
+    staged = valid.select(*values, "load_datetime", *g).repartition(f"_g_{key}")
+    w = Window.partitionBy(*gcols).orderBy("load_datetime").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    spelled = staged.select(*[F.min(c).over(w).alias(c) if c in text else F.col(c) for c in values],
+                            "load_datetime", F.col(f"_g_{key}").alias("_key"))
+    per_key = spelled.groupBy("_key", "load_datetime").agg(_smallest_row(values).alias("_r"))
+    return per_key.select(*[F.col("_r")[c].alias(c) for c in values], "load_datetime", "_key")
 
 
 # ---- product -----------------------------------------------------------------
@@ -63,7 +69,7 @@ def product_history(bronze_product: DataFrame, with_tech_id: bool = True) -> Dat
     cands = refresh_candidates(cleaning.valid_products(bronze_product), cleaning.PRODUCT_VALUES,
                                cleaning.PRODUCT_TEXT, "product_id")
     hist = scd2_backfill(cands, "product_id", PRODUCT_TRACKED, "load_datetime",
-                         tech_id="tech_id" if with_tech_id else None)
+                         tech_id="tech_id" if with_tech_id else None, key_col="_key")
     return hist.select(*PRODUCT_HISTORY_COLUMNS) if with_tech_id else hist
 
 
@@ -87,7 +93,7 @@ def seller_history(bronze_seller: DataFrame, with_tech_id: bool = True) -> DataF
     cands = refresh_candidates(cleaning.valid_sellers(bronze_seller), cleaning.SELLER_VALUES, cleaning.SELLER_VALUES,
                                "seller_id")
     hist = scd2_backfill(cands, "seller_id", SELLER_TRACKED, "load_datetime",
-                         tech_id="tech_id" if with_tech_id else None)
+                         tech_id="tech_id" if with_tech_id else None, key_col="_key")
     return hist.select(*SELLER_HISTORY_COLUMNS) if with_tech_id else hist
 
 
