@@ -20,6 +20,13 @@ from bazaar.session import configure, table_path
 from bazaar.sources.messages import decode_click_messages, decode_order_messages
 
 
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (0 when missing)."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
+
+
 class Marketplace:
     """Lazy plans for every warehouse table, over the raw tables in ``data_dir``."""
 
@@ -31,15 +38,18 @@ class Marketplace:
         return self.spark.read.schema(schemas.RAW_TABLES[name]).parquet(table_path(self.data_dir, name))
 
     def messages(self, name: str) -> DataFrame:
-        """Raw broker messages, spread over all cores when the files give fewer splits.
+        """Raw broker messages, spread over all cores when the input is small.
 
-        Decoding JSON is the costliest per-row step. A large input already has
-        many more splits than cores and is left alone; a small one stored in a
-        few row groups would otherwise be parsed by a few tasks.
+        Decoding JSON is the costliest per-row step. An input larger than one
+        split per core already yields enough tasks and is left alone; a small
+        one stored in a few row groups would otherwise be parsed by a few
+        tasks. The size comes from the file system, without planning a scan.
         """
         df = self.raw(name)
         cores = self.spark.sparkContext.defaultParallelism
-        return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+        split = self.spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+            self.spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        return df.repartition(cores) if input_bytes(self.spark, table_path(self.data_dir, name)) < cores * split else df
 
     # ---- decoded messages ---------------------------------------------------
     @cached_property
