@@ -27,15 +27,6 @@ def is_present(c) -> Column:
     return c.isNotNull() & (F.trim(c) != F.lit(""))
 
 
-def is_blank_or_null(c) -> Column:
-    return ~is_present(c) | _c(c).isNull()
-
-
-def smallest_spelling(c) -> Column:
-    """Aggregate: the binary-smallest spelling within a group."""
-    return F.min(_c(c))
-
-
 def longer_than(c, n: int) -> Column:
     """True when the text is longer than ``n`` characters (null-safe: false)."""
     return F.coalesce(F.length(_c(c)) > F.lit(n), F.lit(False))

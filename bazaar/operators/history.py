@@ -103,10 +103,6 @@ def scd2_backfill(candidates: DataFrame, key: str, tracked: Sequence[str], time_
     return out
 
 
-def current_versions(history: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return history.filter(F.col("is_current")).select(*columns)
-
-
 def versions_at(history: DataFrame, at) -> DataFrame:
     """Versions valid at ``at``: valid_from <= at < valid_to (open-ended when null)."""
     at_col = F.lit(at).cast("timestamp") if not isinstance(at, Column) else at

@@ -20,6 +20,17 @@ from bazaar.session import configure, table_path
 from bazaar.sources.messages import decode_click_messages, decode_order_messages
 
 
+_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30,
+          "t": 1 << 40, "tb": 1 << 40}
+
+
+def byte_size(text: str) -> int:
+    """A Spark size setting such as '134217728b' or '128m' in bytes."""
+    t = text.strip().lower()
+    digits = t.rstrip("kmgtb")
+    return int(digits) * _UNITS.get(t[len(digits):] or "b", 1)
+
+
 def input_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under ``path`` (0 when missing)."""
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -47,8 +58,7 @@ class Marketplace:
         """
         df = self.raw(name)
         cores = self.spark.sparkContext.defaultParallelism
-        split = self.spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
-            self.spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        split = byte_size(self.spark.conf.get("spark.sql.files.maxPartitionBytes"))
         return df.repartition(cores) if input_bytes(self.spark, table_path(self.data_dir, name)) < cores * split else df
 
     # ---- decoded messages ---------------------------------------------------

@@ -118,3 +118,13 @@ def test_silver_constraints_on_loaded_tables(spark, small_dir):
     broken = {r["rule"]: r["violations"] for r in constraint_violations(bad, silver_constraints("orders")).collect()}
     assert broken["key_repeated"] == 2 and broken["quantity_range"] == 1 and broken["status_allowed"] == 1
     assert broken["unit_price_null"] == 2 and broken["order_ts_null"] == 2
+
+
+def test_unwritable_rows_are_counted(spark):
+    from bazaar.plans import bronze
+
+    feed = spark.createDataFrame([("p" * 101, "s", "n", "Books", "1", 1, T0), ("p", "s", "n" * 256, "Books", "1", 1, T0),
+                                  ("p", "s", "n", "Books", "1", 1, T0)], schemas.PRODUCT_FEED)
+    assert [(r["rule"], r["dropped_rows"]) for r in bronze.feed_drops(feed, bronze.PRODUCT_WIDTHS).collect()] == [
+        ("too_long", 2)]
+    assert bronze.bronze_products(feed).count() == 1
