@@ -22,6 +22,16 @@ from bazaar import schemas
 
 AUDIT = ("audit", "purge")
 
+# Directory partitioning of the large gold facts, so date-bounded reports read
+# only the folders they need. Writes go through a rebalance hint: adaptive
+# execution then splits a hot partition value over several tasks instead of
+# writing it from one.
+PARTITIONING = {
+    ("gold", "orders"): ["order_year", "order_month"],
+    ("gold", "order_lines"): ["order_year", "order_month"],
+    ("gold", "clickstream"): ["event_date"],
+}
+
 
 def path_of(root: str, layer: str, table: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{table}"
@@ -44,6 +54,13 @@ def _remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def _writer(df: DataFrame, layer: str, table: str, mode: str):
+    cols = PARTITIONING.get((layer, table))
+    if not cols:
+        return df.write.mode(mode)
+    return df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols)
+
+
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -58,7 +75,7 @@ def create_layers(spark: SparkSession, root: str, reset: bool = False) -> DataFr
         for name, schema in tables.items():
             path = path_of(root, layer, name)
             if reset or not exists(spark, path):
-                empty_table(spark, schema).write.mode("overwrite").parquet(path)
+                _writer(empty_table(spark, schema), layer, name, "overwrite").parquet(path)
             rows.append((layer, name, path, len(schema.fields)))
     audit_path = path_of(root, *AUDIT)
     if not exists(spark, audit_path):
@@ -72,16 +89,18 @@ def schema_of(layer: str, table: str) -> T.StructType:
 
 
 def read_table(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
-    return spark.read.schema(schema_of(layer, table)).parquet(path_of(root, layer, table))
+    """A stored table with its declared schema, in declared column order (partition columns included)."""
+    schema = schema_of(layer, table)
+    return spark.read.schema(schema).parquet(path_of(root, layer, table)).select(*schema.fieldNames())
 
 
 def write_new_table(df: DataFrame, root: str, layer: str, table: str) -> None:
     """Write a table that does not exist yet (or whose content ``df`` does not read)."""
-    df.write.mode("overwrite").parquet(path_of(root, layer, table))
+    _writer(df, layer, table, "overwrite").parquet(path_of(root, layer, table))
 
 
 def append_table(df: DataFrame, root: str, layer: str, table: str) -> None:
-    df.write.mode("append").parquet(path_of(root, layer, table))
+    _writer(df, layer, table, "append").parquet(path_of(root, layer, table))
 
 
 def replace_table(df: DataFrame, root: str, layer: str, table: str) -> None:
@@ -89,6 +108,7 @@ def replace_table(df: DataFrame, root: str, layer: str, table: str) -> None:
     spark = df.sparkSession
     target = path_of(root, layer, table)
     staging = f"{target}.staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(target)
+    _writer(df, layer, table, "overwrite").parquet(staging)
+    staged = spark.read.schema(schema_of(layer, table)).parquet(staging)
+    staged.write.mode("overwrite").partitionBy(*PARTITIONING.get((layer, table), [])).parquet(target)
     _remove_own(spark, staging)
