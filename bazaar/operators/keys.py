@@ -14,7 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 16
+# Rows of one (group, bucket) are numbered by one window task: 256 buckets keep
+# a first load of tens of millions of versions at about 100k rows per task.
+DEFAULT_BUCKETS = 256
 
 
 def assign_surrogate_keys(df: DataFrame, key_cols: Sequence[str], out_col: str = "tech_id", group: Column | None = None,
@@ -23,8 +25,9 @@ def assign_surrogate_keys(df: DataFrame, key_cols: Sequence[str], out_col: str =
 
     ``group`` must be a number (e.g. ``unix_micros(valid_from)``); keys of a
     later group are always larger than keys of an earlier one. The offsets
-    table has one row per (group, bucket), so it is bounded by
-    ``distinct groups x buckets`` and is broadcast.
+    table has one row per non-empty (group, bucket), at most
+    ``distinct groups x buckets`` rows; adaptive execution broadcasts it when
+    its measured size allows and joins by shuffle otherwise.
     """
     g = group if group is not None else F.lit(0)
     staged = df.withColumn("_grp", g.cast("long")).withColumn(
@@ -37,6 +40,6 @@ def assign_surrogate_keys(df: DataFrame, key_cols: Sequence[str], out_col: str =
     numbered = staged.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_grp", "_bkt").orderBy(*[F.col(c) for c in key_cols])))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    out = numbered.join(F.broadcast(offsets), ["_grp", "_bkt"]).withColumn(
+    out = numbered.join(offsets, ["_grp", "_bkt"]).withColumn(
         out_col, (start_col + F.col("_base") + F.col("_rn")).cast("long"))
     return out.drop("_grp", "_bkt", "_rn", "_base")
