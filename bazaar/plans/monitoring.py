@@ -85,7 +85,8 @@ CPU_ALERT_SQL = _peak_alert_sql("cpu_percent", 10, 5, 90, "max_cpu", 2)
 STORAGE_ALERT_SQL = _peak_alert_sql("storage_percent", 15, 15, 95, "max_storage", 1)
 
 FAILED_LOGIN_ALERT_SQL = """
-SELECT resource, date_trunc('hour', time_generated) AS hour_start, count(*) AS failed_logins, 2 AS severity
+SELECT resource, timezone('UTC', date_trunc('hour', timezone('UTC', time_generated))) AS hour_start,
+       count(*) AS failed_logins, 2 AS severity
 FROM audit_logs WHERE action_name = 'DATABASE AUTHENTICATION FAILED'
 GROUP BY ALL HAVING count(*) >= 10
 """
@@ -99,14 +100,15 @@ GROUP BY ALL
 """
 
 FAILED_LOGINS_BY_PRINCIPAL_DAILY_SQL = """
-SELECT CAST(time_generated AS DATE) AS log_date, principal_name, client_ip, count(*) AS failed_logins,
+SELECT CAST(timezone('UTC', time_generated) AS DATE) AS log_date, principal_name, client_ip, count(*) AS failed_logins,
        min(time_generated) AS first_ts, max(time_generated) AS last_ts
 FROM audit_logs WHERE action_name = 'DATABASE AUTHENTICATION FAILED'
 GROUP BY ALL
 """
 
 METRIC_HOURLY_PEAKS_SQL = """
-SELECT resource, metric_name, date_trunc('hour', time_generated) AS hour_start, max(average) AS max_value,
+SELECT resource, metric_name, timezone('UTC', date_trunc('hour', timezone('UTC', time_generated))) AS hour_start,
+       max(average) AS max_value,
        avg(average) AS mean_value, count(*) AS samples
 FROM (SELECT DISTINCT resource, metric_name, time_generated, average FROM metric_samples WHERE average IS NOT NULL)
 GROUP BY ALL

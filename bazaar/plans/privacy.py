@@ -130,7 +130,7 @@ def purge_audit_summary(purge_audit: DataFrame) -> DataFrame:
 # ---- reference SQL (DuckDB, over the raw tables as views) -------------------------
 
 PURGE_AUDIT_SUMMARY_SQL = """
-SELECT strftime(action_date, '%Y-%m') AS action_month, action_type, count(*) AS audit_rows,
+SELECT strftime(timezone('UTC', action_date), '%Y-%m') AS action_month, action_type, count(*) AS audit_rows,
        count(DISTINCT lower(rtrim(customer_id))) AS customers
 FROM purge_audit GROUP BY ALL
 """

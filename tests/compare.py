@@ -18,8 +18,9 @@ def data_dir(scale: str) -> str:
 
 
 def duck(data: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB over the raw tables; ORACLE_TZ picks the session zone (the SQL must not depend on it)."""
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{os.environ.get("ORACLE_TZ", "UTC")}'")
     for t in RAW_TABLES:
         path = os.path.join(data, f"{t}.parquet")
         if os.path.exists(path):
