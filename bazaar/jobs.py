@@ -140,8 +140,8 @@ def silver_clicks(spark, data_dir) -> DataFrame:
 
 def _current_and_incoming(m: Marketplace):
     """Product versions current before the last snapshot, and the latest clean row per product."""
-    last = m.bronze_products.agg(F.max("load_datetime").alias("t"))
-    earlier = m.bronze_products.join(last, F.col("load_datetime") < F.col("t"), "left_semi")
+    last = m.bronze_products.agg(F.max("load_datetime")).first()[0]
+    earlier = m.bronze_products.filter(F.col("load_datetime") < F.lit(last))
     current = dimensions.product_history(earlier, with_tech_id=False).filter(F.col("is_current"))
     incoming = dimensions.incoming_products(m.bronze_products)
     return current, incoming
