@@ -6,15 +6,15 @@ reset of the layers never loses it.
 
 Parquet folders cannot be updated in place, and Spark refuses to overwrite a
 folder it is reading. :func:`replace_table` therefore first writes the new
-content completely to a staging folder of its own, then overwrites the table
-from that copy and removes the staging folder. If the job dies in between,
-the staging copy still holds the complete new content.
+content completely to the table's staging folder (``<table>.staging``), then
+overwrites the table from that copy and removes the staging folder. If the
+job dies after the staging copy is complete, the next :func:`read_table` of
+that table finishes the replacement from it before reading, so readers never
+see a partly replaced table.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -88,8 +88,39 @@ def schema_of(layer: str, table: str) -> T.StructType:
     return schemas.AUDIT_PURGE if (layer, table) == AUDIT else schemas.LAYERS[layer][table]
 
 
+def _staging(root: str, layer: str, table: str) -> str:
+    return f"{path_of(root, layer, table)}.staging"
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+APPLIED = "_APPLIED"
+
+
+def _mark_applied(spark: SparkSession, staging: str) -> None:
+    fs, p = _fs(spark, f"{staging}/{APPLIED}")
+    fs.create(p, True).close()
+
+
+def finish_interrupted_replace(spark: SparkSession, root: str, layer: str, table: str) -> bool:
+    """Complete a replacement whose staging copy was written but not yet copied over the table.
+
+    A staging copy is applied at most once: it is marked when applied, so a
+    later append to the table is never undone by an old staging copy.
+    """
+    staging = _staging(root, layer, table)
+    if not _complete(spark, staging) or exists(spark, f"{staging}/{APPLIED}"):
+        return False
+    _copy_over(spark, staging, root, layer, table)
+    _mark_applied(spark, staging)
+    return True
+
+
 def read_table(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
     """A stored table with its declared schema, in declared column order (partition columns included)."""
+    finish_interrupted_replace(spark, root, layer, table)
     schema = schema_of(layer, table)
     return spark.read.schema(schema).parquet(path_of(root, layer, table)).select(*schema.fieldNames())
 
@@ -103,12 +134,16 @@ def append_table(df: DataFrame, root: str, layer: str, table: str) -> None:
     _writer(df, layer, table, "append").parquet(path_of(root, layer, table))
 
 
+def _copy_over(spark: SparkSession, staging: str, root: str, layer: str, table: str) -> None:
+    staged = spark.read.schema(schema_of(layer, table)).parquet(staging)
+    staged.write.mode("overwrite").partitionBy(*PARTITIONING.get((layer, table), [])).parquet(
+        path_of(root, layer, table))
+
+
 def replace_table(df: DataFrame, root: str, layer: str, table: str) -> None:
     """Replace a table's content, even when ``df`` reads the table itself."""
     spark = df.sparkSession
-    target = path_of(root, layer, table)
-    staging = f"{target}.staging-{uuid.uuid4().hex[:12]}"
+    staging = _staging(root, layer, table)
     _writer(df, layer, table, "overwrite").parquet(staging)
-    staged = spark.read.schema(schema_of(layer, table)).parquet(staging)
-    staged.write.mode("overwrite").partitionBy(*PARTITIONING.get((layer, table), [])).parquet(target)
+    _copy_over(spark, staging, root, layer, table)
     _remove_own(spark, staging)
