@@ -20,7 +20,7 @@ def erase_in_layers(spark: SparkSession, root: str, ids: DataFrame, id_col: str
     """Null personal fields of ``ids`` in bronze, silver (all versions) and gold customer."""
     keys = privacy.id_keys(ids, id_col)
     for layer, table in CUSTOMER_TABLES:
-        current = tables.read_table(spark, root, layer, table)
+        current = tables.read_stored(spark, root, layer, table)
         tables.replace_table(privacy.anonymize(current, keys), root, layer, table)
 
 

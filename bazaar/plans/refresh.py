@@ -42,16 +42,17 @@ def land_feeds(spark: SparkSession, root: str, product_feed: DataFrame, seller_f
 def land_messages(spark: SparkSession, root: str, decoded_orders: DataFrame, decoded_clicks: DataFrame, as_of) -> None:
     """Batch landing of messages received before ``as_of`` that bronze does not hold yet."""
     key = bronze.MESSAGE_KEY
+    tag = f"r{as_of:%Y%m%dT%H%M%S}" if hasattr(as_of, "strftime") else f"r{as_of}"
     lines = bronze.order_lines(_before(decoded_orders, "enqueued_at", as_of))
     have = tables.read_table(spark, root, "bronze", "orders").select(*key).distinct()
-    tables.append_table(lines.join(have, key, "left_anti"), root, "bronze", "orders")
+    tables.append_table(lines.join(have, key, "left_anti"), root, "bronze", "orders", tag)
     clicks = bronze.clicks(_before(decoded_clicks, "enqueued_at", as_of))
     have = tables.read_table(spark, root, "bronze", "clickstream").select(*key).distinct()
-    tables.append_table(clicks.join(have, key, "left_anti"), root, "bronze", "clickstream")
+    tables.append_table(clicks.join(have, key, "left_anti"), root, "bronze", "clickstream", tag)
     custs = bronze.bronze_customers(_before(decoded_orders, "enqueued_at", as_of))
     known = tables.read_table(spark, root, "bronze", "customer").select(ci_key("customer_id").alias("_k"))
     fresh = custs.withColumn("_k", ci_key("customer_id")).join(known, "_k", "left_anti").drop("_k")
-    tables.append_table(fresh, root, "bronze", "customer")
+    tables.append_table(fresh, root, "bronze", "customer", tag)
 
 
 def refresh_warehouse(spark: SparkSession, root: str, sources, as_of, land_bronze: bool = True,

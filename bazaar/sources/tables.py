@@ -16,6 +16,7 @@ see a partly replaced table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar import schemas
@@ -32,6 +33,26 @@ PARTITIONING = {
     ("gold", "clickstream"): ["event_date"],
 }
 
+# Bronze tables fed by the streams hold one partition per ingest batch (see
+# ``bazaar.streaming.ingest``); every other writer of these tables keeps that
+# layout so that streams, batch landing and erasure can share the folder.
+BATCH_COL = "ingest_batch"
+STREAM_FED = {("bronze", "orders"), ("bronze", "customer"), ("bronze", "clickstream")}
+
+
+def partition_columns(layer: str, table: str) -> list[str]:
+    if (layer, table) in STREAM_FED:
+        return [BATCH_COL]
+    return PARTITIONING.get((layer, table), [])
+
+
+def stored_schema(layer: str, table: str) -> T.StructType:
+    """The declared schema plus the batch column of stream-fed tables."""
+    schema = schema_of(layer, table)
+    if (layer, table) in STREAM_FED:
+        return T.StructType([*schema.fields, T.StructField(BATCH_COL, T.StringType())])
+    return schema
+
 
 def path_of(root: str, layer: str, table: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{table}"
@@ -54,8 +75,10 @@ def _remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def _writer(df: DataFrame, layer: str, table: str, mode: str):
-    cols = PARTITIONING.get((layer, table))
+def _writer(df: DataFrame, layer: str, table: str, mode: str, batch_tag: str | None = None):
+    cols = partition_columns(layer, table)
+    if (layer, table) in STREAM_FED and BATCH_COL not in df.columns:
+        df = df.withColumn(BATCH_COL, F.lit(batch_tag or "initial"))
     if not cols:
         return df.write.mode(mode)
     return df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols)
@@ -118,30 +141,39 @@ def finish_interrupted_replace(spark: SparkSession, root: str, layer: str, table
     return True
 
 
-def read_table(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
-    """A stored table with its declared schema, in declared column order (partition columns included)."""
+def read_stored(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
+    """A stored table as stored, including the batch column of stream-fed tables."""
     finish_interrupted_replace(spark, root, layer, table)
-    schema = schema_of(layer, table)
+    schema = stored_schema(layer, table)
     return spark.read.schema(schema).parquet(path_of(root, layer, table)).select(*schema.fieldNames())
 
 
+def read_table(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
+    """A stored table with its declared schema, in declared column order (partition columns included)."""
+    return read_stored(spark, root, layer, table).select(*schema_of(layer, table).fieldNames())
+
+
 def write_new_table(df: DataFrame, root: str, layer: str, table: str) -> None:
     """Write a table that does not exist yet (or whose content ``df`` does not read)."""
     _writer(df, layer, table, "overwrite").parquet(path_of(root, layer, table))
 
 
-def append_table(df: DataFrame, root: str, layer: str, table: str) -> None:
-    _writer(df, layer, table, "append").parquet(path_of(root, layer, table))
+def append_table(df: DataFrame, root: str, layer: str, table: str, batch_tag: str | None = None) -> None:
+    """Append rows; rows for a stream-fed table go to the ``batch_tag`` partition."""
+    _writer(df, layer, table, "append", batch_tag).parquet(path_of(root, layer, table))
 
 
 def _copy_over(spark: SparkSession, staging: str, root: str, layer: str, table: str) -> None:
-    staged = spark.read.schema(schema_of(layer, table)).parquet(staging)
-    staged.write.mode("overwrite").partitionBy(*PARTITIONING.get((layer, table), [])).parquet(
-        path_of(root, layer, table))
+    staged = spark.read.schema(stored_schema(layer, table)).parquet(staging)
+    staged.write.mode("overwrite").partitionBy(*partition_columns(layer, table)).parquet(path_of(root, layer, table))
 
 
 def replace_table(df: DataFrame, root: str, layer: str, table: str) -> None:
-    """Replace a table's content, even when ``df`` reads the table itself."""
+    """Replace a table's content, even when ``df`` reads the table itself.
+
+    For a stream-fed table, ``df`` should come from :func:`read_stored` so that
+    rows keep their ingest batch.
+    """
     spark = df.sparkSession
     staging = _staging(root, layer, table)
     _writer(df, layer, table, "overwrite").parquet(staging)
