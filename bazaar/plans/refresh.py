@@ -101,6 +101,11 @@ def refresh_warehouse(spark: SparkSession, root: str, sources, as_of, land_bronz
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
-    rows = [(layer, name, tables.read_table(spark, root, layer, name).count())
-            for layer, names in schemas.LAYERS.items() for name in names]
-    return spark.createDataFrame(rows, "layer string, table string, rows long")
+    """Row count of every layer table, as one job over all of them."""
+    counts = [tables.read_table(spark, root, layer, name).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(layer).alias("layer"), F.lit(name).alias("table"), "rows")
+        for layer, names in schemas.LAYERS.items() for name in names]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return spark.createDataFrame(out.collect(), "layer string, table string, rows long")

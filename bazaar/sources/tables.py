@@ -23,14 +23,15 @@ from bazaar import schemas
 
 AUDIT = ("audit", "purge")
 
-# Directory partitioning of the large gold facts, so date-bounded reports read
-# only the folders they need. Writes go through a rebalance hint: adaptive
-# execution then splits a hot partition value over several tasks instead of
-# writing it from one.
+# Directory partitioning of the gold order facts by month, so date-bounded
+# reports read only the folders they need. (The clickstream is left
+# unpartitioned: per-day folders multiply files and commits, and row-group
+# statistics on event_ts already skip other periods.) Writes go through a
+# rebalance hint: adaptive execution then splits a hot partition value over
+# several tasks instead of writing it from one.
 PARTITIONING = {
     ("gold", "orders"): ["order_year", "order_month"],
     ("gold", "order_lines"): ["order_year", "order_month"],
-    ("gold", "clickstream"): ["event_date"],
 }
 
 # Bronze tables fed by the streams hold one partition per ingest batch (see
