@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,37 @@ PIECE_BYTES = 1 << 21
 
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
+BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+BASE = 0x9E3779B97F4A7C15
+
+
+@cache
+def powers() -> tuple[np.ndarray, np.ndarray]:
+    """BASE to the power of each place in a piece (from 1), and the inverses, modulo 2**64."""
+    return tuple(np.cumprod(np.full(PIECE_BYTES + 1, b, np.uint64)) for b in (BASE, pow(BASE, -1, 2**64)))
+
+
+def span_hashes(values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of ``values``, the same wherever the span stands."""
+    power, inverse = powers()
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((values.astype(np.uint64) + np.uint64(1)) * power[:len(values)])])
+    return (sums[ends] - sums[begins]) * inverse[begins]
+
+
+def word_hashes(text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, end and hash of every word of a piece of text whose rows begin at ``at``."""
+    solid = ~BLANK[text]
+    first = solid.copy()
+    first[1:] &= ~solid[:-1]
+    edges = at[1:-1][at[1:-1] < len(text)]
+    first[edges] = solid[edges]
+    last = solid.copy()
+    last[:-1] &= ~solid[1:] | first[1:]
+    begins, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return begins, ends, span_hashes(text, begins, ends)
+
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's UTF-8 bytes end to end, and where each row begins (one more entry than rows).

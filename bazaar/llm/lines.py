@@ -34,12 +34,14 @@ def _line_digests(min_chars: int):
     return explode
 
 
-def _without(texts: pa.Array, common: pa.Array) -> pa.Array:
+def _without(texts: pa.Array, common: pa.Array, max_share: float) -> pa.Array:
     kept, counts, dropped = [], [], []
     for text, gone in zip(texts.cast(pa.binary()), common.to_pylist(), strict=True):
         rows = (text.as_py() or b"").split(b"\n")
         gone = set(gone or ())
         stay = [x for x in rows if _digest(x) not in gone] if gone else rows
+        if len(rows) - len(stay) > max_share * len(rows):
+            stay = rows
         kept.append(b"\n".join(stay).decode())
         counts.append(len(rows))
         dropped.append(len(rows) - len(stay))
@@ -48,12 +50,15 @@ def _without(texts: pa.Array, common: pa.Array) -> pa.Array:
         names=["text", "n_lines", "n_dropped"])
 
 
-def drop_common_lines(docs: DataFrame, *, text: str = "text", min_docs: int = 10, min_chars: int = 1) -> DataFrame:
+def drop_common_lines(docs: DataFrame, *, text: str = "text", min_docs: int = 10, min_chars: int = 1,
+                      max_share: float = 1.0) -> DataFrame:
     """Drop every line whose key occurs in at least ``min_docs`` documents.
 
     A line's key is the line without ASCII white space at its ends, A-Z
     lower-cased. Keys under ``min_chars`` characters never count as common.
-    The remaining lines keep their order, joined by a line feed.
+    The remaining lines keep their order, joined by a line feed. A document
+    with more than ``max_share`` of its lines common is left whole: it is
+    itself a copy, not a text with boilerplate around it.
 
     Returns the input columns with the text replaced, plus ``n_lines`` (before
     dropping) and ``n_dropped``; input columns of those names are replaced.
@@ -69,7 +74,8 @@ def drop_common_lines(docs: DataFrame, *, text: str = "text", min_docs: int = 10
     lines = keyed.mapInArrow(_line_digests(min_chars), "text_hash long, line binary")
     common = lines.groupBy("line").count().filter(F.col("count") >= min_docs).select("line")
     drops = lines.join(common, "line").groupBy("text_hash").agg(F.collect_set("line").alias("lines"))
-    without = F.arrow_udf(_without, "struct<text: string, n_lines: long, n_dropped: long>")
+    without = F.arrow_udf(lambda texts, common: _without(texts, common, max_share),
+                          "struct<text: string, n_lines: long, n_dropped: long>")
     held = docs.select(F.struct("*").alias("doc"), F.xxhash64(text).alias("text_hash"))
     done = (held.join(drops, "text_hash", "left")
             .select("doc", without(F.col("doc").getField(text), "lines").alias("done")))

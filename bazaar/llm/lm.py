@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.buffers import add_by_row, pieces, utf8, words
+from bazaar.llm.buffers import LOWER, add_by_row, pieces, utf8, words
 from bazaar.llm.hashtable import HashTable
 from bazaar.session import checkpoint_root
 
@@ -24,8 +24,6 @@ MAX_WORDS = 1 << 20
 # Distinct keys that a task gathers before it passes their counts on.
 GATHER = 1 << 22
 
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
 # Two bytes that UTF-8 never has stand for what precedes a text and for its end.
 BEFORE, END = 0xFE, 0xFF
 SYMBOLS = 255

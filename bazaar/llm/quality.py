@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.buffers import PIECE_BYTES, add_by_row, pieces, utf8
+from bazaar.llm.buffers import add_by_row, pieces, utf8, word_hashes
 
 # Sizes of the model: hashed features, embedding width, and the byte n-grams
 # that count as features beside whole words.
@@ -23,16 +22,6 @@ GRAMS = (2, 3, 4)
 SAMPLE_PER_CLASS = 1500
 SAMPLE_BYTES = 1 << 16
 
-BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-BASE = 0x9E3779B97F4A7C15
-
-
-@cache
-def _powers() -> tuple[np.ndarray, np.ndarray]:
-    """BASE to the power of each position in a piece, and the inverses, modulo 2**64."""
-    return tuple(np.cumprod(np.full(PIECE_BYTES + 1, b, np.uint64)) for b in (BASE, pow(BASE, -1, 2**64)))
-
-
 def _bucket(values: np.ndarray, kind: int) -> np.ndarray:
     mixed = (values + np.uint64(kind)) * np.uint64(0xD6E8FEB86659FD93)
     return ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - BUCKET_BITS)
@@ -59,17 +48,8 @@ def features(text: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.
                 over = at[1:][sizes >= back] - back
                 inside[over[over < len(code)]] = False
             yield _bucket(code[inside], n), np.concatenate([[0], np.cumsum(counts)])
-    solid = ~BLANK[text]
-    first = solid.copy()
-    first[1:] &= ~solid[:-1]
-    edges = at[1:-1][at[1:-1] < len(text)]
-    first[edges] = solid[edges]
-    last = solid.copy()
-    last[:-1] &= ~solid[1:] | first[1:]
-    begins, ends = np.flatnonzero(first), np.flatnonzero(last)
-    power, inverse = _powers()
-    sums = np.concatenate([[np.uint64(0)], np.cumsum((text.astype(np.uint64) + np.uint64(1)) * power[:len(text)])])
-    words, begins_at = (sums[ends + 1] - sums[begins]) * inverse[begins], np.searchsorted(begins, at)
+    begins, _, words = word_hashes(text, at)
+    begins_at = np.searchsorted(begins, at)
     yield _bucket(words, 0), begins_at
     again = np.zeros(len(words), np.uint64)
     again[1:] = words[1:] == words[:-1]

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.llm.chat import rotate_perspectives
+from bazaar.llm.decontamination import find_leaks
 from bazaar.llm.lines import drop_common_lines
 from bazaar.llm.lm import language_model_scores
 from bazaar.llm.quality import fit_quality, quality_score
+from bazaar.llm.repeats import remove_repeats
+from bazaar.llm.segmentation import Vocabulary, piece_decoder, piece_encoder
 from bazaar.llm.sharding import assign_shards
 from bazaar.llm.simhash import near_duplicate_groups
 
+PIECE_MODEL = "piece_bpe_32k.model"
 SHARDS = 8
 SHUFFLE_SEED = 20240229
 
@@ -61,3 +68,27 @@ def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return (language_model_scores(docs, fold != 2)
             .withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2)
             .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 25 or more words that stands in an earlier document too, as a span of the later one."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs).select("doc_id", F.explode("removed").alias("span")).select("doc_id", "span.*")
+
+
+def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation rendered for each participant as the assistant, with the spans to learn from."""
+    return rotate_perspectives(_table(spark, data_dir, "conversations"))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of the benchmark that stands in a document, edited ones included."""
+    return find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def piece_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as sampled SentencePiece ids, and whether they decode to the text again."""
+    vocabulary = Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    encode, decode = piece_encoder(spark, vocabulary), piece_decoder(spark, vocabulary)
+    return (_table(spark, data_dir, "documents").select("doc_id", "text", encode("text", "doc_id").alias("pieces"))
+            .select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", decode("pieces").eqNullSafe(F.col("text")).alias("lossless")))
