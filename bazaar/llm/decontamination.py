@@ -133,9 +133,13 @@ def matches(codes: np.ndarray, known: Passages) -> Iterator[tuple[int, int, int,
 def _regions(text: str, known: Passages) -> Iterator[tuple]:
     """Merged matches of each benchmark item in one text: (item, begin, end, edits)."""
     codes, place = normal(text)
+    # Segments overlap by two windows; each answers for what begins in its
+    # middle, so that none reports a match that its own border cuts.
+    half = WINDOW // 2
     found = {(known.items[w], low + begin, low + end, edits)
              for low in range(0, max(1, len(codes)), SEGMENT)
-             for w, begin, end, edits in matches(codes[low:low + SEGMENT + 2 * WINDOW], known)}
+             for w, begin, end, edits in matches(codes[low:low + SEGMENT + 2 * WINDOW], known)
+             if (begin >= half or not low) and begin < SEGMENT + half}
     merged: list[list] = []
     for item, begin, end, edits in sorted(found, key=lambda x: (str(x[0]), x[1], x[2])):
         if merged and merged[-1][0] == item and begin <= merged[-1][2]:

@@ -53,7 +53,7 @@ def grams(data: np.ndarray, starts: np.ndarray, context: int) -> Iterator[tuple[
             packed = (packed << np.uint64(8)) | symbols[context - back:len(symbols) - back]
         real = np.ones(len(packed), bool)
         for pad in range(context):  # positions that only precede the next text
-            over = at[1:-1] + np.arange(1, after - row) * width + pad
+            over = at[1:-1] + np.arange(1, after - row) * width + pad - context
             real[over] = False
         yield row, after, packed[real], at + np.arange(after - row + 1) * int(ended)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 # Pieces never cross from one unit into the next: a word with the spaces
 # before it. Longer runs without a space are cut every 64 characters.
 UNIT = re.compile(r" {0,16}[^ ]{1,64}| {1,16}")
+GAP = re.compile(r"(?<! ) ")
 # Characters of text sampled at once, and lattice nodes kept for reuse.
 GROUP_CHARS = 1 << 20
 MAX_NODES = 1 << 22
@@ -183,11 +184,11 @@ class Sampler:
 
 
 def _runs(text: str) -> Iterator[list[str]]:
-    """The text's units, in lists from about GROUP_CHARS characters each, cut before a space."""
+    """The text's units, in lists from about GROUP_CHARS characters each, cut before spaces."""
     text, low = " " + text, 0
     while low < len(text):
-        high = text.find(" ", low + GROUP_CHARS)
-        high = len(text) if high < 0 else high
+        space = GAP.search(text, low + GROUP_CHARS)
+        high = space.start() if space else len(text)
         yield UNIT.findall(text, low, high)
         low = high
 
@@ -231,11 +232,11 @@ def piece_encoder(spark: SparkSession, vocabulary: Vocabulary, *, sharpness: flo
     """
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         sampler = Sampler(shared.value, sharpness)
         for texts, seeds in batches:
             yield encode_texts(texts.to_pylist(), seeds.to_numpy(zero_copy_only=False).view(np.uint64), sampler)
-    column = F.arrow_udf(encode, "array<int>", F.ArrowUDFType.SCALAR_ITER)
+    column = F.arrow_udf(encode, "array<int>")
 
     def encoded(text: str | Column, key: str | Column) -> Column:
         return column(text, F.xxhash64(key))
