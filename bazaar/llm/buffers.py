@@ -9,9 +9,10 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Bytes of text whose per-byte temporaries are held at once.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 20
 
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
@@ -24,7 +25,7 @@ BASE = 0x9E3779B97F4A7C15
 @cache
 def powers() -> tuple[np.ndarray, np.ndarray]:
     """BASE to the power of each place in a piece (from 1), and the inverses, modulo 2**64."""
-    return tuple(np.cumprod(np.full(PIECE_BYTES + 1, b, np.uint64)) for b in (BASE, pow(BASE, -1, 2**64)))
+    return tuple(np.cumprod(np.full(PIECE_BYTES + 8, b, np.uint64)) for b in (BASE, pow(BASE, -1, 2**64)))
 
 
 def span_hashes(values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -47,6 +48,11 @@ def word_hashes(text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return begins, ends, span_hashes(text, begins, ends)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send texts to Python tasks in batches of a few megabytes, however long they are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 * PIECE_BYTES))
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's UTF-8 bytes end to end, and where each row begins (one more entry than rows).
 

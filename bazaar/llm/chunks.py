@@ -5,9 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.buffers import pieces, utf8
+from bazaar.llm.buffers import pieces, small_batches, utf8
 
 # A border depends on the last REACH bytes; no chunk is shorter, so borders
 # never depend on anything before the text. Up to NORMAL bytes a border is
@@ -91,6 +92,7 @@ def chunk_fingerprint(text):
     around it and no others. Equal texts have equal fingerprints; a null or
     empty text has an empty one. The whole text counts.
     """
+    small_batches(SparkSession.active())
     return F.arrow_udf(fingerprints, "string")(text)
 
 
