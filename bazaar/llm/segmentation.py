@@ -3,23 +3,68 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Pieces never cross from one unit into the next: a word with the spaces
-# before it. Longer runs without a space are cut every 64 characters.
-UNIT = re.compile(r" {0,16}[^ ]{1,64}| {1,16}")
-GAP = re.compile(r"(?<! ) ")
-# Characters of text sampled at once, and lattice nodes kept for reuse.
-GROUP_CHARS = 1 << 20
-MAX_NODES = 1 << 22
+from bazaar.llm.buffers import PIECE_BYTES, small_batches, span_hashes, utf8
+from bazaar.llm.hashtable import HashTable
+
+# Texts are cut into units, which pieces don't cross: a word with the spaces
+# and marks before it, the marks after it, or a line end. Letters are all bytes
+# outside ASCII too. Longer units are cut every LONGEST bytes.
+SPACE, LINE, LETTER, MARK = range(4)
+KIND = np.full(256, MARK, np.uint8)
+KIND[[*range(65, 91), *range(97, 123), *range(128, 256)]] = LETTER
+KIND[32], KIND[10] = SPACE, LINE
+LONGEST = 64
+GAP = re.compile(rb"(?<! ) ")
+# Lattice nodes kept for reuse.
+MAX_NODES = 3_000_000
+
+
+def _parts(data: np.ndarray, starts: np.ndarray, size: int) -> Iterator[tuple[int, int, int, int]]:
+    """Rows in groups of up to ``size`` bytes; a longer row is cut before spaces, or else between characters."""
+    raw, row = memoryview(data), 0
+    while row < len(starts) - 1:
+        last = int(np.searchsorted(starts, starts[row] + size, side="right")) - 1
+        if last > row:
+            yield row, last, int(starts[row]), int(starts[last])
+            row = last
+            continue
+        low, end = int(starts[row]), int(starts[row + 1])
+        while low < end:
+            high = end
+            if end - low > size:
+                gap = GAP.search(raw, low + size // 2, low + size)
+                high = gap.start() if gap else low + size
+                while high < end and data[high] & 0xC0 == 0x80:
+                    high += 1
+            yield row, row + 1, low, high
+            low = high
+        row += 1
+
+
+def unit_borders(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Where the units of a text begin, whose rows begin at ``at``."""
+    kind = KIND[data]
+    cut = np.ones(len(data), bool)
+    now, before = kind[1:], kind[:-1]
+    cut[1:] = ((now == SPACE) & (before != SPACE)) | (now == LINE) | (before == LINE) | ((now == MARK) & (before == LETTER))
+    cut[at[:-1][at[:-1] < len(data)]] = True
+    begins = np.flatnonzero(cut)
+    sizes = np.diff(np.append(begins, len(data)))
+    if len(sizes) and sizes.max() > LONGEST:
+        times = (sizes - 1) // LONGEST
+        more = np.repeat(begins - LONGEST * (np.cumsum(times) - times), times) + LONGEST * np.arange(1, times.sum() + 1)
+        heads = np.flatnonzero((data & 0xC0) != 0x80)
+        more = np.append(heads, len(data))[np.searchsorted(heads, more)]
+        begins = np.union1d(begins, more[more < len(data)])
+    return begins
 
 
 @dataclass(frozen=True)
@@ -66,106 +111,137 @@ def _uniform(state: np.ndarray) -> np.ndarray:
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53
 
 
+class PieceTrie:
+    """All pieces as a trie over bytes, walked from every place of a text at once."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        nodes, ends = {b"": 0}, {}
+        spelled = set(vocabulary.byte_ids.tolist())
+        for k, piece in enumerate(vocabulary.pieces):
+            if piece and k not in spelled:
+                for n in range(1, len(piece) + 1):
+                    nodes.setdefault(piece[:n], len(nodes))
+                ends[nodes[piece]] = k
+        steps = [(nodes[p[:-1]] << 8 | p[-1], node) for p, node in nodes.items() if p]
+        self.steps = HashTable(np.array([s for s, _ in steps], np.uint64))
+        self.after = np.array([node for _, node in steps])
+        self.piece = np.full(len(nodes), -1, np.int32)
+        self.piece[list(ends)] = list(ends.values())
+
+    def matches(self, data: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Begin, end and id of every piece in the data; none reaches past its begin's ``stop``."""
+        place, node, length, found = np.arange(len(data)), np.zeros(len(data), np.int64), 0, []
+        while len(place):
+            step = self.steps.find((node.astype(np.uint64) << np.uint64(8)) | data[place + length])
+            on = step >= 0
+            place, node, length = place[on], self.after[step[on]], length + 1
+            whole = self.piece[node] >= 0
+            found.append((place[whole], place[whole] + length, self.piece[node[whole]]))
+            on = place + length < stop[place]
+            place, node = place[on], node[on]
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
 class Sampler:
     """Piece lattices of the units met so far, filtered forward once, sampled backward for each occurrence."""
 
     def __init__(self, vocabulary: Vocabulary, sharpness: float):
-        from ahocorasick import Automaton
-
-        self.vocabulary, self.sharpness = vocabulary, sharpness
-        self.automaton = Automaton()
-        self.single = set()
-        for k, piece in enumerate(vocabulary.pieces):
-            if piece and k not in vocabulary.byte_ids:
-                self.automaton.add_word(piece.decode("latin-1"), k)
-                if len(piece.decode()) == 1:
-                    self.single.add(piece.decode())
-        self.automaton.make_automaton()
+        self.vocabulary, self.trie = vocabulary, PieceTrie(vocabulary)
+        self.weights = sharpness * vocabulary.weights
         self.lengths = np.array([len(p) for p in vocabulary.pieces])
         self._clear()
 
     def _clear(self) -> None:
-        self.index: dict[str, int] = defaultdict(count().__next__)
+        self.hashes, self.units = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.base, self.end = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.first, self.piece, self.upto = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-
-    def _edges(self, units: list[bytes], texts: list[str], base: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every piece that fits in the units: its end node and id. Nodes are the units' byte borders."""
-        joined = b"\0".join(units).decode("latin-1")
-        found = np.array(list(self.automaton.iter(joined)), np.int64).reshape(-1, 2)
-        ends, ids = [found[:, 0] + 1], [found[:, 1]]
-        for unit, text, low in zip(units, texts, base.tolist(), strict=True):
-            strange = set(text) - self.single
-            if strange:  # characters without a piece of their own can be spelled in bytes
-                place = 0
-                for char in text:
-                    raw = char.encode()
-                    if char in strange:
-                        ends.append(np.arange(place + 1, place + len(raw) + 1) + low)
-                        ids.append(self.vocabulary.byte_ids[list(raw)])
-                    place += len(raw)
-        return np.concatenate(ends), np.concatenate(ids)
-
-    def _learn(self, texts: list[str]) -> None:
-        """Forward filtering: the odds of each piece that may end at each node, given all ways to get there."""
-        units = [t.encode() for t in texts]
-        sizes = np.array([len(u) for u in units])
-        base = np.concatenate([[0], np.cumsum(sizes + 1)[:-1]])
-        end, piece = self._edges(units, texts, base)
-        depth = end - np.repeat(base, sizes + 1)[end]
-        order = np.lexsort((-self.vocabulary.weights[piece], end, depth))
-        end, piece, depth = end[order], piece[order], depth[order]
-        nodes = int(base[-1] + sizes[-1] + 1)
-        odds, way = np.full(nodes, -np.inf), np.zeros(len(end))
+        self.first, self.piece, self.upto = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32)
+
+    def _learn(self, data: np.ndarray, starts: np.ndarray) -> None:
+        """Forward filtering: the odds of each piece that may end at each node, given all ways to get there.
+
+        Nodes are the byte borders of the units, one more than a unit has bytes.
+        """
+        sizes, units = np.diff(starts), len(starts) - 1
+        owner = np.repeat(np.arange(units), sizes)
+        begin, end, piece = self.trie.matches(data, starts[owner + 1])
+        heads = np.flatnonzero((data & 0xC0) != 0x80)
+        widths = np.diff(np.append(heads, len(data)))
+        known = np.zeros(len(data), bool)
+        known[begin[end - begin == widths[np.searchsorted(heads, begin, side="right") - 1]]] = True
+        # A character without a piece of its own can be spelled in bytes.
+        spelled = np.flatnonzero(~np.repeat(known[heads], widths))
+        begin, end = np.concatenate([begin, spelled]), np.concatenate([end, spelled + 1])
+        piece = np.concatenate([piece, self.vocabulary.byte_ids[data[spelled]]])
+
+        row, nodes = owner[begin], len(data) + units
+        depth, begin, end = end - starts[row], begin + row, end + row
+        order = np.argsort((depth * nodes + end) * 128 - (end - begin))  # long pieces first: mostly the likelier ones
+        begin, end, piece, depth = begin[order], end[order], piece[order], depth[order]
+        base = starts[:-1] + np.arange(units)
+        odds, upto = np.full(nodes, -np.inf), np.zeros(len(end), np.float32)
         odds[base] = 0
-        borders = np.searchsorted(depth, np.arange(1, depth.max() + 2))
-        for low, high in zip(borders[:-1], borders[1:], strict=True):
+        first = np.zeros(nodes, np.int32)
+        borders = np.searchsorted(depth, np.arange(1, int(sizes.max()) + 2))
+        for low, high in zip(borders[:-1].tolist(), borders[1:].tolist(), strict=True):
             if low == high:
                 continue
-            node, at = np.unique(end[low:high], return_index=True)
-            value = odds[end[low:high] - self.lengths[piece[low:high]]] + self.sharpness * self.vocabulary.weights[piece[low:high]]
+            node = end[low:high]
+            at = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
+            times = np.diff(np.append(at, high - low))
+            value = odds[begin[low:high]] + self.weights[piece[low:high]]
             most = np.maximum(np.maximum.reduceat(value, at), -1e300)
-            share = np.exp(value - np.repeat(most, np.diff(np.append(at, high - low))))
-            total = np.add.reduceat(share, at)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                odds[node] = most + np.log(total)
-                way[low:high] = share / np.repeat(total, np.diff(np.append(at, high - low)))
-        order = np.argsort(end, kind="stable")
-        end, piece, way = end[order], piece[order], np.nan_to_num(way[order])
-        first = np.searchsorted(end, np.arange(nodes))
-        sums = np.concatenate([[0], np.cumsum(way)])
-        upto = sums[1:] - sums[first[end]]
-        final = np.ones(len(end), bool)
-        final[:-1] = end[1:] != end[:-1]
-        # Rounding must not lead past the last possible piece of a node.
-        reachable = np.flatnonzero(way > 0)
-        last = np.zeros(nodes, np.int64)
-        last[end[reachable]] = reachable
-        upto[np.arange(len(end)) >= last[end]] = 2
+            share = np.exp(value - np.repeat(most, times))
+            sums = share.copy()
+            for k in range(1, int(times.max())):
+                more = at[times > k] + k
+                sums[more] += sums[more - 1]
+            total = sums[at + times - 1]
+            reached = total > 0
+            odds[node[at[reached]]] = most[reached] + np.log(total[reached])
+            part = sums / np.repeat(np.maximum(total, 1e-300), times)
+            # Rounding must not lead past a node's last possible piece.
+            last = np.maximum.reduceat(np.where(share > 0, np.arange(high - low), 0), at)
+            part[last] = 2
+            upto[low:high] = part
+            first[node[at]] = low + at
         shift, more = len(self.first), len(self.piece)
         self.base, self.end = np.append(self.base, base + shift), np.append(self.end, base + sizes + shift)
-        self.first, self.piece, self.upto = np.append(self.first, first + more), np.append(self.piece, piece), np.append(self.upto, upto)
-
-    def sample(self, runs: list[list[str]], seeds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sample pieces for runs of units, backward through each unit's lattice.
-
-        ``seeds`` belong to the runs' rows; ``places`` says how many units of
-        the row came before. Returns all ids and where each run's begin.
+        self.first = np.append(self.first, first + np.int32(more))
+        self.piece, self.upto = np.append(self.piece, piece.astype(np.int32)), np.append(self.upto, upto)
+
+    def _known(self, data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The number of each unit's lattice, new ones learned; units are told apart by 64-bit hashes."""
+        distinct, first, which = np.unique(span_hashes(data, begins, ends), return_index=True, return_inverse=True)
+        place = np.searchsorted(self.hashes, distinct)
+        new = np.append(self.hashes, 0)[place] != distinct
+        new |= place == len(self.hashes)
+        if new.any():
+            low, sizes = begins[first[new]], (ends - begins)[first[new]]
+            starts = np.concatenate([[0], np.cumsum(sizes)])
+            fresh = np.arange(len(self.base), len(self.base) + len(low))
+            self._learn(data[np.repeat(low - starts[:-1], sizes) + np.arange(starts[-1])], starts)
+            hashes, units = np.append(self.hashes, distinct[new]), np.append(self.units, fresh)
+            order = np.argsort(hashes)
+            self.hashes, self.units = hashes[order], units[order]
+        return self.units[np.searchsorted(self.hashes, distinct)][which]
+
+    def sample(self, data: np.ndarray, at: np.ndarray, seeds: np.ndarray, offset: int) -> tuple[np.ndarray, np.ndarray]:
+        """Sample pieces for the rows that begin at ``at``, backward through each unit's lattice.
+
+        ``seeds`` belong to the rows; ``offset`` says how many bytes of the
+        first row came before. Returns all ids and how many each row has.
         """
         if len(self.first) > MAX_NODES:
             self._clear()
-        known = len(self.index)
-        which = np.array([self.index[u] for run in runs for u in run], np.int64)
-        if len(self.index) > known:
-            self._learn(list(self.index)[known:])
-        sizes = np.array([len(r) for r in runs])
-        begins = np.concatenate([[0], np.cumsum(sizes)])
-        place = np.arange(len(which)) - np.repeat(begins[:-1] - places, sizes)
-        state = np.repeat(seeds, sizes) + place.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03)
-        active, node, counts, steps = np.arange(len(which)), self.end[which], np.zeros(len(which), np.int64), []
-        base = self.base[which]
+        begins = unit_borders(data, at)
+        which = self._known(data, begins, np.append(begins[1:], len(data)))
+        row = np.searchsorted(at, begins, side="right") - 1
+        place = begins - at[row] + np.where(row == 0, offset, 0)
+        state = seeds[row] + place.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03)
+        active, node, base, steps = np.arange(len(which)), self.end[which], self.base[which], []
+        counts = np.zeros(len(which), np.int64)
         while len(active):
-            draw, edge = _uniform(state[active] + np.uint64(len(steps) + 1)), self.first[node]
+            draw, edge = _uniform(state + np.uint64(len(steps) + 1)), self.first[node]
             behind = np.flatnonzero(draw >= self.upto[edge])
             while len(behind):
                 edge[behind] += 1
@@ -174,52 +250,30 @@ class Sampler:
             steps.append((active, piece))
             counts[active] += 1
             node = node - self.lengths[piece]
-            more = node > base[active]
-            active, node = active[more], node[more]
+            more = np.flatnonzero(node > base)
+            active, node, base, state = active[more], node[more], base[more], state[more]
         ends = np.cumsum(counts)
         out = np.zeros(int(ends[-1]) if len(ends) else 0, np.int32)
         for step, (active, piece) in enumerate(steps):
             out[ends[active] - 1 - step] = piece
-        return out, np.concatenate([[0], ends])[begins]
-
-
-def _runs(text: str) -> Iterator[list[str]]:
-    """The text's units, in lists from about GROUP_CHARS characters each, cut before spaces."""
-    text, low = " " + text, 0
-    while low < len(text):
-        space = GAP.search(text, low + GROUP_CHARS)
-        high = space.start() if space else len(text)
-        yield UNIT.findall(text, low, high)
-        low = high
+        return out, np.bincount(row, counts, len(at) - 1).astype(np.int64)
 
 
-def encode_texts(texts: list[str | None], seeds: np.ndarray, sampler: Sampler) -> pa.Array:
+def encode_texts(texts: pa.Array, seeds: np.ndarray, sampler: Sampler) -> pa.Array:
     """Sample a segmentation of every text; null stays null, an empty text has no pieces."""
-    ids, sizes = [], np.zeros(len(texts), np.int64)
-    waiting: list[tuple[int, list[str], int]] = []
-    held = 0
-
-    def flush() -> None:
-        nonlocal waiting, held
-        if waiting:
-            rows, runs, places = zip(*waiting, strict=True)
-            out, begins = sampler.sample(list(runs), seeds[list(rows)], np.array(places))
+    data, starts = utf8(texts)
+    full = np.diff(starts) > 0
+    data = np.insert(data, starts[:-1][full], 32)  # every text is encoded with a space before it
+    starts = starts + np.concatenate([[0], np.cumsum(full)])
+    ids, sizes = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
+    for row, after, low, high in _parts(data, starts, PIECE_BYTES):
+        if low < high:
+            at = np.clip(starts[row:after + 1], low, high) - low
+            out, counts = sampler.sample(data[low:high], at, seeds[row:after], low - int(starts[row]))
             ids.append(out)
-            np.add.at(sizes, list(rows), np.diff(begins))
-        waiting, held = [], 0
-
-    for row, text in enumerate(texts):
-        place = 0
-        for run in _runs(text) if text else ():
-            waiting.append((row, run, place))
-            place += len(run)
-            held += len(run)
-            if held > GROUP_CHARS // 4:
-                flush()
-    flush()
+            sizes[row:after] += counts
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    empty = pa.array([t is None for t in texts], pa.bool_())
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32)), mask=empty)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)), mask=texts.is_null())
 
 
 def piece_encoder(spark: SparkSession, vocabulary: Vocabulary, *, sharpness: float = 1.0):
@@ -230,12 +284,13 @@ def piece_encoder(spark: SparkSession, vocabulary: Vocabulary, *, sharpness: flo
     ``sharpness``. Equal keys and texts give equal ids, whatever the cluster
     does; a null key is a key like any other.
     """
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         sampler = Sampler(shared.value, sharpness)
         for texts, seeds in batches:
-            yield encode_texts(texts.to_pylist(), seeds.to_numpy(zero_copy_only=False).view(np.uint64), sampler)
+            yield encode_texts(texts, seeds.to_numpy(zero_copy_only=False).view(np.uint64), sampler)
     column = F.arrow_udf(encode, "array<int>")
 
     def encoded(text: str | Column, key: str | Column) -> Column:
@@ -245,11 +300,11 @@ def piece_encoder(spark: SparkSession, vocabulary: Vocabulary, *, sharpness: flo
 
 def piece_decoder(spark: SparkSession, vocabulary: Vocabulary):
     """A function (ids) -> column of text: exactly the text that was encoded, white space included."""
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(vocabulary.pieces)
 
     def decode(ids: pa.Array) -> pa.Array:
         piece = shared.value.__getitem__
-        flat, offsets = ids.values.to_pylist(), ids.offsets.to_pylist()
-        return pa.array([b"".join(map(piece, flat[a:b]))[1:].decode() if known else None
-                         for a, b, known in zip(offsets[:-1], offsets[1:], ids.is_valid().to_pylist(), strict=True)], pa.string())
+        return pa.array([b"".join(map(piece, row.values.to_numpy().tolist()))[1:].decode() if row.is_valid else None
+                         for row in ids], pa.string())
     return F.arrow_udf(decode, "string")

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from bazaar.llm.segmentation import Sampler, Vocabulary, encode_texts, piece_decoder, piece_encoder
@@ -44,7 +45,7 @@ def test_segmentations_come_as_often_as_their_weights_say(vocabulary):
             best[piece] = weight
     odds = {way: math.exp(weight) for way, weight in ways(word)}
     total, n = sum(odds.values()), 20000
-    out = encode_texts([word[1:]] * n, np.random.default_rng(1).integers(0, 2**63, n).astype(np.uint64), sampler).to_pylist()
+    out = encode_texts(pa.array([word[1:]] * n), np.random.default_rng(1).integers(0, 2**63, n).astype(np.uint64), sampler).to_pylist()
     seen = Counter(tuple(vocabulary.pieces[i] for i in ids) for ids in out)
     assert set(seen) <= set(odds) and len(seen) > 3
     for way, weight in odds.items():
@@ -53,8 +54,8 @@ def test_segmentations_come_as_often_as_their_weights_say(vocabulary):
 
 
 def test_long_texts_are_read_in_runs(vocabulary, monkeypatch):
-    text = " ".join(random.Random(2).choices(["river", "stone", "  window", "été"], k=2000))
+    text = pa.array([" ".join(random.Random(2).choices(["river", "stone", "  window", "été,", "x" * 90, "日本" * 50], k=2000))])
     seeds = np.array([7], np.uint64)
-    whole = encode_texts([text], seeds, Sampler(vocabulary, 1.0))
-    monkeypatch.setattr("bazaar.llm.segmentation.GROUP_CHARS", 100)
-    assert encode_texts([text], seeds, Sampler(vocabulary, 1.0)) == whole
+    whole = encode_texts(text, seeds, Sampler(vocabulary, 1.0))
+    monkeypatch.setattr("bazaar.llm.segmentation.PIECE_BYTES", 1000)
+    assert encode_texts(text, seeds, Sampler(vocabulary, 1.0)) == whole
