@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # Accepted spellings, checked after removing surrounding spaces:
 # a plain decimal is an optional sign, digits, and optionally a point and digits;
 # an integer numeral is an optional sign and digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-INTEGER_NUMERAL = r"^[+-]?[0-9]+$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+INTEGER_NUMERAL = r"^[+-]?[0-9]+\z"
 
 
 def _c(c) -> Column:

@@ -6,13 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Epoch seconds of the first and last second of the years 1 to 9999.
+EPOCH_RANGE = (-62135596800, 253402300799)
+
+
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def epoch_seconds_floor(c) -> Column:
-    """Fractional epoch seconds to a timestamp floored to whole seconds."""
-    return F.timestamp_seconds(F.floor(_c(c)))
+    """Fractional epoch seconds to a timestamp floored to whole seconds.
+
+    Null for NaN and for anything outside the years 1 to 9999, such as a time
+    in microseconds: one bad value must not stop a job.
+    """
+    return F.timestamp_seconds(F.floor(F.when(_c(c).between(*EPOCH_RANGE), _c(c))))
 
 
 def utc_midnight_after(c) -> Column:

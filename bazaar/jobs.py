@@ -67,6 +67,7 @@ def adjust_late_events(spark, data_dir) -> DataFrame:
 
 
 def adjust_out_of_order_events(spark, data_dir) -> DataFrame:
+    """The batch form; ``bazaar.streaming.runs`` has the stream with its state."""
     from bazaar.streaming.tolerance import adjust_out_of_order
 
     m = _m(spark, data_dir)
@@ -420,6 +421,7 @@ def daily_warehouse_refresh(spark, data_dir) -> DataFrame:
     m = _m(spark, data_dir)
     root = run_folder(spark, "warehouse")
     tables.create_layers(spark, root)
-    last = m.raw("order_messages").agg(F.max("enqueued_at").alias("t")).first()["t"]
+    last = max((t for name in ("order_messages", "click_messages")
+                if (t := m.raw(name).agg(F.max("enqueued_at")).first()[0])), default=None)
     as_of = (last.replace(hour=0, minute=0, second=0, microsecond=0) + dt.timedelta(days=1)) if last else PURGE_AS_OF
     return refresh_warehouse(spark, root, m, as_of)

@@ -84,7 +84,7 @@ def constraint_violations(df: DataFrame, spec: TableConstraints) -> DataFrame:
         counts = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_key_rows"))
         staged = keyed.join(counts, names, "left")
     rules: list[Rule] = [(f"{c}_null", F.col(c).isNull()) for c in spec.not_null]
-    rules += [(f"{c}_too_long", longer_than(c, n)) for c, n in spec.max_len.items()]
+    rules += [(f"{c}_too_long", longer_than(F.rtrim(c), n)) for c, n in spec.max_len.items()]
     rules += [(name, ~F.coalesce(build(), F.lit(True))) for name, build in spec.checks.items()]
     if spec.key:
         rules.append(("key_repeated", F.col("_key_rows") > 1))

@@ -17,6 +17,7 @@ from bazaar.functions.times import utc_midnight_after
 from bazaar.operators.history import any_differs, scd2_backfill, scd2_merge
 from bazaar.operators.ranking import pick_per_key
 from bazaar.plans import cleaning
+from bazaar.plans.privacy import anonymize, id_keys
 
 PRODUCT_TRACKED = ["seller_id", "name", "category", "unit_price", "stock"]
 SELLER_TRACKED = ["name", "category", "status"]
@@ -190,8 +191,16 @@ def incoming_customers(order_customers: DataFrame, as_of, since=None) -> DataFra
                         columns=cols).select(*cols)
 
 
-def refresh_customers(history: DataFrame, order_customers: DataFrame, as_of, since=None) -> DataFrame:
+def refresh_customers(history: DataFrame, order_customers: DataFrame, as_of, since=None,
+                      erased: DataFrame | None = None) -> DataFrame:
+    """Merge the last record of each customer into the history.
+
+    Order messages still hold the personal data of customers erased since;
+    for the ids in ``erased`` (audit rows) those fields stay null.
+    """
     inc = incoming_customers(order_customers, as_of, since)
+    if erased is not None:
+        inc = anonymize(inc, id_keys(erased))
     return scd2_merge(history, inc, "customer_id", CUSTOMER_TRACKED, as_of).select(*CUSTOMER_HISTORY_COLUMNS)
 
 

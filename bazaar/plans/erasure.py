@@ -8,9 +8,9 @@ and gold customer tables are each rewritten with the personal fields nulled.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bazaar.plans import privacy
+from bazaar.session import checkpoint_root
 from bazaar.sources import tables
 
 CUSTOMER_TABLES = (("bronze", "customer"), ("silver", "customer"), ("gold", "customer"))
@@ -25,10 +25,11 @@ def erase_in_layers(spark: SparkSession, root: str, ids: DataFrame, id_col: str
 
 
 def _append_audit(spark: SparkSession, root: str, ids: DataFrame, action: str, as_of) -> DataFrame:
-    rows = privacy.audit_rows(ids, action, as_of)
+    """Append this run's audit rows and return them, fixed before any table they were chosen from changes."""
+    checkpoint_root(spark)
+    rows = privacy.audit_rows(ids, action, as_of).checkpoint()
     tables.append_table(rows, root, *tables.AUDIT)
-    audit = tables.read_table(spark, root, *tables.AUDIT)
-    return audit.filter((F.col("action_date") == F.lit(as_of).cast("timestamp")) & (F.col("action_type") == action))
+    return rows
 
 
 def purge_inactive(spark: SparkSession, root: str, order_lines: DataFrame, clicks: DataFrame, as_of) -> DataFrame:

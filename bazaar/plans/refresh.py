@@ -74,7 +74,8 @@ def refresh_warehouse(spark: SparkSession, root: str, sources, as_of, land_bronz
     tables.replace_table(dimensions.refresh_sellers(read("silver", "seller"), read("bronze", "seller"), as_of),
                          root, "silver", "seller")
     records = _before(sources.order_customers, "load_datetime", as_of)
-    tables.replace_table(dimensions.refresh_customers(read("silver", "customer"), records, as_of, since),
+    tables.replace_table(dimensions.refresh_customers(read("silver", "customer"), records, as_of, since,
+                                                      tables.read_table(spark, root, *tables.AUDIT)),
                          root, "silver", "customer")
 
     clean_lines = cleaning.clean_order_lines(read("bronze", "orders"))

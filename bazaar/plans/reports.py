@@ -28,25 +28,40 @@ def seller_order_lines(gold_seller: DataFrame, gold_product: DataFrame, orders:
         "seller_id", "seller_name", "product_id", "order_id", "customer_id", "quantity", "unit_price")
 
 
+def _with_sales(gold_seller: DataFrame, gold_product: DataFrame, orders: DataFrame, measures: list) -> DataFrame:
+    """Every seller with measures over the orders of its current products, null without any.
+
+    The orders are aggregated per seller before the sellers are joined, and
+    reach their products by an inner join, so a best-seller's rows can be split.
+    """
+    owner = gold_product.select(ci_key("product_id").alias("_pk"), ci_key("seller_id").alias("_sk"))
+    sales = (orders.select(ci_key("product_id").alias("_pk"), "order_id", "customer_id", "quantity", "unit_price")
+             .join(owner, "_pk").groupBy("_sk").agg(*measures))
+    return gold_seller.withColumn("_sk", ci_key("seller_id")).join(sales, "_sk", "left")
+
+
 def sales_by_seller(gold_seller: DataFrame, gold_product: DataFrame, orders: DataFrame) -> DataFrame:
     """Per seller: total sales (null without orders), distinct orders and customers.
 
     Sales follow each product's current owner; every status counts.
     """
-    lines = seller_order_lines(gold_seller, gold_product, orders)
-    return lines.groupBy("seller_id", "seller_name").agg(
+    return _with_sales(gold_seller, gold_product, orders, [
         F.sum(line_total()).alias("total_sales"),
         F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"))
+        F.count_distinct("customer_id").alias("unique_customers")]).select(
+        "seller_id", F.col("name").alias("seller_name"), "total_sales",
+        F.coalesce("total_orders", F.lit(0)).alias("total_orders"),
+        F.coalesce("unique_customers", F.lit(0)).alias("unique_customers"))
 
 
 def approx_unique_customers_by_seller(gold_seller: DataFrame, gold_product: DataFrame, orders: DataFrame,
                                       rsd: float = 0.01) -> DataFrame:
     """As :func:`sales_by_seller` with a HyperLogLog++ customer estimate (fixed memory per seller)."""
-    lines = seller_order_lines(gold_seller, gold_product, orders)
-    return lines.groupBy("seller_id").agg(
+    return _with_sales(gold_seller, gold_product, orders, [
         F.count_distinct("order_id").alias("total_orders"),
-        F.approx_count_distinct("customer_id", rsd).alias("approx_unique_customers"))
+        F.approx_count_distinct("customer_id", rsd).alias("approx_unique_customers")]).select(
+        "seller_id", F.coalesce("total_orders", F.lit(0)).alias("total_orders"),
+        F.coalesce("approx_unique_customers", F.lit(0)).alias("approx_unique_customers"))
 
 
 def daily_sales_by_seller(order_lines: DataFrame, gold_product: DataFrame) -> DataFrame:

@@ -19,11 +19,13 @@ ENVELOPE = ["partition_id", "sequence_number", "enqueued_at"]
 
 
 CORRUPT = "_corrupt_record"
+STRICT = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parses_as_object(body: Column) -> Column:
     """True when the text is a valid JSON object (not an array, scalar or truncated)."""
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    strict = {k: v for k, v in STRICT.items() if k.startswith("allow")}
+    return F.json_object_keys(body).isNotNull() & F.from_json(body, "map<string,string>", strict).isNotNull()
 
 
 def _parsed(messages: DataFrame, schema: T.StructType) -> DataFrame:
@@ -40,9 +42,11 @@ def _parsed(messages: DataFrame, schema: T.StructType) -> DataFrame:
     object, which keeps a second scan of the text off the common path.
     """
     with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
-    ev = F.from_json(F.col("body"), with_corrupt, {"columnNameOfCorruptRecord": CORRUPT})
+    ev = F.from_json(F.col("body"), with_corrupt, STRICT)
     staged = messages.select(*ENVELOPE, "body", F.inline(F.array(F.struct(ev.alias("_ev")))))
-    ok = F.col("_ev").isNotNull() & (F.col(f"_ev.{CORRUPT}").isNull() | parses_as_object(F.col("body")))
+    # The parser stops after the first value; text behind the object also spoils it.
+    whole = F.col("body").rlike(r"\}\s*\z")
+    ok = F.col("_ev").isNotNull() & whole & (F.col(f"_ev.{CORRUPT}").isNull() | parses_as_object(F.col("body")))
     return staged.select(*ENVELOPE, "_ev", ok.alias("parse_ok"))
 
 

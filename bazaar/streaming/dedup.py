@@ -68,7 +68,7 @@ def start_click_dedup(messages: DataFrame, path: str, checkpoint: str, available
     firsts = first_delivery_stream(decode_click_messages(messages))
 
     def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, path, stream_batch_tag(batch_id))
+        write_batch(df, path, stream_batch_tag(df.sparkSession, checkpoint, batch_id))
     writer = firsts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -14,18 +14,18 @@ partition in one task. :func:`adjust_out_of_order` computes it as a two-level
 prefix scan instead: sequence numbers are cut into blocks, each block's
 maximum is a map-side combined aggregate, the running maximum over block
 maxima is a window over the small block table, and the running maximum inside
-a block is a window over that block only. Streams keep the running maximum as
-per-partition state (:func:`adjust_out_of_order_stream`).
+a block is a window over that block only. Streams run the same function on every
+micro-batch and carry each partition's highest time (:func:`start_out_of_order`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from bazaar.streaming.ingest import read_landed, stream_batch_tag, write_batch
 
 LATE_TOLERANCE_S = 60
 DISORDER_TOLERANCE_S = 50
@@ -54,54 +54,39 @@ def adjust_out_of_order(df: DataFrame, partition: str = "partition_id", seq: str
     return running.select(partition, seq, ts, F.greatest(F.col(ts), _minus_seconds(high, seconds)).alias("adjusted_ts"))
 
 
-STATE_SCHEMA = T.StructType([T.StructField("high_micros", T.LongType()), T.StructField("last_seq", T.LongType())])
-
-
-def _adjust_group(seconds: int):
-    tol = seconds * 1_000_000
-
-    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        high, last_seq = state.get if state.exists else (None, None)
-        for pdf in pdfs:
-            # Replayed messages repeat a sequence number already processed.
-            pdf = pdf.drop_duplicates("sequence_number").sort_values("sequence_number")
-            if last_seq is not None:
-                pdf = pdf[pdf["sequence_number"] > last_seq]
-            if pdf.empty:
-                continue
-            micros = pdf["event_micros"].astype("int64")
-            run = micros.cummax()
-            if high is not None:
-                run = run.clip(lower=high)
-            adjusted = pd.concat([micros, run - tol], axis=1).max(axis=1)
-            high = int(run.iloc[-1])
-            last_seq = int(pdf["sequence_number"].iloc[-1])
-            yield pd.DataFrame({
-                "partition_id": pdf["partition_id"].astype("int32"),
-                "sequence_number": pdf["sequence_number"].astype("int64"),
-                "event_micros": micros,
-                "adjusted_micros": adjusted.astype("int64"),
-            })
-        if high is not None:
-            state.update((high, last_seq))
-    return fn
-
-
-def adjust_out_of_order_stream(stream: DataFrame, seconds: int = DISORDER_TOLERANCE_S) -> DataFrame:
-    """Streaming form: the running maximum is state per broker partition.
-
-    Messages of one partition arrive in sequence order, so each micro-batch
-    continues the previous one's maximum; a restart resumes it from the
-    checkpointed state. The state also holds the last sequence number, which
-    drops replayed messages. Each group is one partition's rows of one
-    micro-batch, bounded by the trigger size.
+STREAM_ROWS = T.StructType([T.StructField("partition_id", T.IntegerType()), T.StructField("sequence_number", T.LongType()),
+                            T.StructField("event_ts", T.TimestampType()), T.StructField("adjusted_ts", T.TimestampType())])
+STREAM_HIGHS = T.StructType([T.StructField("partition_id", T.IntegerType()), T.StructField("high", T.TimestampType())])
+
+
+def adjust_batch(df: DataFrame, tag: str, path: str, seconds: int = DISORDER_TOLERANCE_S) -> None:
+    """Adjust one micro-batch like a batch, on top of the highest times that other batches saw."""
+    spark = df.sparkSession
+    rows = df.select("partition_id", "sequence_number", "event_ts").distinct().persist()
+    try:
+        first = rows.agg(F.min("sequence_number")).first()[0]
+        landed = read_landed(spark, f"{path}/rows", STREAM_ROWS, tag).filter(F.col("sequence_number") >= F.lit(first))
+        fresh = rows.join(landed.select("partition_id", "sequence_number"), ["partition_id", "sequence_number"], "left_anti")
+        highs = read_landed(spark, f"{path}/highs", STREAM_HIGHS, tag).groupBy("partition_id").agg(F.max("high").alias("high"))
+        adjusted = F.greatest("adjusted_ts", _minus_seconds(F.col("high"), seconds)).alias("adjusted_ts")
+        write_batch(adjust_out_of_order(fresh, seconds=seconds).join(highs, "partition_id", "left")
+                    .select("partition_id", "sequence_number", "event_ts", adjusted), f"{path}/rows", tag)
+        write_batch(fresh.groupBy("partition_id").agg(F.max("event_ts").alias("high")), f"{path}/highs", tag)
+    finally:
+        rows.unpersist()
+
+
+def start_out_of_order(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Streaming form: each micro-batch continues from the highest time seen per broker partition.
+
+    Messages of a partition arrive in sequence order, so the rows in
+    ``path/rows`` equal the batch result whatever the micro-batches; rows
+    within one may come in any order. The highest times are stored beside
+    them, one small row per partition and batch, and survive a restart.
     """
-    rows = stream.select("partition_id", "sequence_number", F.unix_micros("event_ts").alias("event_micros"))
-    out_schema = "partition_id int, sequence_number long, event_micros long, adjusted_micros long"
-    adjusted = rows.groupBy("partition_id").applyInPandasWithState(
-        _adjust_group(seconds), out_schema, STATE_SCHEMA, "append", "NoTimeout")
-    return adjusted.select("partition_id", "sequence_number", F.timestamp_micros("event_micros").alias("event_ts"),
-                           F.timestamp_micros("adjusted_micros").alias("adjusted_ts"))
+    return (stream.writeStream.foreachBatch(
+        lambda df, i: adjust_batch(df, stream_batch_tag(df.sparkSession, checkpoint, i), path))
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 # ---- reference SQL (DuckDB) over the ``decoded_clicks`` view -----------------------
