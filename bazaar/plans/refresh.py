@@ -6,7 +6,8 @@ Order of work, each step a Spark job over the stored tables:
    already present are skipped, so a rerun adds nothing);
 2. land order lines, first-seen customers and clicks received before
    ``as_of`` in bronze, when the stream has not already done so;
-3. merge the product, seller and customer dimensions (type 2) at ``as_of``;
+3. merge the product, seller and customer dimensions (type 2), once per
+   snapshot and night since the last refresh;
 4. append unseen orders, order lines and clicks to silver, after checking
    the silver constraints on the new rows;
 5. rebuild gold from silver, the product dimension before the facts that
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 
 from bazaar import schemas
 from bazaar.functions.text import ci_key
+from bazaar.functions.times import utc_midnight_after
 from bazaar.plans import bronze, cleaning, dimensions, facts, gold
 from bazaar.plans.constraints import check_before_write
+from bazaar.plans.privacy import anonymize, id_keys
 from bazaar.sources import tables
 
 
@@ -55,8 +58,51 @@ def land_messages(spark: SparkSession, root: str, decoded_orders: DataFrame, dec
     tables.append_table(fresh, root, "bronze", "customer", tag)
 
 
-def refresh_warehouse(spark: SparkSession, root: str, sources, as_of, land_bronze: bool = True,
-                      since=None) -> DataFrame:
+def _last_change(history: DataFrame):
+    """When the newest version of a dimension began or ended; None for an empty one."""
+    return history.agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
+
+
+def merge_catalog(spark: SparkSession, root: str, table: str, rebuild, merge) -> None:
+    """Bring a catalog dimension up to the last landed snapshot, one version at most per snapshot.
+
+    An empty dimension takes the whole backlog in one pass; later refreshes
+    merge each snapshot that is newer than the dimension's last change.
+    """
+    landed = tables.read_table(spark, root, "bronze", table)
+    last = _last_change(tables.read_table(spark, root, "silver", table))
+    if last is None:
+        tables.replace_table(rebuild(landed), root, "silver", table)
+        return
+    waiting = landed.filter(F.col("load_datetime") > F.lit(last)).select("load_datetime").distinct()
+    for snapshot in sorted(r[0] for r in waiting.collect()):  # one row per snapshot
+        history = tables.read_table(spark, root, "silver", table)
+        tables.replace_table(merge(history, landed, snapshot), root, "silver", table)
+
+
+def merge_customers(spark: SparkSession, root: str, records: DataFrame, as_of) -> None:
+    """Merge customer records night by night since the last refresh; erased customers stay erased.
+
+    An empty dimension takes all complete days in one pass. The last refresh
+    is known from the load times of silver orders and clicks.
+    """
+    erased = tables.read_table(spark, root, *tables.AUDIT)
+    loads = [tables.read_table(spark, root, "silver", t).agg(F.max("silver_load_datetime")).first()[0]
+             for t in ("orders", "clickstream")]
+    since = max((t for t in loads if t), default=None)
+    if _last_change(tables.read_table(spark, root, "silver", "customer")) is None:
+        since = spark.range(1).select(F.date_trunc("day", F.lit(as_of).cast("timestamp"))).first()[0]
+        days = dimensions.customer_history(_before(records, "load_datetime", since))
+        tables.replace_table(anonymize(days, id_keys(erased)), root, "silver", "customer")
+    night = F.least(utc_midnight_after("load_datetime"), F.lit(as_of).cast("timestamp"))
+    waiting = records if since is None else records.filter(F.col("load_datetime") >= F.lit(since))
+    for at in sorted(r[0] for r in waiting.select(night).distinct().collect()):  # one row per night missed
+        history = tables.read_table(spark, root, "silver", "customer")
+        tables.replace_table(dimensions.refresh_customers(history, records, at, since, erased), root, "silver", "customer")
+        since = at
+
+
+def refresh_warehouse(spark: SparkSession, root: str, sources, as_of, land_bronze: bool = True) -> DataFrame:
     """Run one refresh at ``as_of`` over the warehouse under ``root``.
 
     ``sources`` provides ``raw(name)``, ``decoded_orders``, ``decoded_clicks``
@@ -69,14 +115,9 @@ def refresh_warehouse(spark: SparkSession, root: str, sources, as_of, land_bronz
     def read(layer: str, table: str) -> DataFrame:
         return tables.read_table(spark, root, layer, table)
 
-    tables.replace_table(dimensions.refresh_products(read("silver", "product"), read("bronze", "product"), as_of),
-                         root, "silver", "product")
-    tables.replace_table(dimensions.refresh_sellers(read("silver", "seller"), read("bronze", "seller"), as_of),
-                         root, "silver", "seller")
-    records = _before(sources.order_customers, "load_datetime", as_of)
-    tables.replace_table(dimensions.refresh_customers(read("silver", "customer"), records, as_of, since,
-                                                      tables.read_table(spark, root, *tables.AUDIT)),
-                         root, "silver", "customer")
+    merge_catalog(spark, root, "product", dimensions.product_history, dimensions.refresh_products)
+    merge_catalog(spark, root, "seller", dimensions.seller_history, dimensions.refresh_sellers)
+    merge_customers(spark, root, _before(sources.order_customers, "load_datetime", as_of), as_of)
 
     clean_lines = cleaning.clean_order_lines(read("bronze", "orders"))
     silver_orders = read("silver", "orders")

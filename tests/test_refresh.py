@@ -1,5 +1,7 @@
 """The daily refresh over a stored warehouse: history matches the one-pass rebuild, reruns change nothing."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from bazaar.plans import dimensions
@@ -58,3 +60,15 @@ def test_erasure_survives_later_refreshes(spark, small_dir, tmp_path):
         rows = tables.read_table(spark, root, layer, "customer").filter(F.lower(F.rtrim("customer_id")).isin(keys))
         assert rows.count() >= len(ids)
         assert rows.filter(F.col("name").isNotNull() | F.col("email").isNotNull()).count() == 0, layer
+
+
+def test_a_backlog_gives_the_whole_history(spark, small_dir):
+    from bazaar import jobs
+
+    jobs.daily_warehouse_refresh(spark, small_dir)
+    root = max(Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:")).glob("*warehouse*"), key=lambda p: p.stat().st_mtime)
+    m = Marketplace(spark, small_dir)
+    assert rows_of(tables.read_table(spark, str(root), "silver", "product"), COLS) == rows_of(m.product_history, COLS)
+    cols = ["customer_id", "name", "email", "valid_from", "valid_to", "is_current"]
+    assert rows_of(tables.read_table(spark, str(root), "silver", "customer"), cols) == rows_of(m.customer_history, cols)
+    assert tables.read_table(spark, str(root), "silver", "clickstream").count() == m.silver_clicks.count()
