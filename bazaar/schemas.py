@@ -31,23 +31,23 @@ ORDER_ITEM = _struct(
     ("unit_price", S), ("stock", S), ("quantity", S),
 )
 
-# JSON body of an order message. Every item field is text so that numbers and
-# words both survive decoding; the timestamp is epoch seconds.
+# JSON body of an order message. Every value is read as text, so that numbers
+# and words both survive; the decoders type the amount and the epoch seconds.
 ORDER_EVENT = _struct(
     ("event_id", S),
     ("order_id", S),
     ("customer", _struct(("id", S), ("name", S), ("email", S), ("address", S), ("city", S), ("country", S))),
     ("items", T.ArrayType(ORDER_ITEM)),
-    ("total_amount", T.DoubleType()),
+    ("total_amount", S),
     ("currency", S),
     ("status", S),
-    ("timestamp", T.DoubleType()),
+    ("timestamp", S),
 )
 
 # JSON body of a click message.
 CLICK_EVENT = _struct(
     ("event_id", S), ("session_id", S), ("user_id", S), ("url", S), ("event_type", S),
-    ("user_agent", S), ("ip_address", S), ("timestamp", T.DoubleType()),
+    ("user_agent", S), ("ip_address", S), ("timestamp", S),
 )
 
 SELLER_FEED = _struct(("seller_id", S), ("name", S), ("category", S), ("status", S), ("fetched_at", TS))

@@ -21,11 +21,45 @@ ENVELOPE = ["partition_id", "sequence_number", "enqueued_at"]
 CORRUPT = "_corrupt_record"
 STRICT = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Unicode noncharacters, which no interchanged text holds, mark what a value was
+# in the body: a bare number or boolean, or a string that begins like a structure.
+BARE, QUOTED = "\uFDD0", "\uFDD1"
+STRING_LIKE_STRUCTURE = r'(?<!\\)"(?=[{\[])'
+# Whatever precedes the next bare number or boolean, strings skipped as a whole.
+BEFORE_BARE = r'\G((?:[^"\-0-9tf]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?![0-9A-Za-z.+\-])"
 
-def parses_as_object(body: Column) -> Column:
-    """True when the text is a valid JSON object (not an array, scalar or truncated)."""
-    strict = {k: v for k, v in STRICT.items() if k.startswith("allow")}
-    return F.json_object_keys(body).isNotNull() & F.from_json(body, "map<string,string>", strict).isNotNull()
+
+def is_one_object(body: Column) -> Column:
+    """True when the whole text is one JSON object, with nothing behind it."""
+    values = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    return body.rlike(r"\A\s*\{") & body.rlike(r"\}\s*\z") & F.coalesce(values == 1, F.lit(False))
+
+
+def is_strict(body: Column) -> Column:
+    """True when a JSON object also keeps to double quotes and plain numbers."""
+    return F.from_json(body, "map<string,string>", {k: v for k, v in STRICT.items() if k.startswith("allow")}).isNotNull()
+
+
+def _marked(body: Column) -> Column:
+    """The body with bare numbers and booleans quoted and marked.
+
+    The JSON parser rewrites a number that it reads as text (19.90 becomes
+    19.9) and turns any other type into text; quoted values it leaves alone.
+    """
+    quoted = F.regexp_replace(body, STRING_LIKE_STRUCTURE, f'"{QUOTED}')
+    return F.regexp_replace(quoted, f"{BEFORE_BARE}({NUMBER}|true\\b|false\\b)", f'$1"{BARE}$2"')
+
+
+def _text(value: Column) -> Column:
+    """A string as it is and a number as written; null for any other JSON type."""
+    other = F.substring(value, 1, 1).isin("{", "[") | value.isin(f"{BARE}true", f"{BARE}false")
+    return F.when(~other, F.ltrim(value, F.lit(BARE + QUOTED)))
+
+
+def _number(value: Column) -> Column:
+    """A JSON number; null for any other type, numerals in quotes included."""
+    return F.when(value.startswith(BARE), F.ltrim(value, F.lit(BARE)).try_cast("double"))
 
 
 def _parsed(messages: DataFrame, schema: T.StructType) -> DataFrame:
@@ -38,15 +72,13 @@ def _parsed(messages: DataFrame, schema: T.StructType) -> DataFrame:
     body is parsed exactly once whatever the job filters on afterwards.
 
     Spark flags a record as corrupt both for malformed text and for a field of
-    an unexpected JSON type; only flagged rows are re-checked for being a JSON
-    object, which keeps a second scan of the text off the common path.
+    an unexpected JSON type; only flagged rows are parsed again to tell the two
+    apart, which keeps that off the common path.
     """
     with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
-    ev = F.from_json(F.col("body"), with_corrupt, STRICT)
+    ev = F.from_json(_marked(F.col("body")), with_corrupt, STRICT)
+    ok = is_one_object(F.col("body")) & (F.col(f"_ev.{CORRUPT}").isNull() | is_strict(F.col("body")))
     staged = messages.select(*ENVELOPE, "body", F.inline(F.array(F.struct(ev.alias("_ev")))))
-    # The parser stops after the first value; text behind the object also spoils it.
-    whole = F.col("body").rlike(r"\}\s*\z")
-    ok = F.col("_ev").isNotNull() & whole & (F.col(f"_ev.{CORRUPT}").isNull() | parses_as_object(F.col("body")))
     return staged.select(*ENVELOPE, "_ev", ok.alias("parse_ok"))
 
 
@@ -63,25 +95,21 @@ def decode_order_messages(messages: DataFrame, with_customer_flag: bool = False)
     ev = F.col("_ev")
     cust = ev["customer"]
 
+    def item(value: Column) -> Column:
+        return F.when(value.isNotNull(), F.struct(*(_text(value[n]).alias(n) for n in schemas.ORDER_ITEM.fieldNames())))
+
     def field(c: Column) -> Column:
         return F.when(ok, c)
 
     return parsed.select(
         *ENVELOPE,
         ok.alias("parse_ok"),
-        field(ev["event_id"]).alias("event_id"),
-        field(ev["order_id"]).alias("order_id"),
-        field(cust["id"]).alias("customer_id"),
-        field(cust["name"]).alias("customer_name"),
-        field(cust["email"]).alias("customer_email"),
-        field(cust["address"]).alias("customer_address"),
-        field(cust["city"]).alias("customer_city"),
-        field(cust["country"]).alias("customer_country"),
-        field(ev["items"]).alias("items"),
-        field(ev["total_amount"]).alias("total_amount"),
-        field(ev["currency"]).alias("currency"),
-        field(ev["status"]).alias("status"),
-        field(epoch_seconds_floor(ev["timestamp"])).alias("event_ts"),
+        *(field(_text(ev[n])).alias(n) for n in ("event_id", "order_id")),
+        *(field(_text(cust[n])).alias(f"customer_{n}") for n in ("id", "name", "email", "address", "city", "country")),
+        field(F.transform(ev["items"], item)).alias("items"),
+        field(_number(ev["total_amount"])).alias("total_amount"),
+        *(field(_text(ev[n])).alias(n) for n in ("currency", "status")),
+        field(epoch_seconds_floor(_number(ev["timestamp"]))).alias("event_ts"),
         *([(ok & cust.isNotNull()).alias("has_customer")] if with_customer_flag else []),
     )
 
@@ -91,18 +119,22 @@ def decode_click_messages(messages: DataFrame) -> DataFrame:
     parsed = _parsed(messages, schemas.CLICK_EVENT)
     ok = F.col("parse_ok")
     ev = F.col("_ev")
-
-    def field(name: str) -> Column:
-        return F.when(ok, ev[name]).alias(name)
-
     return parsed.select(
         *ENVELOPE,
         ok.alias("parse_ok"),
-        *[field(n) for n in ("event_id", "session_id", "user_id", "url", "event_type", "user_agent", "ip_address")],
-        F.when(ok, epoch_seconds_floor(ev["timestamp"])).alias("event_ts"),
+        *(F.when(ok, _text(ev[n])).alias(n)
+          for n in ("event_id", "session_id", "user_id", "url", "event_type", "user_agent", "ip_address")),
+        F.when(ok, epoch_seconds_floor(_number(ev["timestamp"]))).alias("event_ts"),
     )
 
 
+def broker_envelope(records: DataFrame) -> DataFrame:
+    """The envelope columns from a broker connector's records (value, partition, offset, timestamp)."""
+    return records.select(
+        F.col("partition").cast("int").alias("partition_id"), F.col("offset").cast("long").alias("sequence_number"),
+        F.col("timestamp").alias("enqueued_at"), F.col("value").cast("string").alias("body"))
+
+
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of landed broker messages with the declared envelope schema."""
     return spark.read.schema(schemas.MESSAGE).parquet(path)
@@ -112,8 +144,7 @@ def read_messages_stream(spark: SparkSession, path: str, max_files_per_trigger:
     """Streaming read of landed broker messages (a folder or file of Parquet).
 
     On a cluster with a broker connector the same decoders apply to
-    ``spark.readStream.format("kafka")`` after mapping key/value/offset to the
-    envelope columns.
+    ``spark.readStream.format("kafka")`` after :func:`broker_envelope`.
     """
     reader = spark.readStream.schema(schemas.MESSAGE)
     if max_files_per_trigger:

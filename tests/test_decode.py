@@ -2,7 +2,7 @@
 
 from bazaar import schemas
 from bazaar.plans import bronze
-from bazaar.sources.messages import decode_click_messages, decode_order_messages
+from bazaar.sources.messages import broker_envelope, decode_click_messages, decode_order_messages
 from rows import ts
 
 T0 = ts("2024-01-01 00:00")
@@ -45,3 +45,41 @@ def test_click_bodies(spark):
     assert rows[0]["url"] == "/cart " and rows[0]["user_id"] is None and rows[0]["event_ts"] is not None
     assert rows[1]["parse_ok"] and rows[1]["event_id"] == "12" and rows[1]["event_ts"] is None
     assert not rows[2]["parse_ok"] and rows[2]["event_id"] is None
+
+
+def test_values_keep_their_json_type(spark):
+    """Numbers keep their digits; text fields of any other JSON type are null."""
+    bodies = [
+        '{"event_id": 1.50, "session_id": true, "user_id": {"a": 1}, "url": "{x} 12 \\"true\\", 3", "event_type": [1], '
+        '"user_agent": "[", "ip_address": -1e2, "timestamp": 1704067200.5}',
+        '{"event_id": "NaN", "session_id": "true", "user_id": "1.50", "timestamp": "NaN"}',
+        "{'event_id': 'x'}", '{"event_id": "x"} junk', '{"event_id": "x"} {"event_id": "y"}', '{"event_id": "x"}}',
+        '{"event_id": NaN}', '{"event_id": 01}', '{1: 2}', '{"event_id": "x", "timestamp": 1704067200000000}',
+        ' {"event_id": "caf\\u00e9 \\\\", "session_id": 7} ',
+    ]
+    rows = [r for r in decode_click_messages(messages(spark, bodies)).orderBy("sequence_number").collect()]
+    first = rows[0]
+    assert (first["event_id"], first["session_id"], first["user_id"], first["url"], first["event_type"],
+            first["user_agent"], first["ip_address"]) == ("1.50", None, None, '{x} 12 "true", 3', None, "[", "-1e2")
+    assert first["event_ts"] is not None
+    assert (rows[1]["event_id"], rows[1]["session_id"], rows[1]["user_id"], rows[1]["event_ts"]) == ("NaN", "true", "1.50", None)
+    assert [r["parse_ok"] for r in rows] == [True, True, *[False] * 7, True, True]
+    assert rows[9]["event_ts"] is None
+    assert (rows[10]["event_id"], rows[10]["session_id"]) == ("café \\", "7")
+
+
+def test_order_values_of_other_types(spark):
+    bodies = ['{"order_id": "o1", "customer": "Ann", "items": [{"product_id": {}, "unit_price": 19.90, "quantity": 1e2}, null], '
+              '"total_amount": "19.90"}',
+              '{"order_id": "o2", "customer": {"id": 5}, "items": {"product_id": "p"}, "total_amount": 19.90}']
+    one, two = decode_order_messages(messages(spark, bodies), True).orderBy("sequence_number").collect()
+    assert one["parse_ok"] and one["order_id"] == "o1" and one["customer_id"] is None and one["total_amount"] is None
+    assert (one["items"][0]["product_id"], one["items"][0]["unit_price"], one["items"][0]["quantity"]) == (None, "19.90", "1e2")
+    assert two["parse_ok"] and two["items"] is None and two["customer_id"] == "5" and two["total_amount"] == 19.9
+
+
+def test_broker_records_map_to_the_envelope(spark):
+    records = spark.createDataFrame([(None, b'{"event_id": "e1"}', 3, 17, T0)],
+                                    "key binary, value binary, partition int, offset long, timestamp timestamp")
+    row = decode_click_messages(broker_envelope(records)).first()
+    assert (row["partition_id"], row["sequence_number"], row["event_id"]) == (3, 17, "e1")
