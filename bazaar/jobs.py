@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.operators.history import consecutive_changes
-from bazaar.plans import (access, bronze, cleaning, clickstream, delivery, dimensions, erasure, facts, monitoring,
+from bazaar.plans import (access, bronze, cleaning, clickstream, customers, delivery, dimensions, erasure, facts, monitoring,
                           privacy, reports)
 from bazaar.plans.warehouse import Marketplace
 from bazaar.session import run_folder
@@ -25,6 +25,7 @@ from bazaar.sources import tables
 UTC = dt.timezone.utc
 # Run parameters of the scheduled jobs.
 PURGE_AS_OF = dt.datetime(2026, 1, 1, tzinfo=UTC)
+CHECKOUTS_AS_OF = dt.datetime(2026, 1, 1, tzinfo=UTC)
 RESTORE_DATE = dt.datetime(2025, 1, 1, tzinfo=UTC)
 CATALOG_AT = dt.datetime(2024, 6, 15, 12, 0, tzinfo=UTC)
 STREAM_START = dt.datetime(2025, 7, 1, tzinfo=UTC)
@@ -266,7 +267,31 @@ def seller_sales_trend(spark, data_dir) -> DataFrame:
 
 def customer_order_summary(spark, data_dir) -> DataFrame:
     m = _m(spark, data_dir)
-    return reports.customer_order_summary(m.gold_customer, m.gold_order_lines)
+    return reports.customer_order_summary(m.gold_customer, m.silver_order_lines)
+
+
+def customer_lifetime_value(spark, data_dir) -> DataFrame:
+    m = _m(spark, data_dir)
+    return customers.customer_lifetime_value(m.gold_customer, m.silver_order_lines)
+
+
+def order_lifecycle(spark, data_dir) -> DataFrame:
+    """The stored lifecycle table after two loads, the second with later status messages."""
+    lines, root = _m(spark, data_dir).clean_order_lines, run_folder(spark, "warehouse")
+    before = F.col("load_datetime") < F.lit(SILVER_LOADED_BY).cast("timestamp")
+    customers.update_order_lifecycle(spark, root, lines.filter(before))
+    return customers.update_order_lifecycle(spark, root, lines.filter(~before))
+
+
+def products_bought_together(spark, data_dir) -> DataFrame:
+    m = _m(spark, data_dir)
+    return customers.products_bought_together(m.silver_order_lines, m.gold_product)
+
+
+def abandoned_checkouts(spark, data_dir) -> DataFrame:
+    m = _m(spark, data_dir)
+    return customers.abandoned_checkouts(m.silver_clicks, m.silver_orders, m.gold_customer, m.gold_product,
+                                         CHECKOUTS_AS_OF)
 
 
 def customer_cohorts_monthly(spark, data_dir) -> DataFrame:

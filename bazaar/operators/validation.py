@@ -47,6 +47,14 @@ def rule_counts(df: DataFrame, rules: Sequence[Rule], name_col: str = "rule", co
     return out if keep_zero else out.filter(F.col(count_col) > 0)
 
 
+def repeated_rows(df: DataFrame, key: Sequence[Column], rule: str) -> DataFrame:
+    """One row like those of :func:`rule_counts`: the rows whose key, without nulls, others share."""
+    names = [f"_key{i}" for i in range(len(key))]
+    groups = df.select(*(k.alias(n) for k, n in zip(key, names))).dropna().groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
+    return groups.filter(F.col("_n") > 1).agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations")).select(
+        F.lit(rule).alias("rule"), "violations")
+
+
 class ConstraintViolation(ValueError):
     """Raised when a load would break a table constraint."""
 

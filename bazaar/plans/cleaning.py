@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.numbers import integer_numeral, plain_decimal
 from bazaar.functions.text import ci_key, is_present, longer_than
-from bazaar.operators.validation import Rule, passes_all, quarantine, rule_counts
+from bazaar.operators.validation import Rule, passes_all, quarantine, repeated_rows, rule_counts
 
 # Accepted values, compared ignoring case and trailing spaces.
 CATEGORIES = ["Electronics", "Home", "Clothing", "Books", "Beauty"]
@@ -178,7 +178,6 @@ def order_constraint_rules(typed: DataFrame) -> list[Rule]:
         ("quantity_range", (F.col("quantity") < 1) | (F.col("quantity") > 999)),
         ("unit_price_range", (F.col("unit_price") < dec("0")) | (F.col("unit_price") > dec("9999.99"))),
         ("status_allowed", F.col("status").isNotNull() & ~one_of("status", ORDER_STATUSES)),
-        ("order_id_repeated", F.col("_key_lines") > 1),
     ]
     return rules
 
@@ -188,10 +187,8 @@ def order_constraint_violations(bronze_lines: DataFrame) -> DataFrame:
     typed = bronze_lines.select(
         "order_id", "product_id", "customer_id", integer_numeral("quantity").alias("quantity"),
         plain_decimal("unit_price").alias("unit_price"), "status", "order_ts")
-    keyed = typed.withColumn("_ok", ci_key("order_id"))
-    repeats = keyed.filter(F.col("_ok").isNotNull()).groupBy("_ok").agg(F.count(F.lit(1)).alias("_key_lines"))
-    joined = keyed.join(repeats, "_ok", "left")
-    return rule_counts(joined, order_constraint_rules(joined))
+    return rule_counts(typed, order_constraint_rules(typed)).unionByName(
+        repeated_rows(typed, [ci_key("order_id")], "order_id_repeated"))
 
 
 # ---- clicks ------------------------------------------------------------------

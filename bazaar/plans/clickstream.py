@@ -28,7 +28,8 @@ def conversion_funnel_daily(silver_clicks: DataFrame) -> DataFrame:
 
 def viewed_product_id(url_col: str = "url"):
     """Product id from a '/product/<id>' url: trailing spaces removed, query string cut."""
-    rest = F.substring(F.rtrim(F.col(url_col)), 10, 1 << 20)
+    url = F.rtrim(F.col(url_col))
+    rest = F.substring(url, F.lit(10), F.length(url))
     return F.substring_index(rest, "?", 1)
 
 

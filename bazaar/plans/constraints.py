@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions.text import ci_key, longer_than
-from bazaar.operators.validation import Rule, assert_no_violations, rule_counts
+from bazaar.operators.validation import Rule, assert_no_violations, repeated_rows, rule_counts
 from bazaar.plans.cleaning import CATEGORIES, CLICK_EVENT_TYPES, ORDER_STATUSES, SELLER_STATUSES, dec, one_of
 
 
@@ -77,18 +77,11 @@ def silver_constraints(table: str) -> TableConstraints:
 def constraint_violations(df: DataFrame, spec: TableConstraints) -> DataFrame:
     """One row per rule with the number of rows breaking it (CHECKs pass on null, as in SQL)."""
     key_cols = [ci_key(c) if dict(df.dtypes)[c] == "string" else F.col(c) for c in spec.key]
-    staged = df
-    if spec.key:
-        names = [f"_key{i}" for i in range(len(key_cols))]
-        keyed = df.select("*", *[k.alias(n) for k, n in zip(key_cols, names)])
-        counts = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_key_rows"))
-        staged = keyed.join(counts, names, "left")
     rules: list[Rule] = [(f"{c}_null", F.col(c).isNull()) for c in spec.not_null]
     rules += [(f"{c}_too_long", longer_than(F.rtrim(c), n)) for c, n in spec.max_len.items()]
     rules += [(name, ~F.coalesce(build(), F.lit(True))) for name, build in spec.checks.items()]
-    if spec.key:
-        rules.append(("key_repeated", F.col("_key_rows") > 1))
-    return rule_counts(staged, rules)
+    counts = rule_counts(df, rules)
+    return counts.unionByName(repeated_rows(df, key_cols, "key_repeated")) if spec.key else counts
 
 
 def check_before_write(df: DataFrame, table: str) -> None:

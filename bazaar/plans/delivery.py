@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions.numbers import integer_numeral, plain_decimal
-from bazaar.operators.ranking import pick_per_key
 from bazaar.plans.bronze import MESSAGE_KEY, distinct_messages
 
 LATE_AFTER_S = 60
@@ -33,28 +32,20 @@ def late_arrival_report(decoded_orders: DataFrame, decoded_clicks: DataFrame) ->
 def duplicate_deliveries(decoded: DataFrame, topic: str, raw: DataFrame | None = None) -> DataFrame:
     """Replayed rows and re-sent copies per arrival day.
 
-    A re-sent message repeats an event id already delivered earlier (by
-    enqueued_at, partition, sequence). The first delivery per event id is one
-    map-side combined aggregate, joined back to the messages. Row counts need
-    no decoding, so they are taken from ``raw`` (the undecoded messages) when
-    given.
+    A re-sent message repeats an event id delivered earlier, so a day's
+    re-sent messages are those with an event id less the ids first delivered
+    that day. Row counts need no decoding, so they are taken from ``raw`` (the
+    undecoded messages) when given.
     """
-    day = F.to_date("enqueued_at")
-    rows = (raw if raw is not None else decoded).groupBy(day.alias("arrival_date")).agg(
-        F.count(F.lit(1)).alias("rows"))
+    day = F.to_date("enqueued_at").alias("arrival_date")
+    rows = (raw if raw is not None else decoded).groupBy(day).agg(F.count(F.lit(1)).alias("rows"))
     msgs = distinct_messages(decoded, ["enqueued_at", "event_id"])
-    first = pick_per_key(msgs.filter(F.col("event_id").isNotNull()), ["event_id"],
-                         [F.col("enqueued_at"), F.col("partition_id"), F.col("sequence_number")],
-                         columns=MESSAGE_KEY, largest=False).select(
-        "event_id", F.col("partition_id").alias("_fp"), F.col("sequence_number").alias("_fs"))
-    flagged = msgs.join(first, "event_id", "left").withColumn(
-        "_resent", F.col("_fp").isNotNull() & ((F.col("_fp") != F.col("partition_id")) |
-                                               (F.col("_fs") != F.col("sequence_number"))))
-    per_day = flagged.groupBy(day.alias("arrival_date")).agg(
-        F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("_resent"), F.lit(1))).alias("resent_messages"))
-    return rows.join(per_day, "arrival_date", "left").select(
+    per_day = msgs.groupBy(day).agg(F.count(F.lit(1)).alias("messages"), F.count("event_id").alias("_with_id"))
+    firsts = (msgs.filter(F.col("event_id").isNotNull()).groupBy("event_id").agg(F.min("enqueued_at").alias("enqueued_at"))
+              .groupBy(day).agg(F.count(F.lit(1)).alias("_firsts")))
+    return rows.join(per_day, "arrival_date", "left").join(firsts, "arrival_date", "left").select(
         F.lit(topic).alias("topic"), "arrival_date", "rows", (F.col("rows") - F.col("messages")).alias("replayed_rows"),
-        "messages", "resent_messages")
+        "messages", (F.col("_with_id") - F.coalesce("_firsts", F.lit(0))).alias("resent_messages"))
 
 
 def duplicate_delivery_report(decoded_orders: DataFrame, decoded_clicks: DataFrame, raw_orders: DataFrame | None = None,

@@ -160,7 +160,7 @@ def stock_by_seller(gold_seller: DataFrame, gold_product: DataFrame) -> DataFram
 
 def customer_order_summary(gold_customer: DataFrame, order_lines: DataFrame) -> DataFrame:
     per_customer = order_lines.groupBy(ci_key("customer_id").alias("_ck")).agg(
-        F.count_distinct("order_id").alias("orders"), F.sum("total_price").alias("revenue"),
+        F.count_distinct("order_id").alias("orders"), F.sum(line_total()).alias("revenue"),
         F.min("order_ts").alias("first_order_ts"), F.max("order_ts").alias("last_order_ts"))
     custs = gold_customer.select("customer_id", ci_key("customer_id").alias("_ck"))
     return custs.join(per_customer, "_ck", "left").select(
@@ -202,7 +202,7 @@ def snapshot_presence_diff(feed: DataFrame, id_col: str, extra_set: str | None =
         [F.lower(F.trim(extra_set)).alias("_v")] if extra_set else []))
     agg = [F.array_sort(F.collect_set("_v")).alias("_set")] if extra_set else []
     per_key = present.groupBy("_id", "fetched_at").agg(*agg) if agg else present.distinct()
-    per_key = per_key.join(F.broadcast(snaps), "fetched_at")
+    per_key = per_key.join(snaps, "fetched_at")
     w = Window.partitionBy("_id").orderBy("_ord")
     flagged = per_key.withColumns({
         "_prev": F.lag("_ord").over(w),
@@ -219,7 +219,7 @@ def snapshot_presence_diff(feed: DataFrame, id_col: str, extra_set: str | None =
     # A key present at k-1 and not at k is missing at k (if snapshot k exists).
     gone = flagged.filter(F.col("_next").isNull() | (F.col("_next") != F.col("_ord") + 1)).groupBy(
         (F.col("_ord") + 1).alias("_ord")).agg(F.count(F.lit(1)).alias("missing"))
-    out = F.broadcast(snaps).join(here, "_ord", "left").join(gone, "_ord", "left")
+    out = snaps.join(here, "_ord", "left").join(gone, "_ord", "left")
     cols = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["present", "new", "missing", "returned"]]
     if extra_set:
         cols.append(F.coalesce(F.col("changed"), F.lit(0)).cast("bigint").alias("changed"))

@@ -138,6 +138,10 @@ GOLD_CLICKSTREAM = _struct(
     ("event_id", S), ("session_id", S), ("user_id", S), ("url", S), ("event_type", S), ("event_ts", TS),
     ("event_date", T.DateType()), ("event_time", S),
 )
+ORDER_LIFECYCLE = _struct(
+    ("order_id", S), ("placed_ts", TS), ("shipped_ts", TS), ("cancelled_ts", TS), ("returned_ts", TS),
+    ("current_status", S),
+)
 AUDIT_PURGE = _struct(("customer_id", S), ("action_date", TS), ("action_type", S))
 
 # The warehouse tables by layer (the original fifteen plus line-grain silver
@@ -167,3 +171,6 @@ LAYERS = {
         "clickstream": GOLD_CLICKSTREAM,
     },
 }
+
+# Tables that a reset of the layers leaves alone.
+KEPT_APART = {("audit", "purge"): AUDIT_PURGE, ("gold", "order_lifecycle"): ORDER_LIFECYCLE}

@@ -16,6 +16,8 @@ from bazaar import schemas
 from bazaar.functions.times import epoch_seconds_floor
 
 ENVELOPE = ["partition_id", "sequence_number", "enqueued_at"]
+# Files that one micro-batch takes at most, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 256
 
 
 CORRUPT = "_corrupt_record"
@@ -24,7 +26,7 @@ STRICT = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "a
 # Unicode noncharacters, which no interchanged text holds, mark what a value was
 # in the body: a bare number or boolean, or a string that begins like a structure.
 BARE, QUOTED = "\uFDD0", "\uFDD1"
-STRING_LIKE_STRUCTURE = r'(?<!\\)"(?=[{\[])'
+STRING_LIKE_STRUCTURE = r'"(?<!\\")(?=[{\[])'
 # Whatever precedes the next bare number or boolean, strings skipped as a whole.
 BEFORE_BARE = r'\G((?:[^"\-0-9tf]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
 NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?![0-9A-Za-z.+\-])"
@@ -77,8 +79,9 @@ def _parsed(messages: DataFrame, schema: T.StructType) -> DataFrame:
     """
     with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
     ev = F.from_json(_marked(F.col("body")), with_corrupt, STRICT)
-    ok = is_one_object(F.col("body")) & (F.col(f"_ev.{CORRUPT}").isNull() | is_strict(F.col("body")))
-    staged = messages.select(*ENVELOPE, "body", F.inline(F.array(F.struct(ev.alias("_ev")))))
+    once = F.struct(ev.alias("_ev"), is_one_object(F.col("body")).alias("_whole"))
+    staged = messages.select(*ENVELOPE, "body", F.inline(F.array(once)))
+    ok = F.col("_whole") & (F.col(f"_ev.{CORRUPT}").isNull() | is_strict(F.col("body")))
     return staged.select(*ENVELOPE, "_ev", ok.alias("parse_ok"))
 
 
@@ -140,15 +143,13 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.MESSAGE).parquet(path)
 
 
-def read_messages_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_messages_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming read of landed broker messages (a folder or file of Parquet).
 
     On a cluster with a broker connector the same decoders apply to
     ``spark.readStream.format("kafka")`` after :func:`broker_envelope`.
     """
-    reader = spark.readStream.schema(schemas.MESSAGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schemas.MESSAGE).option("maxFilesPerTrigger", max_files_per_trigger)
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())

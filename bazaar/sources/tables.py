@@ -4,13 +4,12 @@ Layout: ``<root>/<layer>/<table>`` for bronze, silver and gold, and
 ``<root>/audit/purge`` for the erasure audit, which is kept apart so that a
 reset of the layers never loses it.
 
-Parquet folders cannot be updated in place, and Spark refuses to overwrite a
-folder it is reading. :func:`replace_table` therefore first writes the new
-content completely to the table's staging folder (``<table>.staging``), then
-overwrites the table from that copy and removes the staging folder. If the
-job dies after the staging copy is complete, the next :func:`read_table` of
-that table finishes the replacement from it before reading, so readers never
-see a partly replaced table.
+Parquet folders cannot be updated in place, so a table has two slots, its
+folder and ``<table>.other``. :func:`replace_table` writes the new content to
+the slot that is not in use, then adds an empty file to ``<table>.versions``;
+how many there are tells readers which slot to read. A job that dies while it
+writes changes nothing, a reader sees the whole old or the whole new version,
+and reading never writes. One job at a time may write a table.
 """
 
 from __future__ import annotations
@@ -70,10 +69,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this module created in the same call."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
+def version(spark: SparkSession, path: str) -> int:
+    """How often the table was replaced."""
+    fs, p = _fs(spark, f"{path}.versions")
+    return max((int(f.getPath().getName()) for f in fs.listStatus(p)), default=0) if fs.exists(p) else 0
+
+
+def slot(path: str, number: int) -> str:
+    return f"{path}.other" if number % 2 else path
+
+
+def current(spark: SparkSession, path: str) -> str:
+    """The folder that holds the table's content now."""
+    return slot(path, version(spark, path))
 
 
 def _writer(df: DataFrame, layer: str, table: str, mode: str, batch_tag: str | None = None):
@@ -99,7 +107,7 @@ def create_layers(spark: SparkSession, root: str, reset: bool = False) -> DataFr
         for name, schema in tables.items():
             path = path_of(root, layer, name)
             if reset or not exists(spark, path):
-                _writer(empty_table(spark, schema), layer, name, "overwrite").parquet(path)
+                write_new_table(empty_table(spark, schema), root, layer, name)
             rows.append((layer, name, path, len(schema.fields)))
     audit_path = path_of(root, *AUDIT)
     if not exists(spark, audit_path):
@@ -109,44 +117,13 @@ def create_layers(spark: SparkSession, root: str, reset: bool = False) -> DataFr
 
 
 def schema_of(layer: str, table: str) -> T.StructType:
-    return schemas.AUDIT_PURGE if (layer, table) == AUDIT else schemas.LAYERS[layer][table]
-
-
-def _staging(root: str, layer: str, table: str) -> str:
-    return f"{path_of(root, layer, table)}.staging"
-
-
-def _complete(spark: SparkSession, path: str) -> bool:
-    return exists(spark, f"{path}/_SUCCESS")
-
-
-APPLIED = "_APPLIED"
-
-
-def _mark_applied(spark: SparkSession, staging: str) -> None:
-    fs, p = _fs(spark, f"{staging}/{APPLIED}")
-    fs.create(p, True).close()
-
-
-def finish_interrupted_replace(spark: SparkSession, root: str, layer: str, table: str) -> bool:
-    """Complete a replacement whose staging copy was written but not yet copied over the table.
-
-    A staging copy is applied at most once: it is marked when applied, so a
-    later append to the table is never undone by an old staging copy.
-    """
-    staging = _staging(root, layer, table)
-    if not _complete(spark, staging) or exists(spark, f"{staging}/{APPLIED}"):
-        return False
-    _copy_over(spark, staging, root, layer, table)
-    _mark_applied(spark, staging)
-    return True
+    return schemas.KEPT_APART.get((layer, table)) or schemas.LAYERS[layer][table]
 
 
 def read_stored(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
     """A stored table as stored, including the batch column of stream-fed tables."""
-    finish_interrupted_replace(spark, root, layer, table)
     schema = stored_schema(layer, table)
-    return spark.read.schema(schema).parquet(path_of(root, layer, table)).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(current(spark, path_of(root, layer, table))).select(*schema.fieldNames())
 
 
 def read_table(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
@@ -156,17 +133,12 @@ def read_table(spark: SparkSession, root: str, layer: str, table: str) -> DataFr
 
 def write_new_table(df: DataFrame, root: str, layer: str, table: str) -> None:
     """Write a table that does not exist yet (or whose content ``df`` does not read)."""
-    _writer(df, layer, table, "overwrite").parquet(path_of(root, layer, table))
+    _writer(df, layer, table, "overwrite").parquet(current(df.sparkSession, path_of(root, layer, table)))
 
 
 def append_table(df: DataFrame, root: str, layer: str, table: str, batch_tag: str | None = None) -> None:
     """Append rows; rows for a stream-fed table go to the ``batch_tag`` partition."""
-    _writer(df, layer, table, "append", batch_tag).parquet(path_of(root, layer, table))
-
-
-def _copy_over(spark: SparkSession, staging: str, root: str, layer: str, table: str) -> None:
-    staged = spark.read.schema(stored_schema(layer, table)).parquet(staging)
-    staged.write.mode("overwrite").partitionBy(*partition_columns(layer, table)).parquet(path_of(root, layer, table))
+    _writer(df, layer, table, "append", batch_tag).parquet(current(df.sparkSession, path_of(root, layer, table)))
 
 
 def replace_table(df: DataFrame, root: str, layer: str, table: str) -> None:
@@ -175,8 +147,8 @@ def replace_table(df: DataFrame, root: str, layer: str, table: str) -> None:
     For a stream-fed table, ``df`` should come from :func:`read_stored` so that
     rows keep their ingest batch.
     """
-    spark = df.sparkSession
-    staging = _staging(root, layer, table)
-    _writer(df, layer, table, "overwrite").parquet(staging)
-    _copy_over(spark, staging, root, layer, table)
-    _remove_own(spark, staging)
+    spark, path = df.sparkSession, path_of(root, layer, table)
+    number = version(spark, path) + 1
+    _writer(df, layer, table, "overwrite").parquet(slot(path, number))
+    fs, mark = _fs(spark, f"{path}.versions/{number:09d}")
+    fs.create(mark, False).close()

@@ -11,7 +11,7 @@ windows, correlated joins), so tests can compare the two.
 
 from __future__ import annotations
 
-from bazaar.plans import access, bronze, clickstream, cleaning, delivery, dimensions, facts, gold, monitoring, privacy, reports
+from bazaar.plans import access, bronze, clickstream, cleaning, customers, delivery, dimensions, facts, gold, monitoring, privacy, reports
 from bazaar.sources import messages
 from bazaar.streaming import dedup, tolerance
 
@@ -53,6 +53,7 @@ FRAGMENTS: dict[str, tuple[str, list[str]]] = {
     "product_candidates_before_last": (dimensions.PRODUCT_CANDIDATES_BEFORE_LAST_SQL, ["valid_products_before_last"]),
     "product_history_before_last": (dimensions.PRODUCT_HISTORY_BEFORE_LAST_SQL, ["product_candidates_before_last"]),
     "incoming_products": (dimensions.INCOMING_PRODUCTS_SQL, ["clean_products"]),
+    "ordered_products": (customers.ORDERED_PRODUCTS_SQL, ["silver_order_lines", "gold_product"]),
     "sales_by_seller": (reports.SALES_BY_SELLER_SQL, ["gold_seller", "gold_product", "gold_orders"]),
 }
 
@@ -137,6 +138,11 @@ JOBS: dict[str, tuple[str, list[str]]] = {
                                 ["incoming_products", "product_history_before_last"]),
     "seller_sales_trend": (reports.SELLER_SALES_TREND_SQL, ["gold_order_lines"]),
     "order_outcomes_by_seller": (reports.ORDER_OUTCOMES_BY_SELLER_SQL, ["gold_orders", "clean_order_lines"]),
+    "customer_lifetime_value": (customers.CUSTOMER_LIFETIME_VALUE_SQL, ["gold_customer", "gold_order_lines"]),
+    "order_lifecycle": (customers.ORDER_LIFECYCLE_SQL, ["clean_order_lines"]),
+    "products_bought_together": (customers.PRODUCTS_BOUGHT_TOGETHER_SQL, ["ordered_products"]),
+    "abandoned_checkouts": (customers.ABANDONED_CHECKOUTS_SQL,
+                            ["silver_clicks", "silver_orders", "gold_customer", "gold_product"]),
     "seller_row_filter": (access.SELLER_ROW_FILTER_SQL, ["gold_seller", "gold_orders"]),
     "seller_scoped_sales_report": (
         f"SELECT * FROM sales_by_seller WHERE seller_id = ({access.BUSIEST_SELLER_SQL})",

@@ -105,16 +105,23 @@ def test_coverage_and_repeat_requests(spark):
     assert out == {1: (True, 2, True), 2: (True, 2, False), 3: (False, 0, False), 4: (False, 0, False)}
 
 
-def test_interrupted_replace_is_finished_on_read(spark, tmp_path):
+def test_a_table_is_whole_before_during_and_after_a_replacement(spark, tmp_path):
     root = str(tmp_path / "wh")
     old = spark.createDataFrame(CUSTOMERS, schemas.BRONZE_CUSTOMER)
     tables.write_new_table(old, root, "bronze", "customer")
-    # simulate a job that died after writing the staging copy and emptying the table
-    new = old.filter("customer_id = 'c1'")
-    new.write.parquet(tables.path_of(root, "bronze", "customer") + ".staging")
-    old.limit(0).write.mode("overwrite").parquet(tables.path_of(root, "bronze", "customer"))
-    assert [r["customer_id"] for r in tables.read_table(spark, root, "bronze", "customer").collect()] == ["c1"]
-    # applied once: a later append is not undone by the old staging copy
+
+    def ids():
+        return sorted(r["customer_id"] for r in tables.read_table(spark, root, "bronze", "customer").collect())
+
+    before = ids()
+    # a replacement that died, or has not finished writing
+    old.limit(1).write.parquet(tables.path_of(root, "bronze", "customer") + ".other")
+    assert ids() == before
+    reader = tables.read_table(spark, root, "bronze", "customer")
+    tables.replace_table(tables.read_stored(spark, root, "bronze", "customer").filter("customer_id = 'c1'"),
+                         root, "bronze", "customer")
+    assert ids() == ["c1"] and reader.count() == len(before)
     tables.append_table(old.filter("customer_id = 'c3'"), root, "bronze", "customer")
-    assert sorted(r["customer_id"] for r in tables.read_table(spark, root, "bronze", "customer").collect()) == [
-        "c1", "c3"]
+    assert ids() == ["c1", "c3"]
+    tables.replace_table(tables.read_stored(spark, root, "bronze", "customer"), root, "bronze", "customer")
+    assert ids() == ["c1", "c3"]
