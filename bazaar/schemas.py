@@ -26,6 +26,8 @@ MESSAGE = _struct(
     ("body", S),
 )
 
+DEAD_LETTER = _struct(("topic", S), *((f.name, f.dataType) for f in MESSAGE), ("reason", S))
+
 ORDER_ITEM = _struct(
     ("product_id", S), ("seller_id", S), ("name", S), ("category", S),
     ("unit_price", S), ("stock", S), ("quantity", S),

@@ -82,16 +82,17 @@ def _parsed(messages: DataFrame, schema: T.StructType) -> DataFrame:
     once = F.struct(ev.alias("_ev"), is_one_object(F.col("body")).alias("_whole"))
     staged = messages.select(*ENVELOPE, "body", F.inline(F.array(once)))
     ok = F.col("_whole") & (F.col(f"_ev.{CORRUPT}").isNull() | is_strict(F.col("body")))
-    return staged.select(*ENVELOPE, "_ev", ok.alias("parse_ok"))
+    return staged.select(*ENVELOPE, "body", "_ev", ok.alias("parse_ok"))
 
 
-def decode_order_messages(messages: DataFrame, with_customer_flag: bool = False) -> DataFrame:
+def decode_order_messages(messages: DataFrame, with_customer_flag: bool = False, with_body: bool = False) -> DataFrame:
     """Typed order events, one row per message (replays included).
 
     A body that is not a JSON object yields ``parse_ok = false`` and null
     event fields; fields of an unexpected JSON type are null. With
     ``with_customer_flag`` a ``has_customer`` column tells whether the body
-    carried a customer object at all (even an empty one).
+    carried a customer object at all (even an empty one); ``with_body`` keeps
+    the original text.
     """
     parsed = _parsed(messages, schemas.ORDER_EVENT)
     ok = F.col("parse_ok")
@@ -114,11 +115,12 @@ def decode_order_messages(messages: DataFrame, with_customer_flag: bool = False)
         *(field(_text(ev[n])).alias(n) for n in ("currency", "status")),
         field(epoch_seconds_floor(_number(ev["timestamp"]))).alias("event_ts"),
         *([(ok & cust.isNotNull()).alias("has_customer")] if with_customer_flag else []),
+        *(["body"] if with_body else []),
     )
 
 
-def decode_click_messages(messages: DataFrame) -> DataFrame:
-    """Typed click events, one row per message (replays included)."""
+def decode_click_messages(messages: DataFrame, with_body: bool = False) -> DataFrame:
+    """Typed click events, one row per message (replays included), optionally with the original ``body``."""
     parsed = _parsed(messages, schemas.CLICK_EVENT)
     ok = F.col("parse_ok")
     ev = F.col("_ev")
@@ -128,6 +130,7 @@ def decode_click_messages(messages: DataFrame) -> DataFrame:
         *(F.when(ok, _text(ev[n])).alias(n)
           for n in ("event_id", "session_id", "user_id", "url", "event_type", "user_agent", "ip_address")),
         F.when(ok, epoch_seconds_floor(_number(ev["timestamp"]))).alias("event_ts"),
+        *(["body"] if with_body else []),
     )
 
 

@@ -96,3 +96,13 @@ def test_sales_by_seller_worked_out_by_hand(spark):
                                    "order_id string, customer_id string, product_id string, quantity int, unit_price double")
     out = {r.seller_id: r for r in reports.sales_by_seller(sellers, products, orders).collect()}
     assert tuple(out["s1"]) == ("s1", "One", 7.0, 2, 1) and tuple(out["s2"]) == ("s2", "Two", None, 0, 0)
+
+
+def test_a_later_start_time_does_not_skip_messages_of_a_started_stream(spark, tmp_path):
+    landing, root, ckpt = str(tmp_path / "in"), str(tmp_path / "wh"), str(tmp_path / "ckpt")
+    for numbers, start in ((range(5), "2000-01-01"), (range(5, 9), "2100-01-01")):
+        clicks(spark, numbers).write.mode("append").parquet(landing)
+        messages = ingest.start_from(read_messages_stream(spark, landing), start, ckpt)
+        finished(ingest.start_click_ingest(messages, root, ckpt))
+    landed = ingest.read_landed(spark, ingest.click_sinks(root)["clickstream"], schemas.BRONZE_CLICKSTREAM)
+    assert sorted(r.sequence_number for r in landed.collect()) == list(range(9))
