@@ -27,8 +27,9 @@ STRICT = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "a
 # in the body: a bare number or boolean, or a string that begins like a structure.
 BARE, QUOTED = "\uFDD0", "\uFDD1"
 STRING_LIKE_STRUCTURE = r'"(?<!\\")(?=[{\[])'
-# Whatever precedes the next bare number or boolean, strings skipped as a whole.
-BEFORE_BARE = r'\G((?:[^"\-0-9tf]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+# What precedes the next bare number or boolean: strings, punctuation and null.
+JSON_STRING, BETWEEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', r"[\s:,{}\[\]nul]*+"
+BEFORE_BARE = rf"\G({BETWEEN}(?:{JSON_STRING}{BETWEEN})*+)"
 NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?![0-9A-Za-z.+\-])"
 
 
