@@ -20,11 +20,17 @@ REPORT_COLUMNS = ["seller_id", "seller_name", "total_sales", "total_orders", "un
 
 
 def seller_order_lines(gold_seller: DataFrame, gold_product: DataFrame, orders: DataFrame) -> DataFrame:
-    """Sellers left-joined to their products, then to those products' orders."""
+    """Sellers left-joined to their products, then to those products' orders.
+
+    Orders find their product by an inner join, so that a best-seller's rows
+    can be split; products without orders and sellers without products follow.
+    """
     sellers = gold_seller.select(ci_key("seller_id").alias("_sk"), "seller_id", F.col("name").alias("seller_name"))
     prods = gold_product.select(ci_key("seller_id").alias("_sk"), ci_key("product_id").alias("_pk"), "product_id")
     ords = orders.select(ci_key("product_id").alias("_pk"), "order_id", "customer_id", "quantity", "unit_price")
-    return sellers.join(prods, "_sk", "left").join(ords, "_pk", "left").select(
+    catalog = sellers.join(prods, "_sk", "left")
+    without = catalog.join(ords.select("_pk").distinct(), "_pk", "left_anti")
+    return ords.join(catalog, "_pk").unionByName(without, allowMissingColumns=True).select(
         "seller_id", "seller_name", "product_id", "order_id", "customer_id", "quantity", "unit_price")
 
 
