@@ -29,13 +29,20 @@ def filter_by_seller(df: DataFrame, principal: str | None, admins: Sequence[str]
     return df.filter(ci_key(seller_col) == F.lit(principal.rstrip(" ").lower()))
 
 
+def view_name(table: str, principal: str | None) -> str:
+    return f"{table}_of_{principal or 'nobody'}"
+
+
 def secured_views(gold: dict[str, DataFrame], principal: str | None, admins: Sequence[str] = DEFAULT_ADMINS,
                   register: bool = False) -> dict[str, DataFrame]:
-    """The seller-visible gold tables (seller, product, orders), optionally as temp views."""
+    """The seller-visible gold tables (seller, product, orders), optionally as temp views.
+
+    A view's name ends in its principal, so that views of several exist side by side.
+    """
     out = {name: filter_by_seller(gold[name], principal, admins) for name in ("seller", "product", "orders")}
     if register:
         for name, df in out.items():
-            df.createOrReplaceTempView(f"secured_{name}")
+            df.createOrReplaceTempView(f"`{view_name(name, principal)}`")
     return out
 
 

@@ -73,3 +73,12 @@ def test_dropped_table_statements(spark):
     out = {(utc(r["alert_time"]).strftime("%H:%M"), r["dropped_statements"]) for r in
            monitoring.dropped_table_alert(logs(spark, rows)).collect()}
     assert out == {("10:00", 1), ("10:15", 1)}
+
+
+def test_views_of_two_sellers_exist_side_by_side(spark):
+    rows = spark.createDataFrame([("s-1",), ("S-1 ",), ("s-2",), (None,)], "seller_id string")
+    gold = {"seller": rows, "product": rows, "orders": rows}
+    for principal in ("s-1", "s-2", "sqladmin"):
+        access.secured_views(gold, principal, register=True)
+    seen = [spark.table(f"`{access.view_name('orders', p)}`").count() for p in ("s-1", "s-2", "sqladmin")]
+    assert seen == [2, 1, 4]
