@@ -34,13 +34,17 @@ def _line_digests(min_chars: int):
     return explode
 
 
+def _size(lines: list[bytes]) -> int:
+    return sum(len(line.strip().decode()) for line in lines)
+
+
 def _without(texts: pa.Array, common: pa.Array, max_share: float) -> pa.Array:
     kept, counts, dropped = [], [], []
     for text, gone in zip(texts.cast(pa.binary()), common.to_pylist(), strict=True):
         rows = (text.as_py() or b"").split(b"\n")
         gone = set(gone or ())
         stay = [x for x in rows if _digest(x) not in gone] if gone else rows
-        if len(rows) - len(stay) > max_share * len(rows):
+        if gone and _size(rows) - _size(stay) > max_share * _size(rows):
             stay = rows
         kept.append(b"\n".join(stay).decode())
         counts.append(len(rows))
@@ -57,8 +61,9 @@ def drop_common_lines(docs: DataFrame, *, text: str = "text", min_docs: int = 10
     A line's key is the line without ASCII white space at its ends, A-Z
     lower-cased. Keys under ``min_chars`` characters never count as common.
     The remaining lines keep their order, joined by a line feed. A document
-    with more than ``max_share`` of its lines common is left whole: it is
-    itself a copy, not a text with boilerplate around it.
+    with more than ``max_share`` of its characters in common lines is left
+    whole: it is itself a copy, not a text with boilerplate around it. White
+    space at the ends of lines doesn't count for that share.
 
     Returns the input columns with the text replaced, plus ``n_lines`` (before
     dropping) and ``n_dropped``; input columns of those names are replaced.

@@ -39,12 +39,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that ten or more documents share, unless they make up most of a document.
+    """Drop lines that ten or more documents share, unless they make up nearly all of a document.
 
-    Such a document is a copy among many. It stays whole for the next stage,
+    A document with 95% of its characters in such lines is a copy among many. It stays whole for the next stage,
     which keeps one of them; here all copies would lose their text.
     """
-    changed = drop_common_lines(docs, min_docs=10, max_share=0.5).select(*docs.columns)
+    changed = drop_common_lines(docs, min_docs=10, max_share=0.95).select(*docs.columns)
     return changed.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
 
 

@@ -28,6 +28,13 @@ def test_documents_mostly_made_of_common_lines_can_stay_whole(documents):
     assert out == {1: "a\nb\nc", 2: "a\nb\nd", 3: "x\ny"}
 
 
+def test_a_text_of_its_own_between_many_common_lines_loses_them(documents):
+    own = "a long paragraph that stands nowhere else " * 5
+    docs = documents((1, f"a\nb\nc\n{own}"), (2, f"a\nb\nc\n{own.upper()}2"), (3, "a\nb\nc"))
+    out = {r.doc_id: r.text for r in drop_common_lines(docs, min_docs=2, max_share=0.95).collect()}
+    assert out == {1: own, 2: f"{own.upper()}2", 3: "a\nb\nc"}
+
+
 def test_no_documents(documents):
     assert drop_common_lines(documents()).count() == 0
     assert assign_shards(documents(), 4, order_by=["doc_id"]).count() == 0

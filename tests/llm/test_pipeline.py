@@ -9,6 +9,13 @@ def test_stages_clean_the_odd_documents(spark, odd_dir):
     assert len(set(ids)) == len(ids) and 0.6 * before.count() < len(ids) < before.count()
 
 
+def test_boilerplate_goes_from_texts_with_more_common_lines_than_own_ones(spark, odd_dir):
+    rows = [(k, f"Home\nAbout us\n{k} is told of in this paragraph, which no other document has\nImprint") for k in range(10)]
+    docs = spark.createDataFrame([(*r, 90) for r in rows], "doc_id long, text string, n_chars long")
+    out = corpus_pipeline.drop_boilerplate(spark, docs, odd_dir).collect()
+    assert {r.text for r in out} == {text.split("\n")[2] for _, text in rows}
+
+
 def test_stages_take_repeated_missing_and_no_rows(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").limit(60)
     text = docs.filter("n_chars > 400").first().text
