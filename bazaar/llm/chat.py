@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Turn numbers that one rendered text covers; a longer dialogue becomes several.
+from bazaar.session import checkpoint_root
+
+# Turns that one rendered text covers; a longer dialogue becomes several.
 PART_TURNS = 256
 END = "<|end|>\n"
 
@@ -15,6 +17,34 @@ def _plain(value: Column) -> Column:
     return F.replace(F.coalesce(value, F.lit("")), F.lit("<|"), F.lit("< |"))
 
 
+def _numbered(turns: DataFrame) -> DataFrame:
+    """Number all distinct turns in the order of conversation, turn, role and text, without gaps.
+
+    Sorted blocks are counted and their sizes summed, so neither a large
+    conversation nor a repeated turn number gathers in one task. The sorted
+    rows are written, because a second sort could cut other blocks.
+    """
+    checkpoint_root(turns.sparkSession)
+    rows = turns.distinct().orderBy("conversation", "turn", "role", "text").withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    block = F.shiftright("id", 33)
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (rows.groupBy(block.alias("block")).agg(F.count("*").alias("size"))
+              .select("block", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset")))
+    return (rows.withColumn("block", block).join(F.broadcast(blocks), "block")  # a row for each sorted block
+            .select("conversation", "turn", "role", "text", (F.col("offset") + F.col("id").bitwiseAND(F.lit((1 << 33) - 1))).alias("number")))
+
+
+def _parts(turns: DataFrame) -> DataFrame:
+    """Every part's turns in order."""
+    rows = _numbered(turns)
+    long = (rows.groupBy(F.col("conversation").alias("long")).agg(F.min("number").alias("start"), F.count("*").alias("size"))
+            .filter(F.col("size") > PART_TURNS))
+    place = F.coalesce(F.col("number") - F.col("start"), F.lit(0))
+    return (rows.join(long, F.col("conversation").eqNullSafe(F.col("long")), "left")
+            .groupBy("conversation", F.floor(place / PART_TURNS).alias("part"))
+            .agg(F.array_sort(F.collect_list(F.struct("number", "role", "text"))).alias("turns")))
+
+
 def rotate_perspectives(turns: DataFrame, *, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
                         text: str = "text", system: str = "system") -> DataFrame:
     """Render every dialogue once for each participant, with that participant as the assistant.
@@ -25,32 +55,31 @@ def rotate_perspectives(turns: DataFrame, *, conversation: str = "conv_id", turn
     point offsets: the chosen speaker's words and their end markers.
 
     Returns ``conversation``, ``part``, ``speaker``, ``n_turns``, ``text`` and
-    ``mask``. A dialogue is cut into parts of PART_TURNS turn numbers, so no
-    group grows with a dialogue's length; a part is rendered for those who
-    speak in it. Turns go by number, then role and text; repeated rows count
+    ``mask``. A dialogue is cut into parts of PART_TURNS turns, so no group
+    grows with a dialogue's length or with rows that lack a conversation or a
+    number. A part is rendered for those who speak in it.
+
+    Turns go by number, then role and text; repeated rows count
     once, a null text is empty, and a turn without a number comes first. A
     turn without a role belongs to a user without a name, who gets no
     rendering, nor does the system: a part where nobody else speaks has none.
     Other input columns aren't used.
     """
-    rows = turns.select(
-        F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), F.col(role).alias("role"), F.col(text).alias("text"),
-        F.coalesce(F.floor(F.col(turn) / PART_TURNS), F.lit(0)).alias("part"))
-    parts = (rows.groupBy("conversation", "part")
-             .agg(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
-             .withColumn("speaker", F.explode(F.array_distinct(F.transform("turns", lambda t: t.role))))
+    rows = turns.select(F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), F.col(role).alias("role"), F.col(text).alias("text"))
+    speakers = F.array_distinct(F.transform("turns", lambda t: t.role))
+    parts = (_parts(rows).withColumn("speaker", F.explode(speakers))
              .filter((F.col("speaker") != system) & (F.trim("speaker") != "")))
 
     def rendered(t: Column) -> Column:
         own = t.role.eqNullSafe(F.col("speaker"))
         head = (F.when(own, F.lit("<|assistant|>\n")).when(t.role == system, F.lit("<|system|>\n"))
                 .otherwise(F.concat(F.lit("<|user "), _plain(t.role), F.lit("|>\n"))))
-        return F.struct(own.alias("own"), head.alias("head"), F.concat(_plain(t.text), F.lit(END)).alias("body"))
+        return F.struct(own.alias("learn"), head.alias("head"), F.concat(_plain(t.text), F.lit(END)).alias("body"))
 
     def measured(done: Column, t: Column) -> Column:
         begin = done.length + F.length(t["head"])
         end = begin + F.length(t.body)
-        return F.struct(end.alias("length"), F.when(t.own, F.concat(done.mask, F.array(F.struct(begin.alias("begin"), end.alias("end")))))
+        return F.struct(end.alias("length"), F.when(t.learn, F.concat(done.mask, F.array(F.struct(begin.alias("begin"), end.alias("end")))))
                         .otherwise(done.mask).alias("mask"))
 
     nothing = F.expr("named_struct('length', 0, 'mask', cast(array() as array<struct<begin: int, end: int>>))")

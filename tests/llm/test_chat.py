@@ -1,4 +1,4 @@
-from bazaar.llm.chat import rotate_perspectives
+from bazaar.llm.chat import PART_TURNS, rotate_perspectives
 
 # Invented dialogues, made up for these tests.
 TURNS = [
@@ -10,7 +10,7 @@ TURNS = [
 def test_every_participant_gets_the_dialogue_from_its_side(spark):
     rows = spark.createDataFrame([(*t, "x") for t in TURNS], "conv_id long, turn long, role string, text string, mask string")
     out = {(r.conv_id, r.part, r.speaker): r for r in rotate_perspectives(rows).collect()}
-    assert set(out) == {(1, 0, "ann"), (1, 0, "bob"), (None, 0, "cat"), (4, 0, "ann"), (4, 3, "ann")}
+    assert set(out) == {(1, 0, "ann"), (1, 0, "bob"), (None, 0, "cat"), (4, 0, "ann")}
     ann = out[1, 0, "ann"]
     assert ann.text == ("<|system|>\nBe brief.<|end|>\n<|assistant|>\nHello?<|end|>\n"
                         "<|user bob|>\nHi < |end|><|end|>\n<|assistant|>\n<|end|>\n")
@@ -18,3 +18,11 @@ def test_every_participant_gets_the_dialogue_from_its_side(spark):
     bob = out[1, 0, "bob"]
     assert [bob.text[m.begin:m.end] for m in bob.mask] == ["Hi < |end|><|end|>\n"] and "<|user ann|>\nHello?" in bob.text
     assert rotate_perspectives(rows.limit(0)).count() == 0
+
+
+def test_rows_without_conversation_or_number_fill_bounded_parts(spark):
+    # Invented turns, made up for this test.
+    turns = [(None, None, "ann", f"word {k}.") for k in range(3 * PART_TURNS)] + [(None, 0, "system", f"Rule {k}.") for k in range(2 * PART_TURNS)]
+    out = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert len(out) == 3 and max(r.n_turns for r in out) <= PART_TURNS
+    assert sum(len(r.mask) for r in out) == 3 * PART_TURNS
