@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from bazaar.session import checkpoint_root
 
-# Turns that one rendered text covers; a longer dialogue becomes several.
+# Turns that one rendered text covers; a longer dialogue becomes several, each
+# with the last CARRIED_TURNS turns of the one before it as context.
 PART_TURNS = 256
+CARRIED_TURNS = 32
 END = "<|end|>\n"
 
 
@@ -34,15 +36,22 @@ def _numbered(turns: DataFrame) -> DataFrame:
             .select("conversation", "turn", "role", "text", (F.col("offset") + F.col("id").bitwiseAND(F.lit((1 << 33) - 1))).alias("number")))
 
 
-def _parts(turns: DataFrame) -> DataFrame:
-    """Every part's turns in order."""
+def _parts(turns: DataFrame, system: str) -> DataFrame:
+    """Every part's turns in order; ``fresh`` tells its own from those carried into it."""
     rows = _numbered(turns)
-    long = (rows.groupBy(F.col("conversation").alias("long")).agg(F.min("number").alias("start"), F.count("*").alias("size"))
-            .filter(F.col("size") > PART_TURNS))
+    is_system = F.col("role").eqNullSafe(F.lit(system))
+    long = (rows.groupBy(F.col("conversation").alias("long")).agg(
+        F.min("number").alias("start"), F.count("*").alias("size"), F.count_if(is_system).alias("systems"))
+        .filter(F.col("size") > PART_TURNS))
     place = F.coalesce(F.col("number") - F.col("start"), F.lit(0))
+    last = F.coalesce(F.floor((F.col("size") - 1) / PART_TURNS), F.lit(0))
+    until = (F.when(is_system & (F.col("systems") <= PART_TURNS), last)
+             .when(place % PART_TURNS >= PART_TURNS - CARRIED_TURNS, F.least(F.col("home") + 1, last)).otherwise(F.col("home")))
     return (rows.join(long, F.col("conversation").eqNullSafe(F.col("long")), "left")
-            .groupBy("conversation", F.floor(place / PART_TURNS).alias("part"))
-            .agg(F.array_sort(F.collect_list(F.struct("number", "role", "text"))).alias("turns")))
+            .withColumn("home", F.floor(place / PART_TURNS))
+            .withColumn("part", F.explode(F.sequence("home", until)))
+            .groupBy("conversation", "part")
+            .agg(F.array_sort(F.collect_list(F.struct("number", "role", "text", (F.col("part") == F.col("home")).alias("fresh")))).alias("turns")))
 
 
 def rotate_perspectives(turns: DataFrame, *, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
@@ -57,7 +66,12 @@ def rotate_perspectives(turns: DataFrame, *, conversation: str = "conv_id", turn
     Returns ``conversation``, ``part``, ``speaker``, ``n_turns``, ``text`` and
     ``mask``. A dialogue is cut into parts of PART_TURNS turns, so no group
     grows with a dialogue's length or with rows that lack a conversation or a
-    number. A part is rendered for those who speak in it.
+    number. Each part begins with the system turns of all parts before it and
+    the last CARRIED_TURNS turns of the part before; they count in
+    ``n_turns``, but the mask leaves them out. Only under a key with more than
+    PART_TURNS system turns, which many dialogues must share, system turns
+    stay in their own part. A part is rendered for those who speak in it: for
+    others it has nothing to learn.
 
     Turns go by number, then role and text; repeated rows count
     once, a null text is empty, and a turn without a number comes first. A
@@ -66,15 +80,15 @@ def rotate_perspectives(turns: DataFrame, *, conversation: str = "conv_id", turn
     Other input columns aren't used.
     """
     rows = turns.select(F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), F.col(role).alias("role"), F.col(text).alias("text"))
-    speakers = F.array_distinct(F.transform("turns", lambda t: t.role))
-    parts = (_parts(rows).withColumn("speaker", F.explode(speakers))
+    speakers = F.array_distinct(F.transform(F.filter("turns", lambda t: t.fresh), lambda t: t.role))
+    parts = (_parts(rows, system).withColumn("speaker", F.explode(speakers))
              .filter((F.col("speaker") != system) & (F.trim("speaker") != "")))
 
     def rendered(t: Column) -> Column:
         own = t.role.eqNullSafe(F.col("speaker"))
         head = (F.when(own, F.lit("<|assistant|>\n")).when(t.role == system, F.lit("<|system|>\n"))
                 .otherwise(F.concat(F.lit("<|user "), _plain(t.role), F.lit("|>\n"))))
-        return F.struct(own.alias("learn"), head.alias("head"), F.concat(_plain(t.text), F.lit(END)).alias("body"))
+        return F.struct((own & t.fresh).alias("learn"), head.alias("head"), F.concat(_plain(t.text), F.lit(END)).alias("body"))
 
     def measured(done: Column, t: Column) -> Column:
         begin = done.length + F.length(t["head"])

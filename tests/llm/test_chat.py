@@ -1,4 +1,4 @@
-from bazaar.llm.chat import PART_TURNS, rotate_perspectives
+from bazaar.llm.chat import CARRIED_TURNS, PART_TURNS, rotate_perspectives
 
 # Invented dialogues, made up for these tests.
 TURNS = [
@@ -20,9 +20,23 @@ def test_every_participant_gets_the_dialogue_from_its_side(spark):
     assert rotate_perspectives(rows.limit(0)).count() == 0
 
 
+def test_later_parts_keep_the_system_turn_and_what_was_said_before(spark):
+    # An invented dialogue, made up for this test.
+    turns = [(1, 0, "system", "Be brief.")] + [(1, k, ("ann", "bob")[k % 2], f"word {k}.") for k in range(1, 2 * PART_TURNS + 10)]
+    out = {(r.part, r.speaker): r for r in rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
+    assert set(out) == {(p, s) for p in range(3) for s in ("ann", "bob")}
+    learnt = []
+    for (part, _), r in out.items():
+        assert r.text.startswith("<|system|>\nBe brief.<|end|>\n") and r.text.count("Be brief.") == 1
+        if part:
+            assert r.text.split("\n")[3] == f"word {part * PART_TURNS - CARRIED_TURNS}.<|end|>"
+        learnt += [r.text[m.begin:m.end] for m in r.mask]
+    assert sorted(learnt) == sorted(f"{t[3]}<|end|>\n" for t in turns[1:])
+
+
 def test_rows_without_conversation_or_number_fill_bounded_parts(spark):
     # Invented turns, made up for this test.
     turns = [(None, None, "ann", f"word {k}.") for k in range(3 * PART_TURNS)] + [(None, 0, "system", f"Rule {k}.") for k in range(2 * PART_TURNS)]
     out = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
-    assert len(out) == 3 and max(r.n_turns for r in out) <= PART_TURNS
+    assert len(out) == 3 and max(r.n_turns for r in out) <= PART_TURNS + CARRIED_TURNS
     assert sum(len(r.mask) for r in out) == 3 * PART_TURNS
