@@ -116,14 +116,18 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text
 
     At most SAMPLE_PER_CLASS documents of up to SAMPLE_BYTES bytes per label
     are drawn, by the order of a hash of their key; that bounds what reaches
-    the driver. Rows with a null key or a label other than 0 and 1 are unused.
+    the driver. Rows with a null key or a label other than 0 and 1 are unused. A
+    key labelled several times takes the label it has more often, and none if
+    both are as frequent; of several documents with its key the least text counts.
     """
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).dropna()
+    known = (known.filter("label in (0, 1)").groupBy("key").agg(F.avg("label").alias("share")).filter("share != 0.5")
+             .select("key", (F.col("share") > 0.5).cast("int").alias("label")))
     drawn = [known.filter(F.col("label") == c).orderBy(F.xxhash64("key"), "key").limit(SAMPLE_PER_CLASS) for c in (0, 1)]
     rows = (docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
             .filter(F.octet_length("text") <= SAMPLE_BYTES)
             .join(F.broadcast(drawn[0].union(drawn[1])), "key")  # at most 2 * SAMPLE_PER_CLASS rows
-            .select("key", "text", "label").toArrow().sort_by([("key", "ascending"), ("text", "ascending")]))
+            .groupBy("key", "label").agg(F.min("text").alias("text")).toArrow().sort_by([("key", "ascending"), ("text", "ascending")]))
     return train(rows["text"].to_pylist(), rows["label"].to_pylist())
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from bazaar.llm import buffers, lm
+from bazaar.llm import buffers, lm, quality
 from bazaar.llm.quality import fit_quality, quality_score, train
 
 WORDS = "river stone window morning garden paper engine little silver answer".split()
@@ -33,6 +33,16 @@ def test_classifier_separates_held_out_texts(spark):
     assert out[900] == out[901] == out[902] and 0 <= out[900] <= 1
 
 
+def test_repeated_keys_and_labels_give_one_document_each(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SAMPLE_PER_CLASS", 3)
+    drawn = []
+    monkeypatch.setattr(quality, "train", lambda texts, labels: drawn.extend(zip(texts, labels, strict=True)))
+    docs = spark.createDataFrame([(k, f"text {k}") for k in range(6)] + [(k, f"text {k} again") for k in range(6)] * 20, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k > 2)) for k in range(6)] * 9 + [(0, 1), (7, 0), (7, 1)], "doc_id long, quality int")
+    fit_quality(docs, labels)
+    assert sorted(drawn) == [(f"text {k}", int(k > 2)) for k in range(6)]
+
+
 def test_classifier_without_labels_and_for_any_batching():
     assert train([], []).score(pa.array(["a", None])).tolist() == [0.5, 0.5]
     rng = random.Random(4)
