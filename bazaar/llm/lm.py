@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,12 @@ from bazaar.llm.hashtable import HashTable
 from bazaar.session import checkpoint_root
 
 # Bytes of context, and the number of distinct context-and-symbol entries up
-# to which every task can hold the trie. A larger trie is summed up to the
-# longest context that fits, one byte at least.
+# to which every task can hold the trie. Of a larger trie tasks hold the most
+# frequent entries, and the rest is looked up by a join.
 MAX_CONTEXT = 4
 MAX_ENTRIES = 1 << 22
+# Entries of a larger trie that are built into one part of it.
+PART_ENTRIES = 1 << 20
 # Words whose counts every task holds; the rest is looked up by a join.
 MAX_WORDS = 1 << 20
 # Distinct keys that a task gathers before it passes their counts on.
@@ -120,8 +123,13 @@ class ByteTrie:
     at most.
     """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, context: int):
-        """``keys``: symbols packed with ``context`` bytes of context, distinct."""
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, context: int, pairs: tuple[np.ndarray, np.ndarray] | None = None):
+        """``keys``: symbols packed with ``context`` bytes of context, distinct.
+
+        A part of a trie has all entries whose contexts end with certain two
+        bytes; ``pairs`` then holds the whole trie's sorted entries with one
+        byte of context, and their counts.
+        """
         self.context, self.levels = context, []
         order = np.argsort(keys)
         keys, counts = keys[order], counts[order]
@@ -132,8 +140,11 @@ class ByteTrie:
                      "total": total, "seen": seen}
             if k:
                 mask = np.uint64((1 << (8 * k)) - 1)
-                shorter, place = np.unique(keys & mask, return_inverse=True)
-                sums = np.bincount(place, counts)
+                if k == 2 and pairs:
+                    (shorter, sums), place = pairs, np.searchsorted(pairs[0], keys & mask)
+                else:
+                    shorter, place = np.unique(keys & mask, return_inverse=True)
+                    sums = np.bincount(place, counts)
                 parents, parent = np.unique(shorter >> np.uint64(8), return_inverse=True)
                 at = np.searchsorted(parents, nodes & (mask >> np.uint64(8)))
                 # What is left one level up when this node's own symbols are excluded.
@@ -172,14 +183,40 @@ class ByteTrie:
         return out
 
 
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    sizes = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(sizes), pa.array(np.concatenate([np.zeros(0, np.uint64), *rows]).view(np.int64)))
+
+
+@dataclass(frozen=True)
+class FrequentSymbols:
+    """The log10 probabilities of a large trie's most frequent entries."""
+
+    keys: HashTable
+    logs: np.ndarray
+    context: int = MAX_CONTEXT
+
+    def log10(self, packed: np.ndarray) -> np.ndarray:
+        """As of ``ByteTrie``, but not a number for symbols that aren't held."""
+        place = self.keys.find(packed)
+        return np.where(place >= 0, self.logs[place], np.nan)
+
+
 def _scorer(shared):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, table, logs = shared.value
         for batch in batches:
-            model = np.zeros(len(batch))
+            model, unheld = np.zeros(len(batch)), [[np.zeros(0, np.uint64)] for _ in range(len(batch))]
             if trie:
                 for row, after, packed, at in grams(*utf8(batch[1]), trie.context):
-                    add_by_row(model[row:after], trie.log10(packed), at)
+                    found = trie.log10(packed)
+                    missing = np.flatnonzero(np.isnan(found))
+                    if len(missing):
+                        found[missing] = 0
+                        edges = np.searchsorted(missing, at)
+                        for k in np.flatnonzero(np.diff(edges)):
+                            unheld[row + k].append(packed[missing[edges[k]:edges[k + 1]]])
+                    add_by_row(model[row:after], found, at)
             tokens, known, base, rare = [], [], [], []
             for text in batch[1].cast(pa.binary()):
                 size = held = total = 0
@@ -192,35 +229,74 @@ def _scorer(shared):
                 tokens.append(size)
                 known.append(held)
                 base.append(total)
-                rare.append(np.concatenate(rest).view(np.int64))
-            sizes = np.concatenate([[0], np.cumsum([len(r) for r in rare])]).astype(np.int32)
+                rare.append(np.concatenate(rest))
             yield pa.RecordBatch.from_arrays(
                 [batch[0], pa.array(tokens, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()),
-                 pa.array(model), pa.ListArray.from_arrays(pa.array(sizes), pa.array(np.concatenate(rare)))],
-                names=["row", "n_tokens", "n_known", "base", "score", "rare"])
+                 pa.array(model), _lists(rare), _lists([np.concatenate(u) for u in unheld])],
+                names=["row", "n_tokens", "n_known", "base", "score", "rare", "unheld"])
     return score
 
 
-def _byte_trie(counts: DataFrame) -> ByteTrie | None:
-    context, table = MAX_CONTEXT, counts.filter(F.col("kind") == GRAM).select("key", "count")
-    while context > 1 and table.count() > MAX_ENTRIES:
-        context -= 1
-        table = (table.groupBy(F.col("key").bitwiseAND(F.lit((1 << (8 * (context + 1))) - 1)).alias("key"))
-                 .agg(F.sum("count").alias("count")))
+def _byte_trie(counts: DataFrame) -> tuple[ByteTrie | FrequentSymbols | None, Callable[[DataFrame], DataFrame] | None]:
+    """What tasks hold of the trie, and if that isn't all, a function that gives the odds of other symbols."""
+    table = counts.filter(F.col("kind") == GRAM).select("key", "count")
+    if table.count() > MAX_ENTRIES:
+        look_up = _trie_in_parts(table)
+        held = look_up(table.filter(F.col("count") >= _frequent(table, MAX_ENTRIES)).select("key")).toArrow()  # MAX_ENTRIES rows at most
+        return FrequentSymbols(HashTable(held["key"].to_numpy().view(np.uint64)), np.append(held["log"].to_numpy(), np.nan)), look_up
     found = table.toArrow()  # MAX_ENTRIES rows at most
     if not len(found):
-        return None
-    return ByteTrie(found["key"].to_numpy().view(np.uint64), found["count"].to_numpy(), context)
+        return None, None
+    return ByteTrie(found["key"].to_numpy().view(np.uint64), found["count"].to_numpy(), MAX_CONTEXT), None
 
 
-def _frequent(counts: DataFrame) -> int:
-    """The least count such that at most MAX_WORDS words reach it."""
+def _trie_in_parts(table: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function from distinct packed symbols (``key``) to their log10 probabilities (``log``) by the whole trie.
+
+    All that a symbol's odds depend on has the same last two bytes of context,
+    but for the contexts of one byte and none, which every task holds. So the
+    trie falls into parts by those two bytes, each built in one task.
+    """
+    spark = table.sparkSession
+
+    def ending(context: int) -> Column:
+        return F.col("key").bitwiseAND(F.lit((1 << (8 * (context + 1))) - 1))
+
+    found = table.groupBy(ending(1).alias("key")).agg(F.sum("count").alias("count")).orderBy("key").toArrow()  # 65,536 rows at most
+    pairs = spark.sparkContext.broadcast((found["key"].to_numpy().view(np.uint64), found["count"].to_numpy().astype(float)))
+    two = F.shiftright(ending(2), 8)
+    sizes = table.groupBy(two.alias("two")).count().orderBy("two").collect()  # 65,536 rows at most
+    rows, part, size = [], 0, 0
+    for ends, n in sizes:
+        if size and size + n > PART_ENTRIES:
+            part, size = part + 1, 0
+        rows.append((ends, part))
+        size += n
+    parts = F.broadcast(spark.createDataFrame(rows, "two long, part int"))
+
+    def score(known: pa.Table, asked: pa.Table) -> pa.Table:
+        keys = asked["asked"].to_numpy()
+        if not len(keys):
+            return pa.table({"key": pa.array([], pa.int64()), "log": pa.array([], pa.float64())})
+        trie = ByteTrie(known["key"].to_numpy().view(np.uint64), known["count"].to_numpy(), MAX_CONTEXT, pairs.value)
+        return pa.table({"key": keys, "log": trie.log10(keys.view(np.uint64))})
+
+    def look_up(asked: DataFrame) -> DataFrame:
+        # Contexts never seen with two bytes go to any part: only shorter ones count for them.
+        dealt = asked.withColumn("two", two).join(parts, "two", "left").select(F.col("key").alias("asked"), F.coalesce("part", F.col("two") % (part + 1)).alias("home"))
+        known = table.withColumn("two", two).join(parts, "two").select("key", "count", "part")
+        return known.groupBy("part").cogroup(dealt.groupBy("home")).applyInArrow(score, "key long, log double")
+    return look_up
+
+
+def _frequent(counts: DataFrame, most: int) -> int:
+    """The least count such that at most ``most`` keys reach it."""
     band = F.floor(F.log2("count") * 8)
     sizes = sorted(counts.groupBy(band.alias("band")).agg(F.count("*").alias("n"), F.min("count").alias("least")).collect(), reverse=True)
     held, least = 0, 2**62
     for _, n, smallest in sizes:
         held += n
-        if held > MAX_WORDS:
+        if held > most:
             break
         least = smallest
     return least
@@ -237,7 +313,9 @@ def language_model_scores(docs: DataFrame, learn: Column, *, key: str = "doc_id"
 
     All training texts are counted, each task summing its own before the
     shuffle. Tasks hold the byte trie and the most frequent words; counts of
-    rarer words, whose number has no bound, come by a join on their hash.
+    rarer words, whose number has no bound, come by a join on their hash. So
+    do the odds of rarer symbols in their contexts if the trie has more than
+    MAX_ENTRIES entries: scores don't depend on where they are looked up.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -246,19 +324,25 @@ def language_model_scores(docs: DataFrame, learn: Column, *, key: str = "doc_id"
               .groupBy("kind", "key").agg(F.sum("count").alias("count")).checkpoint())
     word_counts = counts.filter(F.col("kind") == WORD).select("key", "count")
     total, distinct = word_counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    least = _frequent(word_counts)
+    least = _frequent(word_counts, MAX_WORDS)
     frequent = word_counts.filter(F.col("count") >= least).toArrow()  # MAX_WORDS rows at most
+    trie, look_up = _byte_trie(counts)
     shared = spark.sparkContext.broadcast((
-        _byte_trie(counts), HashTable(frequent["key"].to_numpy().view(np.uint64)),
+        trie, HashTable(frequent["key"].to_numpy().view(np.uint64)),
         np.log10(frequent["count"].to_numpy() + 1.0)))
 
     held = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     scored = (held.select(F.struct(F.monotonically_increasing_id().alias("id"), "key").alias("row"), "text")
               .mapInArrow(_scorer(shared), f"row struct<id: long, key: {held.schema['key'].dataType.simpleString()}>, "
-                          "n_tokens long, n_known long, base double, score double, rare array<long>").checkpoint())
+                          "n_tokens long, n_known long, base double, score double, rare array<long>, unheld array<long>").checkpoint())
     rare = (scored.select(F.col("row.id").alias("id"), F.explode("rare").alias("key"))
             .join(word_counts.filter(F.col("count") < least), "key")
             .groupBy("id").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("logs")))
+    if look_up:
+        asked = scored.select(F.col("row.id").alias("id"), F.explode("unheld").alias("key"))
+        odds = asked.join(look_up(asked.select("key").distinct()), "key").groupBy("id").agg(F.sum("log").alias("unheld_score"))
+        scored = (scored.join(odds.withColumnRenamed("id", "of"), F.col("row.id") == F.col("of"), "left")
+                  .withColumn("score", F.col("score") + F.coalesce("unheld_score", F.lit(0.0))))
     prior = float(np.log10(total + distinct + 1)) if total else 0.0
     return (scored.select("row.*", "n_tokens", "n_known", "base", "score").join(rare, "id", "left")
             .select(F.col("key").alias(key), "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),

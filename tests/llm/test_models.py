@@ -70,6 +70,18 @@ def test_word_baseline_equals_its_formula(spark, monkeypatch):
     assert {(r.train_tokens, r.base_score, r.score) for r in nothing} == {(0, 0.0, 0.0)}
 
 
+def test_scores_are_the_same_however_much_of_the_trie_tasks_hold(spark, monkeypatch):
+    rng = random.Random(8)
+    rows = [(k, prose(rng, rng.randrange(0, 30)) if k % 4 else "".join(rng.choices("qxzjkvw é", k=40))) for k in range(60)] + [(60, None), (61, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = lambda: {r.doc_id: r.score for r in lm.language_model_scores(docs, F.col("doc_id") % 3 != 0).collect()}
+    whole = scores()
+    monkeypatch.setattr(lm, "PART_ENTRIES", 400)
+    for held in (300, 0):
+        monkeypatch.setattr(lm, "MAX_ENTRIES", held)
+        assert scores() == pytest.approx(whole)
+
+
 def trie(texts, context=3):
     tally = lm._Tally()
     for _, _, packed, _ in lm.grams(*buffers.utf8(pa.array(texts)), context):
