@@ -71,7 +71,7 @@ def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every passage of 25 or more words that stands in an earlier document too, as a span of the later one."""
+    """Every line, and every passage of 25 or more words, that already stands earlier, as a span of the later text."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeats(docs).select("doc_id", F.explode("removed").alias("span")).select("doc_id", "span.*")
 

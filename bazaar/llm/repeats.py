@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.buffers import LOWER, pieces, span_hashes, utf8, word_hashes
+from bazaar.llm.buffers import BLANK, LOWER, pieces, span_hashes, utf8
+from bazaar.session import checkpoint_root
 
-# Repeated units count from this many words in a row.
+# A passage that isn't a whole line counts from this many words.
 MIN_WORDS = 25
+# Words hashed together to find where texts may share a passage.
+SEED_WORDS = 8
 
-STOPS = np.isin(np.arange(256), list(b".!?\n"))
+# The lowest bit of a hash tells whole lines from other passages.
+LINE = np.uint64(1)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -22,60 +27,136 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def units(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Cut every text into units of a few words: (row, hash, first byte, byte after the last, words) of each.
-
-    A unit ends with a line, with a sentence, or after a word that a hash of
-    the word picks (one in eight). So a passage falls into the same units
-    wherever it was pasted, but for a few words at its ends. White space and
-    the case of A-Z don't count in the hash.
+def _words(text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of every word; characters of scripts without spaces are words of their own."""
+    following = np.append(text[1:], np.uint8(0))
+    # U+3000 to U+9FFF (Chinese, Japanese), U+0E00 to U+0EFF (Thai, Lao): three bytes each.
+    alone = ((text >= 0xE3) & (text <= 0xE9)) | ((text == 0xE0) & (following >= 0xB8) & (following <= 0xBB))
+    solid = ~BLANK[text]
+    first = alone.copy()
+    first[3:] |= alone[:-3]
+    first[1:] |= ~solid[:-1]
+    first[at[:-1][at[:-1] < len(text)]] = True
+    first[:1] = True
+    first &= solid
+    last = solid.copy()
+    last[:-1] &= ~solid[1:] | first[1:]
+    edges = at[1:-1][(at[1:-1] > 0) & (at[1:-1] < len(text))] - 1
+    last[edges] = solid[edges]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` values in a row."""
+    size = 1
+    while 2 * size <= width:
+        values, size = np.minimum(values[:-size], values[size:]), 2 * size
+    return np.minimum(values[:len(values) - width + size], values[width - size:])
+
+
+@dataclass(frozen=True)
+class Piece:
+    """Lines and passages of ``min_words`` words in a piece of text, by the numbers of their words."""
+
+    begins: np.ndarray  # of each word, in bytes
+    ends: np.ndarray
+    line_row: np.ndarray
+    line: np.ndarray  # hashes
+    line_first: np.ndarray
+    line_after: np.ndarray
+    row: np.ndarray
+    passage: np.ndarray  # hashes
+    seed: np.ndarray
+    first: np.ndarray
+
+
+def read(data: np.ndarray, starts: np.ndarray, min_words: int) -> Iterator[Piece]:
+    """All lines and passages of every text. White space and the case of A-Z don't count in their hashes.
+
+    A passage's seed is the least hash of SEED_WORDS words in it: equal
+    passages have equal seeds, and neighbouring ones mostly share theirs.
     """
+    width = min(SEED_WORDS, min_words)
     for row, after, low, high in pieces(starts):
         text, at = LOWER[data[low:high]], np.clip(starts[row:after + 1], low, high) - low
-        begins, ends, words = word_hashes(text, at)
+        begins, ends = _words(text, at)
         if not len(begins):
             continue
-        words = _mixed(words)
-        following = np.minimum(ends, len(text) - 1)
-        cut = STOPS[text[ends - 1]] | (text[following] == 10) | (words >> np.uint64(61) == 0)
+        words = _mixed(span_hashes(text, begins, ends))
         owner = np.searchsorted(at, begins, side="right") - 1
-        cut[:-1] |= owner[1:] != owner[:-1]
-        cut[-1] = True
-        last = np.flatnonzero(cut)
-        first = np.concatenate([[0], last[:-1] + 1])
-        yield row + owner[first], _mixed(span_hashes(words, first, last + 1)), low + begins[first], low + ends[last], last + 1 - first
-
-
-def _unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, digest, _, _, _ in units(*utf8(batch[2])):
-            kept = np.unique(np.stack([row, digest.view(np.int64)]), axis=1) if len(row) else np.zeros((2, 0), np.int64)
-            at = pa.array(kept[0])
-            yield pa.RecordBatch.from_arrays([batch[0].take(at), batch[1].take(at), pa.array(kept[1])],
-                                             names=["key", "text_hash", "unit"])
+        line = np.cumsum(text == 10)[begins]
+        head = np.flatnonzero(np.concatenate([[True], (line[1:] != line[:-1]) | (owner[1:] != owner[:-1])]))
+        tail = np.append(head[1:], len(words))
+        first, passage, seed = np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        if len(words) >= min_words:
+            first = np.arange(len(words) - min_words + 1)
+            first = first[owner[first] == owner[first + min_words - 1]]
+            passage = _mixed(span_hashes(words, first, first + min_words)) & ~LINE
+            grams = np.arange(len(words) - width + 1)
+            seed = (_least(_mixed(span_hashes(words, grams, grams + width)), min_words - width + 1) & ~LINE)[first]
+        yield Piece(low + begins, low + ends, row + owner[head], _mixed(span_hashes(words, head, tail)) | LINE, head, tail,
+                    row + owner[first], passage, seed, first)
+
+
+def _rows(batch: pa.RecordBatch, row: np.ndarray, unit: np.ndarray) -> pa.RecordBatch:
+    """Key, text hash and unit, each unit once a row."""
+    order = np.lexsort((unit, row))
+    row, unit = row[order], unit[order]
+    fresh = np.ones(len(row), bool)
+    fresh[1:] = (row[1:] != row[:-1]) | (unit[1:] != unit[:-1])
+    at = pa.array(row[fresh])
+    return pa.RecordBatch.from_arrays([batch[0].take(at), batch[1].take(at), pa.array(unit[fresh].view(np.int64))],
+                                      names=["key", "text_hash", "unit"])
+
+
+def _lines_and_seeds(min_words: int):
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for p in read(*utf8(batch[2]), min_words):
+                fresh = np.ones(len(p.seed), bool)
+                fresh[1:] = (p.seed[1:] != p.seed[:-1]) | (p.row[1:] != p.row[:-1])
+                yield _rows(batch, np.concatenate([p.line_row, p.row[fresh]]), np.concatenate([p.line, p.seed[fresh]]))
+    return explode
+
+
+def _passages(min_words: int):
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shared = np.unique(batch[3].flatten().to_numpy()).view(np.uint64)
+            for p in read(*utf8(batch[2]), min_words):
+                near = np.isin(p.seed, shared)
+                yield _rows(batch, p.row[near], p.passage[near])
+    return explode
 
 
 def _removed(texts: pa.Array, repeats: pa.Array, min_words: int) -> pa.Array:
-    """Spans to remove from each text, as code point offsets: runs of units that stand earlier elsewhere."""
+    """Spans to remove from each text, as code point offsets: lines and passages that stand earlier."""
     data, starts = utf8(texts)
-    found = list(units(data, starts))
-    row, digest, begin, end, size = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 5
+    found, count = [], 0
+    for p in read(data, starts, min_words):
+        first, after = np.concatenate([p.line_first, p.first]), np.concatenate([p.line_after, p.first + min_words])
+        found.append((np.concatenate([p.line_row, p.row]), np.concatenate([p.line, p.passage]), count + first, count + after,
+                      p.begins[first], p.ends[after - 1]))
+        count += len(p.begins)
+    columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 6
+    order = np.lexsort((columns[2], columns[0]))
+    row, digest, first, after, begin, end = (c[order] for c in columns)
     at, spans = np.searchsorted(row, np.arange(len(texts) + 1)), []
     for k, known in enumerate(repeats):
-        low, high = at[k], at[k + 1]
-        own = digest[low:high].view(np.int64)
-        again = np.ones(len(own), bool)
-        again[np.unique(own, return_index=True)[1]] = False
+        own = slice(at[k], at[k + 1])
+        _, earliest, same = np.unique(digest[own], return_index=True, return_inverse=True)
+        again = first[own] >= after[own][earliest][same]  # the first one stays whole
         if known.is_valid:
-            again |= np.isin(own, known.values.to_numpy())
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], again, [0]]).astype(np.int8)))
-        runs = [(a, b) for a, b in edges.reshape(-1, 2) if size[low + a:low + b].sum() >= min_words]
-        if runs:
-            points = np.concatenate([[0], np.cumsum((data[starts[k]:starts[k + 1]] & 0xC0) != 0x80)])
-            spans.append([{"begin": int(points[begin[low + a] - starts[k]]), "end": int(points[end[low + b - 1] - starts[k]])}
-                          for a, b in runs])
-        else:
+            again |= np.isin(digest[own].view(np.int64), known.values.to_numpy())
+        gone = at[k] + np.flatnonzero(again)
+        if not len(gone):
             spans.append([])
+            continue
+        reach = np.maximum.accumulate(after[gone])
+        heads = np.flatnonzero(np.concatenate([[True], first[gone][1:] > reach[:-1]]))
+        points = np.concatenate([[0], np.cumsum((data[starts[k]:starts[k + 1]] & 0xC0) != 0x80)])
+        spans.append([{"begin": int(points[b - starts[k]]), "end": int(points[e - starts[k]])}
+                      for b, e in zip(begin[gone][heads], np.maximum.reduceat(end[gone], heads), strict=True)])
     return pa.array(spans, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))
 
 
@@ -90,13 +171,24 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
+def _with_first(rows: DataFrame) -> DataFrame:
+    """Rows whose unit several rows have, with the least key that has it."""
+    repeated = (rows.groupBy("unit").agg(F.min("key").alias("first"), F.count("*").alias("n"))
+                .filter("n > 1 and first is not null").select("unit", "first"))
+    return rows.join(repeated, "unit")
+
+
 def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """Remove every passage of ``min_words`` or more words that already stands earlier in the corpus.
+    """Remove every line, and every passage of ``min_words`` or more words, that already stands earlier in the corpus.
+
+    The occurrence in the document with the least key stays, and within a
+    document the first. Lines count whatever their length; other passages go
+    from their first to their last common word, wherever they were pasted. In
+    scripts without spaces each character counts as a word.
 
-    Texts are cut into short units (see ``units``), whose hashes are grouped
-    over the whole corpus. The occurrence in the document with the least key
-    stays, and within a document the first; runs of other occurrences are cut
-    out if they have ``min_words`` words together.
+    Passages are compared by the hashes of all their stretches of
+    ``min_words`` words, but only where a seed, which equal stretches share,
+    occurs in several documents.
 
     Returns the input columns with the text cut, plus ``removed``: the spans
     taken out, as code point offsets in the original text. A document that is
@@ -108,10 +200,14 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     text_hash = F.xxhash64(F.col(key), F.col(text))
     found = (docs.select(F.col(key).alias("key"), text_hash.alias("text_hash"), F.col(text).alias("text")))
     kind = found.schema["key"].dataType.simpleString()
-    rows = found.mapInArrow(_unit_rows, f"key {kind}, text_hash long, unit long")
-    repeated = (rows.groupBy("unit").agg(F.min("key").alias("first"), F.count("*").alias("n"))
-                .filter("n > 1 and first is not null").select("unit", "first"))
-    later = (rows.join(repeated, "unit").filter(~F.col("key").eqNullSafe(F.col("first")))
+    schema = f"key {kind}, text_hash long, unit long"
+    checkpoint_root(docs.sparkSession)
+    shared = _with_first(found.mapInArrow(_lines_and_seeds(min_words), schema)).checkpoint()
+    is_line = F.col("unit").bitwiseAND(F.lit(1)) == 1
+    seeds = shared.filter(~is_line).groupBy("text_hash").agg(F.collect_set("unit").alias("seeds"))
+    passages = (found.join(seeds, "text_hash").select("key", "text_hash", "text", "seeds")
+                .mapInArrow(_passages(min_words), schema).checkpoint())
+    later = (shared.filter(is_line).unionByName(_with_first(passages)).filter(~F.col("key").eqNullSafe(F.col("first")))
              .groupBy("text_hash").agg(F.collect_set("unit").alias("units")))
     spans = F.arrow_udf(lambda t, r: _removed(t, r, min_words), "array<struct<begin: long, end: long>>")
     cut = F.arrow_udf(_cut, "string")

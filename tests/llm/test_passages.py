@@ -36,6 +36,28 @@ def test_copies_lose_all_words_and_repeats_within_a_text_stay_once(documents):
     assert repeats.remove_repeats(documents()).count() == 0
 
 
+def test_repeated_lines_go_whatever_their_length(documents):
+    docs = documents((1, "Read more\nfirst own line"), (2, "second own line\n read MORE\nsecond own line"), (3, "Read more"))
+    assert {r.doc_id: r.text.split("\n") for r in repeats.remove_repeats(docs).collect()} == {
+        1: ["Read more", "first own line"], 2: ["second own line", " "], 3: [""]}
+
+
+def test_passages_go_from_end_to_end(documents):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=7))
+    sign = lambda: chr(rng.randrange(0x4E00, 0x9000))
+    rows, want = [], {}
+    for k in range(60):
+        make, gap = (sign, "") if k % 3 == 0 else (word, " ")
+        size = 25 + k % 30
+        shared = gap.join(make() for _ in range(size))
+        for copy in (0, 100):
+            before, after = (gap.join(make() for _ in range(rng.randrange(5, 30))) for _ in range(2))
+            rows.append((k + copy, f"{before}{gap}{shared}{gap}{after}"))
+            want[k + copy] = f"{before}{gap}{gap}{after}" if copy else rows[-1][1]
+    assert {r.doc_id: r.text for r in repeats.remove_repeats(documents(*rows)).collect()} == want
+
+
 def edits(a, b):
     """Least edits that turn a into any part of b."""
     row = [0] * (len(b) + 1)
