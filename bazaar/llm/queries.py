@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.llm.bpe import bpe_decoder, bpe_encoder, read_ranks
 from bazaar.llm.chat import rotate_perspectives
 from bazaar.llm.decontamination import find_leaks
+from bazaar.llm.divergence import source_divergence
 from bazaar.llm.lines import drop_common_lines
 from bazaar.llm.lm import language_model_scores
+from bazaar.llm.negatives import hard_negatives
 from bazaar.llm.quality import fit_quality, quality_score
 from bazaar.llm.repeats import remove_repeats
 from bazaar.llm.segmentation import Vocabulary, piece_decoder, piece_encoder
@@ -18,6 +21,7 @@ from bazaar.llm.sharding import assign_shards
 from bazaar.llm.simhash import near_duplicate_groups
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 SHARDS = 8
 SHUFFLE_SEED = 20240229
 
@@ -92,3 +96,23 @@ def piece_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     encode, decode = piece_encoder(spark, vocabulary), piece_decoder(spark, vocabulary)
     return (_table(spark, data_dir, "documents").select("doc_id", "text", encode("text", "doc_id").alias("pieces"))
             .select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", decode("pieces").eqNullSafe(F.col("text")).alias("lossless")))
+
+
+def word_use_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words that set each source off."""
+    return source_divergence(_table(spark, data_dir, "documents"), min_docs=10, top_terms=10)
+
+
+def embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh vector's label is wrong on purpose, to give close ones."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(_table(spark, data_dir, "embeddings").withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def byte_pair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's byte-level BPE ids and the text decoded from them, as digests."""
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS))
+    encode, decode = bpe_encoder(spark, ranks), bpe_decoder(spark, ranks)
+    return (_table(spark, data_dir, "documents").select("doc_id", encode(F.coalesce("text", F.lit(""))).alias("ids"))
+            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                    F.sha2(decode("ids"), 256).alias("decoded_sha256")))
