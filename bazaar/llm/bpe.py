@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.buffers import small_batches
+from bazaar.llm.buffers import Numbers, small_batches
 
 # Letters and numbers that Unicode has only known since version 17. Rank files
 # and their usual encoders follow version 16, where these are no letters yet.
@@ -173,14 +173,6 @@ def merge(corpus: list[bytes], merges: Merges) -> tuple[np.ndarray, np.ndarray]:
     return token[:-1][kept], np.add.reduceat(kept.astype(np.int64), starts)
 
 
-class Numbers(dict):
-    """Numbers new keys as they are looked up."""
-
-    def __missing__(self, key):
-        self[key] = number = len(self)
-        return number
-
-
 class Encoder:
     """Encodes batches of texts; words seen before aren't merged again."""
 

@@ -48,6 +48,14 @@ def word_hashes(text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return begins, ends, span_hashes(text, begins, ends)
 
 
+class Numbers(dict):
+    """Numbers new keys as they are looked up."""
+
+    def __missing__(self, key):
+        self[key] = number = len(self)
+        return number
+
+
 def small_batches(spark: SparkSession) -> None:
     """Send texts to Python tasks in batches of a few megabytes, however long they are."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 * PIECE_BYTES))

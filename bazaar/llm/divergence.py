@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.llm.buffers import PIECE_BYTES, small_batches
+from bazaar.llm.buffers import PIECE_BYTES, Numbers, small_batches
 from bazaar.llm.perfecthash import PerfectHash
 from bazaar.session import checkpoint_root
 
@@ -21,8 +21,8 @@ TERM = re.compile(rb"[a-z\x80-\xFF]+")
 NO_TERM = re.compile(rb"[^A-Za-z\x80-\xFF]")
 
 # Terms in one hash table, and how many tables of every language tasks hold at once.
-SHARD_TERMS = 1 << 18
-SHARDS_AT_ONCE = 8
+SHARD_TERMS = 1 << 16
+SHARDS_AT_ONCE = 16
 # Counts that a task holds before it passes them on.
 HELD_COUNTS = 1 << 20
 # Entries (terms times sources) that are compared at once.
@@ -63,46 +63,71 @@ def _documents_by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         held.clear()
     for batch in batches:
         for lang, text in _texts(batch):
-            held.setdefault(lang, Counter()).update({t for part in terms(text) for t in part})
+            held.setdefault(lang, Counter()).update(set().union(*terms(text)))
             if sum(map(len, held.values())) > HELD_COUNTS:
                 yield from emit()
     yield from emit()
 
 
+class Slots:
+    """Where a language's terms are counted: the tables' slots one after the other, and one more for all other terms."""
+
+    def __init__(self, tables: dict[int, PerfectHash], shards: int):
+        self.tables, self.shards, self.first, self.size = tables, shards, {}, 0
+        for shard, table in tables.items():
+            self.first[shard] = self.size
+            self.size += len(table)
+        self.keys = np.concatenate([table.keys for table in tables.values()])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers, self.slot = Numbers(), np.zeros(0, np.int64)
+
+    def find(self, parts: list[np.ndarray]) -> np.ndarray:
+        """The slots of terms given by their numbers; each new term is looked up once."""
+        new = list(self.numbers)[len(self.slot):]
+        shard = np.fromiter((crc32(t) % self.shards for t in new), np.int64, len(new))
+        slot = np.full(len(new), self.size)
+        for k, table in self.tables.items():
+            own = np.flatnonzero(shard == k)
+            at = table.find([new[n] for n in own])
+            slot[own[at >= 0]] = self.first[k] + at[at >= 0]
+        self.slot = np.concatenate([self.slot, slot])
+        return self.slot[np.concatenate(parts)]
+
+    def trim(self) -> None:
+        if len(self.numbers) > HELD_COUNTS:
+            self._forget()
+
+
 def _occurrences(tables: dict[str, dict[int, PerfectHash]], shards: int) -> Callable:
     """Count the occurrences of kept terms of each (language, source) in dense slots."""
-    def add(slots: dict, group: tuple, counter: Counter) -> None:
-        known = tables.get(group[0], {})
-        parts: dict[int, list[bytes]] = {}
-        for term in counter:
-            parts.setdefault(crc32(term) % shards if shards > 1 else 0, []).append(term)
-        for shard, found in parts.items():
-            if shard in known:
-                at = known[shard].find(found)
-                if (group, shard) not in slots:
-                    slots[group, shard] = np.zeros(len(known[shard]), np.int64)
-                numbers = np.fromiter(map(counter.__getitem__, found), np.int64, len(found))
-                slots[group, shard][at[at >= 0]] += numbers[at >= 0]
-
-    def emit(slots: dict) -> Iterator[pa.RecordBatch]:
-        for (group, shard), numbers in slots.items():
-            there = np.flatnonzero(numbers)
-            yield from _counts({group: (tables[group[0]][shard].keys[there].tolist(), numbers[there])})
-        slots.clear()
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots: dict[tuple, np.ndarray] = {}
+        known = {lang: Slots(own, shards) for lang, own in tables.items()}
+        counts: dict[tuple, np.ndarray] = {}
+
+        def emit() -> Iterator[pa.RecordBatch]:
+            for group, numbers in counts.items():
+                there = np.flatnonzero(numbers[:-1])
+                yield from _counts({group: (known[group[0]].keys[there].tolist(), numbers[there])})
+            counts.clear()
         for batch in batches:
-            counters: dict[tuple, Counter] = {}
+            read: dict[tuple, list[np.ndarray]] = {}
             for group, text in _texts(batch):
-                counter = counters.setdefault(group, Counter())
-                for part in terms(text):
-                    counter.update(part)
-            for group, counter in counters.items():
-                add(slots, group, counter)
-                if sum(map(len, slots.values())) > 4 * HELD_COUNTS:
-                    yield from emit(slots)
-        yield from emit(slots)
+                if group[0] in known:
+                    number = known[group[0]].numbers.__getitem__
+                    read.setdefault(group, []).extend(np.fromiter(map(number, part), np.int64, len(part)) for part in terms(text))
+            for group, parts in read.items():
+                slots = known[group[0]]
+                if group not in counts:
+                    counts[group] = np.zeros(slots.size + 1, np.int64)
+                if parts:
+                    counts[group] += np.bincount(slots.find(parts), minlength=slots.size + 1)
+                if sum(map(len, counts.values())) > 8 * HELD_COUNTS:
+                    yield from emit()
+            for slots in known.values():
+                slots.trim()
+        yield from emit()
     return count
 
 
@@ -212,9 +237,8 @@ def source_divergence(docs: DataFrame, *, text: str = "text", lang: str = "lang"
              .filter("source <> item").groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
 
     whole = groups.groupBy("lang").agg(F.sum("total").alias("lang_total"))
-    of_term = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
     q = _share(F.col("lang_n"), F.col("lang_total"), F.col("terms"))
-    over = (shared.join(of_term, ["lang", "term"]).join(whole, "lang").withColumn("q", q).filter("p > q")
+    over = (shared.withColumn("lang_n", F.sum("n").over(Window.partitionBy("lang", "term"))).join(whole, "lang").withColumn("q", q).filter("p > q")
             .select("lang", "source", F.col("term").alias("item"), F.expr("((p - q) * (p - q)) div (p + q)").alias("value")))
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
     columns = ["lang", "source", "part", "item", "value", "rank"]
