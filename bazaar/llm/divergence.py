@@ -83,8 +83,8 @@ class Slots:
     def _forget(self) -> None:
         self.numbers, self.slot = Numbers(), np.zeros(0, np.int64)
 
-    def find(self, parts: list[np.ndarray]) -> np.ndarray:
-        """The slots of terms given by their numbers; each new term is looked up once."""
+    def learn(self) -> None:
+        """Look up the slots of all terms that got a number since the last time."""
         new = list(self.numbers)[len(self.slot):]
         shard = np.fromiter((crc32(t) % self.shards for t in new), np.int64, len(new))
         slot = np.full(len(new), self.size)
@@ -93,7 +93,6 @@ class Slots:
             at = table.find([new[n] for n in own])
             slot[own[at >= 0]] = self.first[k] + at[at >= 0]
         self.slot = np.concatenate([self.slot, slot])
-        return self.slot[np.concatenate(parts)]
 
     def trim(self) -> None:
         if len(self.numbers) > HELD_COUNTS:
@@ -117,12 +116,14 @@ def _occurrences(tables: dict[str, dict[int, PerfectHash]], shards: int) -> Call
                 if group[0] in known:
                     number = known[group[0]].numbers.__getitem__
                     read.setdefault(group, []).extend(np.fromiter(map(number, part), np.int64, len(part)) for part in terms(text))
+            for slots in known.values():
+                slots.learn()
             for group, parts in read.items():
                 slots = known[group[0]]
                 if group not in counts:
                     counts[group] = np.zeros(slots.size + 1, np.int64)
                 if parts:
-                    counts[group] += np.bincount(slots.find(parts), minlength=slots.size + 1)
+                    counts[group] += np.bincount(slots.slot[np.concatenate(parts)], minlength=slots.size + 1)
                 if sum(map(len, counts.values())) > 8 * HELD_COUNTS:
                     yield from emit()
             for slots in known.values():
@@ -238,7 +239,8 @@ def source_divergence(docs: DataFrame, *, text: str = "text", lang: str = "lang"
 
     whole = groups.groupBy("lang").agg(F.sum("total").alias("lang_total"))
     q = _share(F.col("lang_n"), F.col("lang_total"), F.col("terms"))
-    over = (shared.withColumn("lang_n", F.sum("n").over(Window.partitionBy("lang", "term"))).join(whole, "lang").withColumn("q", q).filter("p > q")
+    of_term = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
+    over = (shared.join(of_term, ["lang", "term"]).join(whole, "lang").withColumn("q", q).filter("p > q")
             .select("lang", "source", F.col("term").alias("item"), F.expr("((p - q) * (p - q)) div (p + q)").alias("value")))
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
     columns = ["lang", "source", "part", "item", "value", "rank"]
