@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.operators.history import consecutive_changes
-from bazaar.plans import (access, bronze, cleaning, clickstream, customers, delivery, dimensions, erasure, facts, monitoring,
-                          privacy, reports)
+from bazaar.plans import (access, bronze, cleaning, clickstream, customers, delivery, dimensions, erasure, facts, feeds, monitoring,
+                          privacy, reconciliation, reports)
 from bazaar.plans.warehouse import Marketplace
 from bazaar.session import run_folder
 from bazaar.sources import tables
@@ -51,12 +51,23 @@ def extract_order_customers(spark, data_dir) -> DataFrame:
     return _m(spark, data_dir).order_customers
 
 
+def _ingested(spark, data_dir, table: str) -> DataFrame:
+    root = run_folder(spark, "warehouse")
+    feeds.land_feed(spark, root, _m(spark, data_dir).raw(f"{table}_feed"), table)
+    return tables.read_table(spark, root, "bronze", table)
+
+
 def ingest_product_feed(spark, data_dir) -> DataFrame:
-    return _m(spark, data_dir).bronze_products
+    return _ingested(spark, data_dir, "product")
 
 
 def ingest_seller_feed(spark, data_dir) -> DataFrame:
-    return _m(spark, data_dir).bronze_sellers
+    return _ingested(spark, data_dir, "seller")
+
+
+def reconcile_order_loads(spark, data_dir) -> DataFrame:
+    m = _m(spark, data_dir)
+    return reconciliation.reconcile_order_loads(m.raw("order_messages"), m.bronze_order_lines, m.silver_order_lines, m.gold_product)
 
 
 def adjust_late_events(spark, data_dir) -> DataFrame:
@@ -227,18 +238,29 @@ def seller_order_lines(spark, data_dir) -> DataFrame:
     return reports.seller_order_lines(m.gold_seller, m.gold_product, m.gold_orders)
 
 
+def _stored_gold(spark, data_dir) -> dict[str, DataFrame]:
+    """The gold tables that sellers may see, written once and read by every view and count."""
+    m, root = _m(spark, data_dir), run_folder(spark, "warehouse")
+    for name, table in (("seller", m.gold_seller), ("product", m.gold_product), ("orders", m.gold_orders)):
+        tables.write_new_table(table, root, "gold", name)
+    return {name: tables.read_table(spark, root, "gold", name) for name in ("seller", "product", "orders")}
+
+
 def seller_row_filter(spark, data_dir) -> DataFrame:
-    m = _m(spark, data_dir)
-    principal = access.busiest_seller(m.gold_seller, m.gold_orders)
-    return access.filter_by_seller(m.gold_orders, principal, ADMINS)
+    gold = _stored_gold(spark, data_dir)
+    return access.filter_by_seller(gold["orders"], access.busiest_seller(gold["seller"], gold["orders"]), ADMINS)
 
 
 def seller_scoped_sales_report(spark, data_dir) -> DataFrame:
-    m = _m(spark, data_dir)
-    principal = access.busiest_seller(m.gold_seller, m.gold_orders)
-    views = access.secured_views({"seller": m.gold_seller, "product": m.gold_product, "orders": m.gold_orders},
-                                 principal, ADMINS)
-    return reports.sales_by_seller(views["seller"], views["product"], views["orders"])
+    """The busiest seller's report, read from the views published for it."""
+    gold = _stored_gold(spark, data_dir)
+    principal = access.busiest_seller(gold["seller"], gold["orders"])
+    views = access.secured_views(gold, principal, ADMINS, register=True)
+    return reports.sales_by_seller(*(spark.table(f"`{access.view_name(name, principal)}`") for name in views))
+
+
+def publish_seller_views(spark, data_dir) -> DataFrame:
+    return access.publish_views(_stored_gold(spark, data_dir), ADMINS)
 
 
 def daily_sales_by_seller(spark, data_dir) -> DataFrame:

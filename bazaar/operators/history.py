@@ -5,7 +5,8 @@ Two entry points share one definition of "changed":
 * :func:`scd2_merge` applies one refresh: new keys get a first version; a
   key whose tracked values differ from its current version has that version
   closed at ``as_of`` and a new one opened; unchanged, absent and invalid keys
-  stay as they are. A repeated refresh with the same input changes nothing.
+  stay as they are. A repeated refresh changes nothing, nor does one at a time
+  before a key's current version began.
 * :func:`scd2_backfill` rebuilds the whole history from every refresh's
   incoming rows in one pass, with windows per key instead of one job per
   refresh. It equals applying :func:`scd2_merge` refresh by refresh.
@@ -53,7 +54,7 @@ def scd2_merge(history: DataFrame, incoming: DataFrame, key: str, tracked: Seque
     as_of_col = F.lit(as_of).cast("timestamp") if not isinstance(as_of, Column) else as_of
     value_cols = [key, *tracked]
     cur = history.filter(F.col("is_current")).select(
-        ci_key(key).alias("_k"), F.lit(True).alias("_known"),
+        ci_key(key).alias("_k"), F.lit(True).alias("_known"), F.col("valid_from").alias("_since"),
         *[_cmp(history, c).alias(f"_cur_{i}") for i, c in enumerate(tracked)])
     inc = incoming.select(*value_cols).withColumn("_k", ci_key(key))
     joined = inc.join(cur, "_k", "left")
@@ -61,7 +62,7 @@ def scd2_merge(history: DataFrame, incoming: DataFrame, key: str, tracked: Seque
     is_new = F.col("_known").isNull()
     # Resolve the comparison once: both the versions to open and the keys to
     # close come from this one join.
-    decided = joined.select(*value_cols, "_k", is_new.alias("_new"), differs.alias("_chg")).filter(
+    decided = joined.select(*value_cols, "_k", is_new.alias("_new"), (differs & (F.col("_since") < as_of_col)).alias("_chg")).filter(
         F.col("_new") | F.col("_chg"))
     closing = decided.filter(~F.col("_new")).select("_k", F.lit(True).alias("_close"))
     kept = history.withColumn("_k", ci_key(key)).join(closing, "_k", "left")

@@ -46,6 +46,33 @@ def secured_views(gold: dict[str, DataFrame], principal: str | None, admins: Seq
     return out
 
 
+def visible_rows(gold: dict[str, DataFrame], admins: Sequence[str] = DEFAULT_ADMINS) -> DataFrame:
+    """How many rows of each gold table every seller and admin can see: one grouped count per table, no view is read."""
+    names = ["seller", "product", "orders"]
+    counts = gold[names[0]].limit(0).select(F.lit("").alias("table_name"), F.lit("").alias("_sk"), F.lit(0).cast("long").alias("_n"))
+    for name in names:
+        counts = counts.union(gold[name].groupBy(ci_key("seller_id").alias("_sk")).agg(F.count("*").alias("_n"))
+                              .select(F.lit(name), "_sk", "_n"))
+    every = F.explode(F.array(*map(F.lit, names))).alias("table_name")
+    sellers = gold["seller"].filter(~F.col("seller_id").isin(*admins)).select("seller_id", ci_key("seller_id").alias("_sk"), every)
+    own = sellers.join(counts, ["table_name", "_sk"], "left").select(F.col("seller_id").alias("principal"), "table_name", "_n")
+    spark = counts.sparkSession
+    whole = (spark.createDataFrame([(a,) for a in dict.fromkeys(admins)], "principal string").select("principal", every)
+             .join(counts.groupBy("table_name").agg(F.sum("_n").alias("_n")), "table_name", "left").select("principal", "table_name", "_n"))
+    return own.union(whole).select("principal", "table_name", F.coalesce("_n", F.lit(0)).alias("visible_rows"))
+
+
+def publish_views(gold: dict[str, DataFrame], admins: Sequence[str] = DEFAULT_ADMINS) -> DataFrame:
+    """Give every current seller and admin views of its own (see :func:`view_name`) and return what each can see.
+
+    ``gold`` should be stored tables: every view reads them anew.
+    """
+    sellers = [r["seller_id"] for r in gold["seller"].select("seller_id").toLocalIterator()]
+    for principal in dict.fromkeys([*sellers, *admins]):
+        secured_views(gold, principal, admins, register=True)
+    return visible_rows(gold, admins)
+
+
 def busiest_seller(gold_seller: DataFrame, gold_orders: DataFrame) -> str | None:
     """The seller with the most gold order rows (ties to the smallest id); collects one row."""
     counts = gold_orders.groupBy(ci_key("seller_id").alias("_sk")).agg(F.count(F.lit(1)).alias("_n"))
@@ -67,3 +94,14 @@ ORDER BY coalesce(o.n, 0) DESC, s.seller_id LIMIT 1
 SELLER_ROW_FILTER_SQL = f"""
 SELECT * FROM gold_orders WHERE lower(rtrim(seller_id)) = (SELECT lower(rtrim(seller_id)) FROM ({BUSIEST_SELLER_SQL}))
 """
+
+PUBLISH_SELLER_VIEWS_SQL = """
+SELECT * FROM (WITH seen AS (SELECT 'seller' AS table_name, seller_id FROM gold_seller UNION ALL SELECT 'product', seller_id FROM gold_product
+              UNION ALL SELECT 'orders', seller_id FROM gold_orders),
+ names AS (SELECT unnest(['seller', 'product', 'orders']) AS table_name)
+SELECT s.seller_id AS principal, n.table_name,
+       (SELECT count(*) FROM seen WHERE seen.table_name = n.table_name AND lower(rtrim(seen.seller_id)) = lower(rtrim(s.seller_id))) AS visible_rows
+FROM gold_seller s CROSS JOIN names n WHERE s.seller_id <> 'sqladmin'
+UNION ALL SELECT 'sqladmin', n.table_name, (SELECT count(*) FROM seen WHERE seen.table_name = n.table_name) FROM names n
+)
+"""

@@ -79,15 +79,17 @@ def load_new(silver: DataFrame, clean_rows: DataFrame, keys: dict[str, Column],
 
     ``keys`` are expressions over column names that silver shares with the
     clean rows. Only rows loaded before ``as_of`` are seen; a repeated refresh
-    finds every key already present and appends nothing.
+    finds every key already present and appends nothing. Rows of nights that
+    no refresh ran for are stamped with their own midnight all the same.
     """
     cand = clean_rows.filter(F.col("load_datetime") < F.lit(as_of).cast("timestamp")).withColumns(keys)
     seen = silver.select(*[expr.alias(name) for name, expr in keys.items()]).distinct()
     unseen = cand.join(seen, list(keys), "left_anti")
     staged = unseen.withColumn("_day", F.to_date("load_datetime"))
     order = [negate("_day", "date"), F.col("load_datetime"), *tiebreak]
-    picked = pick_per_key(staged, list(keys), order, columns=list(columns))
-    return picked.withColumn("silver_load_datetime", F.lit(as_of).cast("timestamp")).select(
+    picked = pick_per_key(staged, list(keys), order, columns=[*columns, "load_datetime"])
+    loaded = F.least(utc_midnight_after("load_datetime"), F.lit(as_of).cast("timestamp"))
+    return picked.withColumn("silver_load_datetime", loaded).select(
         *columns, "silver_load_datetime")
 
 

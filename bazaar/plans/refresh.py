@@ -18,6 +18,8 @@ Returns one row per table with its row count after the refresh.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from bazaar.functions.text import ci_key
 from bazaar.functions.times import utc_midnight_after
 from bazaar.plans import bronze, cleaning, dimensions, facts, gold
 from bazaar.plans.constraints import check_before_write
+from bazaar.plans.feeds import land_feed
 from bazaar.plans.privacy import anonymize, id_keys
 from bazaar.sources import tables
 
@@ -35,11 +38,8 @@ def _before(df: DataFrame, col: str, as_of) -> DataFrame:
 
 
 def land_feeds(spark: SparkSession, root: str, product_feed: DataFrame, seller_feed: DataFrame, as_of) -> None:
-    for feed, table, to_bronze in ((product_feed, "product", bronze.bronze_products),
-                                   (seller_feed, "seller", bronze.bronze_sellers)):
-        rows = to_bronze(feed.filter(F.col("fetched_at") <= F.lit(as_of).cast("timestamp")))
-        new = bronze.new_snapshots(rows, tables.read_table(spark, root, "bronze", table))
-        tables.append_table(new, root, "bronze", table)
+    for feed, table in ((product_feed, "product"), (seller_feed, "seller")):
+        land_feed(spark, root, feed.filter(F.col("fetched_at") <= F.lit(as_of).cast("timestamp")), table)
 
 
 def land_messages(spark: SparkSession, root: str, decoded_orders: DataFrame, decoded_clicks: DataFrame, as_of) -> None:
@@ -83,22 +83,23 @@ def merge_catalog(spark: SparkSession, root: str, table: str, rebuild, merge) ->
 def merge_customers(spark: SparkSession, root: str, records: DataFrame, as_of) -> None:
     """Merge customer records night by night since the last refresh; erased customers stay erased.
 
-    An empty dimension takes all complete days in one pass. The last refresh
-    is known from the load times of silver orders and clicks.
+    An empty dimension takes all complete days in one pass. The last merged
+    night is noted with the table, so a refresh that stopped anywhere can run
+    again without merging a night twice.
     """
     erased = tables.read_table(spark, root, *tables.AUDIT)
-    loads = [tables.read_table(spark, root, "silver", t).agg(F.max("silver_load_datetime")).first()[0]
-             for t in ("orders", "clickstream")]
-    since = max((t for t in loads if t), default=None)
+    noted = tables.note(spark, root, "silver", "customer")
+    since = dt.datetime.fromisoformat(noted) if noted else None
     if _last_change(tables.read_table(spark, root, "silver", "customer")) is None:
         since = spark.range(1).select(F.date_trunc("day", F.lit(as_of).cast("timestamp"))).first()[0]
         days = dimensions.customer_history(_before(records, "load_datetime", since))
-        tables.replace_table(anonymize(days, id_keys(erased)), root, "silver", "customer")
+        tables.replace_table(anonymize(days, id_keys(erased)), root, "silver", "customer", since.isoformat())
     night = F.least(utc_midnight_after("load_datetime"), F.lit(as_of).cast("timestamp"))
     waiting = records if since is None else records.filter(F.col("load_datetime") >= F.lit(since))
     for at in sorted(r[0] for r in waiting.select(night).distinct().collect()):  # one row per night missed
         history = tables.read_table(spark, root, "silver", "customer")
-        tables.replace_table(dimensions.refresh_customers(history, records, at, since, erased), root, "silver", "customer")
+        merged = dimensions.refresh_customers(history, records, at, since, erased)
+        tables.replace_table(merged, root, "silver", "customer", at.isoformat())
         since = at
 
 

@@ -44,7 +44,7 @@ def is_strict(body: Column) -> Column:
     return F.from_json(body, "map<string,string>", {k: v for k, v in STRICT.items() if k.startswith("allow")}).isNotNull()
 
 
-def _marked(body: Column) -> Column:
+def with_marked_values(body: Column) -> Column:
     """The body with bare numbers and booleans quoted and marked.
 
     The JSON parser rewrites a number that it reads as text (19.90 becomes
@@ -54,7 +54,7 @@ def _marked(body: Column) -> Column:
     return F.regexp_replace(quoted, f"{BEFORE_BARE}({NUMBER}|true\\b|false\\b)", f'$1"{BARE}$2"')
 
 
-def _text(value: Column) -> Column:
+def json_text(value: Column) -> Column:
     """A string as it is and a number as written; null for any other JSON type."""
     other = F.substring(value, 1, 1).isin("{", "[") | value.isin(f"{BARE}true", f"{BARE}false")
     return F.when(~other, F.ltrim(value, F.lit(BARE + QUOTED)))
@@ -79,18 +79,25 @@ def _parsed(messages: DataFrame, schema: T.StructType) -> DataFrame:
     apart, which keeps that off the common path.
     """
     with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
-    ev = F.from_json(_marked(F.col("body")), with_corrupt, STRICT)
+    ev = F.from_json(with_marked_values(F.col("body")), with_corrupt, STRICT)
     once = F.struct(ev.alias("_ev"), is_one_object(F.col("body")).alias("_whole"))
     staged = messages.select(*ENVELOPE, "body", F.inline(F.array(once)))
     ok = F.col("_whole") & (F.col(f"_ev.{CORRUPT}").isNull() | is_strict(F.col("body")))
     return staged.select(*ENVELOPE, "body", "_ev", ok.alias("parse_ok"))
 
 
+def _items_one_by_one(body: Column) -> Column:
+    """The items of an order whose list holds something else than objects too; null in its place."""
+    texts = F.from_json(with_marked_values(body), "items array<string>")["items"]
+    return F.transform(texts, lambda text: F.when(text.startswith("{"), F.from_json(text, schemas.ORDER_ITEM)))
+
+
 def decode_order_messages(messages: DataFrame, with_customer_flag: bool = False, with_body: bool = False) -> DataFrame:
     """Typed order events, one row per message (replays included).
 
     A body that is not a JSON object yields ``parse_ok = false`` and null
-    event fields; fields of an unexpected JSON type are null. With
+    event fields; fields of an unexpected JSON type are null, and so are items
+    that are no objects, while the others of their order stay. With
     ``with_customer_flag`` a ``has_customer`` column tells whether the body
     carried a customer object at all (even an empty one); ``with_body`` keeps
     the original text.
@@ -101,19 +108,21 @@ def decode_order_messages(messages: DataFrame, with_customer_flag: bool = False,
     cust = ev["customer"]
 
     def item(value: Column) -> Column:
-        return F.when(value.isNotNull(), F.struct(*(_text(value[n]).alias(n) for n in schemas.ORDER_ITEM.fieldNames())))
+        return F.when(value.isNotNull(), F.struct(*(json_text(value[n]).alias(n) for n in schemas.ORDER_ITEM.fieldNames())))
 
     def field(c: Column) -> Column:
         return F.when(ok, c)
 
+    odd = ok & ev["items"].isNull() & ev[CORRUPT].isNotNull()
+    items = F.when(odd, _items_one_by_one(F.col("body"))).otherwise(ev["items"])
     return parsed.select(
         *ENVELOPE,
         ok.alias("parse_ok"),
-        *(field(_text(ev[n])).alias(n) for n in ("event_id", "order_id")),
-        *(field(_text(cust[n])).alias(f"customer_{n}") for n in ("id", "name", "email", "address", "city", "country")),
-        field(F.transform(ev["items"], item)).alias("items"),
+        *(field(json_text(ev[n])).alias(n) for n in ("event_id", "order_id")),
+        *(field(json_text(cust[n])).alias(f"customer_{n}") for n in ("id", "name", "email", "address", "city", "country")),
+        field(F.transform(items, item)).alias("items"),
         field(_number(ev["total_amount"])).alias("total_amount"),
-        *(field(_text(ev[n])).alias(n) for n in ("currency", "status")),
+        *(field(json_text(ev[n])).alias(n) for n in ("currency", "status")),
         field(epoch_seconds_floor(_number(ev["timestamp"]))).alias("event_ts"),
         *([(ok & cust.isNotNull()).alias("has_customer")] if with_customer_flag else []),
         *(["body"] if with_body else []),
@@ -128,7 +137,7 @@ def decode_click_messages(messages: DataFrame, with_body: bool = False) -> DataF
     return parsed.select(
         *ENVELOPE,
         ok.alias("parse_ok"),
-        *(F.when(ok, _text(ev[n])).alias(n)
+        *(F.when(ok, json_text(ev[n])).alias(n)
           for n in ("event_id", "session_id", "user_id", "url", "event_type", "user_agent", "ip_address")),
         F.when(ok, epoch_seconds_floor(_number(ev["timestamp"]))).alias("event_ts"),
         *(["body"] if with_body else []),

@@ -6,10 +6,12 @@ reset of the layers never loses it.
 
 Parquet folders cannot be updated in place, so a table has two slots, its
 folder and ``<table>.other``. :func:`replace_table` writes the new content to
-the slot that is not in use, then adds an empty file to ``<table>.versions``;
+the slot that is not in use, then adds a small file to ``<table>.versions``;
 how many there are tells readers which slot to read. A job that dies while it
 writes changes nothing, a reader sees the whole old or the whole new version,
-and reading never writes. One job at a time may write a table.
+and reading never writes. The file may hold a note, such as the time up to
+which the content is complete, which thus changes together with the content.
+One job at a time may write a table.
 """
 
 from __future__ import annotations
@@ -72,7 +74,17 @@ def exists(spark: SparkSession, path: str) -> bool:
 def version(spark: SparkSession, path: str) -> int:
     """How often the table was replaced."""
     fs, p = _fs(spark, f"{path}.versions")
-    return max((int(f.getPath().getName()) for f in fs.listStatus(p)), default=0) if fs.exists(p) else 0
+    names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+    return max((int(name) for name in names if name.isdigit()), default=0)
+
+
+def note(spark: SparkSession, root: str, layer: str, table: str) -> str:
+    """What the last replacement noted beside the table's content; empty if nothing."""
+    path = path_of(root, layer, table)
+    number = version(spark, path)
+    if not number:
+        return ""
+    return "".join(r["value"] for r in spark.read.text(f"{path}.versions/{number:09d}").collect())  # one line
 
 
 def slot(path: str, number: int) -> str:
@@ -136,19 +148,38 @@ def write_new_table(df: DataFrame, root: str, layer: str, table: str) -> None:
     _writer(df, layer, table, "overwrite").parquet(current(df.sparkSession, path_of(root, layer, table)))
 
 
+def write_one_file(df: DataFrame, path: str) -> None:
+    """Write a few rows as a single Parquet file that appears under ``path`` only once it is whole."""
+    spark = df.sparkSession
+    folder, name = path.rsplit("/", 1)
+    part = f"{folder}/_{name}"  # readers skip such names
+    df.coalesce(1).write.mode("overwrite").parquet(part)
+    fs, made = _fs(spark, part)
+    (file,) = (f.getPath() for f in fs.listStatus(made) if f.getPath().getName().endswith(".parquet"))
+    fs.rename(file, _fs(spark, path)[1])
+    fs.delete(made, True)
+
+
 def append_table(df: DataFrame, root: str, layer: str, table: str, batch_tag: str | None = None) -> None:
     """Append rows; rows for a stream-fed table go to the ``batch_tag`` partition."""
     _writer(df, layer, table, "append", batch_tag).parquet(current(df.sparkSession, path_of(root, layer, table)))
 
 
-def replace_table(df: DataFrame, root: str, layer: str, table: str) -> None:
+def replace_table(df: DataFrame, root: str, layer: str, table: str, noted: str | None = None) -> None:
     """Replace a table's content, even when ``df`` reads the table itself.
 
+    ``noted`` is kept beside the new content (see :func:`note`); without it the
+    last note stays.
+
     For a stream-fed table, ``df`` should come from :func:`read_stored` so that
     rows keep their ingest batch.
     """
     spark, path = df.sparkSession, path_of(root, layer, table)
     number = version(spark, path) + 1
+    text = note(spark, root, layer, table) if noted is None else noted
     _writer(df, layer, table, "overwrite").parquet(slot(path, number))
-    fs, mark = _fs(spark, f"{path}.versions/{number:09d}")
-    fs.create(mark, False).close()
+    fs, mark = _fs(spark, f"{path}.versions/{number:09d}.part")
+    with_text = fs.create(mark, True)
+    with_text.write(bytearray(text.encode()))
+    with_text.close()
+    fs.rename(mark, _fs(spark, f"{path}.versions/{number:09d}")[1])

@@ -11,9 +11,9 @@ windows, correlated joins), so tests can compare the two.
 
 from __future__ import annotations
 
-from bazaar.plans import access, bronze, clickstream, cleaning, customers, delivery, dimensions, facts, gold, monitoring, privacy, reports
+from bazaar.plans import access, bronze, clickstream, cleaning, customers, delivery, dimensions, facts, gold, monitoring, privacy, reconciliation, reports
 from bazaar.sources import messages
-from bazaar.streaming import dedup, tolerance
+from bazaar.streaming import dedup, hourly_sales, tolerance
 
 _STREAM_START = "TIMESTAMPTZ '2025-07-01 00:00:00+00'"
 
@@ -143,6 +143,10 @@ JOBS: dict[str, tuple[str, list[str]]] = {
     "products_bought_together": (customers.PRODUCTS_BOUGHT_TOGETHER_SQL, ["ordered_products"]),
     "abandoned_checkouts": (customers.ABANDONED_CHECKOUTS_SQL,
                             ["silver_clicks", "silver_orders", "gold_customer", "gold_product"]),
+    "reconcile_order_loads": (reconciliation.RECONCILE_ORDER_LOADS_SQL,
+                              ["bronze_order_lines", "clean_order_lines", "silver_order_lines", "gold_product"]),
+    "stream_sales_by_seller_hourly": (hourly_sales.STREAM_SALES_BY_SELLER_HOURLY_SQL, ["clean_order_lines", "gold_product"]),
+    "publish_seller_views": (access.PUBLISH_SELLER_VIEWS_SQL, ["gold_seller", "gold_product", "gold_orders"]),
     "seller_row_filter": (access.SELLER_ROW_FILTER_SQL, ["gold_seller", "gold_orders"]),
     "seller_scoped_sales_report": (
         f"SELECT * FROM sales_by_seller WHERE seller_id = ({access.BUSIEST_SELLER_SQL})",

@@ -5,10 +5,10 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from bazaar.plans import dimensions
-from bazaar.plans.refresh import refresh_warehouse
+from bazaar.plans.refresh import merge_customers, refresh_warehouse
 from bazaar.plans.warehouse import Marketplace
 from bazaar.sources import tables
-from rows import utc
+from rows import ts, utc
 
 COLS = ["product_id", "seller_id", "name", "category", "unit_price", "stock", "valid_from", "valid_to", "is_current"]
 
@@ -72,3 +72,19 @@ def test_a_backlog_gives_the_whole_history(spark, small_dir):
     cols = ["customer_id", "name", "email", "valid_from", "valid_to", "is_current"]
     assert rows_of(tables.read_table(spark, str(root), "silver", "customer"), cols) == rows_of(m.customer_history, cols)
     assert tables.read_table(spark, str(root), "silver", "clickstream").count() == m.silver_clicks.count()
+
+
+def test_nights_that_are_merged_again_change_no_customer(spark, tmp_path):
+    """Customer records made up for the test: versions A, B and C of one customer on three days."""
+    root = str(tmp_path / "wh")
+    tables.create_layers(spark, root)
+    records = spark.createDataFrame(
+        [(0, n, "c1", name, "e", "a", "t", "f", ts(f"2024-05-0{n} 10:00")) for n, name in enumerate("ABC", 1)],
+        "partition_id int, sequence_number long, customer_id string, name string, email string, address string, city string, country string, load_datetime timestamp")
+    want = rows_of(dimensions.customer_history(records), ["name", "valid_from", "valid_to", "is_current"])
+    for day in (2, 4, 4, 5):
+        merge_customers(spark, root, records.filter(F.col("load_datetime") < F.lit(ts(f"2024-05-0{day} 00:00"))), ts(f"2024-05-0{day} 00:00"))
+    assert rows_of(tables.read_table(spark, root, "silver", "customer"), ["name", "valid_from", "valid_to", "is_current"]) == want
+    history = tables.read_table(spark, root, "silver", "customer")
+    late = dimensions.refresh_customers(history, records.filter("name = 'B'"), ts("2024-05-03 00:00"))
+    assert rows_of(late, ["name", "valid_from", "valid_to", "is_current"]) == want
