@@ -44,15 +44,16 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for durable intermediate data.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset (a
-    local session, as in tests) a fresh private folder is created and
-    registered, so that a cluster always uses the folder it was given.
+    Reads ``spark.checkpoint.dir`` from the session. A local session without
+    it, as in tests, gets a fresh private folder; a cluster must name one,
+    since its machines don't see each other's folders.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines share")
         root = tempfile.mkdtemp(prefix="bazaar-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
