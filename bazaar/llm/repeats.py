@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,9 @@ MIN_WORDS = 25
 # Words hashed together to find where texts may share a passage.
 SEED_WORDS = 8
 
+# Bits of the filter that holds the seeds shared by texts, 16 MB in every task.
+FILTER_BITS = 1 << 27
+
 # The lowest bit of a hash tells whole lines from other passages.
 LINE = np.uint64(1)
 
@@ -119,12 +123,23 @@ def _lines_and_seeds(min_words: int):
     return explode
 
 
-def _passages(min_words: int):
+def _seed_filter(seeds: DataFrame) -> np.ndarray:
+    """A Bloom filter of FILTER_BITS bits with all seeds; its size doesn't grow with them."""
+    place = F.shiftrightunsigned("unit", 64 - FILTER_BITS.bit_length() + 1)
+    words = (seeds.groupBy(F.shiftrightunsigned(place, 6).alias("word"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))).alias("bits")).toArrow())
+    out = np.zeros(FILTER_BITS // 64, np.uint64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return out
+
+
+def _passages(min_words: int, shared: Broadcast):
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
         for batch in batches:
-            shared = np.unique(batch[3].flatten().to_numpy()).view(np.uint64)
             for p in read(*utf8(batch[2]), min_words):
-                near = np.isin(p.seed, shared)
+                place = p.seed >> np.uint64(64 - FILTER_BITS.bit_length() + 1)
+                near = (known[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
                 yield _rows(batch, p.row[near], p.passage[near])
     return explode
 
@@ -188,7 +203,8 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
 
     Passages are compared by the hashes of all their stretches of
     ``min_words`` words, but only where a seed, which equal stretches share,
-    occurs in several documents.
+    occurs in several documents. A filter of fixed size tells these seeds to
+    the tasks that read the texts; a false hit only adds a passage to compare.
 
     Returns the input columns with the text cut, plus ``removed``: the spans
     taken out, as code point offsets in the original text. A document that is
@@ -204,9 +220,8 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     checkpoint_root(docs.sparkSession)
     shared = _with_first(found.mapInArrow(_lines_and_seeds(min_words), schema)).checkpoint()
     is_line = F.col("unit").bitwiseAND(F.lit(1)) == 1
-    seeds = shared.filter(~is_line).groupBy("text_hash").agg(F.collect_set("unit").alias("seeds"))
-    passages = (found.join(seeds, "text_hash").select("key", "text_hash", "text", "seeds")
-                .mapInArrow(_passages(min_words), schema).checkpoint())
+    seeds = docs.sparkSession.sparkContext.broadcast(_seed_filter(shared.filter(~is_line)))
+    passages = found.mapInArrow(_passages(min_words, seeds), schema).checkpoint()
     later = (shared.filter(is_line).unionByName(_with_first(passages)).filter(~F.col("key").eqNullSafe(F.col("first")))
              .groupBy("text_hash").agg(F.collect_set("unit").alias("units")))
     spans = F.arrow_udf(lambda t, r: _removed(t, r, min_words), "array<struct<begin: long, end: long>>")
