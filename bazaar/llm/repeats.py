@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.llm.buffers import BLANK, LOWER, pieces, span_hashes, utf8
-from bazaar.session import checkpoint_root
+from bazaar.session import run_folder
 
 # A passage that isn't a whole line counts from this many words.
 MIN_WORDS = 25
+# More words than any text has: only its lines are read.
+NO_PASSAGES = 1 << 62
 # Words hashed together to find where texts may share a passage.
 SEED_WORDS = 8
 
@@ -186,11 +188,17 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
-def _with_first(rows: DataFrame) -> DataFrame:
-    """Rows whose unit several rows have, with the least key that has it."""
-    repeated = (rows.groupBy("unit").agg(F.min("key").alias("first"), F.count("*").alias("n"))
-                .filter("n > 1 and first is not null").select("unit", "first"))
-    return rows.join(repeated, "unit")
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows as a table in the shared folder, which takes less room there than a checkpoint."""
+    path = run_folder(rows.sparkSession, "repeats")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    """Units that several rows have, with the least key that has each; stored, so that joins to them can split a frequent one."""
+    return _stored(rows.groupBy("unit").agg(F.min("key").alias("first"), F.count("*").alias("n"))
+                   .filter("n > 1 and first is not null").select("unit", "first"))
 
 
 def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -217,12 +225,13 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     found = (docs.select(F.col(key).alias("key"), text_hash.alias("text_hash"), F.col(text).alias("text")))
     kind = found.schema["key"].dataType.simpleString()
     schema = f"key {kind}, text_hash long, unit long"
-    checkpoint_root(docs.sparkSession)
-    shared = _with_first(found.mapInArrow(_lines_and_seeds(min_words), schema)).checkpoint()
+    repeated = _repeated(found.mapInArrow(_lines_and_seeds(min_words), schema))
+    lines = found.mapInArrow(_lines_and_seeds(NO_PASSAGES), schema)
     is_line = F.col("unit").bitwiseAND(F.lit(1)) == 1
-    seeds = docs.sparkSession.sparkContext.broadcast(_seed_filter(shared.filter(~is_line)))
-    passages = found.mapInArrow(_passages(min_words, seeds), schema).checkpoint()
-    later = (shared.filter(is_line).unionByName(_with_first(passages)).filter(~F.col("key").eqNullSafe(F.col("first")))
+    seeds = docs.sparkSession.sparkContext.broadcast(_seed_filter(repeated.filter(~is_line)))
+    passages = _stored(found.mapInArrow(_passages(min_words, seeds), schema))
+    later = (lines.join(repeated.filter(is_line), "unit").unionByName(passages.join(_repeated(passages), "unit"))
+             .filter(~F.col("key").eqNullSafe(F.col("first")))
              .groupBy("text_hash").agg(F.collect_set("unit").alias("units")))
     spans = F.arrow_udf(lambda t, r: _removed(t, r, min_words), "array<struct<begin: long, end: long>>")
     cut = F.arrow_udf(_cut, "string")
