@@ -87,3 +87,57 @@ def constraint_violations(df: DataFrame, spec: TableConstraints) -> DataFrame:
 def check_before_write(df: DataFrame, table: str) -> None:
     """Raise :class:`~bazaar.operators.validation.ConstraintViolation` if a silver load breaks a rule."""
     assert_no_violations(constraint_violations(df, silver_constraints(table)))
+
+
+# Columns of each dimension that its id and texts are held to.
+DIMENSION_IDS = {"seller": "seller_id", "product": "product_id", "customer": "customer_id"}
+DIMENSION_WIDTHS = {
+    "seller": {"seller_id": 100, "name": 255, "category": 50, "status": 20},
+    "product": {"product_id": 100, "seller_id": 100, "name": 255, "category": 50},
+    "customer": {"customer_id": 50, "name": 255, "email": 255, "address": 500, "city": 100, "country": 100},
+}
+
+
+def history_violations(history: DataFrame, table: str) -> DataFrame:
+    """Per rule, the rows of a dimension's history that break it; ids ignore case and trailing spaces."""
+    key = ci_key(DIMENSION_IDS[table])
+    too_long = F.lit(False)
+    for c, width in DIMENSION_WIDTHS[table].items():
+        too_long = too_long | F.coalesce(longer_than(c, width), F.lit(False))
+    rules: list[Rule] = [("ends_before_start", F.col("valid_to") < F.col("valid_from")), ("too_long", too_long)]
+    shared = [repeated_rows(history.filter("is_current"), [key], "current_repeated"),
+              repeated_rows(history, [key, F.col("valid_from")], "version_repeated")]
+    if table != "customer":
+        missing = F.lit(False)
+        for c in history.columns:
+            missing = missing | F.col(c).isNull() if c != "valid_to" else missing
+        rules.append(("value_null", missing))
+        shared.append(repeated_rows(history, [F.col("tech_id")], "tech_id_repeated"))
+    if table == "product":
+        rules += [("price_range", ~_between("unit_price", dec("0.01"), dec("10000"))), ("stock_range", ~_between("stock", F.lit(0), F.lit(10000)))]
+    out = rule_counts(history, rules)
+    for counts in shared:
+        out = out.unionByName(counts)
+    return out
+
+
+def check_history(table: str):
+    """A check that refuses a damaged history of a dimension before it takes effect."""
+    return lambda history: assert_no_violations(history_violations(history, table))
+
+
+# ---- reference SQL (DuckDB) over a view ``history`` ---------------------------------
+
+def history_violations_sql(table: str, history: str) -> str:
+    key = f"lower(rtrim({DIMENSION_IDS[table]}))"
+    wide = " OR ".join(f"coalesce(length({c}) > {n}, false)" for c, n in DIMENSION_WIDTHS[table].items())
+    counts = {"ends_before_start": "valid_to < valid_from", "too_long": wide,
+              "current_repeated": f"is_current AND (SELECT count(*) FROM {history} x WHERE x.is_current AND {key.replace('(rtrim(', '(rtrim(x.')} = {key.replace('(rtrim(', '(rtrim(h.')}) > 1",
+              "version_repeated": f"(SELECT count(*) FROM {history} x WHERE x.valid_from = h.valid_from AND {key.replace('(rtrim(', '(rtrim(x.')} = {key.replace('(rtrim(', '(rtrim(h.')}) > 1"}
+    if table != "customer":
+        columns = ["tech_id", *DIMENSION_WIDTHS[table], "valid_from", "is_current", *(["unit_price", "stock"] if table == "product" else [])]
+        counts["value_null"] = " OR ".join(f"{c} IS NULL" for c in columns)
+        counts["tech_id_repeated"] = f"(SELECT count(*) FROM {history} x WHERE x.tech_id = h.tech_id) > 1"
+    if table == "product":
+        counts |= {"price_range": "unit_price NOT BETWEEN 0.01 AND 10000", "stock_range": "stock NOT BETWEEN 0 AND 10000"}
+    return " UNION ALL ".join(f"SELECT '{rule}' AS rule, count(*) AS violations FROM {history} h WHERE {where}" for rule, where in counts.items())

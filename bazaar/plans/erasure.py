@@ -19,14 +19,14 @@ CUSTOMER_TABLES = (("bronze", "customer"), ("silver", "customer"), ("gold", "cus
 def erase_in_layers(spark: SparkSession, root: str, ids: DataFrame, id_col: str = "customer_id") -> None:
     """Null personal fields of ``ids`` in bronze, silver (all versions) and gold customer.
 
-    The erased content is written to both slots of each table: the superseded
-    version must not keep what was erased.
+    Earlier versions of the tables are emptied at once: they must not keep what
+    was erased. A report that still reads one of them stops.
     """
     keys = privacy.id_keys(ids, id_col)
     for layer, table in CUSTOMER_TABLES:
         current = tables.read_stored(spark, root, layer, table)
         tables.replace_table(privacy.anonymize(current, keys), root, layer, table)
-        tables.replace_table(tables.read_stored(spark, root, layer, table), root, layer, table)
+        tables.clear_superseded(spark, root, layer, table)
 
 
 def _append_audit(spark: SparkSession, root: str, ids: DataFrame, action: str, as_of) -> DataFrame:

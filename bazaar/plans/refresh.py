@@ -27,7 +27,7 @@ from bazaar import schemas
 from bazaar.functions.text import ci_key
 from bazaar.functions.times import utc_midnight_after
 from bazaar.plans import bronze, cleaning, dimensions, facts, gold
-from bazaar.plans.constraints import check_before_write
+from bazaar.plans.constraints import check_before_write, check_history
 from bazaar.plans.feeds import land_feed
 from bazaar.plans.privacy import anonymize, id_keys
 from bazaar.sources import tables
@@ -72,12 +72,12 @@ def merge_catalog(spark: SparkSession, root: str, table: str, rebuild, merge) ->
     landed = tables.read_table(spark, root, "bronze", table)
     last = _last_change(tables.read_table(spark, root, "silver", table))
     if last is None:
-        tables.replace_table(rebuild(landed), root, "silver", table)
+        tables.replace_table(rebuild(landed), root, "silver", table, check=check_history(table))
         return
     waiting = landed.filter(F.col("load_datetime") > F.lit(last)).select("load_datetime").distinct()
     for snapshot in sorted(r[0] for r in waiting.collect()):  # one row per snapshot
         history = tables.read_table(spark, root, "silver", table)
-        tables.replace_table(merge(history, landed, snapshot), root, "silver", table)
+        tables.replace_table(merge(history, landed, snapshot), root, "silver", table, check=check_history(table))
 
 
 def merge_customers(spark: SparkSession, root: str, records: DataFrame, as_of) -> None:
@@ -93,13 +93,13 @@ def merge_customers(spark: SparkSession, root: str, records: DataFrame, as_of) -
     if _last_change(tables.read_table(spark, root, "silver", "customer")) is None:
         since = spark.range(1).select(F.date_trunc("day", F.lit(as_of).cast("timestamp"))).first()[0]
         days = dimensions.customer_history(_before(records, "load_datetime", since))
-        tables.replace_table(anonymize(days, id_keys(erased)), root, "silver", "customer", since.isoformat())
+        tables.replace_table(anonymize(days, id_keys(erased)), root, "silver", "customer", since.isoformat(), check_history("customer"))
     night = F.least(utc_midnight_after("load_datetime"), F.lit(as_of).cast("timestamp"))
     waiting = records if since is None else records.filter(F.col("load_datetime") >= F.lit(since))
     for at in sorted(r[0] for r in waiting.select(night).distinct().collect()):  # one row per night missed
         history = tables.read_table(spark, root, "silver", "customer")
         merged = dimensions.refresh_customers(history, records, at, since, erased)
-        tables.replace_table(merged, root, "silver", "customer", at.isoformat())
+        tables.replace_table(merged, root, "silver", "customer", at.isoformat(), check_history("customer"))
         since = at
 
 

@@ -4,9 +4,9 @@ Layout: ``<root>/<layer>/<table>`` for bronze, silver and gold, and
 ``<root>/audit/purge`` for the erasure audit, which is kept apart so that a
 reset of the layers never loses it.
 
-Parquet folders cannot be updated in place, so a table has two slots, its
-folder and ``<table>.other``. :func:`replace_table` writes the new content to
-the slot that is not in use, then adds a small file to ``<table>.versions``;
+Parquet folders cannot be updated in place, so a table has SLOTS slots, its
+folder and ``<table>.1`` and so on. :func:`replace_table` writes the new content
+to the next slot, which holds the oldest version, then adds a small file to ``<table>.versions``;
 how many there are tells readers which slot to read. A job that dies while it
 writes changes nothing, a reader sees the whole old or the whole new version,
 and reading never writes. The file may hold a note, such as the time up to
@@ -24,6 +24,9 @@ from bazaar import schemas
 
 AUDIT = ("audit", "purge")
 
+# Versions of a table on disk: a report can go on reading one while this many less one follow.
+SLOTS = 6
+
 # Directory partitioning of the gold order facts by month, so date-bounded
 # reports read only the folders they need. (The clickstream is left
 # unpartitioned: per-day folders multiply files and commits, and row-group
@@ -88,7 +91,7 @@ def note(spark: SparkSession, root: str, layer: str, table: str) -> str:
 
 
 def slot(path: str, number: int) -> str:
-    return f"{path}.other" if number % 2 else path
+    return f"{path}.{number % SLOTS}" if number % SLOTS else path
 
 
 def current(spark: SparkSession, path: str) -> str:
@@ -165,9 +168,12 @@ def append_table(df: DataFrame, root: str, layer: str, table: str, batch_tag: st
     _writer(df, layer, table, "append", batch_tag).parquet(current(df.sparkSession, path_of(root, layer, table)))
 
 
-def replace_table(df: DataFrame, root: str, layer: str, table: str, noted: str | None = None) -> None:
+def replace_table(df: DataFrame, root: str, layer: str, table: str, noted: str | None = None, check=None) -> None:
     """Replace a table's content, even when ``df`` reads the table itself.
 
+    ``check`` gets the written rows before they take effect; if it raises, the
+    table stays as it was.
+
     ``noted`` is kept beside the new content (see :func:`note`); without it the
     last note stays.
 
@@ -178,8 +184,19 @@ def replace_table(df: DataFrame, root: str, layer: str, table: str, noted: str |
     number = version(spark, path) + 1
     text = note(spark, root, layer, table) if noted is None else noted
     _writer(df, layer, table, "overwrite").parquet(slot(path, number))
+    if check is not None:
+        check(spark.read.schema(stored_schema(layer, table)).parquet(slot(path, number)))
     fs, mark = _fs(spark, f"{path}.versions/{number:09d}.part")
     with_text = fs.create(mark, True)
     with_text.write(bytearray(text.encode()))
     with_text.close()
     fs.rename(mark, _fs(spark, f"{path}.versions/{number:09d}")[1])
+
+
+def clear_superseded(spark: SparkSession, root: str, layer: str, table: str) -> None:
+    """Empty all slots but the current one, so that no earlier version keeps what was erased."""
+    path = path_of(root, layer, table)
+    for number in range(SLOTS):
+        old = slot(path, number)
+        if old != current(spark, path) and exists(spark, old):
+            _writer(empty_table(spark, stored_schema(layer, table)), layer, table, "overwrite").parquet(old)

@@ -14,13 +14,14 @@ partition in one task. :func:`adjust_out_of_order` computes it as a two-level
 prefix scan instead: sequence numbers are cut into blocks, each block's
 maximum is a map-side combined aggregate, the running maximum over block
 maxima is a window over the small block table, and the running maximum inside
-a block is a window over that block only. Streams run the same function on every
-micro-batch and carry each partition's highest time (:func:`start_out_of_order`).
+a block is a window over that block only. The stream (:func:`start_out_of_order`)
+keeps the blocks' highest times beside its rows, and readers raise each row by
+those of the blocks before its own, whatever order the rows arrived in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -44,8 +45,15 @@ def adjust_late(df: DataFrame, event_ts: str, arrival_ts: str, seconds: int = LA
 def adjust_out_of_order(df: DataFrame, partition: str = "partition_id", seq: str = "sequence_number",
                         ts: str = "event_ts", seconds: int = DISORDER_TOLERANCE_S, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Batch form: ``adjusted_ts`` = max(ts, running max of ts in (partition, seq) order - seconds)."""
-    staged = df.withColumn("_blk", F.floor(F.col(seq) / F.lit(block)).cast("long"))
-    block_max = staged.groupBy(partition, "_blk").agg(F.max(ts).alias("_bmax"))
+    staged = df.withColumn("_blk", _block(seq, block))
+    return _raised(staged, staged.groupBy(partition, "_blk").agg(F.max(ts).alias("_bmax")), partition, seq, ts, seconds)
+
+
+def _block(seq: str, size: int) -> Column:
+    return F.floor(F.col(seq) / F.lit(size)).cast("long")
+
+
+def _raised(staged: DataFrame, block_max: DataFrame, partition: str, seq: str, ts: str, seconds: int) -> DataFrame:
     before = Window.partitionBy(partition).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carried = block_max.withColumn("_carry", F.max("_bmax").over(before)).select(partition, "_blk", "_carry")
     inside = Window.partitionBy(partition, "_blk").orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
@@ -54,39 +62,41 @@ def adjust_out_of_order(df: DataFrame, partition: str = "partition_id", seq: str
     return running.select(partition, seq, ts, F.greatest(F.col(ts), _minus_seconds(high, seconds)).alias("adjusted_ts"))
 
 
-STREAM_ROWS = T.StructType([T.StructField("partition_id", T.IntegerType()), T.StructField("sequence_number", T.LongType()),
-                            T.StructField("event_ts", T.TimestampType()), T.StructField("adjusted_ts", T.TimestampType())])
-STREAM_HIGHS = T.StructType([T.StructField("partition_id", T.IntegerType()), T.StructField("high", T.TimestampType())])
+ROWS = T.StructType([T.StructField("partition_id", T.IntegerType()), T.StructField("sequence_number", T.LongType()),
+                     T.StructField("event_ts", T.TimestampType())])
+HIGHS = T.StructType([T.StructField("partition_id", T.IntegerType()), T.StructField("_blk", T.LongType()), T.StructField("_bmax", T.TimestampType())])
 
 
-def adjust_batch(df: DataFrame, tag: str, path: str, seconds: int = DISORDER_TOLERANCE_S) -> None:
-    """Adjust one micro-batch like a batch, on top of the highest times that other batches saw."""
+def land_times(df: DataFrame, tag: str, path: str) -> None:
+    """Land a micro-batch's event times, once per message, and the highest time of each sequence block."""
     spark = df.sparkSession
-    rows = df.select("partition_id", "sequence_number", "event_ts").distinct().persist()
+    rows = df.select(*ROWS.fieldNames()).distinct().persist()
     try:
-        first = rows.agg(F.min("sequence_number")).first()[0]
-        landed = read_landed(spark, f"{path}/rows", STREAM_ROWS, tag).filter(F.col("sequence_number") >= F.lit(first))
-        fresh = rows.join(landed.select("partition_id", "sequence_number"), ["partition_id", "sequence_number"], "left_anti")
-        highs = read_landed(spark, f"{path}/highs", STREAM_HIGHS, tag).groupBy("partition_id").agg(F.max("high").alias("high"))
-        adjusted = F.greatest("adjusted_ts", _minus_seconds(F.col("high"), seconds)).alias("adjusted_ts")
-        write_batch(adjust_out_of_order(fresh, seconds=seconds).join(highs, "partition_id", "left")
-                    .select("partition_id", "sequence_number", "event_ts", adjusted), f"{path}/rows", tag)
-        write_batch(fresh.groupBy("partition_id").agg(F.max("event_ts").alias("high")), f"{path}/highs", tag)
+        first, last = rows.agg(F.min("sequence_number"), F.max("sequence_number")).first()
+        landed = read_landed(spark, f"{path}/rows", ROWS, tag).filter(F.col("sequence_number").between(F.lit(first), F.lit(last)))
+        key = ["partition_id", "sequence_number"]
+        write_batch(rows.join(landed.select(*key), key, "left_anti"), f"{path}/rows", tag)
+        highs = rows.groupBy("partition_id", _block("sequence_number", DEFAULT_BLOCK).alias("_blk")).agg(F.max("event_ts").alias("_bmax"))
+        write_batch(highs, f"{path}/highs", tag)
     finally:
         rows.unpersist()
 
 
 def start_out_of_order(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    """Streaming form: each micro-batch continues from the highest time seen per broker partition.
+    """Streaming form: read the result, at any time, with :func:`read_adjusted`."""
+    return (stream.writeStream.foreachBatch(lambda df, i: land_times(df, stream_batch_tag(df.sparkSession, checkpoint, i), path))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def read_adjusted(spark: SparkSession, path: str, seconds: int = DISORDER_TOLERANCE_S) -> DataFrame:
+    """What the stream landed, adjusted: equal to the batch form over the same messages.
 
-    Messages of a partition arrive in sequence order, so the rows in
-    ``path/rows`` equal the batch result whatever the micro-batches; rows
-    within one may come in any order. The highest times are stored beside
-    them, one small row per partition and batch, and survive a restart.
+    A message that arrives after later ones of its partition raises those too,
+    so times are raised when they are read, from the stored block maxima.
     """
-    return (stream.writeStream.foreachBatch(
-        lambda df, i: adjust_batch(df, stream_batch_tag(df.sparkSession, checkpoint, i), path))
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    staged = read_landed(spark, f"{path}/rows", ROWS).withColumn("_blk", _block("sequence_number", DEFAULT_BLOCK))
+    highs = read_landed(spark, f"{path}/highs", HIGHS).groupBy("partition_id", "_blk").agg(F.max("_bmax").alias("_bmax"))
+    return _raised(staged, highs, "partition_id", "sequence_number", "event_ts", seconds)
 
 
 # ---- reference SQL (DuckDB) over the ``decoded_clicks`` view -----------------------

@@ -11,7 +11,7 @@ from bazaar.plans import dimensions, erasure, reports
 from bazaar.sources import tables
 from bazaar.sources.messages import decode_click_messages, read_messages_stream
 from bazaar.streaming import ingest
-from bazaar.streaming.tolerance import STREAM_ROWS, start_out_of_order
+from bazaar.streaming.tolerance import read_adjusted, start_out_of_order
 
 START = dt.datetime(2024, 5, 1)
 
@@ -32,14 +32,15 @@ def finished(query):
 
 def test_out_of_order_stream_keeps_every_row_of_shuffled_files(spark, tmp_path):
     landing, out = str(tmp_path / "in"), str(tmp_path / "out")
-    for numbers in (range(24000), range(23990, 30000)):  # the second run also gets replays
+    for numbers in (range(14000, 30000), range(14010)):  # the earlier numbers come second, with replays
         shuffled = list(numbers)
         random.Random(1).shuffle(shuffled)
         clicks(spark, shuffled).repartition(8).write.mode("append").parquet(landing)
         rows = decode_click_messages(read_messages_stream(spark, landing)).filter("parse_ok")
         finished(start_out_of_order(rows, out, str(tmp_path / "ckpt")))
-    got = {r.sequence_number: r for r in ingest.read_landed(spark, f"{out}/rows", STREAM_ROWS).collect()}
-    assert ingest.read_landed(spark, f"{out}/rows", STREAM_ROWS).count() == len(got) == 30000
+    rows = read_adjusted(spark, out).collect()
+    got = {r.sequence_number: r for r in rows}
+    assert len(rows) == len(got) == 30000
     for part in (0, 1):
         high = None
         for n in range(part, 30000, 2):

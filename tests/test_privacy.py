@@ -115,7 +115,7 @@ def test_a_table_is_whole_before_during_and_after_a_replacement(spark, tmp_path)
 
     before = ids()
     # a replacement that died, or has not finished writing
-    old.limit(1).write.parquet(tables.path_of(root, "bronze", "customer") + ".other")
+    old.limit(1).write.parquet(tables.path_of(root, "bronze", "customer") + ".1")
     assert ids() == before
     reader = tables.read_table(spark, root, "bronze", "customer")
     tables.replace_table(tables.read_stored(spark, root, "bronze", "customer").filter("customer_id = 'c1'"),
@@ -123,5 +123,10 @@ def test_a_table_is_whole_before_during_and_after_a_replacement(spark, tmp_path)
     assert ids() == ["c1"] and reader.count() == len(before)
     tables.append_table(old.filter("customer_id = 'c3'"), root, "bronze", "customer")
     assert ids() == ["c1", "c3"]
-    tables.replace_table(tables.read_stored(spark, root, "bronze", "customer"), root, "bronze", "customer")
+    for _ in range(4):
+        tables.replace_table(tables.read_stored(spark, root, "bronze", "customer"), root, "bronze", "customer")
+    assert ids() == ["c1", "c3"] and reader.count() == len(before)  # planned five versions ago
+    tables.clear_superseded(spark, root, "bronze", "customer")
     assert ids() == ["c1", "c3"]
+    paths = [tables.slot(tables.path_of(root, "bronze", "customer"), n) for n in range(tables.SLOTS)]
+    assert sorted(spark.read.schema(schemas.BRONZE_CUSTOMER).parquet(p).count() for p in paths) == [0, 0, 0, 0, 0, 2]
