@@ -15,6 +15,10 @@ Q = 8
 # this many characters, of which one in EDIT_SHARE may be edited.
 WINDOW = 80
 EDIT_SHARE = 13
+# Windows begin half a window apart, so any leaked part as long as a window
+# shares all but a quarter with one. Around that one it is searched for at
+# every SHIFTS, which leave it at most half of the allowed edits off.
+SHIFTS = sorted(range(-(WINDOW // 4 + 4), WINDOW // 4 + 5, WINDOW // EDIT_SHARE), key=abs)
 # Characters of a document searched at once, and of the benchmark per scan.
 SEGMENT = 1 << 16
 BENCHMARK_CHARS = 1 << 22
@@ -49,6 +53,7 @@ class Passages:
 
     items: list
     texts: list[np.ndarray]
+    wholes: list[tuple[np.ndarray, int]]  # the benchmark text of each window, and where the window begins in it
     least: np.ndarray  # q-grams a window must share with a band of diagonals
     flags: np.ndarray
     grams: np.ndarray
@@ -58,13 +63,14 @@ class Passages:
 
     @staticmethod
     def of(rows: list[tuple]) -> Passages:
-        items, texts = [], []
+        items, texts, wholes = [], [], []
         for item, text in rows:
             codes, _ = normal((text or "").strip())
             for begin in sorted({*range(0, max(1, len(codes) - WINDOW), WINDOW // 2), max(0, len(codes) - WINDOW)}):
                 if len(codes) - begin >= Q:
                     items.append(item)
                     texts.append(codes[begin:begin + WINDOW])
+                    wholes.append((codes, begin))
         sizes = np.array([len(t) for t in texts], np.int64)
         grams = np.concatenate([qgrams(t) for t in texts]) if texts else np.zeros(0, np.uint32)
         owner = np.repeat(np.arange(len(texts)), sizes - Q + 1)
@@ -74,8 +80,9 @@ class Passages:
         flags = np.zeros(1 << 20, bool)
         flags[distinct >> np.uint32(12)] = True
         # By the q-gram lemma each edit destroys at most Q shared q-grams.
-        least = np.maximum(1, sizes - Q + 1 - Q * (sizes // EDIT_SHARE))
-        return Passages(items, texts, least, flags, distinct, np.append(first, len(order)), owner[order], place[order])
+        common = np.where(sizes == WINDOW, WINDOW - WINDOW // 4, sizes)
+        least = np.maximum(1, common - Q + 1 - Q * (common // EDIT_SHARE))
+        return Passages(items, texts, wholes, least, flags, distinct, np.append(first, len(order)), owner[order], place[order])
 
 
 def align(window: np.ndarray, text: np.ndarray, low: int, width: int) -> tuple[int, int, int]:
@@ -124,10 +131,16 @@ def matches(codes: np.ndarray, known: Passages) -> Iterator[tuple[int, int, int,
     found, shared = np.unique(keys, return_counts=True)
     for key in found[shared >= known.least[found >> 32]]:
         window, low = int(key >> 32), int(key & 0xFFFFFFFF) * half - WINDOW
-        text = known.texts[window]
-        edits, begin, end = align(text, codes, low, 2 * half)
-        if edits <= len(text) // EDIT_SHARE:
-            yield window, begin, end, edits
+        whole, first_char = known.wholes[window]
+        for shift in SHIFTS:
+            start = first_char + shift
+            if shift and not 0 <= start <= len(whole) - WINDOW:
+                continue
+            text = whole[start:start + WINDOW]
+            edits, begin, end = align(text, codes, low + shift, 2 * half)
+            if edits <= len(text) // EDIT_SHARE:
+                yield window, begin, end, edits
+                break
 
 
 def _regions(text: str, known: Passages) -> Iterator[tuple]:

@@ -9,6 +9,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.session import checkpoint_root
+
 
 def line_key(line: bytes) -> bytes:
     """What makes two lines the same: ASCII white space at both ends and the case of A-Z don't count."""
@@ -73,11 +75,13 @@ def drop_common_lines(docs: DataFrame, *, text: str = "text", min_docs: int = 10
 
     Only 128-bit digests of the distinct lines of each document are counted,
     combined before the shuffle. The digests to drop return to the documents
-    by a hash of the text, so copies share them and no row id is needed.
+    by a hash of the text, so copies share them and no row id is needed. They
+    are stored first, which lets Spark split the join at a very common line.
     """
     keyed = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    checkpoint_root(docs.sparkSession)
     lines = keyed.mapInArrow(_line_digests(min_chars), "text_hash long, line binary")
-    common = lines.groupBy("line").count().filter(F.col("count") >= min_docs).select("line")
+    common = lines.groupBy("line").count().filter(F.col("count") >= min_docs).select("line").checkpoint()
     drops = lines.join(common, "line").groupBy("text_hash").agg(F.collect_set("line").alias("lines"))
     without = F.arrow_udf(lambda texts, common: _without(texts, common, max_share),
                           "struct<text: string, n_lines: long, n_dropped: long>")

@@ -129,3 +129,19 @@ def test_long_texts_have_the_same_chunks_read_in_pieces(monkeypatch):
     monkeypatch.setattr(chunks, "pieces", lambda starts: cut(starts, 1000))
     assert chunks.fingerprints(text) == whole
     assert np.mean([int(p[-2:], 16) for p in chunks._parts(whole[0].as_py())]) < 64
+
+
+def test_parts_as_long_as_a_window_are_found_wherever_they_begin():
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=rng.randrange(3, 9)))
+    text = lambda n: " ".join(word() for _ in range(n))
+    items = [text(60) for _ in range(60)]
+    known, found = decontamination.Passages.of(list(enumerate(items))), 0
+    for k, item in enumerate(items):
+        at = rng.randrange(len(item) - decontamination.WINDOW)
+        part = item[at:at + decontamination.WINDOW]
+        regions = list(decontamination._regions(f"{text(30)} {changed(rng, part, 2)} {text(30)}", known))
+        assert all(r[0] == k for r in regions)
+        found += bool(regions)
+    assert found >= 57
+    assert not list(decontamination._regions(text(3000), known))
