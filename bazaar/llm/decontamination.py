@@ -16,9 +16,8 @@ Q = 8
 WINDOW = 80
 EDIT_SHARE = 13
 # Windows begin half a window apart, so any leaked part as long as a window
-# shares all but a quarter with one. Around that one it is searched for at
-# every SHIFTS, which leave it at most half of the allowed edits off.
-SHIFTS = sorted(range(-(WINDOW // 4 + 4), WINDOW // 4 + 5, WINDOW // EDIT_SHARE), key=abs)
+# shares all but a quarter with one. It is looked for up to REACH to either side.
+REACH = WINDOW // 4 + WINDOW // EDIT_SHARE
 # Characters of a document searched at once, and of the benchmark per scan.
 SEGMENT = 1 << 16
 BENCHMARK_CHARS = 1 << 22
@@ -53,7 +52,7 @@ class Passages:
 
     items: list
     texts: list[np.ndarray]
-    wholes: list[tuple[np.ndarray, int]]  # the benchmark text of each window, and where the window begins in it
+    wholes: list[tuple[np.ndarray, np.ndarray, int]]  # each window's benchmark text, its q-grams, and where the window begins
     least: np.ndarray  # q-grams a window must share with a band of diagonals
     flags: np.ndarray
     grams: np.ndarray
@@ -66,11 +65,12 @@ class Passages:
         items, texts, wholes = [], [], []
         for item, text in rows:
             codes, _ = normal((text or "").strip())
+            whole = qgrams(codes)
             for begin in sorted({*range(0, max(1, len(codes) - WINDOW), WINDOW // 2), max(0, len(codes) - WINDOW)}):
                 if len(codes) - begin >= Q:
                     items.append(item)
                     texts.append(codes[begin:begin + WINDOW])
-                    wholes.append((codes, begin))
+                    wholes.append((codes, whole, begin))
         sizes = np.array([len(t) for t in texts], np.int64)
         grams = np.concatenate([qgrams(t) for t in texts]) if texts else np.zeros(0, np.uint32)
         owner = np.repeat(np.arange(len(texts)), sizes - Q + 1)
@@ -104,6 +104,18 @@ def align(window: np.ndarray, text: np.ndarray, low: int, width: int) -> tuple[i
     return int(cost[at] // scale), int(cost[at] % scale), min(len(text), max(0, low + at + len(window)))
 
 
+def _starts(hashes: np.ndarray, grams: np.ndarray, begin: int, low: int, width: int) -> list[int]:
+    """Where a window near ``begin`` of a benchmark text shares enough q-grams with the band: there itself, and at its best place."""
+    first, last = max(0, begin - REACH), min(len(grams) + Q - 1 - WINDOW, begin + REACH)
+    place = np.arange(first, last + WINDOW - Q + 1)
+    other = (place + low - begin)[:, None] + np.arange(width)
+    same = (hashes[np.clip(other, 0, len(hashes) - 1)] == grams[place, None]) & (other >= 0) & (other < len(hashes))
+    upto = np.concatenate([[0], np.cumsum(same.any(axis=1))])
+    shared = upto[WINDOW - Q + 1:] - upto[:last - first + 1]
+    best, least = int(np.argmax(shared)), WINDOW - Q + 1 - Q * (WINDOW // EDIT_SHARE)
+    return [start for start in dict.fromkeys((begin, first + best)) if shared[start - first] >= least]
+
+
 def matches(codes: np.ndarray, known: Passages) -> Iterator[tuple[int, int, int, int]]:
     """Windows found in a segment of text: (window, begin, end, edits)."""
     hashes = qgrams(codes)
@@ -131,13 +143,10 @@ def matches(codes: np.ndarray, known: Passages) -> Iterator[tuple[int, int, int,
     found, shared = np.unique(keys, return_counts=True)
     for key in found[shared >= known.least[found >> 32]]:
         window, low = int(key >> 32), int(key & 0xFFFFFFFF) * half - WINDOW
-        whole, first_char = known.wholes[window]
-        for shift in SHIFTS:
-            start = first_char + shift
-            if shift and not 0 <= start <= len(whole) - WINDOW:
-                continue
+        whole, grams, first = known.wholes[window]
+        for start in _starts(hashes, grams, first, low, 2 * half) if len(whole) >= WINDOW else [first]:
             text = whole[start:start + WINDOW]
-            edits, begin, end = align(text, codes, low + shift, 2 * half)
+            edits, begin, end = align(text, codes, low + start - first, 2 * half)
             if edits <= len(text) // EDIT_SHARE:
                 yield window, begin, end, edits
                 break
