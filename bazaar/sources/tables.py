@@ -12,6 +12,11 @@ writes changes nothing, a reader sees the whole old or the whole new version,
 and reading never writes. The file may hold a note, such as the time up to
 which the content is complete, which thus changes together with the content.
 One job at a time may write a table.
+
+Streams leave a folder of small files for each micro-batch.
+:func:`merge_batches` puts them together in ``<table>.merged`` and lets the
+stream go on in the next, empty slot. Merged rows aren't rewritten again, so the
+cost follows what has arrived since, not the size of the table.
 """
 
 from __future__ import annotations
@@ -84,12 +89,24 @@ def version(spark: SparkSession, path: str) -> int:
 def note(spark: SparkSession, root: str, layer: str, table: str) -> str:
     """What the last replacement noted beside the table's content; empty if nothing."""
     path = path_of(root, layer, table)
-    number = version(spark, path)
+    return _noted(spark, path, version(spark, path))
+
+
+def _noted(spark: SparkSession, path: str, number: int) -> str:
     if not number:
         return ""
     return "".join(r["value"] for r in spark.read.text(f"{path}.versions/{number:09d}").collect())  # one line
 
 
+def _take_effect(spark: SparkSession, path: str, number: int, text: str) -> None:
+    """Make version ``number``, already written, the one that readers see."""
+    fs, mark = _fs(spark, f"{path}.versions/{number:09d}.part")
+    with_text = fs.create(mark, True)
+    with_text.write(bytearray(text.encode()))
+    with_text.close()
+    fs.rename(mark, _fs(spark, f"{path}.versions/{number:09d}")[1])
+
+
 def slot(path: str, number: int) -> str:
     return f"{path}.{number % SLOTS}" if number % SLOTS else path
 
@@ -121,8 +138,10 @@ def create_layers(spark: SparkSession, root: str, reset: bool = False) -> DataFr
     for layer, tables in schemas.LAYERS.items():
         for name, schema in tables.items():
             path = path_of(root, layer, name)
-            if reset or not exists(spark, path):
+            if not exists(spark, path):
                 write_new_table(empty_table(spark, schema), root, layer, name)
+            elif reset:
+                replace_table(empty_table(spark, schema), root, layer, name, noted="")
             rows.append((layer, name, path, len(schema.fields)))
     audit_path = path_of(root, *AUDIT)
     if not exists(spark, audit_path):
@@ -137,8 +156,46 @@ def schema_of(layer: str, table: str) -> T.StructType:
 
 def read_stored(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
     """A stored table as stored, including the batch column of stream-fed tables."""
-    schema = stored_schema(layer, table)
-    return spark.read.schema(schema).parquet(current(spark, path_of(root, layer, table))).select(*schema.fieldNames())
+    schema, path = stored_schema(layer, table), path_of(root, layer, table)
+    rows = read_batches(spark, path, schema) if (layer, table) in STREAM_FED else spark.read.schema(schema).parquet(current(spark, path))
+    return rows.select(*schema.fieldNames())
+
+
+def _merged_batch(number: int) -> str:
+    return f"m{number:09d}"
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stream-fed table as stored: the batches in its slot and those merged since it was last replaced."""
+    number = version(spark, path)
+    recent = spark.read.schema(schema).parquet(slot(path, number))
+    replaced = _noted(spark, path, number)
+    if not replaced:
+        return recent
+    seen = F.col(BATCH_COL).between(_merged_batch(int(replaced) + 1), _merged_batch(number))
+    return recent.unionByName(spark.read.schema(schema).parquet(f"{path}.merged").filter(seen))
+
+
+def merge_batches(spark: SparkSession, path: str, schema: T.StructType, order_by: str, at_least: int = 2) -> bool:
+    """Put a stream-fed table's micro-batches together in few files; tells whether it had ``at_least`` of them.
+
+    ``schema`` includes the batch column. Files are cut by ``order_by``, so that
+    their statistics still tell periods apart. Readers see all rows once at any
+    moment: either in the batches or merged. A merge that broke off is invisible
+    and overwritten by the next. No stream may be writing to the table
+    meanwhile; a stream can merge its own table between two micro-batches.
+    """
+    number = version(spark, path)
+    if not exists(spark, slot(path, number)):
+        return False
+    fs, folder = _fs(spark, slot(path, number))
+    if sum(f.getPath().getName().startswith(f"{BATCH_COL}=") for f in fs.listStatus(folder)) < at_least:
+        return False
+    rows = spark.read.schema(schema).parquet(slot(path, number)).drop(BATCH_COL)
+    rows.repartitionByRange(order_by).write.mode("overwrite").parquet(f"{path}.merged/{BATCH_COL}={_merged_batch(number + 1)}")
+    empty_table(spark, schema).write.mode("overwrite").partitionBy(BATCH_COL).parquet(slot(path, number + 1))
+    _take_effect(spark, path, number + 1, _noted(spark, path, number) or str(number))
+    return True
 
 
 def read_table(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
@@ -178,19 +235,18 @@ def replace_table(df: DataFrame, root: str, layer: str, table: str, noted: str |
     last note stays.
 
     For a stream-fed table, ``df`` should come from :func:`read_stored` so that
-    rows keep their ingest batch.
+    rows keep their ingest batch. It then holds the merged batches too, and the
+    note, which tells where those begin, is emptied.
     """
     spark, path = df.sparkSession, path_of(root, layer, table)
     number = version(spark, path) + 1
+    if (layer, table) in STREAM_FED:
+        noted = ""
     text = note(spark, root, layer, table) if noted is None else noted
     _writer(df, layer, table, "overwrite").parquet(slot(path, number))
     if check is not None:
         check(spark.read.schema(stored_schema(layer, table)).parquet(slot(path, number)))
-    fs, mark = _fs(spark, f"{path}.versions/{number:09d}.part")
-    with_text = fs.create(mark, True)
-    with_text.write(bytearray(text.encode()))
-    with_text.close()
-    fs.rename(mark, _fs(spark, f"{path}.versions/{number:09d}")[1])
+    _take_effect(spark, path, number, text)
 
 
 def clear_superseded(spark: SparkSession, root: str, layer: str, table: str) -> None:
@@ -200,3 +256,6 @@ def clear_superseded(spark: SparkSession, root: str, layer: str, table: str) ->
         old = slot(path, number)
         if old != current(spark, path) and exists(spark, old):
             _writer(empty_table(spark, stored_schema(layer, table)), layer, table, "overwrite").parquet(old)
+    merged = f"{path}.merged"
+    if exists(spark, merged) and not note(spark, root, layer, table):
+        _writer(empty_table(spark, stored_schema(layer, table)), layer, table, "overwrite").parquet(merged)
