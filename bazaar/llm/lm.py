@@ -18,7 +18,9 @@ from bazaar.session import checkpoint_root
 # Bytes of context, and the number of distinct context-and-symbol entries up
 # to which every task can hold the trie. Of a larger trie tasks hold the most
 # frequent entries, and the rest is looked up by a join.
-MAX_CONTEXT = 4
+MAX_CONTEXT = 5
+# What each distinct symbol of a context gives up for symbols that are new to it.
+DISCOUNT = 0.3
 MAX_ENTRIES = 1 << 22
 # Entries of a larger trie that are built into one part of it.
 PART_ENTRIES = 1 << 20
@@ -116,8 +118,8 @@ class ByteTrie:
 
     A node is a context of up to ``context`` bytes with the counts of the
     symbols seen after it. Prediction begins at the longest context seen. There
-    each distinct symbol gives up half a count for escapes to symbols that are
-    new to the context; those are sought with one byte of context less, where
+    each distinct symbol gives up DISCOUNT of its count for escapes to symbols
+    that are new to the context; those are sought with one byte of context less, where
     all symbols of the longer context are excluded. The last resort is equal
     odds for all symbols never seen at all. The odds of all symbols sum to 1
     at most.
@@ -136,7 +138,7 @@ class ByteTrie:
         for k in range(context, -1, -1):
             nodes, owner = np.unique(keys >> np.uint64(8), return_inverse=True)
             seen, total = np.bincount(owner, minlength=len(nodes)), np.bincount(owner, counts, len(nodes))
-            level = {"keys": HashTable(keys), "log": np.log10(2.0 * counts - 1), "nodes": HashTable(nodes),
+            level = {"keys": HashTable(keys), "log": np.log10(counts - DISCOUNT), "nodes": HashTable(nodes),
                      "total": total, "seen": seen}
             if k:
                 mask = np.uint64((1 << (8 * k)) - 1)
@@ -151,7 +153,7 @@ class ByteTrie:
                 level["rest_total"] = np.bincount(parent, sums)[at] - np.bincount(owner, sums[place], len(nodes))
                 level["rest_seen"] = np.bincount(parent)[at] - seen
             if k == context:  # most symbols end here, with one look-up
-                self.direct = level["log"] - np.log10(2 * total[owner])
+                self.direct = level["log"] - np.log10(total[owner])
             if k:
                 keys, counts = shorter, sums
             self.levels.append(level)
@@ -170,9 +172,9 @@ class ByteTrie:
             total[fresh], seen[fresh] = level["total"][node[fresh]], level["seen"][node[fresh]]
             entry = level["keys"].find(keys)
             hit = entry >= 0
-            out[left[hit]] += level["log"][entry[hit]] - np.log10(2 * total[hit])
+            out[left[hit]] += level["log"][entry[hit]] - np.log10(total[hit])
             escaped = ~hit & known & (seen > 0)
-            out[left[escaped]] += np.log10(seen[escaped] / (2 * total[escaped]))
+            out[left[escaped]] += np.log10(DISCOUNT * seen[escaped] / total[escaped])
             if k:
                 total = np.where(known, level["rest_total"][node], -1.0)[~hit]
                 seen = np.where(known, level["rest_seen"][node], 0)[~hit]
