@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from bazaar.session import checkpoint_root
 
-# Turns that one rendered text covers; a longer dialogue becomes several, each
-# with the last CARRIED_TURNS turns of the one before it as context.
+# Turns that one rendered text covers, in a dialogue and among turns that belong
+# to none. What is longer becomes several texts, each with the last
+# CARRIED_TURNS turns of the one before it as context.
+DIALOGUE_TURNS = 4096
 PART_TURNS = 256
 CARRIED_TURNS = 32
 END = "<|end|>\n"
@@ -42,13 +44,14 @@ def _parts(turns: DataFrame, system: str) -> DataFrame:
     is_system = F.col("role").eqNullSafe(F.lit(system))
     long = (rows.groupBy(F.col("conversation").alias("long")).agg(
         F.min("number").alias("start"), F.count("*").alias("size"), F.count_if(is_system).alias("systems"))
-        .filter(F.col("size") > PART_TURNS))
-    place = F.coalesce(F.col("number") - F.col("start"), F.lit(0))
-    last = F.coalesce(F.floor((F.col("size") - 1) / PART_TURNS), F.lit(0))
-    until = (F.when(is_system & (F.col("systems") <= PART_TURNS), last)
-             .when(place % PART_TURNS >= PART_TURNS - CARRIED_TURNS, F.least(F.col("home") + 1, last)).otherwise(F.col("home")))
+        .withColumn("span", F.when(F.col("long").isNull(), PART_TURNS).otherwise(DIALOGUE_TURNS))
+        .filter(F.col("size") > F.col("span")))
+    place, span = F.col("number") - F.col("start"), F.col("span")
+    last = F.coalesce(F.floor((F.col("size") - 1) / span), F.lit(0))
+    until = (F.when(is_system & (F.col("systems") <= span), last)
+             .when(place % span >= span - CARRIED_TURNS, F.least(F.col("home") + 1, last)).otherwise(F.col("home")))
     return (rows.join(long, F.col("conversation").eqNullSafe(F.col("long")), "left")
-            .withColumn("home", F.floor(place / PART_TURNS))
+            .withColumn("home", F.coalesce(F.floor(place / span), F.lit(0)))
             .withColumn("part", F.explode(F.sequence("home", until)))
             .groupBy("conversation", "part")
             .agg(F.array_sort(F.collect_list(F.struct("number", "role", "text", (F.col("part") == F.col("home")).alias("fresh")))).alias("turns")))
@@ -64,13 +67,13 @@ def rotate_perspectives(turns: DataFrame, *, conversation: str = "conv_id", turn
     point offsets: the chosen speaker's words and their end markers.
 
     Returns ``conversation``, ``part``, ``speaker``, ``n_turns``, ``text`` and
-    ``mask``. A dialogue is cut into parts of PART_TURNS turns, so no group
-    grows with a dialogue's length or with rows that lack a conversation or a
-    number. Each part begins with the system turns of all parts before it and
-    the last CARRIED_TURNS turns of the part before; they count in
-    ``n_turns``, but the mask leaves them out. Only under a key with more than
-    PART_TURNS system turns, which many dialogues must share, system turns
-    stay in their own part. A part is rendered for those who speak in it: for
+    ``mask``. A dialogue is rendered whole, as part 0. Only a key with more than
+    DIALOGUE_TURNS turns, which many dialogues must share, is cut into parts of
+    that size, and turns without a conversation into parts of PART_TURNS turns,
+    so no group grows with the rows of one key. Each part begins with the
+    system turns of all parts before it and the last CARRIED_TURNS turns of the
+    part before; they count in ``n_turns``, but the mask leaves them out. Where
+    the system turns alone would fill a part, they stay in their own. A part is rendered for those who speak in it: for
     others it has nothing to learn.
 
     Turns go by number, then role and text; repeated rows count

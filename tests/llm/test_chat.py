@@ -1,3 +1,4 @@
+from bazaar.llm import chat
 from bazaar.llm.chat import CARRIED_TURNS, PART_TURNS, rotate_perspectives
 
 # Invented dialogues, made up for these tests.
@@ -20,7 +21,18 @@ def test_every_participant_gets_the_dialogue_from_its_side(spark):
     assert rotate_perspectives(rows.limit(0)).count() == 0
 
 
-def test_later_parts_keep_the_system_turn_and_what_was_said_before(spark):
+def test_a_long_dialogue_is_rendered_whole_for_every_speaker(spark):
+    # An invented dialogue, made up for this test; cat speaks only once.
+    turns = [(1, k, "cat" if k == 5 else ("ann", "bob")[k % 2], f"word {k}.") for k in range(600)]
+    out = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert {(r.part, r.speaker, r.n_turns) for r in out} == {(0, s, 600) for s in ("ann", "bob", "cat")}
+    for r in out:
+        said = [t[3] + "<|end|>\n" for t in turns if t[2] == r.speaker]
+        assert [r.text[m.begin:m.end] for m in r.mask] == said and r.text.count("<|end|>") == 600
+
+
+def test_later_parts_keep_the_system_turn_and_what_was_said_before(spark, monkeypatch):
+    monkeypatch.setattr(chat, "DIALOGUE_TURNS", PART_TURNS)
     # An invented dialogue, made up for this test.
     turns = [(1, 0, "system", "Be brief.")] + [(1, k, ("ann", "bob")[k % 2], f"word {k}.") for k in range(1, 2 * PART_TURNS + 10)]
     out = {(r.part, r.speaker): r for r in rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
