@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from bazaar import schemas
 from bazaar.functions.text import ci_key
 from bazaar.functions.times import utc_midnight_after
+from bazaar.operators.validation import passes_all
 from bazaar.plans import bronze, cleaning, dimensions, facts, gold
 from bazaar.plans.constraints import check_before_write, check_history
 from bazaar.plans.feeds import land_feed
@@ -83,10 +84,14 @@ def merge_catalog(spark: SparkSession, root: str, table: str, rebuild, merge) ->
 def merge_customers(spark: SparkSession, root: str, records: DataFrame, as_of) -> None:
     """Merge customer records night by night since the last refresh; erased customers stay erased.
 
+    Records with text wider than the dimension's columns are left out, as bronze
+    leaves them out; the customer keeps the values of the last record that fits.
+
     An empty dimension takes all complete days in one pass. The last merged
     night is noted with the table, so a refresh that stopped anywhere can run
     again without merging a night twice.
     """
+    records = records.filter(passes_all([bronze.width_rule(bronze.CUSTOMER_WIDTHS)]))
     erased = tables.read_table(spark, root, *tables.AUDIT)
     noted = tables.note(spark, root, "silver", "customer")
     since = dt.datetime.fromisoformat(noted) if noted else None

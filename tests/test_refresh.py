@@ -88,3 +88,17 @@ def test_nights_that_are_merged_again_change_no_customer(spark, tmp_path):
     history = tables.read_table(spark, root, "silver", "customer")
     late = dimensions.refresh_customers(history, records.filter("name = 'B'"), ts("2024-05-03 00:00"))
     assert rows_of(late, ["name", "valid_from", "valid_to", "is_current"]) == want
+
+
+def test_a_record_too_wide_for_the_dimension_stops_no_refresh(spark, tmp_path):
+    """Customer records made up for the test: two addresses are longer than their column."""
+    root = str(tmp_path / "wh")
+    tables.create_layers(spark, root)
+    records = spark.createDataFrame(
+        [(0, n, who, name, "e", address, "t", "f", ts(f"2024-05-0{n} 10:00"))
+         for n, who, name, address in ((1, "c1", "A", "a"), (1, "c2", "X", "a" * 501), (2, "c1", "B", "a" * 501), (3, "c1", "C", "a" * 500))],
+        "partition_id int, sequence_number long, customer_id string, name string, email string, address string, city string, country string, load_datetime timestamp")
+    merge_customers(spark, root, records, ts("2024-05-04 00:00"))
+    found = rows_of(tables.read_table(spark, root, "silver", "customer"), ["customer_id", "name", "valid_from", "valid_to", "is_current"])
+    assert [r[:2] + r[4:] for r in found] == [("c1", "A", False), ("c1", "C", True)]
+    assert found[0][3] == found[1][2] == utc(ts("2024-05-04 00:00"))
