@@ -102,3 +102,15 @@ def test_a_record_too_wide_for_the_dimension_stops_no_refresh(spark, tmp_path):
     found = rows_of(tables.read_table(spark, root, "silver", "customer"), ["customer_id", "name", "valid_from", "valid_to", "is_current"])
     assert [r[:2] + r[4:] for r in found] == [("c1", "A", False), ("c1", "C", True)]
     assert found[0][3] == found[1][2] == utc(ts("2024-05-04 00:00"))
+
+
+def test_a_later_night_with_only_a_too_wide_record_changes_no_customer(spark, tmp_path):
+    """Customer records made up for the test: the second night's name is longer than its column."""
+    root = str(tmp_path / "wh")
+    tables.create_layers(spark, root)
+    records = spark.createDataFrame(
+        [(0, n, "c1", name, "e", "a", "t", "f", ts(f"2024-05-0{n} 10:00")) for n, name in enumerate(("A", "B" * 256), 1)],
+        "partition_id int, sequence_number long, customer_id string, name string, email string, address string, city string, country string, load_datetime timestamp")
+    for day in (2, 3):
+        merge_customers(spark, root, records.filter(F.col("load_datetime") < F.lit(ts(f"2024-05-0{day} 00:00"))), ts(f"2024-05-0{day} 00:00"))
+    assert rows_of(tables.read_table(spark, root, "silver", "customer"), ["name", "valid_to", "is_current"]) == [("A", None, True)]
