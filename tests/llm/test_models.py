@@ -82,6 +82,23 @@ def test_scores_are_the_same_however_much_of_the_trie_tasks_hold(spark, monkeypa
         assert scores() == pytest.approx(whole)
 
 
+def test_parts_of_a_large_trie_meet_their_symbols_in_every_task(spark, monkeypatch):
+    rng = random.Random(9)
+    docs = spark.createDataFrame([(k, prose(rng, 30)) for k in range(40)], "doc_id long, text string")
+    scores = lambda: {r.doc_id: r.score for r in lm.language_model_scores(docs, F.col("doc_id") % 3 != 0).collect()}
+    whole = scores()
+    monkeypatch.setattr(lm, "PART_ENTRIES", 100)
+    monkeypatch.setattr(lm, "MAX_ENTRIES", 0)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions")}
+    try:
+        for name, value in zip(before, ("false", "7"), strict=True):
+            spark.conf.set(name, value)
+        assert scores() == pytest.approx(whole)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def trie(texts, context=3):
     tally = lm._Tally()
     for _, _, packed, _ in lm.grams(*buffers.utf8(pa.array(texts)), context):
