@@ -145,3 +145,12 @@ def test_parts_as_long_as_a_window_are_found_wherever_they_begin():
         found += bool(regions)
     assert found >= 57
     assert not list(decontamination._regions(text(3000), known))
+
+
+def test_the_filter_of_shared_seeds_uses_all_its_room(spark, monkeypatch):
+    """Seeds are the least of several hashes; others like them must rarely seem to be in the filter."""
+    monkeypatch.setattr(repeats, "FILTER_BITS", 1 << 21)
+    seeds = np.random.default_rng(5).integers(0, 1 << 63, (18, 100_000), np.uint64).min(axis=0) << np.uint64(1)
+    known = repeats._seed_filter(spark.createDataFrame(pa.table({"unit": seeds[:50_000].view(np.int64)})))
+    assert repeats._held(known, seeds[:50_000]).all()
+    assert repeats._held(known, seeds[50_000:]).mean() < 0.02
