@@ -68,6 +68,14 @@ def test_values_keep_their_json_type(spark):
     assert (rows[10]["event_id"], rows[10]["session_id"]) == ("café \\", "7")
 
 
+def test_blanks_around_a_body_and_strings_like_structures(spark):
+    bodies = [' \t\r\n{"event_id": "x"}\r\n\t ', '{"event_id": "x"}\u00a0', '{"event_id": "[a", "url": "\\"{b", "user_id": "{}", "session_id":"["}',
+              '[{"event_id": "x"}]', "", " "]
+    rows = decode_click_messages(messages(spark, bodies)).orderBy("sequence_number").collect()
+    assert [r["parse_ok"] for r in rows] == [True, False, True, False, False, False]
+    assert (rows[2]["event_id"], rows[2]["url"], rows[2]["user_id"], rows[2]["session_id"]) == ("[a", '"{b', "{}", "[")
+
+
 def test_order_values_of_other_types(spark):
     bodies = ['{"order_id": "o1", "customer": "Ann", "items": [{"product_id": {}, "unit_price": 19.90, "quantity": 1e2}, null], '
               '"total_amount": "19.90"}',
